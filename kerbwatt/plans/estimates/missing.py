@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kerbwatt.functions.dates import quarter_end
 from kerbwatt.operators.joins import join_null_safe
 from kerbwatt.plans.dashboard.figures import REGION_QUARTER, quarterly_vehicles
 from kerbwatt.plans.dashboard.trends import numbered, quarters_away
@@ -57,7 +58,7 @@ def next_vehicle_figures(vehicles: DataFrame) -> DataFrame:
             f"int(rint({PATTERN_STEPS} * (earlier_change / size))) AS earlier_grade",
         )
     )
-    test_quarter = examples.agg(F.max("quarter").cast("string")).first()[0]
+    test_quarter = vehicles.agg(quarter_end(F.max("quarter")).cast("string")).first()[0]
     pattern = ["grade", "earlier_grade"]
     needed = F.median(_binned(F.expr("(actual - repeated) / size"), limit=4.0))
     model = (

@@ -134,8 +134,10 @@ def _usual_header(layout: Layout) -> Column:
 
     def respell(text: Column, period: Column) -> Column:
         labels = [F.when(_mentions(text, label), usual) for label, usual in layout.labels.items()]
-        periods = [] if isinstance(layout, PeriodRows) else [F.date_format(period, spelling)]
-        return F.coalesce(*periods, *labels, text)
+        if isinstance(layout, PeriodRows):
+            return F.coalesce(*labels, text)
+        readable = F.when(layout.period(text, F.lit("string")).isNotNull(), text)
+        return F.coalesce(readable, F.date_format(period, spelling), *labels, text)
 
     return F.zip_with("printed", "dated", respell)
 

@@ -9,14 +9,10 @@ from pyspark.sql import functions as F
 
 from kerbwatt.registry import job
 from kerbwatt.runtime import side_by_side
-from kerbwatt.sources.tables import read_table
+from kerbwatt.sources.tables import WAREHOUSE_NAMES, read_table
 from kerbwatt.sources.warehouse import Warehouse
 
-# Each stored table, with the input table that fills it and its main measure.
-PARTITIONED_TABLES = {
-    "chargers": ("charger_counts", "all_chargers"),
-    "ev_registrations": ("vehicle_counts", "vehicles"),
-}
+MAIN_MEASURES = {"charger_counts": "all_chargers", "vehicle_counts": "vehicles"}
 FILE_ORDER = ("quarter", "region_ons", "fuel_type")
 
 
@@ -43,8 +39,8 @@ def partition_facts_by_quarter(
     """Store chargers and vehicles by quarter, reload the latest one, and summarise each folder."""
     warehouse = Warehouse(spark, target)
 
-    def store(name: str, source: str, measure: str) -> DataFrame:
-        facts = read_table(spark, data_dir, source)
+    def store(source: str, measure: str) -> DataFrame:
+        name, facts = WAREHOUSE_NAMES[source], read_table(spark, data_dir, source)
         store_by_quarter(warehouse, name, facts)
         latest = facts.agg(F.max("quarter").cast("string")).first()[0]
         stored = reload_quarters(warehouse, name, facts.where(F.col("quarter") == latest))
@@ -54,5 +50,5 @@ def partition_facts_by_quarter(
             F.sum(measure).alias("measure_sum"),
         )
 
-    stores = [partial(store, name, *origin) for name, origin in PARTITIONED_TABLES.items()]
+    stores = [partial(store, source, measure) for source, measure in MAIN_MEASURES.items()]
     return reduce(DataFrame.union, side_by_side(spark, *stores))

@@ -30,7 +30,8 @@ class BatchTable:
 
     def batches(self, before: int | None = None) -> list[int]:
         """List the complete batches in order, optionally only those before a given one."""
-        markers = filesystem.matching(self._spark, f"{self._path}/batch=*/{SUCCESS_MARKER}")
+        pattern = f"{filesystem.literal(self._path)}/batch=*/{SUCCESS_MARKER}"
+        markers = filesystem.matching(self._spark, pattern)
         numbers = (int(re.findall(r"batch=(\d+)", marker)[-1]) for marker in markers)
         return sorted(number for number in numbers if before is None or number < before)
 
@@ -49,7 +50,7 @@ class BatchTable:
         schema = f"{self._schema}, batch bigint"
         if not batches:
             return no_rows(self._spark, schema)
-        folders = [f"{self._path}/batch={batch}" for batch in batches]
+        folders = [filesystem.literal(f"{self._path}/batch={batch}") for batch in batches]
         return self._spark.read.schema(schema).option("basePath", self._path).parquet(*folders)
 
 

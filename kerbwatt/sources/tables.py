@@ -26,6 +26,12 @@ SCHEMAS = {
     ),
     "vehicle_counts": "region_ons string, quarter date, fuel_type string, vehicles bigint",
 }
+# The names under which a refresh stores, and the dashboard expects, the three tables of figures.
+WAREHOUSE_NAMES = {
+    "charger_counts": "chargers",
+    "charger_rates": "chargers_per_100k",
+    "vehicle_counts": "ev_registrations",
+}
 
 
 class SourceError(ValueError):
@@ -38,8 +44,22 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read an input table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    """Read an input table with its declared schema.
+
+    The folder may also be a refreshed warehouse, whose loaded figures then serve as the input.
+    """
+    path = _locate(spark, folder, name)
+    if path == table_path(folder, name):
+        return spark.read.schema(SCHEMAS[name]).parquet(filesystem.literal(path))
+    return spark.read.parquet(filesystem.literal(path)).to(StructType.fromDDL(SCHEMAS[name]))
+
+
+def _locate(spark: SparkSession, folder: str, name: str) -> str:
+    own = table_path(folder, name)
+    if name not in WAREHOUSE_NAMES or filesystem.exists(spark, own):
+        return own
+    loaded = table_path(folder, WAREHOUSE_NAMES[name])
+    return loaded if filesystem.exists(spark, loaded) else own
 
 
 def read_optional_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -63,11 +83,11 @@ def require_tables(spark: SparkSession, folder: str, *names: str) -> None:
     """
     faults = []
     for name in names:
-        path = table_path(folder, name)
+        path = _locate(spark, folder, name)
         if not filesystem.exists(spark, path):
             faults.append(f"{name} is missing")
             continue
-        present = spark.read.parquet(path).columns
+        present = spark.read.parquet(filesystem.literal(path)).columns
         declared = StructType.fromDDL(SCHEMAS[name]).names
         faults += [f"{name} lacks {column}" for column in declared if column not in present]
     if faults:

@@ -36,7 +36,7 @@ class Warehouse:
 
     def read(self, name: str) -> DataFrame:
         """Read a stored table."""
-        return self.spark.read.parquet(self.path(name))
+        return self.spark.read.parquet(filesystem.literal(self.path(name)))
 
     def replace(self, name: str, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Replace a whole table, and return it as stored."""
@@ -60,4 +60,4 @@ class Warehouse:
     ) -> DataFrame:
         writer = marked_writer(rows, "overwrite").option("partitionOverwriteMode", scope)
         writer.parquet(self.path(name), partitionBy=list(partition_by) or None)
-        return self.spark.read.schema(rows.schema).parquet(self.path(name))
+        return self.spark.read.schema(rows.schema).parquet(filesystem.literal(self.path(name)))
