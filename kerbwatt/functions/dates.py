@@ -18,9 +18,9 @@ def _whole_match(text: Column | str, pattern: str) -> Column:
 
 def parse_short_month(label: Column | str) -> Column:
     """Read ``Oct-23``, in any case, as 2023-10-01. The years 69 to 99 are 1969 to 1999."""
-    valid = _whole_match(label, f"(?i:{SHORT_MONTHS})-[0-9]{{2}}")
+    valid = F.regexp_extract(label, rf"\A(?i:{SHORT_MONTHS})-[0-9]{{2}}\z", 0)
     last_century = F.regexp_replace(valid, "-(69|[7-9][0-9])", " 19$1")
-    return F.to_date(F.regexp_replace(last_century, "-", " 20"), "MMM yyyy")
+    return F.try_to_date(F.regexp_replace(last_century, "-", " 20"), "MMM yyyy")
 
 
 def parse_long_month(month: Column | str, year: Column | str) -> Column:

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbwatt.functions.date_sets import date_bit, date_block, holds_date
 from kerbwatt.operators.closure import strict_pairs
 from kerbwatt.operators.joins import join_null_safe
 
@@ -18,26 +19,53 @@ def lift(facts: DataFrame, closure: DataFrame) -> DataFrame:
     return below.join(pairs, "descendant_ons").select(*facts.columns)
 
 
-def covered_regions(
-    facts: DataFrame, closure: DataFrame, scope: Sequence[str] = ("quarter",)
-) -> DataFrame:
-    """Give the distinct ``(region_ons, *scope)`` that have a fact somewhere strictly below them."""
-    reporting = facts.select("region_ons", *scope).dropna().distinct()
-    return lift(reporting, strict_pairs(closure)).distinct()
+def reported_dates(facts: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Give ``region_ons, *within, block, dates``: the set of ``quarter`` dates with a fact."""
+    key = ["region_ons", *within]
+    dated = facts.dropna(subset=[*key, "quarter"]).select(
+        *key, date_block("quarter").alias("block"), date_bit("quarter").alias("dates")
+    )
+    return unite_dates(dated)
+
+
+def unite_dates(sets: DataFrame) -> DataFrame:
+    """Unite the ``dates`` of the rows that agree in all other columns."""
+    key = [column for column in sets.columns if column != "dates"]
+    return sets.groupBy(*key).agg(F.bit_or("dates").alias("dates"))
+
+
+def covered_dates(facts: DataFrame, closure: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Like ``reported_dates``, but for the facts anywhere strictly below each region."""
+    return unite_dates(lift(reported_dates(facts, within), strict_pairs(closure)))
+
+
+def mark_covered(facts: DataFrame, covered: DataFrame) -> DataFrame:
+    """Add ``covered``, which tells whether ``covered_dates`` has a fact's region and quarter."""
+    key = [column for column in covered.columns if column != "dates"]
+    joined = join_null_safe(facts.withColumn("block", date_block("quarter")), covered, key, "left")
+    return joined.select(*facts.columns, holds_date("dates", "quarter").alias("covered"))
 
 
 def without_covered(facts: DataFrame, covered: DataFrame) -> DataFrame:
-    """Drop the facts of the regions and periods that ``covered_regions`` has found."""
-    return join_null_safe(facts, covered, covered.columns, "left_anti")
+    """Drop the facts whose region and quarter ``covered_dates`` has."""
+    return mark_covered(facts, covered).where("NOT covered").drop("covered")
 
 
-def atomize(facts: DataFrame, closure: DataFrame, scope: Sequence[str] = ("quarter",)) -> DataFrame:
-    """Drop every fact whose region has a descendant with a fact in the same ``scope``.
+def atomize(facts: DataFrame, closure: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Drop every fact whose region has a descendant with a fact of the same ``quarter``.
 
     Presence decides, not value: one row below, even a withheld one, removes all ancestors' rows.
-    Facts with a null or unknown code or a null scope stay and remove nothing.
+    Facts with a null or unknown code or a null quarter stay and remove nothing. Facts that differ
+    in a column named in ``within`` have no effect on each other.
     """
-    return without_covered(facts, covered_regions(facts, closure, scope))
+    return without_covered(facts, covered_dates(facts, closure, within))
+
+
+def finest_regions(rows: DataFrame, closure: DataFrame, within: Sequence[str]) -> DataFrame:
+    """Atomize rows that have no date: drop the regions with a descendant in the same group."""
+    key = ["region_ons", *within]
+    covered = lift(rows.select(*key).distinct(), strict_pairs(closure)).distinct()
+    return join_null_safe(rows, covered, key, "left_anti")
 
 
 def roll_up(totals: DataFrame, closure: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbwatt.functions.numbers import coerce_number
-from kerbwatt.runtime import stage
+from kerbwatt.runtime import over_all_cores, stage
 
 SHEET = ["path", "sheet"]
 
@@ -24,38 +24,33 @@ SHEET = ["path", "sheet"]
 class Sheets:
     """Sheets as two tables.
 
-    ``extents`` lists the sheets that count: ``path, sheet, last_row, last_column``. ``rows`` has
-    ``path, sheet, row_no`` and the maps ``values`` and ``kinds``, which go by column number.
+    ``rows`` has ``path, sheet, row_no``, the map ``values`` from column number to text, and the
+    ``date_columns`` whose cells are dates. ``extents`` lists the sheets that count, as
+    ``path, sheet, last_row, last_column``.
     """
 
-    extents: DataFrame
     rows: DataFrame
+    extents: DataFrame
 
     @classmethod
     def from_cells(cls, cells: DataFrame) -> Sheets:
-        """Read a cell table. Filters on sheet and row number still reach its scan."""
-        extents = cells.groupBy(*SHEET).agg(
-            F.max("row_no").alias("last_row"), F.max("col_no").alias("last_column")
-        )
+        """View a cell table lazily. Filters on sheet and row number still reach its scan."""
         rows = cells.groupBy(*SHEET, "row_no").agg(
             F.expr("map_from_entries(collect_list(struct(col_no, value))) AS values"),
-            F.expr("map_from_entries(collect_list(struct(col_no, kind))) AS kinds"),
-        )
-        return cls(extents, rows)
-
-    def to_cells(self) -> DataFrame:
-        """Give a cell table that fills each row to its sheet's last column."""
-        return (
-            self.rows.join(self.extents, SHEET)
-            .selectExpr("*", "explode(sequence(1, last_column)) AS col_no")
-            .selectExpr(
-                *SHEET,
-                "row_no",
-                "col_no",
-                "coalesce(kinds[col_no], 'empty') AS kind",
-                "values[col_no] AS value",
-            )
+            F.expr("collect_list(col_no) FILTER (WHERE kind = 'date') AS date_columns"),
         )
+        return cls(rows, _extents(cells, F.col("col_no")))
+
+    @classmethod
+    def gather(cls, cells: DataFrame) -> Sheets:
+        """Scan a cell table once and keep its rows, for when more than the headers will be read."""
+        rows = stage(cls.from_cells(cells).rows)
+        return cls(rows, _extents(rows, F.expr("array_max(map_keys(values))")))
+
+
+def _extents(parts: DataFrame, column: Column) -> DataFrame:
+    sizes = F.max("row_no").alias("last_row"), F.max(column).alias("last_column")
+    return parts.groupBy(*SHEET).agg(*sizes)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -87,7 +82,7 @@ class Layout:
 
 @dataclass(frozen=True, kw_only=True)
 class PeriodColumns(Layout):
-    """A sheet in which every other column is a period, read by ``period(header, kind)``."""
+    """A sheet in which every other column is a period, read by ``period(header, is_date)``."""
 
     period: Callable[[Column, Column], Column]
 
@@ -122,12 +117,18 @@ class CheckedSheets:
 
     def __init__(self, sheets: Sheets, layouts: Sequence[Layout]):
         self._rows = sheets.rows
+        self._layouts = layouts
         self.report = stage(_judge(_outline(sheets, layouts), layouts))
 
     def faults(self) -> DataFrame:
         """Give ``path, sheet, reason`` for each sheet that got its workbook rejected."""
         return self.report.where("status <> 'ok'").selectExpr(*SHEET, "status AS reason")
 
+    def absences(self, paths: DataFrame) -> DataFrame:
+        """Give the ``faults`` of those ``paths`` that had not a single sheet to be checked."""
+        unseen = paths.join(self.report, "path", "left_anti")
+        return _with_expected_sheet(unseen, self._layouts).withColumn("reason", F.lit("missing_sheet"))
+
     def records(self, layout: Layout) -> DataFrame:
         """Give the rows under a sheet's header, with their labels as columns.
 
@@ -152,13 +153,16 @@ def unpivot(records: DataFrame, columns: Column | str = "periods") -> DataFrame:
     return records.select("*", F.inline(columns)).withColumn("figure", figure)
 
 
+def _with_expected_sheet(rows: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
+    """Repeat each row for every ``sheet`` that its path should have."""
+    expected = [F.when(F.col("path").contains(layout.workbook), layout.sheet) for layout in layouts]
+    return rows.withColumn("sheet", F.explode(F.array(*expected))).where("sheet IS NOT NULL")
+
+
 def _outline(sheets: Sheets, layouts: Sequence[Layout]) -> DataFrame:
     """Gather, for every sheet that should be there, the few facts that it is judged by."""
-    expected = [F.when(F.col("path").contains(layout.workbook), layout.sheet) for layout in layouts]
     sizes = (
-        sheets.extents.withColumnRenamed("sheet", "present")
-        .withColumn("sheet", F.explode(F.array(*expected)))
-        .where("sheet IS NOT NULL")
+        _with_expected_sheet(sheets.extents.withColumnRenamed("sheet", "present"), layouts)
         .groupBy(*SHEET)
         .agg(
             F.expr("max(if(present = sheet, last_row, 0)) AS last_row"),
@@ -197,11 +201,12 @@ def _judge(outline: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
         .otherwise("ok")
     )
     return (
-        outline.withColumn("header", header)
+        over_all_cores(outline, "path")
+        .withColumn("header", header)
         .withColumn("label_columns", per_sheet(layouts, _find_labels))
         .withColumn("periods", periods)
         .withColumn("status", status)
-        .drop("values", "kinds", "month_columns")
+        .drop("values", "date_columns", "month_columns")
         .withColumn("accepted", F.expr("every(status = 'ok')").over(Window.partitionBy("path")))
     )
 
@@ -220,11 +225,10 @@ def _find_labels(layout: Layout) -> Column:
 
 def _find_periods(layout: PeriodColumns) -> Column:
     """List ``(col_no, period)`` for all columns that are not labels."""
+
+    def dated(col_no: Column) -> Column:
+        period = layout.period(F.col("values")[col_no], F.array_contains("date_columns", col_no))
+        return F.struct(col_no.alias("col_no"), period.alias("period"))
+
     columns = F.expr("array_except(sequence(1, size(header)), map_values(label_columns))")
-    values, kinds = F.col("values"), F.col("kinds")
-    return F.transform(
-        columns,
-        lambda col_no: F.struct(
-            col_no.alias("col_no"), layout.period(values[col_no], kinds[col_no]).alias("period")
-        ),
-    )
+    return F.transform(columns, dated)

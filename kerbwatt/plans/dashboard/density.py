@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kerbwatt.operators.atomize import atomize, lift
+from kerbwatt.functions.date_sets import date_block, holds_date
+from kerbwatt.operators.atomize import atomize, lift, reported_dates
 from kerbwatt.operators.closure import strict_pairs
 from kerbwatt.operators.joins import join_null_safe
 from kerbwatt.operators.ranking import gini, median, value_positions
@@ -72,15 +73,29 @@ def disparity(rates: DataFrame, closure: DataFrame) -> DataFrame:
 
 
 def nearest_rates(rates: DataFrame, closure: DataFrame) -> DataFrame:
-    """Give every region, on each date, the rate of its nearest rated ancestor, itself included."""
-    sources = rates.withColumnRenamed("region_ons", "source_ons")
-    return (
+    """Give every region, on each date, the rate of its nearest rated ancestor, itself included.
+
+    It is first settled on sets of dates which ancestor supplies which of them, so only the rates
+    that are really inherited get joined. The window holds the ancestors of one region.
+    """
+    nearer = (
+        Window.partitionBy("region_ons", "block")
+        .orderBy("distance", "source_ons")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    suppliers = (
         closure.dropna()
         .selectExpr("descendant_ons AS region_ons", "ancestor_ons AS source_ons", "distance")
-        .join(sources, "source_ons")
-        .groupBy(*REGION_QUARTER)
-        .agg(F.min(F.struct("distance", "source_ons", "rate")).alias("nearest"))
-        .select(*REGION_QUARTER, "nearest.source_ons", "nearest.distance", "nearest.rate")
+        .join(reported_dates(rates).withColumnRenamed("region_ons", "source_ons"), "source_ons")
+        .withColumn("taken", F.bit_or("dates").over(nearer))
+        .withColumn("supplied", F.expr("dates & ~nvl(taken, 0)"))
+        .where("supplied <> 0")
+    )
+    sources = rates.withColumnRenamed("region_ons", "source_ons")
+    return (
+        suppliers.join(sources.withColumn("block", date_block("quarter")), ["source_ons", "block"])
+        .where(holds_date("supplied", "quarter"))
+        .select(*REGION_QUARTER, "source_ons", "distance", "rate")
     )
 
 

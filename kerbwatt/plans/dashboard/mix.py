@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbwatt.functions.numbers import proportion, ratio
-from kerbwatt.operators.atomize import atomize
+from kerbwatt.operators.atomize import finest_regions
 from kerbwatt.plans.dashboard.figures import REGION_QUARTER
 from kerbwatt.plans.hierarchy.models import closure_of
 from kerbwatt.plans.history.current import newest_per_page
@@ -90,7 +90,7 @@ def breakdown_cube(details: DataFrame, closure: DataFrame) -> DataFrame:
     release = ["path", "quarter"]
     # Regions are summed away first, so that the cube multiplies only what is left.
     combined = (
-        vehicle_figures(atomize(details, closure, ["path"]))
+        vehicle_figures(finest_regions(details, closure, within=["path"]))
         .groupBy(*release, *VEHICLE_DIMENSIONS)
         .agg(F.sum("vehicles").alias("vehicles"))
     )

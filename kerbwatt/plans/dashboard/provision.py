@@ -43,7 +43,7 @@ def joint_totals(chargers: DataFrame, vehicles: DataFrame, closure: DataFrame) -
     ).union(chargers.selectExpr(*REGION_QUARTER, "false", "NULL", "all_chargers", "fast_chargers"))
     sums = [F.sum(name).alias(name) for name in ("vehicles", "chargers", "fast_chargers")]
     own = figures.dropna(subset=REGION_QUARTER).groupBy(*REGION_QUARTER, "of_vehicles").agg(*sums)
-    atomic = atomize(own, closure, ["quarter", "of_vehicles"]).drop("of_vehicles")
+    atomic = atomize(own, closure, within=["of_vehicles"]).drop("of_vehicles")
     return roll_up(atomic.withColumn("quarter", quarter_end("quarter")), closure, ["quarter"])
 
 

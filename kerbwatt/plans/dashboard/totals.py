@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbwatt.functions.numbers import ratio
@@ -14,20 +14,24 @@ from kerbwatt.registry import job
 from kerbwatt.sources.tables import read_table
 
 
-def atomic_charger_totals(chargers: DataFrame, closure: DataFrame) -> DataFrame:
-    """Sum and count the atomic charger rows of each region and quarter."""
-    totals = chargers.dropna(subset=REGION_QUARTER).groupBy(*REGION_QUARTER).agg(
-        F.sum("all_chargers").alias("all_chargers"),
-        F.sum("fast_chargers").alias("fast_chargers"),
-        F.count("*").alias("atomic_rows"),
-        F.count_if(F.isnull("all_chargers")).alias("withheld_rows"),
+def own_charger_totals(chargers: DataFrame, *more: Column) -> DataFrame:
+    """Sum and count each region's own charger rows per quarter, with ``more`` aggregates if given."""
+    return (
+        chargers.dropna(subset=REGION_QUARTER)
+        .groupBy(*REGION_QUARTER)
+        .agg(
+            F.sum("all_chargers").alias("all_chargers"),
+            F.sum("fast_chargers").alias("fast_chargers"),
+            F.count("*").alias("atomic_rows"),
+            F.count_if(F.isnull("all_chargers")).alias("withheld_rows"),
+            *more,
+        )
     )
-    return atomize(totals, closure)
 
 
 def charger_totals(chargers: DataFrame, closure: DataFrame) -> DataFrame:
     """Total the chargers at and below every region, per quarter."""
-    return roll_up(atomic_charger_totals(chargers, closure), closure, ["quarter"])
+    return roll_up(atomize(own_charger_totals(chargers), closure), closure, ["quarter"])
 
 
 def vehicle_totals(vehicles: DataFrame, closure: DataFrame) -> DataFrame:
@@ -46,7 +50,7 @@ def level_totals(chargers: DataFrame, lookup: DataFrame, closure: DataFrame) ->
     placed = flatten_names(nodes, LEVELS).distinct()
     sums = [F.sum(name).alias(name) for name in ("all_chargers", "fast_chargers", "atomic_rows")]
     return (
-        atomic_charger_totals(chargers, closure)
+        atomize(own_charger_totals(chargers), closure)
         .join(placed, "region_ons")
         .groupBy("quarter", "depth", *level_columns(LEVELS))
         .agg(*sums)

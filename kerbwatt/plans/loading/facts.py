@@ -199,7 +199,9 @@ FACT_TABLES = {
 
 def check_cells(cells: DataFrame, table: str) -> CheckedSheets:
     """Check, in a cell table, just the sheets that one fact table needs."""
-    return CheckedSheets(Sheets.from_cells(cells), FACT_TABLES[table].sheets)
+    needed = FACT_TABLES[table].sheets
+    sheets = Sheets.gather(cells.where(F.col("sheet").isin([layout.sheet for layout in needed])))
+    return CheckedSheets(sheets, needed)
 
 
 def facts_from_cells(cells: DataFrame, table: str) -> DataFrame:
@@ -213,8 +215,10 @@ def archived_facts(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def _load(spark: SparkSession, data_dir: str, target: str | None, table: str) -> DataFrame:
-    checked = check_cells(read_table(spark, data_dir, "sheet_cells"), table)
-    outputs = {table: FACT_TABLES[table].build(checked), f"{table}_quarantine": checked.faults()}
+    cells = read_table(spark, data_dir, "sheet_cells")
+    checked = check_cells(cells, table)
+    faults = checked.faults().unionByName(checked.absences(cells.select("path").distinct()))
+    outputs = {table: FACT_TABLES[table].build(checked), f"{table}_quarantine": faults}
     return Warehouse(spark, target).replace_all(outputs)[table]
 
 

@@ -8,7 +8,7 @@ from kerbwatt.registry import job
 from kerbwatt.sources.lookup_files import parse_lookup, read_lookup_files
 from kerbwatt.sources.tables import read_optional_table
 from kerbwatt.sources.warehouse import Warehouse
-from kerbwatt.sources.workbook_files import decode, read_workbook_files
+from kerbwatt.sources.workbook_files import DecodedFiles, read_workbook_files
 
 
 @job
@@ -19,8 +19,8 @@ def decode_workbooks(
 
     The files come from ``workbook_dir`` if it is given, and else from the table ``ods_files``.
     """
-    sheets, unreadable = decode(read_workbook_files(spark, data_dir, workbook_dir))
-    outputs = {"sheet_cells": sheets.to_cells(), "sheet_cells_quarantine": unreadable}
+    decoded = DecodedFiles(read_workbook_files(spark, data_dir, workbook_dir))
+    outputs = {"sheet_cells": decoded.cells(), "sheet_cells_quarantine": decoded.unreadable}
     return Warehouse(spark, target).replace_all(outputs)["sheet_cells"]
 
 

@@ -9,7 +9,7 @@ from kerbwatt.functions.links import release_id
 from kerbwatt.operators.sheets import CheckedSheets
 from kerbwatt.plans.loading.facts import FACT_TABLES
 from kerbwatt.plans.loading.layouts import CHARGER_WORKBOOK, LAYOUTS
-from kerbwatt.sources.workbook_files import decode
+from kerbwatt.sources.workbook_files import DecodedFiles
 
 QUARANTINE = "workbooks_quarantine"
 QUARANTINE_SCHEMA = "path string, status string, sheet string, reason string"
@@ -19,8 +19,9 @@ class Intake:
     """Decoded and checked files. A workbook with a fault in any sheet feeds no table at all."""
 
     def __init__(self, files: DataFrame):
-        sheets, self._unreadable = decode(files)
-        self._checked = CheckedSheets(sheets, LAYOUTS)
+        decoded = DecodedFiles(files)
+        self._unreadable = decoded.unreadable
+        self._checked = CheckedSheets(decoded.sheets(), LAYOUTS)
 
     def facts(self, table: str) -> DataFrame:
         """Give the rows that the accepted workbooks have for a fact table."""

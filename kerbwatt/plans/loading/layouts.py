@@ -31,20 +31,20 @@ def is_workbook(link: Column) -> Column:
     return link.contains(CHARGER_WORKBOOK) | link.contains(VEHICLE_WORKBOOK)
 
 
-def _noted_month(header: Column, _kind: Column) -> Column:
+def _noted_month(header: Column, _is_date: Column) -> Column:
     """Read ``Oct-23 [Note 2]``."""
     return parse_short_month(strip_trailing_note(header))
 
 
-def _month_with_speed(header: Column, _kind: Column) -> Column:
+def _month_with_speed(header: Column, _is_date: Column) -> Column:
     """Read ``July-23 (25kW+) [Note 4]``."""
     return parse_short_month(shorten_month_label(strip_parentheses(strip_trailing_note(header))))
 
 
-def _date_or_month(header: Column, kind: Column) -> Column:
+def _date_or_month(header: Column, is_date: Column) -> Column:
     """Read a date cell, or text such as ``Jan-24 [Note 2]``."""
     as_text = parse_short_month(strip_brackets(header))
-    return F.when(kind == "date", parse_iso_month(header)).otherwise(as_text)
+    return F.when(is_date, parse_iso_month(header)).otherwise(as_text)
 
 
 ALL_CHARGERS = PeriodColumns(
@@ -116,7 +116,7 @@ VEHICLES = PeriodColumns(
         "region_name": "ONS Geography",
     },
     label_columns=range(1, 8),
-    period=lambda header, _kind: parse_quarter_end(header),
+    period=lambda header, _is_date: parse_quarter_end(header),
 )
 
 LAYOUTS = (

@@ -51,7 +51,7 @@ def repair(rows: DataFrame, report: DataFrame) -> tuple[Sheets, DataFrame]:
         *SHEET,
         "found_row + shift AS row_no",
         "map_from_arrays(sequence(1, size(header)), header) AS values",
-        "if(status = 'ok', kinds, NULL) AS kinds",
+        "if(status = 'ok', date_columns, NULL) AS date_columns",
     )
     bodies = (
         rows.join(plan.select(*SHEET, "status", "found_row", "shift", "header"), SHEET)
@@ -60,7 +60,7 @@ def repair(rows: DataFrame, report: DataFrame) -> tuple[Sheets, DataFrame]:
     )
     repaired = headers.unionByName(_with_readable_dates(bodies).select(*headers.columns))
     repairs = plan.where("status <> 'ok'").selectExpr(*SHEET, "status AS fault", "repair")
-    return Sheets(extents, stage(repaired)), repairs
+    return Sheets(stage(repaired), extents), repairs
 
 
 def _plan_headers(rows: DataFrame, report: DataFrame) -> DataFrame:
@@ -72,7 +72,7 @@ def _plan_headers(rows: DataFrame, report: DataFrame) -> DataFrame:
         rows.join(sheets, SHEET)
         .where(is_header.otherwise(F.expr("row_no = usual_row")))
         .groupBy(*SHEET)
-        .agg(F.expr("min_by(struct(row_no AS found_row, values, kinds), row_no) AS found"))
+        .agg(F.expr("min_by(struct(row_no AS found_row, values, date_columns), row_no) AS found"))
         .select(*SHEET, "found.*")
     )
     missing = F.expr("status = 'missing_sheet'")
@@ -100,7 +100,7 @@ def _plan_headers(rows: DataFrame, report: DataFrame) -> DataFrame:
         .withColumn("dated", F.transform("printed", _period_of_column))
         .withColumn("header", header)
         .withColumn("repair", F.when(missing, "taken as empty").otherwise(done))
-        .select(*SHEET, "status", "last_row", "found_row", "shift", "header", "kinds", "repair")
+        .select(*SHEET, "status", "last_row", "found_row", "shift", "header", "date_columns", "repair")
     )
 
 
@@ -136,7 +136,7 @@ def _usual_header(layout: Layout) -> Column:
         labels = [F.when(_mentions(text, label), usual) for label, usual in layout.labels.items()]
         if isinstance(layout, PeriodRows):
             return F.coalesce(*labels, text)
-        readable = F.when(layout.period(text, F.lit("string")).isNotNull(), text)
+        readable = F.when(layout.period(text, F.lit(False)).isNotNull(), text)
         return F.coalesce(readable, F.date_format(period, spelling), *labels, text)
 
     return F.zip_with("printed", "dated", respell)
@@ -197,8 +197,8 @@ def recover_drifted_layouts(
     """
     cells = read_table(spark, data_dir, "sheet_cells")
     rejected = CheckedSheets(Sheets.from_cells(cells), LAYOUTS).report.where("NOT accepted")
-    drifted = Sheets.from_cells(cells.join(rejected.select("path").distinct(), "path", "left_semi"))
-    sheets, repairs = repair(stage(drifted.rows), rejected)
+    drifted = Sheets.gather(cells.join(rejected, "path", "left_semi"))
+    sheets, repairs = repair(drifted.rows, rejected)
     checked = CheckedSheets(sheets, LAYOUTS)
     stored = Warehouse(spark, target).replace_all(
         {

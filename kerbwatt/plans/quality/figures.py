@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from kerbwatt.functions.dates import quarter_start
 from kerbwatt.functions.numbers import ratio
-from kerbwatt.operators.atomize import covered_regions
+from kerbwatt.operators.atomize import covered_dates, mark_covered, roll_up
+from kerbwatt.operators.closure import strict_pairs
 from kerbwatt.operators.joins import join_null_safe
 from kerbwatt.plans.dashboard.figures import REGION_QUARTER
-from kerbwatt.plans.dashboard.totals import charger_totals
+from kerbwatt.plans.dashboard.totals import own_charger_totals
 from kerbwatt.plans.dashboard.trends import numbered, quarters_away
 from kerbwatt.plans.hierarchy.models import closure_of
 from kerbwatt.registry import job
@@ -72,14 +73,17 @@ def spikes(chargers: DataFrame) -> DataFrame:
 
 def reconciliation(chargers: DataFrame, closure: DataFrame) -> DataFrame:
     """Compare each published figure that atomizing drops with the total that takes its place."""
-    published = chargers.groupBy(*REGION_QUARTER).agg(F.max("all_chargers").alias("published"))
+    totals = own_charger_totals(chargers, F.max("all_chargers").alias("published"))
+    own = stage(mark_covered(totals, covered_dates(chargers, closure)))
+    atomic = own.where("NOT covered").select(*REGION_QUARTER, "all_chargers", "withheld_rows")
     status = F.expr(
         "CASE sign(difference) WHEN 0 THEN 'equal' WHEN -1 THEN 'short' WHEN 1 THEN 'over'"
         " ELSE 'unknown' END"
     )
     return (
-        published.join(covered_regions(chargers, closure), REGION_QUARTER)
-        .join(charger_totals(chargers, closure), REGION_QUARTER, "left")
+        own.where("covered")
+        .select(*REGION_QUARTER, "published")
+        .join(roll_up(atomic, strict_pairs(closure), ["quarter"]), REGION_QUARTER, "left")
         .selectExpr(
             *REGION_QUARTER,
             "published",
@@ -96,21 +100,18 @@ def overcount(chargers: DataFrame, vehicles: DataFrame, closure: DataFrame) -> D
     scope = ["source", "quarter"]
     figures = chargers.selectExpr(*REGION_QUARTER, "'chargers' AS source", "all_chargers AS figure")
     figures = figures.union(vehicles.selectExpr(*REGION_QUARTER, "'vehicles'", "vehicles"))
-    own = (
-        figures.where("quarter IS NOT NULL")
-        .groupBy("region_ons", *scope)
-        .agg(F.count("*").alias("row_count"), F.expr("coalesce(sum(figure), 0) AS total"))
-    )
-    covered = covered_regions(own, closure, scope).withColumn("covered", F.lit(True))
+    dated = figures.where("quarter IS NOT NULL")
     return (
-        own.join(covered, ["region_ons", *scope], "left")
+        mark_covered(dated, covered_dates(dated, closure, within=["source"]))
+        .groupBy(*scope, F.expr("if(covered, region_ons, NULL) AS covered_ons"))
+        .agg(F.count("*").alias("row_count"), F.expr("coalesce(sum(figure), 0) AS total"))
         .groupBy(*scope)
         .agg(
             F.expr("sum(row_count) AS all_rows"),
-            F.expr("sum(if(covered, 0, row_count)) AS atomic_rows"),
-            F.expr("count(covered) AS covered_regions"),
+            F.expr("sum(if(covered_ons IS NULL, row_count, 0)) AS atomic_rows"),
+            F.expr("count(covered_ons) AS covered_regions"),
             F.expr("sum(total) AS plain_sum"),
-            F.expr("sum(if(covered, 0, total)) AS atomic_sum"),
+            F.expr("sum(if(covered_ons IS NULL, total, 0)) AS atomic_sum"),
         )
         .withColumn("inflation", ratio("plain_sum", "atomic_sum"))
     )

@@ -55,13 +55,18 @@ def stage(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def spread(scan: DataFrame, *key: str) -> DataFrame:
-    """Give every core a share of a scan that is small but costly to process.
+def over_all_cores(rows: DataFrame, *key: str) -> DataFrame:
+    """Give every core a share of rows that are few in bytes but costly to process.
 
-    A scan that already has enough splits is returned as it is, so large inputs are not shuffled.
+    Adaptive execution goes by bytes, and would otherwise hand them all to a single task.
     """
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *key)
+
+
+def spread(scan: DataFrame, *key: str) -> DataFrame:
+    """Apply ``over_all_cores`` to a scan with too few splits. Large inputs are not shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, *key)
+    return scan if scan.rdd.getNumPartitions() >= cores else over_all_cores(scan, *key)
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -20,6 +20,9 @@ TEXT = "{urn:oasis:names:tc:opendocument:xmlns:text:1.0}"
 SHEET = f"{TABLE}table"
 ROW = f"{TABLE}table-row"
 CELLS = (f"{TABLE}table-cell", f"{TABLE}covered-table-cell")
+ROW_REPEAT = f"{TABLE}number-rows-repeated"
+COLUMN_REPEAT = f"{TABLE}number-columns-repeated"
+VALUE_TYPE = f"{OFFICE}value-type"
 PARAGRAPHS = (f"{TEXT}p", f"{TEXT}h")
 SPACING = {f"{TEXT}s": " ", f"{TEXT}tab": "\t", f"{TEXT}line-break": "\n"}
 # Each value type with its kind and the attribute that stores its value.
@@ -95,7 +98,7 @@ def _row_runs(xml) -> Iterator[dict]:
     rows_read, last_filled = {}, {}
     for sheet, row in _sheet_rows(xml):
         first = rows_read.get(sheet, 0) + 1
-        last = rows_read[sheet] = first + _count(row, f"{TABLE}number-rows-repeated") - 1
+        last = rows_read[sheet] = first + _count(row, ROW_REPEAT) - 1
         cells = _filled_cells(row)
         if not cells["col_nos"]:
             continue
@@ -131,9 +134,9 @@ def _filled_cells(row) -> dict[str, list]:
     for cell in row:
         if cell.tag not in CELLS:
             continue
-        repeat = _count(cell, f"{TABLE}number-columns-repeated")
+        repeat = _count(cell, COLUMN_REPEAT)
         last += repeat
-        kind, attribute = VALUE_TYPES.get(cell.get(f"{OFFICE}value-type"), (None, None))
+        kind, attribute = VALUE_TYPES.get(cell.get(VALUE_TYPE), (None, None))
         if kind is None:
             continue
         if last > LAST_COLUMN:

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from kerbwatt.operators.sheets import Sheets
+from kerbwatt.operators.joins import join_null_safe
+from kerbwatt.operators.sheets import SHEET, Sheets
 from kerbwatt.runtime import spread, stage
 from kerbwatt.sources import filesystem, opendocument
 from kerbwatt.sources.tables import read_table
@@ -21,13 +20,6 @@ BINARY_FILE = "path string, modificationTime timestamp, length bigint, content b
 FOLDER_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.ods"}
 
 
-class Decoded(NamedTuple):
-    """The sheets of the readable files, and ``(path, reason)`` for each of the others."""
-
-    sheets: Sheets
-    unreadable: DataFrame
-
-
 def read_workbook_files(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Read ``(path, content)`` from the files under ``folder``, or else from table ``ods_files``."""
     if folder is None:
@@ -47,21 +39,45 @@ def _below(folder: str, files: DataFrame) -> DataFrame:
     return files.select(F.substr("path", F.lit(len(prefix) + 1)).alias("path"), "content")
 
 
-def decode(files: DataFrame) -> Decoded:
-    """Decode each file once, in the task that read it, and keep the rows for all later plans."""
-    schema = from_arrow_schema(opendocument.RUNS)
-    runs = stage(files.select("path", "content").mapInArrow(opendocument.decode_batches, schema))
-    unreadable = runs.where("error IS NOT NULL").selectExpr("path", "error AS reason")
-    extents = (
-        runs.groupBy("path", "sheet")
-        .agg(F.expr("max(last_row) AS last_row"), F.expr("max(array_max(col_nos)) AS last_column"))
-        .join(unreadable, "path", "left_anti")
-    )
-    rows = runs.selectExpr(
-        "path",
-        "sheet",
-        "explode(sequence(first_row, last_row)) AS row_no",
-        "map_from_arrays(col_nos, values) AS values",
-        "map_from_arrays(col_nos, kinds) AS kinds",
-    )
-    return Decoded(Sheets(extents, rows), unreadable)
+class DecodedFiles:
+    """Files that were each decoded once, in the task that read them, and kept for all later plans.
+
+    ``unreadable`` has ``path, reason`` for each damaged file. Such a file gives no sheets or cells,
+    even if its beginning could be read.
+    """
+
+    def __init__(self, files: DataFrame):
+        schema = from_arrow_schema(opendocument.RUNS)
+        runs = stage(files.select("path", "content").mapInArrow(opendocument.decode_batches, schema))
+        self.unreadable = runs.where("error IS NOT NULL").selectExpr("path", "error AS reason")
+        self._rows = runs.selectExpr("*", "explode(sequence(first_row, last_row)) AS row_no")
+        self._extents = (
+            runs.groupBy(*SHEET)
+            .agg(F.expr("max(last_row) AS last_row"), F.expr("max(array_max(col_nos)) AS last_column"))
+            .join(self.unreadable, "path", "left_anti")
+        )
+
+    def sheets(self) -> Sheets:
+        """Give the rows as the loaders read them, without the detour through single cells."""
+        rows = self._rows.selectExpr(
+            *SHEET,
+            "row_no",
+            "map_from_arrays(col_nos, values) AS values",
+            "filter(col_nos, (col_no, index) -> kinds[index] = 'date') AS date_columns",
+        )
+        return Sheets(rows, self._extents)
+
+    def cells(self) -> DataFrame:
+        """Give every cell up to each sheet's last filled row and column, empty ones included."""
+        return (
+            join_null_safe(self._rows, self._extents.drop("last_row"), SHEET)
+            .selectExpr("*", "explode(sequence(1, last_column)) AS col_no")
+            .selectExpr("*", "int(array_position(col_nos, col_no)) - 1 AS index")
+            .selectExpr(
+                *SHEET,
+                "row_no",
+                "col_no",
+                "coalesce(get(kinds, index), 'empty') AS kind",
+                "get(values, index) AS value",
+            )
+        )

@@ -5,11 +5,10 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kerbwatt.functions.numbers import ratio
-from kerbwatt.operators.atomize import covered_regions, without_covered
+from kerbwatt.operators.atomize import covered_dates, unite_dates, without_covered
 from kerbwatt.plans.dashboard.figures import REGION_QUARTER, published_pairs
 from kerbwatt.plans.hierarchy.models import closure_of
 from kerbwatt.registry import job
@@ -26,14 +25,14 @@ class AtomicChargers:
     """
 
     NAME = "atomic_chargers"
-    KEY_SCHEMA = "region_ons string, quarter date"
-    SCHEMA = f"{KEY_SCHEMA}, all_chargers bigint, fast_chargers bigint"
+    SCHEMA = "region_ons string, quarter date, all_chargers bigint, fast_chargers bigint"
+    WITHDRAWALS = "region_ons string, block int, dates bigint"
 
     def __init__(self, warehouse: Warehouse, closure: DataFrame):
         self._warehouse = warehouse
         self._closure = closure
         self._added = BatchTable(warehouse, f"{self.NAME}_added", self.SCHEMA)
-        self._withdrawn = BatchTable(warehouse, f"{self.NAME}_withdrawn", self.KEY_SCHEMA)
+        self._withdrawn = BatchTable(warehouse, f"{self.NAME}_withdrawn", self.WITHDRAWALS)
 
     def start(self, figures: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start following a stream of charger counts."""
@@ -43,14 +42,12 @@ class AtomicChargers:
     def read(self) -> DataFrame:
         """Read the table as of the last complete batch."""
         batches = self._added.batches()
-        withdrawn = self._withdrawn.read_batches(batches).drop("batch")
+        withdrawn = unite_dates(self._withdrawn.read_batches(batches).drop("batch"))
         return without_covered(self._added.read_batches(batches).drop("batch"), withdrawn)
 
     def _store(self, figures: DataFrame, batch: int) -> None:
-        touched = F.col("quarter").isin(figures.agg(F.collect_set("quarter")).first()[0])
-        earlier = self._withdrawn.read(before=batch).where(touched)
-        self._withdrawn.add(batch, without_covered(covered_regions(figures, self._closure), earlier))
-        self._added.add(batch, without_covered(figures, self._withdrawn.read().where(touched)))
+        self._withdrawn.add(batch, covered_dates(figures, self._closure))
+        self._added.add(batch, without_covered(figures, unite_dates(self._withdrawn.read())))
 
 
 class ChargerLoad:

@@ -102,8 +102,7 @@ class LatestChargers:
         return start_stream(notices, self._store, self._warehouse, self.NAME, every)
 
     def _store(self, notices: DataFrame, batch: int) -> None:
-        sheets = [layout.sheet for layout in FACT_TABLES["chargers"].sheets]
-        announced = self._cells.where(F.col("sheet").isin(sheets)).join(notices, "path", "left_semi")
+        announced = self._cells.join(notices, "path", "left_semi")
         self.current.apply(batch, notices, stage(facts_from_cells(announced, "chargers")))
 
 

@@ -2,7 +2,7 @@
 
 from kerbwatt.plans.loading.files import decode_workbooks, load_region_lookup
 from kerbwatt.sources.lookup_files import parse_lookup
-from kerbwatt.sources.workbook_files import decode
+from kerbwatt.sources.workbook_files import DecodedFiles
 from tests import brute_force
 from tests.examples import LOOKUP
 from tests.support import assert_same_rows, frame, ods_from_xml, ods_of, read_rows, rows_of, write_tables
@@ -36,7 +36,7 @@ INTRICATE_SHEET = """
 
 
 def test_decoding_repeats_merges_and_text(spark):
-    sheets, unreadable = decode(frame(spark, "path string, content binary", [("p", ods_from_xml(INTRICATE_SHEET))]))
+    decoded = DecodedFiles(frame(spark, "path string, content binary", [("p", ods_from_xml(INTRICATE_SHEET))]))
     empty, true = ("empty", None), ("boolean", "true")
     grid = [
         [empty, empty, empty],
@@ -50,8 +50,8 @@ def test_decoding_repeats_merges_and_text(spark):
         for row_no, row in enumerate(grid, 1)
         for col_no, cell in enumerate(row, 1)
     ]
-    assert_same_rows(sheets.to_cells(), expected)
-    assert unreadable.isEmpty()
+    assert_same_rows(decoded.cells(), expected)
+    assert decoded.unreadable.isEmpty()
 
 
 def test_decoded_cells_equal_those_of_a_document_tree(spark, data_dir):
