@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kerbwatt.functions.date_sets import date_bit, date_block, holds_date
 from kerbwatt.operators.closure import strict_pairs
-from kerbwatt.operators.joins import join_null_safe
+from kerbwatt.operators.joins import join_skewed
 
 
 def lift(facts: DataFrame, closure: DataFrame) -> DataFrame:
@@ -42,7 +42,7 @@ def covered_dates(facts: DataFrame, closure: DataFrame, within: Sequence[str] =
 def mark_covered(facts: DataFrame, covered: DataFrame) -> DataFrame:
     """Add ``covered``, which tells whether ``covered_dates`` has a fact's region and quarter."""
     key = [column for column in covered.columns if column != "dates"]
-    joined = join_null_safe(facts.withColumn("block", date_block("quarter")), covered, key, "left")
+    joined = join_skewed(facts.withColumn("block", date_block("quarter")), covered, key, "left")
     return joined.select(*facts.columns, holds_date("dates", "quarter").alias("covered"))
 
 
@@ -65,7 +65,7 @@ def finest_regions(rows: DataFrame, closure: DataFrame, within: Sequence[str]) -
     """Atomize rows that have no date: drop the regions with a descendant in the same group."""
     key = ["region_ons", *within]
     covered = lift(rows.select(*key).distinct(), strict_pairs(closure)).distinct()
-    return join_null_safe(rows, covered, key, "left_anti")
+    return join_skewed(rows, covered, key, "left_anti")
 
 
 def roll_up(totals: DataFrame, closure: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbwatt.operators.joins import join_skewed
 from kerbwatt.runtime import checkpoint, stage
 
 PAIR = ["ancestor_ons", "descendant_ons"]
@@ -18,8 +19,8 @@ MAX_ROUTES_PER_PASS = 1024
 def parent_links(lookup: DataFrame) -> DataFrame:
     """Give the distinct ``(region_ons, parent_ons)`` whose parent is another code of the lookup."""
     links = lookup.select("region_ons", "parent_ons").where("NOT region_ons <=> parent_ons")
-    codes = lookup.selectExpr("region_ons AS code")
-    return links.join(codes, F.expr("parent_ons = code"), "left_semi").distinct()
+    codes = lookup.selectExpr("region_ons AS parent_ons")
+    return join_skewed(links.distinct(), codes.distinct(), ["parent_ons"], "left_semi")
 
 
 def transitive_closure(lookup: DataFrame) -> DataFrame:
@@ -91,12 +92,12 @@ def closure_changes(closure: DataFrame, old_lookup: DataFrame, new_lookup: DataF
     old, new = _places(old_lookup), checkpoint(_places(new_lookup))
     occurrences = old.unionByName(new).groupBy("region_ons", "parent_ons").count()
     changed = occurrences.where("count = 1").select("region_ons")
-    below = closure.join(changed, F.expr("ancestor_ons = region_ons"), "left_semi")
+    below = join_skewed(closure, changed.distinct().toDF("ancestor_ons"), ["ancestor_ons"], "left_semi")
     affected = stage(changed.union(below.select("descendant_ons")).distinct())
 
     places = new.join(affected, "region_ons", "left_semi")
     climbed = reachable_pairs(places.select("region_ons"), places.where("region_ons <> parent_ons"))
-    exits = climbed.join(affected, F.expr("ancestor_ons = region_ons"), "left_anti")
+    exits = join_skewed(climbed, affected.toDF("ancestor_ons"), ["ancestor_ons"], "left_anti")
     beyond = exits.selectExpr("ancestor_ons AS exit", "descendant_ons").join(
         closure.withColumnRenamed("descendant_ons", "exit"), "exit"
     )

@@ -1,4 +1,4 @@
-"""Joins in which null keys match, and group figures attached without gathering the group."""
+"""Joins that hold up under hot keys, and group figures attached without gathering the group."""
 
 from __future__ import annotations
 
@@ -15,14 +15,26 @@ def join_null_safe(
 ) -> DataFrame:
     """Join on ``keys`` with null equal to null, keeping the key columns of the left side.
 
-    Spark shuffles both sides afresh for this comparison. Adaptive execution can therefore split a
-    hot key even if one side is an aggregate over the same keys, which it cannot in a plain join.
+    Hot keys are split as in ``join_skewed``.
     """
     twins = {key: f"_right_{key}" for key in keys}
     condition = " AND ".join(f"`{key}` <=> `{twin}`" for key, twin in twins.items())
     return left.join(right.withColumnsRenamed(twins), F.expr(condition), how).drop(*twins.values())
 
 
+def join_skewed(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Do an ordinary inner, left, semi or anti join in which one key may hold much of ``left``.
+
+    Adaptive execution splits a hot key only if both sides were shuffled for this very join and no
+    later step counts on its partitioning. An aggregate on the same key, before or after, is enough
+    to prevent that. Spark partitions a null-safe join by expressions that no other step uses, so
+    there both conditions always hold.
+    """
+    return join_null_safe(left, right.dropna(subset=list(keys)), keys, how)
+
+
 def with_group_figures(rows: DataFrame, keys: Sequence[str], *figures: Column) -> DataFrame:
     """Put aggregates of each group on all its rows.
 

@@ -18,6 +18,7 @@ from kerbwatt.functions.numbers import coerce_number
 from kerbwatt.runtime import over_all_cores, stage
 
 SHEET = ["path", "sheet"]
+ROWS_PER_BAND = 256
 
 
 @dataclass(frozen=True)
@@ -139,8 +140,10 @@ class CheckedSheets:
         columns = {name: F.expr(f"values[label_columns['{name}']]") for name in layout.labels}
         if isinstance(layout, PeriodRows):
             columns["period"] = layout.row_period(F.expr("label_columns['month']"))
-        body = self._rows.where(layout.is_body())
-        return body.join(found.drop("sheet"), "path").withColumns(columns)
+        # A long sheet meets its header once per band of rows, so its path is never a hot key.
+        body = self._rows.where(layout.is_body()).selectExpr("*", f"row_no DIV {ROWS_PER_BAND} AS band")
+        bands = found.selectExpr("*", f"explode(sequence(0, last_row DIV {ROWS_PER_BAND})) AS band")
+        return body.join(bands.drop("sheet"), ["path", "band"]).withColumns(columns)
 
 
 def unpivot(records: DataFrame, columns: Column | str = "periods") -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kerbwatt.functions.date_sets import date_block, holds_date
 from kerbwatt.operators.atomize import atomize, lift, reported_dates
 from kerbwatt.operators.closure import strict_pairs
-from kerbwatt.operators.joins import join_null_safe
+from kerbwatt.operators.joins import join_skewed
 from kerbwatt.operators.ranking import gini, median, value_positions
 from kerbwatt.plans.dashboard.figures import REGION_QUARTER, read_published_rates
 from kerbwatt.plans.hierarchy.models import closure_of
@@ -44,7 +44,7 @@ def family_standings(rates: DataFrame, lookup: DataFrame) -> DataFrame:
     medians = positions.groupBy(*family).agg(median("rate").alias("family_median"))
     parents = rates.selectExpr("region_ons AS parent_ons", "quarter", "rate AS parent_rate")
     families = medians.join(parents, family, "left")
-    return join_null_safe(members.join(positions, [*family, "rate"]), families, family).selectExpr(
+    return join_skewed(members.join(positions, [*family, "rate"]), families, family).selectExpr(
         "parent_ons",
         *REGION_QUARTER,
         "rate",

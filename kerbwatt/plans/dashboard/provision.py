@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from kerbwatt.functions.dates import quarter_end, quarter_start
 from kerbwatt.functions.numbers import is_finite, ratio
 from kerbwatt.operators.atomize import atomize, roll_up
-from kerbwatt.operators.joins import join_null_safe
+from kerbwatt.operators.joins import join_skewed
 from kerbwatt.operators.ranking import top_ranks
 from kerbwatt.plans.dashboard.figures import REGION_QUARTER
 from kerbwatt.plans.hierarchy.models import closure_of
@@ -30,7 +30,7 @@ def on_vehicle_calendar(chargers: DataFrame, vehicles: DataFrame) -> DataFrame:
     dated = chargers.where("quarter IS NOT NULL").select(
         *REGION_QUARTER, quarter_end("quarter").alias("global_date"), "all_chargers", "fast_chargers"
     )
-    return join_null_safe(dated, calendar, ["global_date"], "left_semi")
+    return join_skewed(dated, calendar, ["global_date"], "left_semi")
 
 
 def joint_totals(chargers: DataFrame, vehicles: DataFrame, closure: DataFrame) -> DataFrame:

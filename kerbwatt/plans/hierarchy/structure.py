@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbwatt.operators.closure import transitive_closure
-from kerbwatt.operators.joins import join_null_safe
+from kerbwatt.operators.joins import join_skewed
 from kerbwatt.plans.hierarchy.models import closure_of, drilldown_paths
 from kerbwatt.registry import job
+from kerbwatt.runtime import checkpoint
 from kerbwatt.sources.tables import read_table
 
 
@@ -19,8 +20,8 @@ def loops(lookup: DataFrame) -> DataFrame:
     """
     steps = lookup.select("region_ons", "parent_ons").dropna()
     # Most codes are nobody's parent and so cannot lie on a loop.
-    parents = steps.selectExpr("parent_ons AS code").distinct()
-    inner = steps.join(parents, F.expr("region_ons <=> code"), "left_semi").distinct()
+    parents = steps.selectExpr("parent_ons AS region_ons").distinct()
+    inner = checkpoint(join_skewed(steps.distinct(), parents, ["region_ons"], "left_semi"))
     upward = transitive_closure(inner).toDF("member", "region_ons", "distance")
 
     from_parent = upward.toDF("region_ons", "parent_ons", "distance")
@@ -41,9 +42,9 @@ def loops(lookup: DataFrame) -> DataFrame:
 def subtrees(closure: DataFrame) -> DataFrame:
     """Count each code's children, descendants and leaves, and how near and far the leaves lie."""
     pairs = closure.dropna()
-    parents = pairs.where("distance = 1").selectExpr("ancestor_ons AS descendant_ons", "true AS inner")
+    parents = pairs.where("distance = 1").selectExpr("ancestor_ons AS descendant_ons", "true AS is_parent")
     marked = pairs.join(parents.distinct(), "descendant_ons", "left")
-    leaf_distance = F.when(F.expr("distance > 0 AND `inner` IS NULL"), F.col("distance"))
+    leaf_distance = F.when(F.expr("distance > 0 AND is_parent IS NULL"), F.col("distance"))
     return marked.groupBy(F.col("ancestor_ons").alias("region_ons")).agg(
         F.expr("count_if(distance = 1) AS children"),
         F.expr("count_if(distance > 0) AS descendants"),
@@ -56,7 +57,7 @@ def subtrees(closure: DataFrame) -> DataFrame:
 def disagreements(lookup: DataFrame, closure: DataFrame) -> DataFrame:
     """Compare the names above each code by parent codes with those above it by parent names."""
     names = lookup.selectExpr("region_ons AS ancestor_ons", "region_name AS name").distinct()
-    by_code = join_null_safe(closure.dropna(), names, ["ancestor_ons"]).selectExpr(
+    by_code = join_skewed(closure.dropna(), names, ["ancestor_ons"]).selectExpr(
         "descendant_ons AS region_ons", "name", "true AS by_code", "false AS starts_path"
     )
     by_name = (

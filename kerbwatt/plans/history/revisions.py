@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kerbwatt.functions.numbers import ratio
+from kerbwatt.operators.joins import join_skewed
 from kerbwatt.plans.dashboard.figures import REGION_QUARTER
 from kerbwatt.plans.history.current import RELEASE_ORDER
 from kerbwatt.plans.loading import layouts
@@ -40,7 +42,7 @@ def revisions(figures: DataFrame, catalogue: DataFrame) -> DataFrame:
     )
 
     def side(release: str, is_new: bool) -> DataFrame:
-        stated = figures.withColumnRenamed("path", release).join(steps, release)
+        stated = join_skewed(figures.withColumnRenamed("path", release), steps, [release])
         return stated.where("quarter <= horizon").withColumn("is_new", F.lit(is_new))
 
     return (
@@ -73,7 +75,7 @@ def versions(figures: DataFrame, catalogue: DataFrame) -> DataFrame:
     adjoins = F.lag("superseded_at").over(series).eqNullSafe(F.col("published_at"))
     agrees = F.lag("all_chargers").over(series).eqNullSafe(F.col("all_chargers"))
     return (
-        figures.join(releases, "path")
+        join_skewed(figures, releases, ["path"])
         .withColumn("starts_run", ~(adjoins & agrees))
         .withColumn("run", F.count_if("starts_run").over(series))
         .groupBy("url", *REGION_QUARTER, "run")
@@ -86,6 +88,43 @@ def versions(figures: DataFrame, catalogue: DataFrame) -> DataFrame:
     )
 
 
+def first_against_latest(figures: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Sum up, per quarter, how the figures that a page stated more than once have moved.
+
+    ``net_revision`` lets rises and falls cancel out and so shows a bias; ``gross_revision`` does
+    not. Both are relative to the sum of the figures as first published.
+    """
+    release = F.struct(*RELEASE_ORDER)
+    return (
+        join_skewed(figures.where("all_chargers IS NOT NULL"), catalogue, ["path"])
+        .groupBy("url", *REGION_QUARTER)
+        .agg(
+            F.min_by("all_chargers", release).alias("original"),
+            F.max_by("all_chargers", release).alias("latest"),
+            F.count("*").alias("statements"),
+        )
+        .where("statements > 1")
+        .groupBy("quarter")
+        .agg(
+            F.expr("count(*) AS figures"),
+            F.expr("count_if(latest > original) AS raised"),
+            F.expr("count_if(latest < original) AS lowered"),
+            F.expr("sum(original) AS base"),
+            F.expr("sum(latest - original) AS net"),
+            F.expr("sum(abs(latest - original)) AS gross"),
+        )
+        .withColumns({"net_revision": ratio("net", "base"), "gross_revision": ratio("gross", "base")})
+        .drop("base", "net", "gross")
+    )
+
+
+@job
+def revision_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per quarter how far, and in which direction, first charger figures are later revised."""
+    figures = release_figures(read_table(spark, data_dir, "sheet_cells"))
+    return first_against_latest(figures, read_table(spark, data_dir, "workbooks"))
+
+
 @job
 def release_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report which past charger figures each release changed, added or withdrew."""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from kerbwatt.functions.dates import guess_period
 from kerbwatt.functions.text import strip_brackets
+from kerbwatt.operators.joins import join_skewed
 from kerbwatt.operators.sheets import SHEET, CheckedSheets, Layout, PeriodRows, Sheets, per_sheet
 from kerbwatt.plans.loading.facts import FACT_TABLES
 from kerbwatt.plans.loading.layouts import LAYOUTS, VEHICLES
@@ -69,7 +70,7 @@ def _plan_headers(rows: DataFrame, report: DataFrame) -> DataFrame:
     sheets = report.withColumn("usual_row", usual_row)
     is_header = F.when(F.expr("status = 'bad_header'"), per_sheet(LAYOUTS, _resembles_header))
     found = (
-        rows.join(sheets, SHEET)
+        join_skewed(rows, sheets, SHEET)
         .where(is_header.otherwise(F.expr("row_no = usual_row")))
         .groupBy(*SHEET)
         .agg(F.expr("min_by(struct(row_no AS found_row, values, date_columns), row_no) AS found"))
@@ -197,7 +198,7 @@ def recover_drifted_layouts(
     """
     cells = read_table(spark, data_dir, "sheet_cells")
     rejected = CheckedSheets(Sheets.from_cells(cells), LAYOUTS).report.where("NOT accepted")
-    drifted = Sheets.gather(cells.join(rejected, "path", "left_semi"))
+    drifted = Sheets.gather(join_skewed(cells, rejected, ["path"], "left_semi"))
     sheets, repairs = repair(drifted.rows, rejected)
     checked = CheckedSheets(sheets, LAYOUTS)
     stored = Warehouse(spark, target).replace_all(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbwatt.functions.dates import quarter_start
@@ -10,7 +10,7 @@ from kerbwatt.functions.numbers import ratio
 from kerbwatt.operators.atomize import covered_dates, mark_covered, roll_up
 from kerbwatt.operators.closure import strict_pairs
 from kerbwatt.operators.joins import join_null_safe
-from kerbwatt.plans.dashboard.figures import REGION_QUARTER
+from kerbwatt.plans.dashboard.figures import REGION_QUARTER, read_published_rates
 from kerbwatt.plans.dashboard.totals import own_charger_totals
 from kerbwatt.plans.dashboard.trends import numbered, quarters_away
 from kerbwatt.plans.hierarchy.models import closure_of
@@ -23,6 +23,8 @@ COUNTS = ("all_chargers", "fast_chargers")
 # A spike is at least this many times its larger neighbour, and at least this far above it.
 SPIKE_FACTOR = 3
 SPIKE_MARGIN = 10
+# No region's population grows or shrinks by this factor within a few years.
+POPULATION_FACTOR = 2
 
 
 def with_fault(chargers: DataFrame) -> DataFrame:
@@ -71,6 +73,25 @@ def spikes(chargers: DataFrame) -> DataFrame:
     )
 
 
+def implausible_populations(chargers: DataFrame, rates: DataFrame) -> DataFrame:
+    """Find the dates on which a count and its rate imply a population far from the region's usual.
+
+    Unlike a spike, this also shows at the ends of a series and beside gaps. ``count_by_rate`` is
+    what the count would be if the rate is right. The window holds one row per date of a region.
+    """
+    counts = chargers.groupBy(*REGION_QUARTER).agg(F.max("all_chargers").alias("chargers"))
+    usual = F.median("population").over(Window.partitionBy("region_ons"))
+    departure = F.expr("greatest(population / usual_population, usual_population / population)")
+    return (
+        counts.join(rates, REGION_QUARTER)
+        .where("chargers > 0 AND rate > 0")
+        .withColumn("population", F.expr("chargers / rate * 100000"))
+        .withColumn("usual_population", usual)
+        .where(departure > POPULATION_FACTOR)
+        .withColumn("count_by_rate", F.expr("rate * usual_population / 100000"))
+    )
+
+
 def reconciliation(chargers: DataFrame, closure: DataFrame) -> DataFrame:
     """Compare each published figure that atomizing drops with the total that takes its place."""
     totals = own_charger_totals(chargers, F.max("all_chargers").alias("published"))
@@ -136,6 +157,13 @@ def suspected_reporting_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return spikes(read_table(spark, data_dir, "charger_counts"))
 
 
+@job
+def rate_count_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the charger counts and rates per 100,000 people that cannot both be right."""
+    chargers = read_table(spark, data_dir, "charger_counts")
+    return implausible_populations(chargers, read_published_rates(spark, data_dir))
+
+
 @job
 def rollup_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show where totals built from atomic rows disagree with the totals that were published."""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbwatt.functions.text import fold
-from kerbwatt.operators.joins import join_null_safe, with_group_figures
+from kerbwatt.operators.joins import join_skewed, with_group_figures
 from kerbwatt.registry import job
 from kerbwatt.sources.lookup_files import LOOKUP_COLUMNS
 from kerbwatt.sources.tables import read_table
@@ -23,7 +23,7 @@ LOOKUP_PROBLEMS = {
     "half_parent": "(parent IS NULL) <> (parent_ons IS NULL)",
     "parent_name_differs": "parent IS NOT NULL AND parent_known AND parent_named IS NULL",
     "named_like_parent": "region_name = parent",
-    "shared_name": "region_name IS NOT NULL AND codes_differ",
+    "shared_name": "codes_differ",
 }
 
 
@@ -40,9 +40,9 @@ def lookup_problems(lookup: DataFrame) -> DataFrame:
     rows = with_group_figures(
         rows, ["region_ons"], F.expr("min(parent_ons) < max(parent_ons) AS parents_differ")
     )
-    rows = join_null_safe(rows, per_name, ["region_name"], "left")
-    rows = join_null_safe(rows, codes.dropna().distinct(), ["parent_ons"], "left")
-    rows = join_null_safe(rows, named.dropna().distinct(), ["parent_ons", "parent"], "left")
+    rows = join_skewed(rows, per_name, ["region_name"], "left")
+    rows = join_skewed(rows, codes.distinct(), ["parent_ons"], "left")
+    rows = join_skewed(rows, named.distinct(), ["parent_ons", "parent"], "left")
     found = [F.when(F.expr(condition), problem) for problem, condition in LOOKUP_PROBLEMS.items()]
     return (
         rows.withColumn("problem", F.explode(F.array(*found)))
@@ -65,13 +65,13 @@ def unknown_codes(chargers: DataFrame, vehicles: DataFrame, lookup: DataFrame) -
         mentions.where("region_ons IS NOT NULL")
         .groupBy("region_ons", "region_name")
         .agg(F.expr("count_if(of_chargers) AS chargers"), F.expr("count_if(NOT of_chargers) AS vehicles"))
-        .join(lookup.selectExpr("region_ons AS code"), F.expr("region_ons = code"), "left_anti")
+        .join(lookup.select("region_ons").distinct(), "region_ons", "left_anti")
     )
     for column, clue in (("region_ons", "code"), ("region_name", "name")):
-        fits = lookup.dropna(subset=column).groupBy(fold(column).alias(clue)).agg(
+        fits = lookup.groupBy(fold(column).alias(clue)).agg(
             F.min("region_ons").alias(f"first_by_{clue}"), F.max("region_ons").alias(f"last_by_{clue}")
         )
-        unknown = join_null_safe(unknown.withColumn(clue, fold(column)), fits, [clue], "left")
+        unknown = join_skewed(unknown.withColumn(clue, fold(column)), fits, [clue], "left")
     return (
         unknown.groupBy("region_ons")
         .agg(

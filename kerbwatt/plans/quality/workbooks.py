@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbwatt.functions.numbers import DECIMAL_LITERAL
-from kerbwatt.functions.text import strip_trailing_note
+from kerbwatt.functions.text import strip_brackets, strip_trailing_note
 from kerbwatt.operators.joins import join_null_safe, with_group_figures
 from kerbwatt.operators.sheets import CheckedSheets, Layout, Sheets, unpivot
 from kerbwatt.plans.loading import layouts
@@ -24,6 +24,7 @@ from kerbwatt.sources.warehouse import Warehouse
 CATEGORY_COLUMNS = (3, 6)
 # Published totals are whole numbers, so anything closer than this is no disagreement.
 TOTAL_TOLERANCE = 0.5
+NOTE_MARK = r"(?i)\[note\s*([0-9]{1,9})\]"
 
 
 def lost_figures(cells: DataFrame) -> DataFrame:
@@ -52,6 +53,19 @@ def _holds_figure(layout: Layout) -> Column:
     return layout.is_body() & (F.col("col_no") > len(layout.labels))
 
 
+def note_marks(cells: DataFrame) -> DataFrame:
+    """Give one row per cell and ``note`` that it points to, with the cell's bare text as ``subject``."""
+    notes = F.regexp_extract_all("value", F.lit(NOTE_MARK), 1).cast("array<int>")
+    return cells.where(F.col("value").contains("[")).select(
+        "path",
+        "sheet",
+        "row_no",
+        "col_no",
+        F.explode(F.array_distinct(notes)).alias("note"),
+        strip_brackets("value").alias("subject"),
+    )
+
+
 def name_mismatches(checked: CheckedSheets) -> DataFrame:
     """List the codes that the sheets of all and of fast chargers name differently or don't share."""
 
@@ -124,6 +138,12 @@ def suppression_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return lost_figures(read_table(spark, data_dir, "sheet_cells"))
 
 
+@job
+def footnote_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the regions, periods and classes that carry a footnote, which loading strips off."""
+    return note_marks(read_table(spark, data_dir, "sheet_cells"))
+
+
 @job
 def region_name_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that the sheets of all and of fast chargers list the same regions by the same names."""

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbwatt.functions.links import first_containing, link_targets, release_id
-from kerbwatt.plans.loading.layouts import CHARGER_WORKBOOK, WORKBOOK_MARKERS
+from kerbwatt.plans.loading.layouts import CHARGER_WORKBOOK, WORKBOOK_MARKERS, is_workbook
 from kerbwatt.registry import job
 from kerbwatt.runtime import checkpoint
 from kerbwatt.sources.ledger import LEDGER, Ledger
@@ -48,6 +48,29 @@ def unprocessed_releases(offered: DataFrame, ledger: DataFrame) -> DataFrame:
     return unknown.select("url", "release_id", "href")
 
 
+def pickup_delays(catalogue: DataFrame, fetches: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Give the days from each workbook's publication until it was seen, downloaded and processed.
+
+    A step that left no trace, such as a release that no logged fetch links to, gives null.
+    """
+    sightings = (
+        fetches.select("url", "fetched_at", F.explode(link_targets("html")).alias("href"))
+        .where(is_workbook(F.col("href")))
+        .groupBy("url", release_id("href").alias("release_id"))
+        .agg(F.min("fetched_at").alias("seen_at"))
+    )
+    delays = [
+        f"datediff({step}_at, published_at) AS days_until_{step}"
+        for step in ("seen", "landed", "processed")
+    ]
+    return (
+        catalogue.withColumn("release_id", release_id("path"))
+        .join(sightings, ["url", "release_id"], "left")
+        .join(ledger, F.expr("release_id = filename"), "left")
+        .selectExpr("path", "url", "published_at", *delays)
+    )
+
+
 @job
 def extract_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the link targets of every fetched page in document order."""
@@ -73,6 +96,16 @@ def pending_releases(spark: SparkSession, data_dir: str) -> DataFrame:
     return unprocessed_releases(offered, read_optional_table(spark, data_dir, LEDGER))
 
 
+@job
+def release_pickup_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how long each release took to be noticed, downloaded and processed."""
+    return pickup_delays(
+        read_table(spark, data_dir, "workbooks"),
+        read_table(spark, data_dir, "landing_pages"),
+        read_optional_table(spark, data_dir, LEDGER),
+    )
+
+
 @job
 def record_releases(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Add the archive's charger releases to the ledger, and show which of them it lacked."""

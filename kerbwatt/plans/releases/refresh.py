@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager, suppress
+from contextlib import AbstractContextManager, contextmanager, suppress
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -23,7 +23,7 @@ from kerbwatt.plans.loading.intake import QUARANTINE, Intake
 from kerbwatt.plans.loading.layouts import WORKBOOK_MARKERS
 from kerbwatt.plans.releases.discovery import offered_releases, unprocessed_releases
 from kerbwatt.registry import job
-from kerbwatt.runtime import side_by_side, stage
+from kerbwatt.runtime import short_lived_stages, side_by_side, stage
 from kerbwatt.sources.database import Database
 from kerbwatt.sources.ledger import LEDGER, Ledger
 from kerbwatt.sources.lookup_files import read_lookup_files
@@ -87,7 +87,16 @@ def refresh(
     The result is empty if nothing was new. With a ``database``, the tables are published there
     before the releases count as processed. ``after_step`` is told of each finished step.
     """
-    step = partial(_step, after_step=after_step)
+    with short_lived_stages(warehouse.spark):
+        return _run_steps(inputs, warehouse, database, partial(_step, after_step=after_step))
+
+
+def _run_steps(
+    inputs: RefreshInputs,
+    warehouse: Warehouse,
+    database: Database | None,
+    step: Callable[[str], AbstractContextManager],
+) -> dict[str, DataFrame]:
     with step("discover"):
         ledger = Ledger(warehouse, inputs.initial_ledger)
         offered = stage(offered_releases(inputs.fetches))

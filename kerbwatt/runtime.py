@@ -5,15 +5,21 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbwatt.sources import filesystem
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_short_lived: ContextVar[list[str]] = ContextVar("short_lived")
+
 
 def is_single_machine(spark: SparkSession) -> bool:
     """Tell whether all of the session's tasks run in this one process."""
@@ -51,8 +57,23 @@ def stage(rows: DataFrame) -> DataFrame:
     """Like ``checkpoint``, but as Parquet: later plans know its size and can prune and filter it."""
     spark = rows.sparkSession
     path = scratch_folder(spark)
+    _short_lived.get([]).append(path)
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(filesystem.literal(path))
+
+
+@contextmanager
+def short_lived_stages(spark: SparkSession) -> Iterator[None]:
+    """On leaving the block, remove the folders that ``stage`` made inside it, and nothing else."""
+    made: list[str] = []
+    token = _short_lived.set(made)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        for path in made:
+            store, folder = filesystem.locate(spark, path)
+            store.delete(folder, True)
 
 
 def over_all_cores(rows: DataFrame, *key: str) -> DataFrame:
@@ -75,5 +96,6 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     All of them end before the first failure is raised, so no write is left running.
     """
     with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        inheriting = [inheritable_thread_target(spark)(action) for action in actions]
+        futures = [pool.submit(copy_context().run, action) for action in inheriting]
     return [future.result() for future in futures]

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from kerbwatt.operators.joins import join_null_safe
+from kerbwatt.operators.joins import join_skewed
 from kerbwatt.operators.sheets import SHEET, Sheets
 from kerbwatt.runtime import spread, stage
 from kerbwatt.sources import filesystem, opendocument
@@ -70,7 +70,7 @@ class DecodedFiles:
     def cells(self) -> DataFrame:
         """Give every cell up to each sheet's last filled row and column, empty ones included."""
         return (
-            join_null_safe(self._rows, self._extents.drop("last_row"), SHEET)
+            join_skewed(self._rows, self._extents.drop("last_row"), SHEET)
             .selectExpr("*", "explode(sequence(1, last_column)) AS col_no")
             .selectExpr("*", "int(array_position(col_nos, col_no)) - 1 AS index")
             .selectExpr(

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,11 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 from kerbwatt.functions.links import first_containing, link_targets, release_id
 from kerbwatt.plans.loading.layouts import CHARGER_WORKBOOK, is_workbook
 from kerbwatt.registry import job
+from kerbwatt.runtime import stage
 from kerbwatt.sources.batches import BatchTable, KeyedTable
 from kerbwatt.sources.ledger import LEDGER
 from kerbwatt.sources.tables import read_optional_table
 from kerbwatt.sources.warehouse import Warehouse
-from kerbwatt.streaming.runner import catch_up, merge_updates, replay, start_stream
+from kerbwatt.streaming.runner import catch_up, replay, start_stream
 
 
 class NewReleases:
@@ -36,13 +35,16 @@ class NewReleases:
         shown = fetches.withColumn("release_id", F.explode(F.array(release_id(link))))
         earliest = (
             shown.where("release_id IS NOT NULL")
-            .join(self._ledger, F.expr("release_id = filename"), "left_anti")
             .groupBy("release_id")
             .agg(F.expr("min(struct(fetched_at AS first_seen_at, page_id, url)) AS fetch"))
             .select("release_id", "fetch.*")
         )
-        store = partial(merge_updates, self.table)
-        return start_stream(earliest, store, self._warehouse, self.NAME, every)
+        return start_stream(earliest, self._store, self._warehouse, self.NAME, every)
+
+    def _store(self, updates: DataFrame, batch: int) -> None:
+        # Stored first, the aggregate is evaluated in full and saves its state, whatever the join skips.
+        sighted = stage(updates)
+        self.table.merge(batch, sighted.join(self._ledger, F.expr("release_id = filename"), "left_anti"))
 
 
 class WeeklyPolls:

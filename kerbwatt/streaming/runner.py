@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kerbwatt.runtime import side_by_side
+from kerbwatt.runtime import short_lived_stages, side_by_side
 from kerbwatt.sources.batches import BatchTable, KeyedTable
 from kerbwatt.sources.tables import SCHEMAS, read_table, table_path
 from kerbwatt.sources.warehouse import Warehouse
@@ -33,12 +33,17 @@ def start_stream(
     The stream ends when it has caught up, unless ``every`` gives an interval such as ``1 hour``.
     After a failure ``store`` gets the same batch again.
     """
+
+    def store_and_tidy(batch_rows: DataFrame, batch: int) -> None:
+        with short_lived_stages(warehouse.spark):
+            store(batch_rows, batch)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         rows.writeStream.outputMode("update")
         .option("checkpointLocation", f"{warehouse.root}/progress/{name}")
         .trigger(**trigger)
-        .foreachBatch(store)
+        .foreachBatch(store_and_tidy)
         .start()
     )
 

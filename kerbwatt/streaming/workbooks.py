@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kerbwatt.functions.links import release_id
+from kerbwatt.operators.joins import join_skewed
 from kerbwatt.plans.history.current import CurrentReleases
 from kerbwatt.plans.loading.facts import FACT_TABLES, facts_from_cells
 from kerbwatt.plans.loading.intake import QUARANTINE_SCHEMA, Intake
@@ -102,7 +103,7 @@ class LatestChargers:
         return start_stream(notices, self._store, self._warehouse, self.NAME, every)
 
     def _store(self, notices: DataFrame, batch: int) -> None:
-        announced = self._cells.join(notices, "path", "left_semi")
+        announced = join_skewed(self._cells, notices, ["path"], "left_semi")
         self.current.apply(batch, notices, stage(facts_from_cells(announced, "chargers")))
 
 

@@ -4,6 +4,7 @@ from types import SimpleNamespace
 import pytest
 
 from kerbwatt import runtime
+from kerbwatt.sources.filesystem import exists
 
 
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
@@ -12,6 +13,15 @@ def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     assert runtime.scratch_folder(spark) != runtime.scratch_folder(spark)
 
 
+def test_only_what_was_staged_inside_the_block_is_removed(spark):
+    lasting = runtime.stage(spark.range(3))
+    with runtime.short_lived_stages(spark):
+        (passing,) = runtime.side_by_side(spark, lambda: runtime.stage(lasting))
+        files = passing.inputFiles()
+    assert files and not any(exists(spark, file) for file in files)
+    assert lasting.count() == 3
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://head:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_gets_no_machine_local_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
