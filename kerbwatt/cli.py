@@ -1,4 +1,4 @@
-"""Run a job on charger and plug-in vehicle statistics, or watch a folder for workbooks."""
+"""Run a job on charger and plug-in vehicle statistics, watch for workbooks, or query the tables."""
 
 from __future__ import annotations
 
@@ -7,8 +7,11 @@ import inspect
 import logging
 from collections.abc import Sequence
 
+from pyspark.sql import DataFrame
+
 from kerbwatt.plans.releases.refresh import RefreshError
 from kerbwatt.registry import all_jobs
+from kerbwatt.runtime import short_lived_stages
 from kerbwatt.session import build_session
 from kerbwatt.sources.database import Database, DatabaseError
 from kerbwatt.sources.ledger import LEDGER
@@ -19,6 +22,7 @@ from kerbwatt.streaming.workbooks import WorkbookIngest
 
 log = logging.getLogger("kerbwatt")
 
+OUTPUT_OPTION = "new folder for the result (default: print its start)"
 FOLDER_OPTIONS = {
     "target": "folder to store tables in (default: a new scratch folder)",
     "workbook_dir": "folder of <release id>/<name>.ods files (default: the table ods_files)",
@@ -44,9 +48,10 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="job")
     for name, job in all_jobs().items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        summary = description.splitlines()[0]
+        command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("data_dir", help="folder of input tables, or a refreshed warehouse")
-        command.add_argument("--output", help="new folder for the result (default: print its start)")
+        command.add_argument("--output", help=OUTPUT_OPTION)
         for option, meaning in FOLDER_OPTIONS.items():
             if option in inspect.signature(job).parameters:
                 command.add_argument(f"--{option.replace('_', '-')}", help=meaning)
@@ -58,6 +63,12 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("--history", help="folder with a ledger of releases to skip")
     watch.add_argument("--every", help="keep looking at this interval, such as '1 hour'")
     watch.set_defaults(command=_watch)
+
+    sql = commands.add_parser("sql", help="Run a SQL query over the tables of a warehouse.")
+    sql.add_argument("warehouse", help="folder that jobs have stored tables in")
+    sql.add_argument("query", help="a Spark SQL query that calls the tables by their names")
+    sql.add_argument("--output", help=OUTPUT_OPTION)
+    sql.set_defaults(command=_query)
     return parser
 
 
@@ -65,9 +76,20 @@ def _run(options: argparse.Namespace) -> None:
     settings = {name: value for name, value in vars(options).items() if name in FOLDER_OPTIONS}
     if "database" in inspect.signature(options.job).parameters:
         settings["database"] = Database.from_environment()
-    result = options.job(build_session(), options.data_dir, **settings)
-    if options.output:
-        result.write.parquet(options.output)
+    spark = build_session()
+    with short_lived_stages(spark):
+        _deliver(options.job(spark, options.data_dir, **settings), options.output)
+
+
+def _query(options: argparse.Namespace) -> None:
+    spark = build_session()
+    log.info("Tables: %s", ", ".join(Warehouse(spark, options.warehouse).create_views()))
+    _deliver(spark.sql(options.query), options.output)
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
     else:
         result.show(truncate=False)
 
@@ -76,5 +98,6 @@ def _watch(options: argparse.Namespace) -> None:
     spark = build_session()
     history = read_optional_table(spark, options.history or options.workbook_dir, LEDGER)
     ingest = WorkbookIngest(Warehouse(spark, options.target), history)
-    ingest.start(watch_workbook_folder(spark, options.workbook_dir), options.every).awaitTermination()
+    files = watch_workbook_folder(spark, options.workbook_dir)
+    ingest.start(files, options.every).awaitTermination()
     ingest.report().show(truncate=False)

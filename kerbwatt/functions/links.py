@@ -73,3 +73,8 @@ def first_containing(links: Column | str, needle: Column | str) -> Column:
 def release_id(link: Column | str) -> Column:
     """Give the second-to-last segment of a link or path, or null if it has no slash."""
     return F.try_element_at(F.split(link, "/"), F.lit(-2))
+
+
+def file_path(link: Column | str) -> Column:
+    """Give the ``<release id>/<name>`` under which a link's file is kept, without any query."""
+    return F.substring_index(F.regexp_replace(link, r"(?s)[?#].*", ""), "/", -2)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DECIMAL_LITERAL = r"\A\s*+([+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?)\s*+\z"
+DECIMAL_LITERAL = r"\A\s*+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\s*+\z"
 
 
 def coerce_number(text: Column | str) -> Column:
@@ -13,7 +13,7 @@ def coerce_number(text: Column | str) -> Column:
 
     A plain cast would also accept ``12d``, ``NaN`` and ``inf``.
     """
-    return F.regexp_substr(text, F.lit(DECIMAL_LITERAL)).cast("double")
+    return F.when(F.rlike(text, F.lit(DECIMAL_LITERAL)), F.call_function("double", text))
 
 
 def round_half_even(number: Column, places: int) -> Column:

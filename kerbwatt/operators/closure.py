@@ -12,8 +12,12 @@ from kerbwatt.operators.joins import join_skewed
 from kerbwatt.runtime import checkpoint, stage
 
 PAIR = ["ancestor_ons", "descendant_ons"]
-MAX_STEPS_PER_PASS = 10
-MAX_ROUTES_PER_PASS = 1024
+# Links are broadcast only up to this size, which counts their codes and each row's overhead.
+MAX_BROADCAST_BYTES = 32 * 2**20
+ROW_OVERHEAD_BYTES = 48
+# How many broadcast links are followed, by how many routes at most, before duplicates are merged.
+MAX_CLIMB_STEPS = 10
+MAX_CLIMB_ROUTES = 1024
 
 
 def parent_links(lookup: DataFrame) -> DataFrame:
@@ -34,45 +38,70 @@ def transitive_closure(lookup: DataFrame) -> DataFrame:
 def reachable_pairs(codes: DataFrame, links: DataFrame) -> DataFrame:
     """Pair each of ``codes`` with itself, and each region in ``links`` with all that lies above it.
 
-    A pass climbs on only from the pairs that the pass before found last, and ends by keeping the
-    shortest distance of each pair. A loop yields no shorter distance, so the passes always end.
+    Links that are measured to be few are broadcast and followed without a shuffle. Otherwise only
+    the regions that have children are searched, and the leaves, which are most of a hierarchy,
+    take their parents' ancestors in a single join.
+    """
+    own = codes.selectExpr("region_ons", "region_ons", "0").toDF(*PAIR, "distance")
+    direct = stage(links.selectExpr("parent_ons", "region_ons", "1").toDF(*own.columns))
+    steps = _broadcast_steps(direct)
+    if steps:
+        return _complete(own.union(direct).union(_climb(direct, steps)), reach=1 + steps)
+    parents = direct.selectExpr("ancestor_ons AS descendant_ons").distinct()
+    inner = direct.join(parents, "descendant_ons", "left_semi")
+    above = _complete(inner, reach=1)
+    return _shortest(own.union(direct).union(_extend(direct, above)))
+
+
+def _complete(pairs: DataFrame, reach: int) -> DataFrame:
+    """Given all pairs up to ``reach`` steps apart, add the rest.
+
+    Each pass doubles the reach, so a chain of a thousand codes takes ten. Going round a loop
+    yields no shorter distance, so the passes always end.
     """
-    links = checkpoint(links)
-    steps = _steps_per_pass(links)
-    own = codes.selectExpr("region_ons AS ancestor_ons", "region_ons AS descendant_ons", "0 AS distance")
-    frontier = links.selectExpr(
-        "parent_ons AS ancestor_ons", "region_ons AS descendant_ons", "1 AS distance"
-    )
-    pairs, reached = own.unionByName(frontier), 1
     while True:
-        found = pairs.unionByName(_climb(frontier, links, steps))
-        pairs = stage(found.groupBy(*PAIR).agg(F.min("distance").alias("distance")))
-        reached += steps
-        frontier = pairs.where(F.col("distance") == reached)
+        pairs = _shortest(pairs)
+        frontier = pairs.where(F.col("distance") == reach)
         if frontier.isEmpty():
             return pairs
+        pairs, reach = pairs.union(_extend(frontier, pairs)), 2 * reach
+
+
+def _shortest(routes: DataFrame) -> DataFrame:
+    return stage(routes.groupBy(*PAIR).agg(F.min("distance").alias("distance")))
 
 
-def _steps_per_pass(links: DataFrame) -> int:
-    """Choose how far a pass may climb before the routes through several parents must be merged."""
-    parents = links.where("region_ons IS NOT NULL").groupBy("region_ons").count()
-    busiest = parents.orderBy(F.desc("count")).first()
-    fan_out = busiest["count"] if busiest else 1
-    affordable = (n for n in range(2, MAX_STEPS_PER_PASS + 1) if fan_out**n <= MAX_ROUTES_PER_PASS)
-    return max(affordable, default=1)
+def _extend(lower: DataFrame, upper: DataFrame) -> DataFrame:
+    """Continue each of the ``lower`` pairs upwards by every one of the ``upper`` pairs."""
+    below = lower.selectExpr("ancestor_ons AS via", "descendant_ons", "distance")
+    above = upper.selectExpr("ancestor_ons", "descendant_ons AS via", "distance AS further")
+    return join_skewed(below, above, ["via"]).selectExpr(*PAIR, "distance + further AS distance")
+
+
+def _broadcast_steps(direct: DataFrame) -> int:
+    """Choose how many links ``_climb`` may follow; 0 means that they are too large to broadcast."""
+    size = F.octet_length(F.concat_ws("", *PAIR)) + ROW_OVERHEAD_BYTES
+    per_region = direct.groupBy("descendant_ons").agg(
+        F.sum(size).alias("bytes"), F.count("descendant_ons").alias("parents")
+    )
+    total_bytes, fan_out = per_region.agg(F.sum("bytes"), F.max("parents")).first()
+    if (total_bytes or 0) > MAX_BROADCAST_BYTES:
+        return 0
+    return max(n for n in range(MAX_CLIMB_STEPS + 1) if (fan_out or 1) ** n <= MAX_CLIMB_ROUTES)
 
 
-def _climb(frontier: DataFrame, links: DataFrame, steps: int) -> DataFrame:
-    """Extend the pairs upwards by one to ``steps`` links."""
-    routes = frontier.withColumnRenamed("ancestor_ons", "up0")
+def _climb(direct: DataFrame, steps: int) -> DataFrame:
+    """Extend the direct pairs upwards by one to ``steps`` further links."""
+    links = F.broadcast(direct.select(*PAIR))
+    routes = direct.selectExpr("descendant_ons", "ancestor_ons AS up0")
     for step in range(steps):
-        link = links.toDF(f"from{step}", f"up{step + 1}")
+        link = links.toDF(f"up{step + 1}", f"from{step}")
         routes = routes.join(link, F.expr(f"up{step} = from{step}"), "left")
     passed = ", ".join(f"up{step + 1}" for step in range(steps))
     return (
-        routes.selectExpr("descendant_ons", "distance", f"posexplode(array({passed})) AS (step, up)")
-        .where("up IS NOT NULL")
-        .selectExpr("up AS ancestor_ons", "descendant_ons", "distance + step + 1 AS distance")
+        routes.selectExpr("descendant_ons", f"posexplode(array({passed})) AS (step, ancestor_ons)")
+        .where("ancestor_ons IS NOT NULL")
+        .selectExpr(*PAIR, "step + 2 AS distance")
     )
 
 

@@ -10,6 +10,33 @@ from pyspark.sql import functions as F
 from kerbwatt.runtime import checkpoint
 
 
+def _sliced(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Cut the rows into ordered slices of even size, numbered in column ``slice``."""
+    sliced = rows.repartitionByRange(*group, *order).withColumn("slice", F.spark_partition_id())
+    # The cuts come from a sample, so all uses must see the same, stored outcome.
+    return checkpoint(sliced)
+
+
+def with_neighbours(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add the structs ``preceding`` and ``following``: the ``order`` columns of the adjacent rows.
+
+    This is ``lag`` and ``lead`` for groups of any size. They are taken within each slice, and
+    only the ends of the slices are brought together. ``order`` must tell a group's rows apart.
+    """
+    sliced = _sliced(rows, group, order).withColumn("place", F.struct(*order))
+    within = Window.partitionBy(*group, "slice").orderBy(*order)
+    across = Window.partitionBy(*group).orderBy("slice")
+    seams = sliced.groupBy(*group, "slice").agg(
+        F.lag(F.max("place")).over(across).alias("preceding"),
+        F.lead(F.min("place")).over(across).alias("following"),
+    )
+    return sliced.join(seams, [*group, "slice"]).select(
+        *rows.columns,
+        F.coalesce(F.lag("place").over(within), "preceding").alias("preceding"),
+        F.coalesce(F.lead("place").over(within), "following").alias("following"),
+    )
+
+
 def value_positions(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     """Place each distinct value within its group. Neither may be null.
 
@@ -19,10 +46,7 @@ def value_positions(rows: DataFrame, group: Sequence[str], value: str) -> DataFr
     slices' subtotals, so no task ever sees a whole group.
     """
     tally = rows.groupBy(*group, value).agg(F.count("*").alias("ties"))
-    # The cuts come from a sample, so both uses below must see the same, stored outcome.
-    sliced = checkpoint(
-        tally.repartitionByRange(*group, value).withColumn("slice", F.spark_partition_id())
-    )
+    sliced = _sliced(tally, group, [value])
     whole_group = Window.partitionBy(*group)
     offsets = (
         sliced.groupBy(*group, "slice")

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbwatt.functions.numbers import coerce_number
+from kerbwatt.operators.joins import join_null_safe
 from kerbwatt.runtime import over_all_cores, stage
 
 SHEET = ["path", "sheet"]
@@ -125,10 +126,11 @@ class CheckedSheets:
         """Give ``path, sheet, reason`` for each sheet that got its workbook rejected."""
         return self.report.where("status <> 'ok'").selectExpr(*SHEET, "status AS reason")
 
-    def absences(self, paths: DataFrame) -> DataFrame:
-        """Give the ``faults`` of those ``paths`` that had not a single sheet to be checked."""
-        unseen = paths.join(self.report, "path", "left_anti")
-        return _with_expected_sheet(unseen, self._layouts).withColumn("reason", F.lit("missing_sheet"))
+    def absences(self, cells: DataFrame) -> DataFrame:
+        """Give the ``faults`` of the workbooks in ``cells`` that have not one sheet to check."""
+        paths = cells.select("path").distinct()
+        expected = _with_expected_sheet(paths.join(self.report, "path", "left_anti"), self._layouts)
+        return expected.withColumn("reason", F.lit("missing_sheet"))
 
     def records(self, layout: Layout) -> DataFrame:
         """Give the rows under a sheet's header, with their labels as columns.
@@ -136,14 +138,43 @@ class CheckedSheets:
         Each also carries ``row_no``, ``values`` and its sheet's ``header`` and ``last_column``,
         and by its layout either the sheet's ``periods`` or its own ``period``.
         """
-        found = self.report.where(F.col("accepted") & (F.col("sheet") == layout.sheet))
+        return self._under_header(layout, self._accepted(layout))
+
+    def paired_records(self, layout: Layout, twin: Layout, label: str) -> DataFrame:
+        """Give a sheet's records, each with the ``twin`` sheet's records of the same ``label``.
+
+        The twin's labels and values get the prefix ``twin_``, and each of the ``periods`` gets the
+        ``twin_col_no`` of the same date. Unpivoting the result equals a left join of the two long
+        tables on label and period, but shuffles one row per sheet row instead of one per figure.
+        """
+        twin_periods = self._accepted(twin).selectExpr("path", "periods AS twin_periods")
+        # The periods that the twin lacks travel apart, so that its repeated rows don't repeat them.
+        found = (
+            self._accepted(layout)
+            .join(twin_periods, "path")
+            .select("path", "last_row", "label_columns", _periods_by_sharing())
+            .where("size(periods) > 0")
+        )
+        renamed = [F.col(name).alias(f"twin_{name}") for name in [*twin.labels, "values"]]
+        twins = self.records(twin).select("path", label, F.lit(True).alias("shared"), *renamed)
+        own = self._under_header(layout, found)
+        # Nor do the twin's repeated columns repeat the figures of a row that has no twin.
+        periods = F.expr("nvl2(twin_values, periods, filter(periods, column -> column.repeat = 0))")
+        paired = join_null_safe(own, twins, [label, "path", "shared"], "left")
+        return paired.withColumn("periods", periods)
+
+    def _accepted(self, layout: Layout) -> DataFrame:
+        return self.report.where(F.col("accepted") & (F.col("sheet") == layout.sheet)).drop("sheet")
+
+    def _under_header(self, layout: Layout, found: DataFrame) -> DataFrame:
         columns = {name: F.expr(f"values[label_columns['{name}']]") for name in layout.labels}
         if isinstance(layout, PeriodRows):
             columns["period"] = layout.row_period(F.expr("label_columns['month']"))
         # A long sheet meets its header once per band of rows, so its path is never a hot key.
-        body = self._rows.where(layout.is_body()).selectExpr("*", f"row_no DIV {ROWS_PER_BAND} AS band")
-        bands = found.selectExpr("*", f"explode(sequence(0, last_row DIV {ROWS_PER_BAND})) AS band")
-        return body.join(bands.drop("sheet"), ["path", "band"]).withColumns(columns)
+        band = F.expr(f"row_no DIV {ROWS_PER_BAND}")
+        bands = F.expr(f"explode(sequence(0, last_row DIV {ROWS_PER_BAND}))")
+        body = self._rows.where(layout.is_body()).withColumn("band", band)
+        return body.join(found.withColumn("band", bands), ["path", "band"]).withColumns(columns)
 
 
 def unpivot(records: DataFrame, columns: Column | str = "periods") -> DataFrame:
@@ -156,6 +187,23 @@ def unpivot(records: DataFrame, columns: Column | str = "periods") -> DataFrame:
     return records.select("*", F.inline(columns)).withColumn("figure", figure)
 
 
+def _periods_by_sharing() -> Column:
+    """Split a row into the ``periods`` that are ``shared`` with ``twin_periods``, and the rest."""
+
+    def entry(own: Column, twin_col_no: Column, repeat: Column) -> Column:
+        return own.withField("twin_col_no", twin_col_no.cast("int")).withField("repeat", repeat)
+
+    def pairings(own: Column) -> Column:
+        twins = F.filter("twin_periods", lambda twin: twin["period"] == own["period"])
+        return F.transform(twins, lambda twin, repeat: entry(own, twin["col_no"], repeat))
+
+    lacking = F.expr("filter(periods, own -> NOT array_contains(twin_periods.period, own.period))")
+    shared = F.flatten(F.transform("periods", pairings))
+    alone = F.transform(lacking, lambda own: entry(own, F.lit(None), F.lit(0)))
+    by_sharing = F.create_map(F.lit(True), shared, F.lit(False), alone)
+    return F.explode(by_sharing).alias("shared", "periods")
+
+
 def _with_expected_sheet(rows: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     """Repeat each row for every ``sheet`` that its path should have."""
     expected = [F.when(F.col("path").contains(layout.workbook), layout.sheet) for layout in layouts]

@@ -13,6 +13,7 @@ from kerbwatt.plans.dashboard.figures import REGION_QUARTER
 from kerbwatt.plans.hierarchy.models import closure_of
 from kerbwatt.plans.history.current import newest_per_page
 from kerbwatt.plans.loading.facts import (
+    LOCATION_KINDS,
     VEHICLE_DIMENSIONS,
     archived_facts,
     check_cells,
@@ -60,6 +61,35 @@ def rapid_shift(speeds: DataFrame) -> DataFrame:
     )
 
 
+def location_shift(locations: DataFrame) -> DataFrame:
+    """Compare, per workbook, each kind of location's share on the first and latest date.
+
+    A withheld count would inflate the other shares, so only dates with all counts are used. The
+    sheet's own total and its remarks are left out.
+    """
+    kinds = list(LOCATION_KINDS)
+    sums = [F.sum(F.when(F.col("location") == kind, F.col("chargers"))) for kind in kinds]
+    return (
+        locations.where(F.col("location").isin(kinds))
+        .groupBy("path", "date")
+        .agg(
+            F.expr("every(chargers IS NOT NULL) AS is_complete"),
+            F.sum("chargers").alias("total"),
+            F.map_from_arrays(F.lit(kinds), F.array(*sums)).alias("counts"),
+        )
+        .where("is_complete AND total > 0")
+        .selectExpr("path", "date", "total", "explode(counts) AS (location, chargers)")
+        .groupBy("path", "location")
+        .agg(
+            F.expr("min(date) AS first_date"),
+            F.expr("max(date) AS latest_date"),
+            F.expr("min_by(chargers / total, date) AS first_share"),
+            F.expr("max_by(chargers / total, date) AS latest_share"),
+        )
+        .withColumn("share_change", F.expr("latest_share - first_share"))
+    )
+
+
 def rural_shares(classes: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Follow the rural share through the dates of each page's newest workbook.
 
@@ -118,6 +148,12 @@ def rapid_mix_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     return rapid_shift(archived_facts(spark, data_dir, "devices_speeds"))
 
 
+@job
+def location_mix_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show whether chargers are shifting towards the street, destinations or long routes."""
+    return location_shift(archived_facts(spark, data_dir, "devices_locations"))
+
+
 @job
 def urban_rural_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the rural share of chargers over time in each area's newest release."""

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbwatt.operators.closure import PAIR, closure_changes, transitive_closure
+from kerbwatt.plans.dashboard.figures import REGION_QUARTER
+from kerbwatt.plans.dashboard.totals import charger_totals
 from kerbwatt.registry import job
+from kerbwatt.runtime import side_by_side
 from kerbwatt.sources.batches import BatchTable, KeyedTable
 from kerbwatt.sources.lookup_files import parse_lookup, read_lookup_files
-from kerbwatt.sources.tables import read_table
+from kerbwatt.sources.tables import no_rows, read_table
 from kerbwatt.sources.warehouse import Warehouse
 
 
@@ -45,12 +50,26 @@ def _difference(change: Column, values: str) -> Column:
     return F.struct(change.alias("change"), listed("old"), listed("new"))
 
 
+def shifted_totals(chargers: DataFrame, old_closure: DataFrame, new_closure: DataFrame) -> DataFrame:
+    """List the charger totals that differ between two hierarchies. A missing total is null."""
+    old, new = (
+        charger_totals(chargers, closure).selectExpr(*REGION_QUARTER, f"all_chargers AS {name}")
+        for name, closure in (("old_chargers", old_closure), ("new_chargers", new_closure))
+    )
+    return (
+        old.join(new, REGION_QUARTER, "full")
+        .where("NOT old_chargers <=> new_chargers")
+        .withColumn("difference", F.expr("nvl(new_chargers, 0) - nvl(old_chargers, 0)"))
+    )
+
+
 class StoredClosure:
     """A closure table that follows the editions of the lookup by insertions and deletions."""
 
+    PAIRS = "ancestor_ons string, descendant_ons string"
+
     def __init__(self, warehouse: Warehouse):
-        pairs = "ancestor_ons string, descendant_ons string"
-        self.table = KeyedTable(warehouse, "maintained_closure", pairs, PAIR)
+        self.table = KeyedTable(warehouse, "maintained_closure", self.PAIRS, PAIR)
         self._editions = BatchTable(
             warehouse, "lookup_editions", "region_ons string, parent_ons string"
         )
@@ -75,19 +94,41 @@ class StoredClosure:
         self.table.merge(edition, changes, delete_where=F.expr("change = 'deleted'"))
 
 
+def _editions(spark: SparkSession, data_dir: str, lookup_dir: str | None) -> list[DataFrame]:
+    """Give the stored lookup and its new edition. Without any file, the stored one stays."""
+    old = read_table(spark, data_dir, "region_lookup")
+    files = read_lookup_files(spark, data_dir, lookup_dir)
+    return [old, old if files.isEmpty() else parse_lookup(files)]
+
+
 @job
 def lookup_changes(spark: SparkSession, data_dir: str, lookup_dir: str | None = None) -> DataFrame:
     """Compare the new edition of the region lookup with the stored one before it replaces it."""
-    new = parse_lookup(read_lookup_files(spark, data_dir, lookup_dir))
-    return edition_differences(read_table(spark, data_dir, "region_lookup"), new)
+    return edition_differences(*_editions(spark, data_dir, lookup_dir))
+
+
+@job
+def boundary_change_impact(
+    spark: SparkSession, data_dir: str, lookup_dir: str | None = None
+) -> DataFrame:
+    """Show which of the dashboard's charger totals the new edition of the lookup would change."""
+    builds = [partial(transitive_closure, rows) for rows in _editions(spark, data_dir, lookup_dir)]
+    chargers = read_table(spark, data_dir, "charger_counts")
+    return shifted_totals(chargers, *side_by_side(spark, *builds))
 
 
 @job
 def closure_update(
     spark: SparkSession, data_dir: str, target: str | None = None, lookup_dir: str | None = None
 ) -> DataFrame:
-    """Update the stored closure to the new edition of the lookup; list the pairs gained and lost."""
+    """Update the stored closure to the lookup's new edition, and list the pairs gained and lost.
+
+    Without any file the stored closure stays as it is.
+    """
     stored = StoredClosure(Warehouse(spark, target))
     if stored.table.next_batch() == 0:
         stored.follow(read_table(spark, data_dir, "region_lookup"))
-    return stored.follow(parse_lookup(read_lookup_files(spark, data_dir, lookup_dir)))
+    files = read_lookup_files(spark, data_dir, lookup_dir)
+    if files.isEmpty():
+        return no_rows(spark, f"{StoredClosure.PAIRS}, change string")
+    return stored.follow(parse_lookup(files))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,7 +10,6 @@ from kerbwatt.operators.atomize import atomize
 from kerbwatt.operators.closure import PAIR, transitive_closure
 from kerbwatt.operators.levels import flatten_names, name_paths
 from kerbwatt.registry import job
-from kerbwatt.runtime import side_by_side
 from kerbwatt.sources.tables import read_table, require_tables
 from kerbwatt.sources.warehouse import Warehouse
 
@@ -48,23 +47,21 @@ def atomic_vehicles(vehicles: DataFrame, closure: DataFrame) -> DataFrame:
 
 
 def store_models(
-    warehouse: Warehouse, lookup: DataFrame, chargers: DataFrame, vehicles: DataFrame
+    warehouse: Warehouse,
+    lookup: DataFrame,
+    chargers: DataFrame,
+    vehicles: DataFrame,
+    closure: DataFrame,
 ) -> dict[str, DataFrame]:
-    """Rebuild the four model tables on one closure, and return them as stored."""
-
-    def store_by_code() -> dict[str, DataFrame]:
-        closure = transitive_closure(lookup)
-        return warehouse.replace_all(
-            {
-                "region_closure": closure.select(*PAIR),
-                "chargers_atomic": atomic_chargers(chargers, closure),
-                "evs_atomic": atomic_vehicles(vehicles, closure),
-            }
-        )
-
-    store_by_name = partial(warehouse.replace, "filtered_hierarchy", level_table(lookup))
-    by_code, by_name = side_by_side(warehouse.spark, store_by_code, store_by_name)
-    return {**by_code, "filtered_hierarchy": by_name}
+    """Rebuild the four model tables on the lookup's closure, and return them as stored."""
+    return warehouse.replace_all(
+        {
+            "region_closure": closure.select(*PAIR),
+            "filtered_hierarchy": level_table(lookup),
+            "chargers_atomic": atomic_chargers(chargers, closure),
+            "evs_atomic": atomic_vehicles(vehicles, closure),
+        }
+    )
 
 
 def closure_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +103,7 @@ def build_models(spark: SparkSession, data_dir: str, target: str | None = None)
     names = ("region_lookup", "charger_counts", "vehicle_counts")
     require_tables(spark, data_dir, *names)
     sources = [read_table(spark, data_dir, name) for name in names]
-    stored = store_models(Warehouse(spark, target), *sources)
+    stored = store_models(Warehouse(spark, target), *sources, closure_of(spark, data_dir))
     return reduce(DataFrame.union, [_summary(name, table) for name, table in stored.items()])
 
 

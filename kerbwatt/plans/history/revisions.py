@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from kerbwatt.functions.numbers import ratio
 from kerbwatt.operators.joins import join_skewed
+from kerbwatt.operators.ranking import with_neighbours
+from kerbwatt.operators.sheets import unpivot
 from kerbwatt.plans.dashboard.figures import REGION_QUARTER
-from kerbwatt.plans.history.current import RELEASE_ORDER
+from kerbwatt.plans.history.current import RELEASE_ORDER, newest_per_page
 from kerbwatt.plans.loading import layouts
-from kerbwatt.plans.loading.facts import check_cells, regional_figures
+from kerbwatt.plans.loading.facts import check_cells
 from kerbwatt.registry import job
 from kerbwatt.runtime import stage
 from kerbwatt.sources.tables import read_table
@@ -22,10 +24,10 @@ def release_figures(cells: DataFrame) -> DataFrame:
 
     The fast sheet has a say in accepting a workbook, but its rows are not needed here.
     """
-    figures = regional_figures(check_cells(cells, "chargers"), layouts.ALL_CHARGERS)
+    records = check_cells(cells, "chargers").records(layouts.ALL_CHARGERS)
     return stage(
-        figures.where("region_ons IS NOT NULL")
-        .groupBy("path", *REGION_QUARTER)
+        unpivot(records.where("region_ons IS NOT NULL"))
+        .groupBy("path", "region_ons", F.col("period").alias("quarter"))
         .agg(F.max("figure").alias("all_chargers"))
     )
 
@@ -33,11 +35,9 @@ def release_figures(cells: DataFrame) -> DataFrame:
 def revisions(figures: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Compare each release with the page's release before it, over the quarters both could have."""
     reach = figures.groupBy("path").agg(F.max("quarter").alias("horizon"))
-    # This window holds one row per release of a page.
-    successor = F.lead("path").over(Window.partitionBy("url").orderBy(*RELEASE_ORDER))
     steps = stage(
-        catalogue.join(reach, "path")
-        .select(F.col("path").alias("previous_path"), "horizon", successor.alias("path"))
+        with_neighbours(catalogue.join(reach, "path"), ["url"], RELEASE_ORDER)
+        .selectExpr("path AS previous_path", "horizon", "following.path AS path")
         .where("path IS NOT NULL")
     )
 
@@ -61,21 +61,22 @@ def revisions(figures: DataFrame, catalogue: DataFrame) -> DataFrame:
 def versions(figures: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Give each run of releases that agree on a figure, with the time from and to which it held.
 
-    Of releases published at the same moment, only the reissue counts. Both windows hold at most
-    one row per release of a page.
+    Of releases published at the same moment, only the reissue counts. The window holds the
+    statements of a single figure.
     """
-    in_order = Window.partitionBy("url").orderBy("published_at")
-    releases = (
+    issues = (
         catalogue.join(figures.select("path").distinct(), "path")
         .groupBy("url", "published_at")
         .agg(F.max("path").alias("path"))
-        .withColumn("superseded_at", F.lead("published_at").over(in_order))
+    )
+    releases = with_neighbours(issues, ["url"], ["published_at"]).selectExpr(
+        *issues.columns, "following.published_at AS superseded_at"
     )
     series = Window.partitionBy("url", *REGION_QUARTER).orderBy("published_at")
     adjoins = F.lag("superseded_at").over(series).eqNullSafe(F.col("published_at"))
     agrees = F.lag("all_chargers").over(series).eqNullSafe(F.col("all_chargers"))
     return (
-        join_skewed(figures, releases, ["path"])
+        join_skewed(figures, stage(releases), ["path"])
         .withColumn("starts_run", ~(adjoins & agrees))
         .withColumn("run", F.count_if("starts_run").over(series))
         .groupBy("url", *REGION_QUARTER, "run")
@@ -118,6 +119,40 @@ def first_against_latest(figures: DataFrame, catalogue: DataFrame) -> DataFrame:
     )
 
 
+def page_conflicts(figures: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Find the figures on which the newest releases of different pages disagree.
+
+    Where several workbooks state the lowest or highest figure, the least or greatest path is named.
+    """
+    current = join_skewed(figures, newest_per_page(catalogue, figures), ["path"], "left_semi")
+    statement = F.struct("all_chargers", "path")
+    return (
+        current.where("all_chargers IS NOT NULL")
+        .groupBy(*REGION_QUARTER)
+        .agg(
+            F.count("*").alias("pages"),
+            F.min(statement).alias("low"),
+            F.max(statement).alias("high"),
+        )
+        .where("low.all_chargers < high.all_chargers")
+        .selectExpr(
+            *REGION_QUARTER,
+            "pages",
+            "low.all_chargers AS lowest",
+            "low.path AS lowest_path",
+            "high.all_chargers AS highest",
+            "high.path AS highest_path",
+        )
+    )
+
+
+@job
+def overlapping_release_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the charger figures that current national and local workbooks state differently."""
+    figures = release_figures(read_table(spark, data_dir, "sheet_cells"))
+    return page_conflicts(figures, read_table(spark, data_dir, "workbooks"))
+
+
 @job
 def revision_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per quarter how far, and in which direction, first charger figures are later revised."""

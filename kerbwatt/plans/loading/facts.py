@@ -11,9 +11,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbwatt.functions.numbers import round_half_even
+from kerbwatt.functions.numbers import coerce_number, round_half_even
 from kerbwatt.functions.text import capitalize, strip_brackets, strip_trailing_note
-from kerbwatt.operators.joins import join_null_safe, with_proportion
+from kerbwatt.operators.joins import with_proportion
 from kerbwatt.operators.sheets import CheckedSheets, Layout, Sheets, unpivot
 from kerbwatt.plans.loading import layouts
 from kerbwatt.registry import job
@@ -35,7 +35,7 @@ CORRECTIONS = (Correction("Portsmouth", "2023-04-01", 7.0),)
 # Names of the categories in the speed and location sheets, by position from the third column on.
 FIRST_CATEGORY_COLUMN = 3
 SPEED_BANDS = ("Slow", "Fast", "Rapid", "Ultra rapid")
-LOCATION_KINDS = ("on street", "destination", "en-route", "other", "total")
+LOCATION_KINDS = ("on street", "destination", "en-route", "other")
 # Short names for the main classes of the rural and urban sheet.
 AREA_TYPES = {
     "Total charging devices in rural areas": "Rural",
@@ -51,38 +51,38 @@ FIRST_VEHICLE_DAY = "2019-10-01"
 
 def chargers(checked: CheckedSheets) -> DataFrame:
     """All, fast and other chargers by region and quarter, with known errors corrected."""
-    fast = regional_figures(checked, layouts.FAST_CHARGERS)
+    figures = _paired_figures(checked, layouts.ALL_CHARGERS, layouts.FAST_CHARGERS)
     for name, quarter, count in CORRECTIONS:
-        applies = (F.col("quarter") == quarter) & F.col("region_name").contains(name)
-        fast = fast.withColumn("figure", F.when(applies, count).otherwise(F.col("figure")))
-    return _all_and_fast(regional_figures(checked, layouts.ALL_CHARGERS), fast, lambda count: count)
+        applies = (F.col("period") == quarter) & F.col("twin_region_name").contains(name)
+        corrected = F.when(applies, count).otherwise(F.col("twin_figure"))
+        figures = figures.withColumn("twin_figure", corrected)
+    return _with_other_chargers(figures, lambda count: count)
 
 
 def chargers_per_100k(checked: CheckedSheets) -> DataFrame:
     """The published rates of all, fast and other chargers, to two places."""
-    every = regional_figures(checked, layouts.ALL_RATES)
-    fast = regional_figures(checked, layouts.FAST_RATES)
-    return _all_and_fast(every, fast, lambda rate: round_half_even(rate, 2))
-
-
-def regional_figures(checked: CheckedSheets, layout: Layout) -> DataFrame:
-    """One ``figure`` per row and period of a sheet that has a row per region."""
-    named = checked.records(layout).withColumn("region_name", strip_trailing_note("region_name"))
-    return unpivot(named).selectExpr(
-        "path", "region_ons", "region_name", "period AS quarter", "figure"
-    )
-
-
-def _all_and_fast(every: DataFrame, fast: DataFrame, tidy: Callable[[Column], Column]) -> DataFrame:
-    key = ["path", "region_ons", "quarter"]
-    figure = tidy(F.col("figure"))
-    paired = join_null_safe(
-        every.withColumn("all_chargers", figure).drop("figure"),
-        fast.select(*key, figure.alias("fast_chargers")),
-        key,
-        "left",
+    figures = _paired_figures(checked, layouts.ALL_RATES, layouts.FAST_RATES)
+    return _with_other_chargers(figures, lambda rate: round_half_even(rate, 2))
+
+
+def _paired_figures(checked: CheckedSheets, every: Layout, fast: Layout) -> DataFrame:
+    """Give each ``figure`` of all chargers with that of the fast ones as ``twin_figure``."""
+    records = checked.paired_records(every, fast, "region_ons")
+    named = records.withColumn("region_name", strip_trailing_note("region_name"))
+    twin_figure = coerce_number(F.expr("twin_values[twin_col_no]"))
+    return unpivot(named).withColumn("twin_figure", twin_figure)
+
+
+def _with_other_chargers(figures: DataFrame, tidy: Callable[[Column], Column]) -> DataFrame:
+    both = figures.select(
+        "path",
+        "region_ons",
+        "region_name",
+        F.col("period").alias("quarter"),
+        tidy(F.col("figure")).alias("all_chargers"),
+        tidy(F.col("twin_figure")).alias("fast_chargers"),
     )
-    return paired.withColumn("other_chargers", tidy(F.expr("all_chargers - fast_chargers")))
+    return both.withColumn("other_chargers", tidy(F.expr("all_chargers - fast_chargers")))
 
 
 def devices_speeds(checked: CheckedSheets) -> DataFrame:
@@ -98,7 +98,7 @@ def devices_locations(checked: CheckedSheets) -> DataFrame:
     total itself stays as a category.
     """
     records = checked.records(layouts.LOCATIONS)
-    return _by_category(records, "location", LOCATION_KINDS, F.col("last_column") - 1)
+    return _by_category(records, "location", (*LOCATION_KINDS, "total"), F.col("last_column") - 1)
 
 
 def _by_category(records: DataFrame, category: str, names: tuple[str, ...], last: Column) -> DataFrame:
@@ -197,9 +197,9 @@ FACT_TABLES = {
 }
 
 
-def check_cells(cells: DataFrame, table: str) -> CheckedSheets:
-    """Check, in a cell table, just the sheets that one fact table needs."""
-    needed = FACT_TABLES[table].sheets
+def check_cells(cells: DataFrame, *tables: str) -> CheckedSheets:
+    """Check, in a cell table, just the sheets that the given fact tables need."""
+    needed = [layout for table in tables for layout in FACT_TABLES[table].sheets]
     sheets = Sheets.gather(cells.where(F.col("sheet").isin([layout.sheet for layout in needed])))
     return CheckedSheets(sheets, needed)
 
@@ -217,7 +217,7 @@ def archived_facts(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 def _load(spark: SparkSession, data_dir: str, target: str | None, table: str) -> DataFrame:
     cells = read_table(spark, data_dir, "sheet_cells")
     checked = check_cells(cells, table)
-    faults = checked.faults().unionByName(checked.absences(cells.select("path").distinct()))
+    faults = checked.faults().unionByName(checked.absences(cells))
     outputs = {table: FACT_TABLES[table].build(checked), f"{table}_quarantine": faults}
     return Warehouse(spark, target).replace_all(outputs)[table]
 

@@ -9,12 +9,21 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbwatt.functions.numbers import DECIMAL_LITERAL
+from kerbwatt.functions.numbers import DECIMAL_LITERAL, coerce_number
 from kerbwatt.functions.text import strip_brackets, strip_trailing_note
 from kerbwatt.operators.joins import join_null_safe, with_group_figures
 from kerbwatt.operators.sheets import CheckedSheets, Layout, Sheets, unpivot
 from kerbwatt.plans.loading import layouts
-from kerbwatt.plans.loading.facts import TOTAL, UNKNOWN_REGION, VEHICLE_DIMENSIONS, check_cells
+from kerbwatt.plans.loading.facts import (
+    AREA_TYPES,
+    FACT_TABLES,
+    LOCATION_KINDS,
+    SPEED_BANDS,
+    TOTAL,
+    UNKNOWN_REGION,
+    VEHICLE_DIMENSIONS,
+    check_cells,
+)
 from kerbwatt.registry import job
 from kerbwatt.runtime import checkpoint
 from kerbwatt.sources.tables import read_table
@@ -24,6 +33,14 @@ from kerbwatt.sources.warehouse import Warehouse
 CATEGORY_COLUMNS = (3, 6)
 # Published totals are whole numbers, so anything closer than this is no disagreement.
 TOTAL_TOLERANCE = 0.5
+# The three tables that each divide up the same chargers: by which column, into which parts.
+BREAKDOWNS = {
+    "devices_speeds": ("speed", SPEED_BANDS),
+    "devices_locations": ("location", LOCATION_KINDS),
+    "urban_rural": ("area_type", tuple(AREA_TYPES.values())),
+}
+# The breakdowns are compiled separately, so their sums may differ by this share.
+BREAKDOWN_TOLERANCE = 0.01
 NOTE_MARK = r"(?i)\[note\s*([0-9]{1,9})\]"
 
 
@@ -105,9 +122,14 @@ def wrong_totals(checked: CheckedSheets) -> DataFrame:
     scope = ["path", "region_ons", *VEHICLE_DIMENSIONS]
     choices = [(F.col(name), F.lit(TOTAL).alias(name)) for name in VEHICLE_DIMENSIONS]
     _, *ways_to_total = [F.struct(*way) for way in product(*choices)]
-    widened = details.select(*scope[:2], "periods", "values", F.inline(F.array(*ways_to_total)))
-    wanted = join_null_safe(widened, totals.select(*scope).distinct(), scope, "left_semi")
-    sums = unpivot(wanted).groupBy(*scope, "col_no").agg(F.sum("figure").alias("detail_sum"))
+    widened = details.select("path", "region_ons", "values", F.inline(F.array(*ways_to_total)))
+    sums = (
+        join_null_safe(widened, totals.select(*scope).distinct(), scope, "left_semi")
+        .select(*scope, F.explode("values").alias("col_no", "text"))
+        .where(F.col("col_no") > len(layouts.VEHICLES.labels))
+        .groupBy(*scope, "col_no")
+        .agg(F.sum(coerce_number("text")).alias("detail_sum"))
+    )
     return (
         join_null_safe(unpivot(totals), sums, [*scope, "col_no"], "left")
         .selectExpr(
@@ -123,6 +145,35 @@ def wrong_totals(checked: CheckedSheets) -> DataFrame:
     )
 
 
+def unequal_breakdowns(checked: CheckedSheets) -> DataFrame:
+    """List the dates on which a workbook's sums by speed, location and area type are far apart.
+
+    A breakdown in which a part is withheld, missing or repeated has no sum, and is not compared.
+    """
+    parts = [
+        FACT_TABLES[table]
+        .build(checked)
+        .where(F.col(category).isin(*names))
+        .selectExpr("path", "date", f"'{category}' AS category", f"{category} AS part", "chargers")
+        for table, (category, names) in BREAKDOWNS.items()
+    ]
+
+    def total(category: str, names: tuple[str, ...]) -> Column:
+        count = F.when(F.col("category") == category, F.col("chargers"))
+        return F.when(F.count(count) == len(names), F.sum(count)).alias(f"by_{category}")
+
+    sums = [f"by_{category}" for category, _ in BREAKDOWNS.values()]
+    return (
+        reduce(DataFrame.union, parts)
+        .groupBy("path", "date", "category", "part")
+        .agg(F.expr("if(count(*) = 1, max(chargers), NULL) AS chargers"))
+        .groupBy("path", "date")
+        .agg(*[total(category, names) for category, names in BREAKDOWNS.values()])
+        .withColumn("gap", F.greatest(*sums) - F.least(*sums))
+        .where(F.col("gap") > F.abs(F.greatest(*sums)) * BREAKDOWN_TOLERANCE)
+    )
+
+
 @job
 def validate_workbooks(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Check every sheet of every workbook, and report the faults in ``workbook_faults``."""
@@ -154,3 +205,9 @@ def region_name_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 def published_totals_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the vehicle sheet's total rows with the detail rows that are loaded instead."""
     return wrong_totals(check_cells(read_table(spark, data_dir, "sheet_cells"), "ev_registrations"))
+
+
+@job
+def breakdown_totals_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check that a workbook's sheets by speed, location and area type count the same chargers."""
+    return unequal_breakdowns(check_cells(read_table(spark, data_dir, "sheet_cells"), *BREAKDOWNS))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbwatt.functions.links import first_containing, link_targets, release_id
+from kerbwatt.functions.links import file_path, first_containing, link_targets, release_id
 from kerbwatt.plans.loading.layouts import CHARGER_WORKBOOK, WORKBOOK_MARKERS, is_workbook
 from kerbwatt.registry import job
 from kerbwatt.runtime import checkpoint
@@ -48,14 +48,34 @@ def unprocessed_releases(offered: DataFrame, ledger: DataFrame) -> DataFrame:
     return unknown.select("url", "release_id", "href")
 
 
+def workbook_sightings(fetches: DataFrame) -> DataFrame:
+    """Give ``url, fetched_at, href`` for every link to a workbook, current or earlier."""
+    links = fetches.select("url", "fetched_at", F.explode(link_targets("html")).alias("href"))
+    return links.where(is_workbook(F.col("href")))
+
+
+def never_downloaded(fetches: DataFrame, held: DataFrame) -> DataFrame:
+    """List the linked workbooks whose ``path`` is not ``held``, with their most recent link."""
+    return (
+        workbook_sightings(fetches)
+        .groupBy(file_path("href").alias("path"))
+        .agg(
+            F.expr("max(struct(fetched_at, href)).href AS href"),
+            F.min("fetched_at").alias("first_seen_at"),
+            F.max("fetched_at").alias("last_seen_at"),
+        )
+        .where(is_workbook(F.col("path")))
+        .join(held, "path", "left_anti")
+    )
+
+
 def pickup_delays(catalogue: DataFrame, fetches: DataFrame, ledger: DataFrame) -> DataFrame:
     """Give the days from each workbook's publication until it was seen, downloaded and processed.
 
     A step that left no trace, such as a release that no logged fetch links to, gives null.
     """
     sightings = (
-        fetches.select("url", "fetched_at", F.explode(link_targets("html")).alias("href"))
-        .where(is_workbook(F.col("href")))
+        workbook_sightings(fetches)
         .groupBy("url", release_id("href").alias("release_id"))
         .agg(F.min("fetched_at").alias("seen_at"))
     )
@@ -106,6 +126,14 @@ def release_pickup_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
+def missing_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the workbooks that a page has linked to but that were never downloaded."""
+    archived, landed = (read_table(spark, data_dir, name) for name in ("workbooks", "ods_files"))
+    held = archived.select("path").union(landed.select("path"))
+    return never_downloaded(read_table(spark, data_dir, "landing_pages"), held)
+
+
 @job
 def record_releases(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Add the archive's charger releases to the ledger, and show which of them it lacked."""

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbwatt.functions.links import release_id
+from kerbwatt.operators.closure import transitive_closure
 from kerbwatt.plans.hierarchy.models import store_models
 from kerbwatt.plans.loading.facts import FACT_TABLES
 from kerbwatt.plans.loading.files import store_lookup
@@ -103,14 +104,15 @@ def _run_steps(
         if unprocessed_releases(offered, ledger.read()).isEmpty():
             log.info("No charger release is new")
             return {}
-    with step("decode"):
-        intake = Intake(_current_files(inputs.workbook_files, offered))
     with step("facts"):
-        tables = _store_sources(warehouse, intake, inputs)
-    with step("models"):
-        tables |= store_models(
-            warehouse, tables["region_lookup"], tables["chargers"], tables["ev_registrations"]
+        (intake, tables), (lookup, closure) = side_by_side(
+            warehouse.spark,
+            partial(_load_workbooks, warehouse, _current_files(inputs.workbook_files, offered)),
+            partial(_load_hierarchy, warehouse, inputs),
         )
+    with step("models"):
+        figures = tables["chargers"], tables["ev_registrations"]
+        tables |= {"region_lookup": lookup, **store_models(warehouse, lookup, *figures, closure)}
     if database:
         with step("publish"):
             database.replace_all(tables)
@@ -138,19 +140,25 @@ def _current_files(files: DataFrame, offered: DataFrame) -> DataFrame:
     return files.join(current, matches, "left_semi")
 
 
-def _store_sources(
-    warehouse: Warehouse, intake: Intake, inputs: RefreshInputs
-) -> dict[str, DataFrame]:
+def _load_workbooks(warehouse: Warehouse, files: DataFrame) -> tuple[Intake, dict[str, DataFrame]]:
+    """Decode and check all files, and only then replace the fact tables and the quarantine."""
+    intake = Intake(files)
+
     def store_facts(table: str) -> DataFrame:
         return warehouse.replace(table, intake.facts(table))
 
-    *facts, lookup, _ = side_by_side(
+    *facts, _ = side_by_side(
         warehouse.spark,
         *[partial(store_facts, table) for table in FACT_TABLES],
-        partial(store_lookup, warehouse, inputs.lookup_files, inputs.initial_lookup),
         partial(warehouse.replace, QUARANTINE, intake.quarantine()),
     )
-    return {**dict(zip(FACT_TABLES, facts)), "region_lookup": lookup}
+    return intake, dict(zip(FACT_TABLES, facts))
+
+
+def _load_hierarchy(warehouse: Warehouse, inputs: RefreshInputs) -> tuple[DataFrame, DataFrame]:
+    """Store the current lookup, and give it with its closure."""
+    lookup = store_lookup(warehouse, inputs.lookup_files, inputs.initial_lookup)
+    return lookup, transitive_closure(lookup)
 
 
 def _summary(name: str, table: DataFrame) -> DataFrame:

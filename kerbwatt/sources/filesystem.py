@@ -20,6 +20,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Tell whether a path is that of an existing folder."""
+    filesystem, location = locate(spark, path)
+    return filesystem.exists(location) and filesystem.getFileStatus(location).isDirectory()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """Spell a path in full, with its scheme, as Spark's file readers report it."""
     filesystem, location = locate(spark, path)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from functools import partial
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -38,6 +39,15 @@ class Warehouse:
         """Read a stored table."""
         return self.spark.read.parquet(filesystem.literal(self.path(name)))
 
+    def create_views(self) -> list[str]:
+        """Make the complete tables available to ``spark.sql`` under their names, and list these."""
+        pattern = f"{table_path(filesystem.literal(self.root), '*')}/{SUCCESS_MARKER}"
+        markers = filesystem.matching(self.spark, pattern)
+        names = sorted(PurePosixPath(marker).parent.stem for marker in markers)
+        for name in names:
+            self.read(name).createOrReplaceTempView(name)
+        return names
+
     def replace(self, name: str, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Replace a whole table, and return it as stored."""
         return self._overwrite(name, rows, partition_by, "static")

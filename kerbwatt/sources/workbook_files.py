@@ -11,6 +11,7 @@ from kerbwatt.operators.joins import join_skewed
 from kerbwatt.operators.sheets import SHEET, Sheets
 from kerbwatt.runtime import spread, stage
 from kerbwatt.sources import filesystem, opendocument
+from kerbwatt.sources.arrivals import arrivals
 from kerbwatt.sources.tables import read_table
 
 # Executors then need no copy of this package.
@@ -31,7 +32,8 @@ def read_workbook_files(spark: SparkSession, data_dir: str, folder: str | None =
 
 def watch_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Read ``(path, content)`` as a stream of the files that arrive under ``folder``."""
-    return _below(folder, spark.readStream.load(folder, "binaryFile", BINARY_FILE, **FOLDER_OPTIONS))
+    files = arrivals(spark).load(folder, "binaryFile", BINARY_FILE, **FOLDER_OPTIONS)
+    return _below(folder, files)
 
 
 def _below(folder: str, files: DataFrame) -> DataFrame:

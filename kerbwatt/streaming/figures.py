@@ -14,7 +14,7 @@ from kerbwatt.plans.hierarchy.models import closure_of
 from kerbwatt.registry import job
 from kerbwatt.sources.batches import BatchTable, KeyedTable
 from kerbwatt.sources.warehouse import Warehouse
-from kerbwatt.streaming.runner import catch_up, merge_updates, replay, start_stream
+from kerbwatt.streaming.runner import catch_up, feed, merge_updates, start_stream
 
 
 class AtomicChargers:
@@ -80,7 +80,7 @@ def stream_chargers_atomic(
     """Stream the charger counts, withdrawing a region's rows once a finer region reports."""
     warehouse = Warehouse(spark, target)
     atomic = AtomicChargers(warehouse, closure_of(spark, data_dir))
-    replay(data_dir, ["charger_counts"], warehouse, catch_up(atomic.start))
+    feed(data_dir, ["charger_counts"], warehouse, catch_up(atomic.start))
     return atomic.read()
 
 
@@ -91,5 +91,5 @@ def stream_vehicles_per_charger(
     """Stream charger and vehicle figures, and give their ratio once both sides are in."""
     warehouse = Warehouse(spark, target)
     load = ChargerLoad(warehouse)
-    replay(data_dir, ["charger_counts", "vehicle_counts"], warehouse, catch_up(load.start))
+    feed(data_dir, ["charger_counts", "vehicle_counts"], warehouse, catch_up(load.start))
     return load.table.read()

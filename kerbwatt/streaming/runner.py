@@ -1,24 +1,22 @@
-"""Starting streams with saved progress, and replaying stored tables through them."""
+"""Starting streams with saved progress, and feeding the input tables through them."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kerbwatt.runtime import short_lived_stages, side_by_side
+from kerbwatt.sources import filesystem
+from kerbwatt.sources.arrivals import watch_table
 from kerbwatt.sources.batches import BatchTable, KeyedTable
 from kerbwatt.sources.tables import SCHEMAS, read_table, table_path
 from kerbwatt.sources.warehouse import Warehouse
 
-
-def watch_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read, with the table's declared schema, the Parquet files that arrive in a table's folder."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    return reader.parquet(table_path(folder, name), recursiveFileLookup=True)
+RUNS_PER_FEED = 2
 
 
 def start_stream(
@@ -56,26 +54,31 @@ def merge_updates(table: KeyedTable, updates: DataFrame, batch: int) -> None:
     table.merge(batch, updates)
 
 
-def replay(
+def feed(
     data_dir: str, names: Sequence[str], warehouse: Warehouse, run: Callable[..., object]
 ) -> None:
-    """Feed whole stored tables through a stream, to backfill its output or to rehearse it.
+    """Bring a stream up to date with whole input tables, in two runs.
+
+    ``run`` gets one stream per table and must return once it has caught up. The second run resumes
+    from the first one's progress, as does every later call with the same warehouse.
 
-    The rows arrive in two deliveries that ignore their order in time. After each, ``run`` gets one
-    stream per table and must return once it has caught up, so the second run has to resume from
-    the first one's progress and deal with late rows.
+    A table that is a folder is watched where it lies, so each run takes the files that are new. A
+    table that is a single file cannot be watched. It is handed over through a landing folder
+    instead, one half before each run, regardless of the rows' order in time.
     """
     spark = warehouse.spark
     landing = Warehouse(spark, f"{warehouse.root}/landing")
 
-    def deliver(name: str, delivery: int) -> None:
+    def stream_of(name: str, run_no: int) -> DataFrame:
+        if filesystem.is_folder(spark, table_path(data_dir, name)):
+            return watch_table(spark, data_dir, name)
         rows = read_table(spark, data_dir, name)
-        comes_first = F.xxhash64(*rows.columns) < 0
-        BatchTable(landing, name, SCHEMAS[name]).add(delivery, rows.where(comes_first == (delivery == 0)))
+        is_due = F.pmod(F.xxhash64(*rows.columns), F.lit(RUNS_PER_FEED)) == run_no
+        BatchTable(landing, name, SCHEMAS[name]).add(run_no, rows.where(is_due))
+        return watch_table(spark, landing.root, name)
 
-    for delivery in range(2):
-        side_by_side(spark, *[partial(deliver, name, delivery) for name in names])
-        run(*[watch_table(spark, landing.root, name) for name in names])
+    for run_no in range(RUNS_PER_FEED):
+        run(*side_by_side(spark, *[partial(stream_of, name, run_no) for name in names]))
 
 
 def catch_up(start: Callable[..., StreamingQuery]) -> Callable[..., object]:

@@ -22,7 +22,7 @@ from kerbwatt.sources.batches import BatchTable
 from kerbwatt.sources.ledger import LEDGER, Ledger
 from kerbwatt.sources.tables import read_optional_table, read_table
 from kerbwatt.sources.warehouse import Warehouse
-from kerbwatt.streaming.runner import catch_up, replay, start_stream
+from kerbwatt.streaming.runner import catch_up, feed, start_stream
 
 
 class WorkbookIngest:
@@ -129,10 +129,11 @@ def stream_ingest_workbooks(
         except StreamingQueryException:
             if len(stops) == earlier_stops:
                 raise
+            ingest.start(files).awaitTermination()
 
     warehouse = Warehouse(spark, target)
     ingest = WorkbookIngest(warehouse, read_optional_table(spark, data_dir, LEDGER), stop_once)
-    replay(data_dir, ["ods_files"], warehouse, run)
+    feed(data_dir, ["ods_files"], warehouse, run)
     return ingest.report()
 
 
@@ -143,5 +144,5 @@ def stream_latest_chargers(
     """Stream the release notices, and keep the charger rows of each page's newest valid workbook."""
     warehouse = Warehouse(spark, target)
     latest = LatestChargers(warehouse, read_table(spark, data_dir, "sheet_cells"))
-    replay(data_dir, ["workbooks"], warehouse, catch_up(latest.start))
-    return latest.current.read()
+    feed(data_dir, ["workbooks"], warehouse, catch_up(latest.start))
+    return latest.current.table.read()

@@ -21,6 +21,14 @@ def test_a_job_stores_its_table_and_writes_its_result(spark, tmp_path):
     assert len(pq.read_table(tmp_path / "result")) == 19
 
 
+def test_stored_tables_can_be_queried_by_name(spark, tmp_path, capsys):
+    data, tables = write_tables(tmp_path / "data", region_lookup=LOOKUP), str(tmp_path / "tables")
+    assert main(["filtered_hierarchy", data, "--target", tables]) == 0
+    capsys.readouterr()
+    assert main(["sql", tables, "SELECT sum(depth) AS all FROM filtered_hierarchy"]) == 0
+    assert "|19 |" in capsys.readouterr().out
+
+
 def test_a_failed_job_ends_with_an_error_status(spark, tmp_path):
     assert main(["build_models", str(tmp_path)]) == 1
 

@@ -5,14 +5,19 @@ import pytest
 
 from kerbwatt.operators.atomize import atomize, roll_up
 from kerbwatt.operators.closure import transitive_closure
-from kerbwatt.plans.hierarchy.editions import StoredClosure, closure_update, lookup_changes
+from kerbwatt.plans.hierarchy.editions import (
+    StoredClosure,
+    boundary_change_impact,
+    closure_update,
+    lookup_changes,
+)
 from kerbwatt.plans.hierarchy.models import build_models, level_table
 from kerbwatt.plans.hierarchy.structure import loops
 from kerbwatt.sources.tables import SourceError, table_path
 from kerbwatt.sources.warehouse import Warehouse
 from tests import brute_force
 from tests.examples import LOOKUP
-from tests.support import assert_same_rows, frame, read_rows, rows_of, write_tables
+from tests.support import assert_same_rows, defined_result, frame, read_rows, rows_of, write_tables
 
 
 def lookup_of(links) -> list[tuple]:
@@ -39,13 +44,19 @@ GRAPHS = {
 }
 
 
+@pytest.fixture(params=["broadcast", "too_large_to_broadcast"])
+def either_size(request, monkeypatch):
+    if request.param == "too_large_to_broadcast":
+        monkeypatch.setattr("kerbwatt.operators.closure.MAX_BROADCAST_BYTES", 0)
+
+
 @pytest.mark.parametrize("graph", GRAPHS)
-def test_closure_has_every_pair_at_its_shortest_distance(spark, graph):
+def test_closure_has_every_pair_at_its_shortest_distance(spark, graph, either_size):
     expected = [(*pair, distance) for pair, distance in brute_force.distances(GRAPHS[graph]).items()]
     assert_same_rows(transitive_closure(frame(spark, "region_lookup", GRAPHS[graph])), expected)
 
 
-def test_a_null_code_descends_but_has_no_descendants(spark):
+def test_a_null_code_descends_but_has_no_descendants(spark, either_size):
     lookup = lookup_of([("a", None), ("b", "a"), (None, "b")])
     pairs = transitive_closure(frame(spark, "region_lookup", lookup)).drop("distance")
     assert_same_rows(pairs, [("a", "a"), ("a", "b"), ("b", "b"), ("a", None), ("b", None), (None, None)])
@@ -88,7 +99,7 @@ def pair_changes(old: list[tuple], new: list[tuple]) -> list[tuple]:
     return [(*pair, "inserted") for pair in after - before] + [(*pair, "deleted") for pair in before - after]
 
 
-def test_closure_update_lists_the_difference_of_two_closures(spark, data_dir):
+def test_closure_update_lists_the_difference_of_two_closures(spark, data_dir, either_size):
     new = brute_force.lookup_rows(read_rows(data_dir, "lookup_files"))
     expected = pair_changes(read_rows(data_dir, "region_lookup"), new)
     assert_same_rows(closure_update(spark, data_dir), expected)
@@ -123,6 +134,30 @@ def test_lookup_changes_compare_sets_of_names_and_parents(spark, data_dir):
     assert_same_rows(lookup_changes(spark, data_dir), expected)
 
 
+def test_boundary_changes_list_the_totals_that_differ(spark, data_dir, tmp_path):
+    redrawn = write_tables(
+        tmp_path,
+        region_lookup=brute_force.lookup_rows(read_rows(data_dir, "lookup_files")),
+        charger_counts=read_rows(data_dir, "charger_counts"),
+    )
+    old, new = (
+        {row[:2]: row[2] for row in rows_of(defined_result("chargers_rollup", folder))}
+        for folder in (data_dir, redrawn)
+    )
+    expected = [
+        (*key, old.get(key), new.get(key), (new.get(key) or 0) - (old.get(key) or 0))
+        for key in old | new
+        if old.get(key) != new.get(key)
+    ]
+    assert expected
+    assert_same_rows(boundary_change_impact(spark, data_dir), expected)
+
+
+@pytest.mark.parametrize("job", [lookup_changes, closure_update])
+def test_no_lookup_file_means_no_change(spark, tmp_path, job):
+    assert job(spark, write_tables(tmp_path, region_lookup=LOOKUP, lookup_files=[])).isEmpty()
+
+
 def test_models_are_not_built_on_incomplete_sources(spark, tmp_path):
     data = write_tables(tmp_path / "data", region_lookup=LOOKUP)
     frame(spark, "region_ons string, quarter date", []).write.parquet(table_path(data, "vehicle_counts"))

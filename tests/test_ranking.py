@@ -4,7 +4,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from kerbwatt.operators.ranking import gini, median, top_ranks, value_positions
+from kerbwatt.operators.ranking import gini, median, top_ranks, value_positions, with_neighbours
 from tests.support import assert_same_rows, frame
 
 RANDOM = Random(5)
@@ -34,6 +34,15 @@ def test_positions_count_across_slices(values):
     assert_same_rows(value_positions(values, ["name"], "x"), expected)
 
 
+def test_neighbours_are_found_across_slices_but_not_across_groups(values):
+    expected = []
+    for name, xs in GROUPS.items():
+        padded = [None, *sorted(set(xs)), None]
+        expected += [(name, *triple) for triple in zip(padded, padded[1:], padded[2:])]
+    found = with_neighbours(values.distinct(), ["name"], ["x"])
+    assert_same_rows(found.select("name", "preceding.x", "x", "following.x"), expected)
+
+
 def test_median_and_gini_equal_their_textbook_forms(values):
     def pairwise_gini(xs: list[float]) -> float | None:
         return sum(abs(x - y) for x in xs for y in xs) / (2 * len(xs) * sum(xs)) if sum(xs) else None

@@ -72,7 +72,7 @@ def test_the_newest_release_wins_in_any_order_of_landing(spark, tmp_path, order)
         current.apply(batch, frame(spark, "workbooks", notices), facts)
 
     expected = [("page", "only in reissue"), ("other", "only in elsewhere")]
-    assert_same_rows(current.read().select("url", "region_ons"), expected)
+    assert_same_rows(current.table.read().select("url", "region_ons"), expected)
     assert current.table.changes(3).isEmpty()
 
 

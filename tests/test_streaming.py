@@ -1,18 +1,22 @@
+import os
+import shutil
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from kerbwatt.operators.closure import transitive_closure
+from kerbwatt.sources.arrivals import watch_table
 from kerbwatt.sources.batches import BatchTable
+from kerbwatt.sources.tables import table_path
 from kerbwatt.sources.warehouse import Warehouse
 from kerbwatt.streaming import fetches, figures, workbooks
-from kerbwatt.streaming.runner import watch_table
 from tests import brute_force
 from tests.examples import CHARGER_PATH, LOOKUP, charger_sheets
 from tests.expected import loaded_workbooks
-from tests.support import assert_same_rows, frame, ods_of, read_rows, rows_of
+from tests.support import assert_matches_definition, assert_same_rows, frame, ods_of, read_rows, rows_of
 
 APRIL, JUNE, JULY = date(2023, 4, 1), date(2023, 6, 30), date(2023, 7, 1)
 
@@ -130,3 +134,32 @@ def test_a_pair_appears_once_both_sides_are_in_and_survives_a_crash(spark, tmp_p
 
     deliver(load.start, charger_counts=[], vehicle_counts=[("POR", JUNE, "Range extender", 80)])
     assert rows_of(load.table.read()) == [("POR", JUNE, 480, 40, 12.0)]
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (figures.stream_chargers_atomic, "charger_counts"),
+        (figures.stream_vehicles_per_charger, "vehicle_counts"),
+        (workbooks.stream_latest_chargers, "workbooks"),
+    ],
+)
+def test_a_folder_is_read_in_place_and_late_files_are_picked_up(
+    spark, awkward_dir, tmp_path, monkeypatch, job, table
+):
+    monkeypatch.setattr("kerbwatt.sources.arrivals.BATCH_BYTES_PER_CORE", 1)
+    data, target = tmp_path / "data", tmp_path / "target"
+    shutil.copytree(awkward_dir, data, ignore=shutil.ignore_patterns(f"{table}.*"))
+    rows, folder = pq.read_table(table_path(awkward_dir, table)), data / f"{table}.parquet"
+    third = len(rows) // 3
+    folder.mkdir()
+    pq.write_table(rows[:third], folder / "first.parquet")
+    pq.write_table(rows[third : 2 * third], folder / "second.parquet")
+    job(spark, data, target)
+
+    pq.write_table(rows[2 * third :], folder / "late.parquet")
+    os.utime(folder / "late.parquet", (0, datetime(2020, 1, 1).timestamp()))
+
+    assert_matches_definition(job(spark, data, target), job.__name__, awkward_dir)
+    assert len(list(target.glob("progress/*/commits/[0-9]"))) >= 3
+    assert not (target / "landing" / folder.name).exists()
