@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
@@ -55,7 +55,7 @@ def _extents(parts: DataFrame, column: Column) -> DataFrame:
     return parts.groupBy(*SHEET).agg(*sizes)
 
 
-@dataclass(frozen=True, kw_only=True)
+@dataclass(frozen=True, kw_only=True, eq=False)
 class Layout:
     """What a sheet has to look like.
 
@@ -82,14 +82,14 @@ class Layout:
         return (F.col("sheet") == self.sheet) & (F.col("row_no") > self.header_row + self.skip_rows)
 
 
-@dataclass(frozen=True, kw_only=True)
+@dataclass(frozen=True, kw_only=True, eq=False)
 class PeriodColumns(Layout):
     """A sheet in which every other column is a period, read by ``period(header, is_date)``."""
 
     period: Callable[[Column, Column], Column]
 
 
-@dataclass(frozen=True, kw_only=True)
+@dataclass(frozen=True, kw_only=True, eq=False)
 class PeriodRows(Layout):
     """A sheet in which every row is a period, read by ``period(month, year)``.
 
@@ -150,8 +150,7 @@ class CheckedSheets:
         twin_periods = self._accepted(twin).selectExpr("path", "periods AS twin_periods")
         # The periods that the twin lacks travel apart, so that its repeated rows don't repeat them.
         found = (
-            self._accepted(layout)
-            .join(twin_periods, "path")
+            over_all_cores(self._accepted(layout).join(twin_periods, "path"), "path")
             .select("path", "last_row", "label_columns", _periods_by_sharing())
             .where("size(periods) > 0")
         )
@@ -227,12 +226,7 @@ def _outline(sheets: Sheets, layouts: Sequence[Layout]) -> DataFrame:
     if not dated:
         return outline.withColumn("month_columns", F.lit(None).cast("array<int>"))
     # Noting under which column order each row reads saves joining the rows to their header.
-    month_column = per_sheet(
-        dated,
-        lambda layout: F.when(layout.row_period(2).isNotNull(), 2)
-        .when(layout.row_period(1).isNotNull(), 1)
-        .otherwise(0),
-    )
+    month_column = per_sheet(dated, _find_month_column)
     bodies = sheets.rows.where(reduce(or_, [layout.is_body() for layout in dated]))
     orders = bodies.groupBy(*SHEET).agg(F.collect_set(month_column).alias("month_columns"))
     return outline.join(orders, SHEET, "left")
@@ -262,6 +256,7 @@ def _judge(outline: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     )
 
 
+@cache
 def _find_labels(layout: Layout) -> Column:
     """Map each label to the first column that its header stands in, or to 0."""
 
@@ -274,6 +269,7 @@ def _find_labels(layout: Layout) -> Column:
     return F.map_from_arrays(F.lit(list(layout.labels)), columns.cast("array<int>"))
 
 
+@cache
 def _find_periods(layout: PeriodColumns) -> Column:
     """List ``(col_no, period)`` for all columns that are not labels."""
 
@@ -283,3 +279,10 @@ def _find_periods(layout: PeriodColumns) -> Column:
 
     columns = F.expr("array_except(sequence(1, size(header)), map_values(label_columns))")
     return F.transform(columns, dated)
+
+
+@cache
+def _find_month_column(layout: PeriodRows) -> Column:
+    """Tell which of a row's first two columns must be the month for its date to read, or give 0."""
+    reads = {column: layout.row_period(column).isNotNull() for column in (1, 2)}
+    return F.when(reads[2], 2).when(reads[1], 1).otherwise(0)

@@ -90,12 +90,19 @@ def filled_charger_counts(chargers: DataFrame, hide: str | None = None) -> DataF
         counts = [F.expr(f"{direction}(known, {step}) IGNORE NULLS").over(series) for step in steps]
         return F.array(*counts)
 
-    counts = (
+    counts = stage(
         chargers.dropna(subset=REGION_QUARTER)
         .groupBy(*REGION_QUARTER)
         .agg(F.expr("max(all_chargers) FILTER (WHERE all_chargers >= 0) AS actual"))
         .withColumn("known", known)
         .withColumns({"earlier": nearest("lag"), "later": nearest("lead")})
+        .selectExpr(
+            *REGION_QUARTER,
+            "actual",
+            "if(known IS NULL, NULL, earlier[0]) AS known_before",
+            "if(known IS NULL, earlier, NULL) AS earlier",
+            "if(known IS NULL, later, NULL) AS later",
+        )
     )
     growth = _monthly_growth(counts)
 
@@ -110,7 +117,7 @@ def filled_charger_counts(chargers: DataFrame, hide: str | None = None) -> DataF
 
     sides = ("earlier", "later")
     return (
-        counts.where("known IS NULL AND earlier[0] IS NOT NULL")
+        counts.where("earlier[0] IS NOT NULL")
         .withColumn("carried", F.expr("earlier[0].actual"))
         .withColumns({side: F.transform(F.array_compact(side), brought_forward) for side in sides})
         .withColumn("heard", F.expr("sort_array(concat(earlier.value, later.value))"))
@@ -128,10 +135,10 @@ def filled_charger_counts(chargers: DataFrame, hide: str | None = None) -> DataF
 
 def _monthly_growth(counts: DataFrame) -> float:
     """Learn the median logarithmic growth from one known count to the next, weighted by size."""
-    steps = counts.where("known.actual > 0 AND earlier[0].actual > 0").selectExpr(
-        "try_divide(ln(known.actual / earlier[0].actual),"
-        " months_between(quarter, earlier[0].quarter)) AS growth",
-        "least(known.actual, earlier[0].actual, 100) AS weight",
+    steps = counts.where("actual > 0 AND known_before.actual > 0").selectExpr(
+        "try_divide(ln(actual / known_before.actual),"
+        " months_between(quarter, known_before.quarter)) AS growth",
+        "least(actual, known_before.actual, 100) AS weight",
     )
     median = F.percentile(_binned(F.col("growth"), limit=0.5), 0.5, F.col("weight"))
     return steps.dropna().agg(median).first()[0] or 0.0

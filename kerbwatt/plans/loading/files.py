@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbwatt.registry import job
+from kerbwatt.sources import filesystem
 from kerbwatt.sources.lookup_files import parse_lookup, read_lookup_files
-from kerbwatt.sources.tables import read_optional_table
+from kerbwatt.sources.tables import SourceError, read_optional_table
 from kerbwatt.sources.warehouse import Warehouse
 from kerbwatt.sources.workbook_files import DecodedFiles, read_workbook_files
 
@@ -19,9 +20,12 @@ def decode_workbooks(
 
     The files come from ``workbook_dir`` if it is given, and else from the table ``ods_files``.
     """
+    warehouse = Warehouse(spark, target)
+    if filesystem.qualified(spark, warehouse.root) == filesystem.qualified(spark, str(data_dir)):
+        raise SourceError("The new cells would replace the archive's; choose another target")
     decoded = DecodedFiles(read_workbook_files(spark, data_dir, workbook_dir))
     outputs = {"sheet_cells": decoded.cells(), "sheet_cells_quarantine": decoded.unreadable}
-    return Warehouse(spark, target).replace_all(outputs)["sheet_cells"]
+    return warehouse.replace_all(outputs)["sheet_cells"]
 
 
 def store_lookup(warehouse: Warehouse, files: DataFrame, initial: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from kerbwatt.operators.sheets import SHEET, CheckedSheets, Layout, PeriodRows,
 from kerbwatt.plans.loading.facts import FACT_TABLES
 from kerbwatt.plans.loading.layouts import LAYOUTS, VEHICLES
 from kerbwatt.registry import job
-from kerbwatt.runtime import stage
+from kerbwatt.runtime import over_all_cores, stage
 from kerbwatt.sources.tables import read_table
 from kerbwatt.sources.warehouse import Warehouse
 
@@ -55,7 +55,7 @@ def repair(rows: DataFrame, report: DataFrame) -> tuple[Sheets, DataFrame]:
         "if(status = 'ok', date_columns, NULL) AS date_columns",
     )
     bodies = (
-        rows.join(plan.select(*SHEET, "status", "found_row", "shift", "header"), SHEET)
+        join_skewed(rows, plan.select(*SHEET, "status", "found_row", "shift", "header"), SHEET)
         .where("row_no > found_row")
         .withColumn("row_no", F.expr("row_no + shift"))
     )
@@ -89,7 +89,7 @@ def _plan_headers(rows: DataFrame, report: DataFrame) -> DataFrame:
     moved = F.expr("if(shift = 0, NULL, concat('found the header in row ', found_row))")
     done = F.coalesce(F.nullif(F.concat_ws("; ", moved, changes), F.lit("")), F.lit("reread dates"))
     return (
-        sheets.join(found, SHEET, "left")
+        over_all_cores(sheets.join(found, SHEET, "left"), "path")
         .withColumns(
             {
                 "found_row": F.expr("nvl(found_row, 0)"),
@@ -196,10 +196,11 @@ def recover_drifted_layouts(
     Each fact table is stored as ``recovered_<table>``. ``layout_repairs`` says what was done to
     each sheet, and ``recovered_quarantine`` what is still beyond repair.
     """
-    cells = read_table(spark, data_dir, "sheet_cells")
-    rejected = CheckedSheets(Sheets.from_cells(cells), LAYOUTS).report.where("NOT accepted")
-    drifted = Sheets.gather(join_skewed(cells, rejected, ["path"], "left_semi"))
-    sheets, repairs = repair(drifted.rows, rejected)
+    archive = Sheets.gather(read_table(spark, data_dir, "sheet_cells"))
+    rejected = CheckedSheets(archive, LAYOUTS).report.where("NOT accepted")
+    paths = rejected.select("path").distinct()
+    drifted = stage(join_skewed(archive.rows, paths, ["path"], "left_semi"))
+    sheets, repairs = repair(drifted, rejected)
     checked = CheckedSheets(sheets, LAYOUTS)
     stored = Warehouse(spark, target).replace_all(
         {

@@ -48,6 +48,12 @@ def unprocessed_releases(offered: DataFrame, ledger: DataFrame) -> DataFrame:
     return unknown.select("url", "release_id", "href")
 
 
+def charger_releases(workbooks: DataFrame) -> DataFrame:
+    """Give the ``release_id`` of each charger workbook's ``path``; only these enter the ledger."""
+    chargers = workbooks.where(F.col("path").contains(CHARGER_WORKBOOK))
+    return chargers.select(release_id("path").alias("release_id"))
+
+
 def workbook_sightings(fetches: DataFrame) -> DataFrame:
     """Give ``url, fetched_at, href`` for every link to a workbook, current or earlier."""
     links = fetches.select("url", "fetched_at", F.explode(link_targets("html")).alias("href"))
@@ -138,7 +144,5 @@ def missing_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
 def record_releases(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Add the archive's charger releases to the ledger, and show which of them it lacked."""
     ledger = Ledger(Warehouse(spark, target), read_optional_table(spark, data_dir, LEDGER))
-    archive = read_table(spark, data_dir, "workbooks")
-    chargers = archive.where(F.col("path").contains(CHARGER_WORKBOOK))
-    ledger.record(chargers.select(release_id("path").alias("release_id")))
+    ledger.record(charger_releases(read_table(spark, data_dir, "workbooks")))
     return ledger.compared_with_history()

@@ -15,14 +15,20 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbwatt import __version__
 from kerbwatt.functions.links import release_id
 from kerbwatt.operators.closure import transitive_closure
+from kerbwatt.operators.fingerprint import fingerprint
 from kerbwatt.plans.hierarchy.models import store_models
 from kerbwatt.plans.loading.facts import FACT_TABLES
 from kerbwatt.plans.loading.files import store_lookup
 from kerbwatt.plans.loading.intake import QUARANTINE, Intake
 from kerbwatt.plans.loading.layouts import WORKBOOK_MARKERS
-from kerbwatt.plans.releases.discovery import offered_releases, unprocessed_releases
+from kerbwatt.plans.releases.discovery import (
+    charger_releases,
+    offered_releases,
+    unprocessed_releases,
+)
 from kerbwatt.registry import job
 from kerbwatt.runtime import short_lived_stages, side_by_side, stage
 from kerbwatt.sources.database import Database
@@ -34,6 +40,7 @@ from kerbwatt.sources.workbook_files import read_workbook_files
 
 log = logging.getLogger(__name__)
 
+LOADED_WORKBOOKS = "loaded_workbooks"
 SUMMARY_SCHEMA = "table_name string, row_count bigint, measure_sum double"
 MEASURES = ("all_chargers", "chargers", "vehicles")
 
@@ -105,7 +112,7 @@ def _run_steps(
             log.info("No charger release is new")
             return {}
     with step("facts"):
-        (intake, tables), (lookup, closure) = side_by_side(
+        tables, (lookup, closure) = side_by_side(
             warehouse.spark,
             partial(_load_workbooks, warehouse, _current_files(inputs.workbook_files, offered)),
             partial(_load_hierarchy, warehouse, inputs),
@@ -117,7 +124,7 @@ def _run_steps(
         with step("publish"):
             database.replace_all(tables)
     with step("record"):
-        ledger.record(intake.charger_releases())
+        ledger.record(charger_releases(warehouse.read(LOADED_WORKBOOKS)))
     return {**tables, LEDGER: ledger.read()}
 
 
@@ -140,19 +147,33 @@ def _current_files(files: DataFrame, offered: DataFrame) -> DataFrame:
     return files.join(current, matches, "left_semi")
 
 
-def _load_workbooks(warehouse: Warehouse, files: DataFrame) -> tuple[Intake, dict[str, DataFrame]]:
-    """Decode and check all files, and only then replace the fact tables and the quarantine."""
-    intake = Intake(files)
+def _load_workbooks(warehouse: Warehouse, files: DataFrame) -> dict[str, DataFrame]:
+    """Make the fact tables hold what ``files`` say, and return them as stored.
 
-    def store_facts(table: str) -> DataFrame:
-        return warehouse.replace(table, intake.facts(table))
-
-    *facts, _ = side_by_side(
+    Decoding is by far the dearest part of a refresh. It is skipped if an earlier run has stored
+    all tables from the very same files, as after a stop or while a faulty release stays pending.
+    """
+    outputs = [*FACT_TABLES, QUARANTINE, LOADED_WORKBOOKS]
+    origin = f"_FROM_{fingerprint(files)}_BY_{__version__}"
+    if all(warehouse.has(name, origin) for name in outputs):
+        log.info("The stored fact tables already come from these workbooks")
+    else:
+        _replace_facts(warehouse, Intake(files))
+        for name in outputs:
+            warehouse.mark(name, origin)
+    return {name: warehouse.read(name, table.schema) for name, table in FACT_TABLES.items()}
+
+
+def _replace_facts(warehouse: Warehouse, intake: Intake) -> None:
+    def replace(table: str) -> None:
+        warehouse.replace(table, intake.facts(table))
+
+    side_by_side(
         warehouse.spark,
-        *[partial(store_facts, table) for table in FACT_TABLES],
+        *[partial(replace, table) for table in FACT_TABLES],
         partial(warehouse.replace, QUARANTINE, intake.quarantine()),
+        partial(warehouse.replace, LOADED_WORKBOOKS, intake.accepted()),
     )
-    return intake, dict(zip(FACT_TABLES, facts))
 
 
 def _load_hierarchy(warehouse: Warehouse, inputs: RefreshInputs) -> tuple[DataFrame, DataFrame]:

@@ -1,4 +1,4 @@
-"""Questions about paths, answered by whichever file system the session reads them from."""
+"""Paths on whichever file system the session reads them from."""
 
 from __future__ import annotations
 
@@ -26,6 +26,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location) and filesystem.getFileStatus(location).isDirectory()
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file, unless there is one."""
+    filesystem, location = locate(spark, path)
+    filesystem.createNewFile(location)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """Spell a path in full, with its scheme, as Spark's file readers report it."""
     filesystem, location = locate(spark, path)

@@ -35,7 +35,7 @@ WAREHOUSE_NAMES = {
 
 
 class SourceError(ValueError):
-    """An input table is missing or lacks columns."""
+    """An input table is missing, lacks columns or would be lost."""
 
 
 def table_path(folder: str, name: str) -> str:

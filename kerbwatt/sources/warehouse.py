@@ -7,6 +7,7 @@ from functools import partial
 from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.types import StructType
 
 from kerbwatt.runtime import scratch_folder, side_by_side
 from kerbwatt.sources import filesystem
@@ -31,13 +32,17 @@ class Warehouse:
         """Give the folder of a table."""
         return table_path(self.root, name)
 
-    def has(self, name: str) -> bool:
-        """Tell whether a table has been written to the end."""
-        return filesystem.exists(self.spark, f"{self.path(name)}/{SUCCESS_MARKER}")
+    def has(self, name: str, marker: str = SUCCESS_MARKER) -> bool:
+        """Tell whether a table has been written to the end or, if given, bears another marker."""
+        return filesystem.exists(self.spark, f"{self.path(name)}/{marker}")
 
-    def read(self, name: str) -> DataFrame:
-        """Read a stored table."""
-        return self.spark.read.parquet(filesystem.literal(self.path(name)))
+    def mark(self, name: str, marker: str) -> None:
+        """Put a marker, which starts with ``_``, on a table. Replacing the table takes it off."""
+        filesystem.touch(self.spark, f"{self.path(name)}/{marker}")
+
+    def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
+        """Read a stored table. Without a ``schema``, it is taken from the table's files."""
+        return self.spark.read.load(filesystem.literal(self.path(name)), "parquet", schema)
 
     def create_views(self) -> list[str]:
         """Make the complete tables available to ``spark.sql`` under their names, and list these."""
@@ -70,4 +75,4 @@ class Warehouse:
     ) -> DataFrame:
         writer = marked_writer(rows, "overwrite").option("partitionOverwriteMode", scope)
         writer.parquet(self.path(name), partitionBy=list(partition_by) or None)
-        return self.spark.read.schema(rows.schema).parquet(filesystem.literal(self.path(name)))
+        return self.read(name, rows.schema)

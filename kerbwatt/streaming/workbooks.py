@@ -16,6 +16,7 @@ from kerbwatt.plans.history.current import CurrentReleases
 from kerbwatt.plans.loading.facts import FACT_TABLES, facts_from_cells
 from kerbwatt.plans.loading.intake import QUARANTINE_SCHEMA, Intake
 from kerbwatt.plans.loading.layouts import is_workbook
+from kerbwatt.plans.releases.discovery import charger_releases
 from kerbwatt.registry import job
 from kerbwatt.runtime import side_by_side, spread, stage
 from kerbwatt.sources.batches import BatchTable
@@ -84,7 +85,7 @@ class WorkbookIngest:
         side_by_side(
             self._warehouse.spark,
             partial(self._files.add, batch, statuses),
-            partial(self.ledger.record, intake.charger_releases()),
+            partial(self.ledger.record, charger_releases(intake.accepted())),
         )
 
 

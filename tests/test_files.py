@@ -1,7 +1,10 @@
 """Spreadsheet and CSV files, from tables and from folders."""
 
+import pytest
+
 from kerbwatt.plans.loading.files import decode_workbooks, load_region_lookup
 from kerbwatt.sources.lookup_files import parse_lookup
+from kerbwatt.sources.tables import SourceError
 from kerbwatt.sources.workbook_files import DecodedFiles
 from tests import brute_force
 from tests.examples import LOOKUP
@@ -81,6 +84,14 @@ def test_damaged_files_in_a_folder_are_quarantined_whole(spark, tmp_path):
     assert all(reasons.values())
 
 
+def test_decoding_never_replaces_the_archive(spark, tmp_path):
+    archive = [("p", "s", 1, 1, "string", "x")]
+    data = write_tables(tmp_path, sheet_cells=archive, ods_files=[])
+    with pytest.raises(SourceError, match="another target"):
+        decode_workbooks(spark, data, f"file:{data}/")
+    assert read_rows(data, "sheet_cells") == archive
+
+
 def test_lookup_rows_equal_those_of_a_csv_reader(spark, data_dir):
     expected = brute_force.lookup_rows(read_rows(data_dir, "lookup_files"))
     assert_same_rows(load_region_lookup(spark, data_dir), expected)

@@ -5,6 +5,7 @@ import pytest
 
 from kerbwatt.plans.dashboard.totals import chargers_rollup
 from kerbwatt.plans.releases import refresh
+from kerbwatt.sources.warehouse import Warehouse
 from tests import brute_force
 from tests.examples import CHARGER_PATH, LOOKUP, VEHICLE_PATH, charger_sheets, page_linking, vehicle_sheets
 from tests.expected import MODELS, loaded_workbooks, stored_models
@@ -94,6 +95,28 @@ def test_a_failed_run_records_nothing_and_the_next_one_recovers(spark, database,
     assert files_in(target) == before
 
 
+def test_facts_are_rebuilt_only_if_their_files_changed_or_a_table_is_damaged(spark, tmp_path):
+    data, target = example_inputs(tmp_path / "data"), tmp_path / "warehouse"
+    never_downloaded = (2, "other page", MONDAY, page_linking("rel-x/evci9001_2023-07.ods"))
+    write_tables(tmp_path / "data", landing_pages=[*read_rows(data, "landing_pages"), never_downloaded])
+    chargers = target / "chargers.parquet"
+
+    first = rows_of(refresh.full_refresh(spark, data, target))
+    before = files_in(chargers)
+    assert_same_rows(refresh.full_refresh(spark, data, target), first)
+    assert files_in(chargers) == before
+
+    with pytest.raises(Exception, match="halt"):
+        Warehouse(spark, target).replace("chargers", spark.sql("SELECT int(raise_error('halt')) AS n"))
+    assert_same_rows(refresh.full_refresh(spark, data, target), first)
+
+    shorter = charger_sheets()
+    shorter["1a"].pop()
+    write_tables(tmp_path / "data", ods_files=[(CHARGER_PATH, MONDAY, ods_of(shorter))])
+    refresh.full_refresh(spark, data, target)
+    assert len(read_rows(target, "chargers")) == 12
+
+
 def test_a_new_vehicle_release_alone_starts_no_refresh(spark, tmp_path):
     data = example_inputs(tmp_path / "data", processed_files=[("rel-b", None)])
     summary = refresh.full_refresh(spark, data, tmp_path / "out")
