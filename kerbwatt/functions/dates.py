@@ -24,7 +24,7 @@ def parse_short_month(label: Column | str) -> Column:
 
 
 def parse_long_month(month: Column | str, year: Column | str) -> Column:
-    """Read a full English month name, in any case, and a four-digit year as the month's first day."""
+    """Give the first day of the month that a full English name, in any case, and a year spell."""
     label = F.concat(month, F.lit(" "), year)
     return F.to_date(_whole_match(label, f"(?i:{LONG_MONTHS}) {YEAR}"), "MMMM yyyy")
 

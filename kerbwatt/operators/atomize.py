@@ -1,4 +1,4 @@
-"""Facts that are published at several levels at once: keeping the finest, and summing them upwards."""
+"""Facts published at several levels at once: keeping the finest, and summing them upwards."""
 
 from __future__ import annotations
 

@@ -121,7 +121,8 @@ def closure_changes(closure: DataFrame, old_lookup: DataFrame, new_lookup: DataF
     old, new = _places(old_lookup), checkpoint(_places(new_lookup))
     occurrences = old.unionByName(new).groupBy("region_ons", "parent_ons").count()
     changed = occurrences.where("count = 1").select("region_ons")
-    below = join_skewed(closure, changed.distinct().toDF("ancestor_ons"), ["ancestor_ons"], "left_semi")
+    tops = changed.distinct().toDF("ancestor_ons")
+    below = join_skewed(closure, tops, ["ancestor_ons"], "left_semi")
     affected = stage(changed.union(below.select("descendant_ons")).distinct())
 
     places = new.join(affected, "region_ons", "left_semi")

@@ -44,11 +44,15 @@ def kmeans(
 
 
 def _in_bands(rows: DataFrame, point: str, clusters: int) -> DataFrame:
-    """Cut the distinct points, ordered by the sum of their coordinates, into bands of equal size."""
+    """Cut the distinct points, ordered by the sum of their coordinates, into equal bands."""
     height = F.aggregate(point, F.lit(0.0), lambda total, coordinate: total + coordinate)
-    points = rows.select(F.lit(0).alias("all"), F.struct(height.alias("height"), point).alias("place"))
+    points = rows.select(
+        F.lit(0).alias("all"), F.struct(height.alias("height"), point).alias("place")
+    )
     band = F.expr(f"int(below * least({clusters}, below + above + 1) DIV (below + above + 1))")
-    return value_positions(points.distinct(), ["all"], "place").select(f"place.{point}", band.alias("cluster"))
+    return value_positions(points.distinct(), ["all"], "place").select(
+        f"place.{point}", band.alias("cluster")
+    )
 
 
 def _means(assigned: DataFrame, point: str) -> Centres:

@@ -242,7 +242,9 @@ def _judge(outline: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
         F.when(F.expr("last_row = 0"), "missing_sheet")
         .when(too_narrow | F.expr("array_contains(map_values(label_columns), 0)"), "bad_header")
         .when(F.expr("exists(periods, column -> column.period IS NULL)"), "bad_period")
-        .when(F.expr("exists(month_columns, found -> found <> label_columns['month'])"), "bad_period")
+        .when(
+            F.expr("exists(month_columns, found -> found <> label_columns['month'])"), "bad_period"
+        )
         .otherwise("ok")
     )
     return (

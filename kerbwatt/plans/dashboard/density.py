@@ -38,8 +38,8 @@ def league_table(rates: DataFrame) -> DataFrame:
 def family_standings(rates: DataFrame, lookup: DataFrame) -> DataFrame:
     """Rank each region among the rated regions that share its parent, if there are others."""
     family = ["parent_ons", "quarter"]
-    children = lookup.select("parent_ons", "region_ons").where("region_ons <> parent_ons").distinct()
-    members = children.join(rates, "region_ons")
+    children = lookup.select("parent_ons", "region_ons").where("region_ons <> parent_ons")
+    members = children.distinct().join(rates, "region_ons")
     positions = value_positions(members, family, "rate").where("below + ties + above > 1")
     medians = positions.groupBy(*family).agg(median("rate").alias("family_median"))
     parents = rates.selectExpr("region_ons AS parent_ons", "quarter", "rate AS parent_rate")

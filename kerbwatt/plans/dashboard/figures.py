@@ -1,4 +1,4 @@
-"""One figure per region and quarter, out of published rows that may repeat or contradict each other."""
+"""One figure per region and quarter, out of published rows that may repeat or disagree."""
 
 from __future__ import annotations
 

@@ -40,7 +40,7 @@ def fuel_shares(vehicles: DataFrame) -> DataFrame:
 
 
 def rapid_shift(speeds: DataFrame) -> DataFrame:
-    """Compare, per workbook, the number and share of rapid chargers on the first and latest date."""
+    """Compare the number and share of rapid chargers on a workbook's first and latest date."""
     count = F.coalesce("chargers", F.lit(0.0))
     rapid = F.when(F.col("speed").isin(*RAPID_BANDS), count).otherwise(0.0)
     return (
@@ -102,7 +102,9 @@ def rural_shares(classes: DataFrame, catalogue: DataFrame) -> DataFrame:
         )
     )
     newest = newest_per_page(catalogue, split)
-    earliest = F.first("rural_share", ignorenulls=True).over(Window.partitionBy("url").orderBy("date"))
+    earliest = F.first("rural_share", ignorenulls=True).over(
+        Window.partitionBy("url").orderBy("date")
+    )
     return (
         split.join(newest, "path")
         .withColumn("both", F.expr("rural_chargers + urban_chargers"))

@@ -25,7 +25,9 @@ def nearest_peers(pairs: DataFrame) -> DataFrame:
     is_nearer = F.expr("following.vehicles - vehicles < vehicles - preceding.vehicles")
     peer = F.coalesce(F.when(is_nearer, F.col("following")), "preceding", "following")
     return (
-        with_neighbours(pairs.where("chargers >= 0"), ["quarter"], ["vehicles", "region_ons", "chargers"])
+        with_neighbours(
+            pairs.where("chargers >= 0"), ["quarter"], ["vehicles", "region_ons", "chargers"]
+        )
         .withColumn("peer", peer)
         .where("peer IS NOT NULL")
         .selectExpr(

@@ -28,7 +28,10 @@ def on_vehicle_calendar(chargers: DataFrame, vehicles: DataFrame) -> DataFrame:
     days = vehicles.select("quarter").distinct()
     calendar = days.select(quarter_end("quarter").alias("global_date"))
     dated = chargers.where("quarter IS NOT NULL").select(
-        *REGION_QUARTER, quarter_end("quarter").alias("global_date"), "all_chargers", "fast_chargers"
+        *REGION_QUARTER,
+        quarter_end("quarter").alias("global_date"),
+        "all_chargers",
+        "fast_chargers",
     )
     return join_skewed(dated, calendar, ["global_date"], "left_semi")
 
@@ -39,7 +42,11 @@ def joint_totals(chargers: DataFrame, vehicles: DataFrame, closure: DataFrame) -
     Each source is atomized by its own dates, but both go through the hierarchy in one pass.
     """
     figures = vehicles.selectExpr(
-        *REGION_QUARTER, "true AS of_vehicles", "vehicles", "NULL AS chargers", "NULL AS fast_chargers"
+        *REGION_QUARTER,
+        "true AS of_vehicles",
+        "vehicles",
+        "NULL AS chargers",
+        "NULL AS fast_chargers",
     ).union(chargers.selectExpr(*REGION_QUARTER, "false", "NULL", "all_chargers", "fast_chargers"))
     sums = [F.sum(name).alias(name) for name in ("vehicles", "chargers", "fast_chargers")]
     own = figures.dropna(subset=REGION_QUARTER).groupBy(*REGION_QUARTER, "of_vehicles").agg(*sums)
@@ -50,7 +57,9 @@ def joint_totals(chargers: DataFrame, vehicles: DataFrame, closure: DataFrame) -
 def charger_load(totals: DataFrame) -> DataFrame:
     """Give vehicles per charger wherever ``joint_totals`` has vehicles."""
     load = ratio("vehicles", "chargers").alias("vehicles_per_charger")
-    return totals.where("vehicles IS NOT NULL").select(*REGION_QUARTER, "vehicles", "chargers", load)
+    return totals.where("vehicles IS NOT NULL").select(
+        *REGION_QUARTER, "vehicles", "chargers", load
+    )
 
 
 def extremes(load: DataFrame, ranks: int = LEAGUE_RANKS) -> DataFrame:
@@ -58,13 +67,18 @@ def extremes(load: DataFrame, ranks: int = LEAGUE_RANKS) -> DataFrame:
     sides = load.where("vehicles_per_charger > 0").selectExpr(
         "*", "explode(map('highest', -1, 'lowest', 1)) AS (side, sign)"
     )
-    return top_ranks(sides, ["quarter", "side"], F.expr("sign * vehicles_per_charger"), ranks).select(
+    ranked = top_ranks(sides, ["quarter", "side"], F.expr("sign * vehicles_per_charger"), ranks)
+    return ranked.select(
         "quarter", "side", "region_ons", "rank", "vehicles", "chargers", "vehicles_per_charger"
     )
 
 
 def scorecard(
-    lookup: DataFrame, chargers: DataFrame, vehicles: DataFrame, rates: DataFrame, closure: DataFrame
+    lookup: DataFrame,
+    chargers: DataFrame,
+    vehicles: DataFrame,
+    rates: DataFrame,
+    closure: DataFrame,
 ) -> DataFrame:
     """Give every region of the lookup its figures for the latest quarter that has vehicles."""
     # As a literal, the date lets all three scans skip the other quarters.

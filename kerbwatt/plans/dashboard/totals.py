@@ -1,4 +1,4 @@
-"""Totals at every level of the hierarchy, built from the finest rows so that nothing counts twice."""
+"""Totals at every level of the hierarchy, built from the finest rows so nothing counts twice."""
 
 from __future__ import annotations
 
@@ -15,7 +15,7 @@ from kerbwatt.sources.tables import read_table
 
 
 def own_charger_totals(chargers: DataFrame, *more: Column) -> DataFrame:
-    """Sum and count each region's own charger rows per quarter, with ``more`` aggregates if given."""
+    """Sum and count each region's own charger rows per quarter, with any ``more`` aggregates."""
     return (
         chargers.dropna(subset=REGION_QUARTER)
         .groupBy(*REGION_QUARTER)
@@ -76,13 +76,17 @@ def network_growth(totals: DataFrame) -> DataFrame:
 @job
 def chargers_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the chargers at every level, from national to local."""
-    return charger_totals(read_table(spark, data_dir, "charger_counts"), closure_of(spark, data_dir))
+    return charger_totals(
+        read_table(spark, data_dir, "charger_counts"), closure_of(spark, data_dir)
+    )
 
 
 @job
 def vehicles_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the plug-in vehicles by fuel at every level, from national to local."""
-    return vehicle_totals(read_table(spark, data_dir, "vehicle_counts"), closure_of(spark, data_dir))
+    return vehicle_totals(
+        read_table(spark, data_dir, "vehicle_counts"), closure_of(spark, data_dir)
+    )
 
 
 @job

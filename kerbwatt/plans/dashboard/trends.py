@@ -80,7 +80,9 @@ def definition_breaks(chargers: DataFrame, redefined: str = FAST_REDEFINED) -> D
         "all_chargers > 0 AND fast_chargers BETWEEN 0 AND all_chargers"
     )
     days = F.datediff("quarter", F.lit(redefined))
-    candidate = F.struct((-F.abs(days)).alias("nearness"), "all_chargers", "fast_chargers", "quarter")
+    candidate = F.struct(
+        (-F.abs(days)).alias("nearness"), "all_chargers", "fast_chargers", "quarter"
+    )
     return (
         usable.groupBy("region_ons")
         .agg(

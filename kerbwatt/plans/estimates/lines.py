@@ -18,7 +18,7 @@ NOISE = 1e-9
 
 def rollout_trends(chargers: DataFrame, ahead: int = FORECAST_QUARTERS) -> DataFrame:
     """Fit each region's count against time, given four counts or more, and project it ``ahead``."""
-    # Summed in whole numbers, the way from the mean quarter to the forecast's has no rounding error.
+    # Summed in whole numbers, the way from the mean quarter to the forecast's is exact.
     reach = F.expr(f"((max(quarter_no) + {ahead}) * count(*) - sum(quarter_no)) / count(*)")
     slope = F.regr_slope("chargers", "quarter_no")
     return (
@@ -39,7 +39,7 @@ def _without_noise(number: Column) -> Column:
 
 
 def expected_supply(pairs: DataFrame) -> DataFrame:
-    """Fit log chargers against log vehicles in each quarter, and set every region against the line."""
+    """Fit log chargers against log vehicles per quarter, and set every region against the line."""
     log_vehicles, log_chargers = F.log("vehicles"), F.log("chargers")
     fitted = with_group_figures(
         pairs.where("vehicles > 0 AND chargers > 0"),

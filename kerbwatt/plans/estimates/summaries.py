@@ -1,4 +1,4 @@
-"""Summaries across all regions: the spread of provision, reporting coverage and types of adopter."""
+"""Summaries across all regions: the spread of provision, coverage and types of adopter."""
 
 from __future__ import annotations
 
@@ -58,7 +58,9 @@ def adoption_curves(vehicles: DataFrame) -> DataFrame:
         )
         .where((F.size("figures") == dates) & (F.col("peak_vehicles") > 0))
         .selectExpr(
-            "region_ons", "peak_vehicles", "transform(figures, figure -> figure / peak_vehicles) AS curve"
+            "region_ons",
+            "peak_vehicles",
+            "transform(figures, figure -> figure / peak_vehicles) AS curve",
         )
     )
 
@@ -72,7 +74,9 @@ def approx_ratio_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def approx_reporting_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, for every region and year, the areas beneath it that reported charger figures."""
-    return reporting_areas(read_table(spark, data_dir, "charger_counts"), closure_of(spark, data_dir))
+    return reporting_areas(
+        read_table(spark, data_dir, "charger_counts"), closure_of(spark, data_dir)
+    )
 
 
 @job

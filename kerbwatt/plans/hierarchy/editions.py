@@ -37,7 +37,9 @@ def edition_differences(old: DataFrame, new: DataFrame) -> DataFrame:
         "CASE WHEN NOT in_old THEN 'added' WHEN NOT in_new THEN 'abolished'"
         " WHEN old_names <> new_names THEN 'renamed' END"
     )
-    by_parent = F.expr("CASE WHEN in_old AND in_new AND old_parents <> new_parents THEN 'moved' END")
+    by_parent = F.expr(
+        "CASE WHEN in_old AND in_new AND old_parents <> new_parents THEN 'moved' END"
+    )
     candidates = F.array(_difference(by_name, "names"), _difference(by_parent, "parents"))
     return codes.select("region_ons", F.inline(candidates)).where("change IS NOT NULL")
 
@@ -50,7 +52,9 @@ def _difference(change: Column, values: str) -> Column:
     return F.struct(change.alias("change"), listed("old"), listed("new"))
 
 
-def shifted_totals(chargers: DataFrame, old_closure: DataFrame, new_closure: DataFrame) -> DataFrame:
+def shifted_totals(
+    chargers: DataFrame, old_closure: DataFrame, new_closure: DataFrame
+) -> DataFrame:
     """List the charger totals that differ between two hierarchies. A missing total is null."""
     old, new = (
         charger_totals(chargers, closure).selectExpr(*REGION_QUARTER, f"all_chargers AS {name}")

@@ -26,7 +26,7 @@ MODEL_MEASURES = {
 
 
 def drilldown_paths(lookup: DataFrame) -> DataFrame:
-    """Give the lookup rows that the drill-down reaches, once per path, with the path's ``names``."""
+    """Give the lookup rows that the drill-down reaches, once per path, with its ``names``."""
     return name_paths(lookup, ROOT_NAME, LEVELS)
 
 
@@ -86,14 +86,18 @@ def filtered_hierarchy(spark: SparkSession, data_dir: str, target: str | None =
 @job
 def chargers_atomic(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Replace ``chargers_atomic`` with the finest charger rows, which are safe to add up."""
-    rows = atomic_chargers(read_table(spark, data_dir, "charger_counts"), closure_of(spark, data_dir))
+    rows = atomic_chargers(
+        read_table(spark, data_dir, "charger_counts"), closure_of(spark, data_dir)
+    )
     return Warehouse(spark, target).replace("chargers_atomic", rows)
 
 
 @job
 def evs_atomic(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Replace ``evs_atomic`` with the finest vehicle rows, which are safe to add up."""
-    rows = atomic_vehicles(read_table(spark, data_dir, "vehicle_counts"), closure_of(spark, data_dir))
+    rows = atomic_vehicles(
+        read_table(spark, data_dir, "vehicle_counts"), closure_of(spark, data_dir)
+    )
     return Warehouse(spark, target).replace("evs_atomic", rows)
 
 

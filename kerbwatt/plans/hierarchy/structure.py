@@ -1,4 +1,4 @@
-"""The shape of the hierarchy: its loops, its subtrees, and where names and codes tell two stories."""
+"""The shape of the hierarchy: its loops, its subtrees, and where names and codes disagree."""
 
 from __future__ import annotations
 
@@ -42,7 +42,9 @@ def loops(lookup: DataFrame) -> DataFrame:
 def subtrees(closure: DataFrame) -> DataFrame:
     """Count each code's children, descendants and leaves, and how near and far the leaves lie."""
     pairs = closure.dropna()
-    parents = pairs.where("distance = 1").selectExpr("ancestor_ons AS descendant_ons", "true AS is_parent")
+    parents = pairs.where("distance = 1").selectExpr(
+        "ancestor_ons AS descendant_ons", "true AS is_parent"
+    )
     marked = pairs.join(parents.distinct(), "descendant_ons", "left")
     leaf_distance = F.when(F.expr("distance > 0 AND is_parent IS NULL"), F.col("distance"))
     return marked.groupBy(F.col("ancestor_ons").alias("region_ons")).agg(

@@ -114,7 +114,9 @@ def first_against_latest(figures: DataFrame, catalogue: DataFrame) -> DataFrame:
             F.expr("sum(latest - original) AS net"),
             F.expr("sum(abs(latest - original)) AS gross"),
         )
-        .withColumns({"net_revision": ratio("net", "base"), "gross_revision": ratio("gross", "base")})
+        .withColumns(
+            {"net_revision": ratio("net", "base"), "gross_revision": ratio("gross", "base")}
+        )
         .drop("base", "net", "gross")
     )
 

@@ -42,7 +42,7 @@ AREA_TYPES = {
     "Total charging devices in urban areas": "Urban",
     "Unknown classification": "Unknown",
 }
-# How the vehicle sheet marks an unknown region and a subtotal, and the day its history is kept from.
+# How the vehicle sheet marks an unknown region and a subtotal, and where its kept history starts.
 UNKNOWN_REGION = "[z]"
 TOTAL = "Total"
 VEHICLE_DIMENSIONS = ("body_type", "fuel_type", "keepership")
@@ -101,7 +101,9 @@ def devices_locations(checked: CheckedSheets) -> DataFrame:
     return _by_category(records, "location", (*LOCATION_KINDS, "total"), F.col("last_column") - 1)
 
 
-def _by_category(records: DataFrame, category: str, names: tuple[str, ...], last: Column) -> DataFrame:
+def _by_category(
+    records: DataFrame, category: str, names: tuple[str, ...], last: Column
+) -> DataFrame:
     def describe(col_no: Column, index: Column) -> Column:
         name = F.coalesce(F.get(F.lit(list(names)), index), F.element_at("header", col_no))
         return F.struct(col_no.alias("col_no"), name.alias(category))
@@ -124,7 +126,9 @@ def urban_rural(checked: CheckedSheets) -> DataFrame:
         .withColumn("area_type", strip_brackets("area_type"))
         .replace(AREA_TYPES, subset="area_type")
     )
-    counts = unpivot(classes).selectExpr("path", "period AS date", "area_type", "figure AS chargers")
+    counts = unpivot(classes).selectExpr(
+        "path", "period AS date", "area_type", "figure AS chargers"
+    )
     return with_proportion(counts, ["path", "date"], "chargers")
 
 

@@ -30,7 +30,8 @@ class Intake:
         return self._checked.report.where("accepted").select("path").distinct()
 
     def quarantine(self) -> DataFrame:
-        """Give a reason for each ``unreadable`` file and each faulty sheet of a ``rejected`` one."""
+        """Give a reason for each ``unreadable`` file and each bad sheet of a ``rejected`` one."""
         unreadable = self._unreadable.selectExpr("path", "'unreadable'", "NULL", "reason")
         faults = self._checked.faults()
-        return faults.selectExpr("path", "'rejected' AS status", "sheet", "reason").union(unreadable)
+        rejected = faults.selectExpr("path", "'rejected' AS status", "sheet", "reason")
+        return rejected.union(unreadable)

@@ -42,7 +42,7 @@ CATEGORIES = ("speed", "location", "area_type", "fuel_type")
 
 
 def repair(rows: DataFrame, report: DataFrame) -> tuple[Sheets, DataFrame]:
-    """Repair the rows of the faulty sheets that ``report`` lists, and pass its other sheets through.
+    """Repair the faulty sheets that ``report`` lists, and pass its other sheets through.
 
     Returns the sheets, and ``path, sheet, fault, repair`` to say what was done to which.
     """
@@ -65,7 +65,7 @@ def repair(rows: DataFrame, report: DataFrame) -> tuple[Sheets, DataFrame]:
 
 
 def _plan_headers(rows: DataFrame, report: DataFrame) -> DataFrame:
-    """Give each sheet its ``found_row``, the ``shift`` to the usual row and the ``header`` to use."""
+    """Give each sheet its ``found_row``, the ``shift`` to the usual row and a new ``header``."""
     usual_row = per_sheet(LAYOUTS, lambda layout: F.lit(layout.header_row))
     sheets = report.withColumn("usual_row", usual_row)
     is_header = F.when(F.expr("status = 'bad_header'"), per_sheet(LAYOUTS, _resembles_header))
@@ -97,11 +97,15 @@ def _plan_headers(rows: DataFrame, report: DataFrame) -> DataFrame:
                 "printed": F.expr("transform(sequence(1, last_column), col_no -> values[col_no])"),
             }
         )
-        .withColumn("named", F.transform("printed", lambda text: guess_period(strip_brackets(text))))
+        .withColumn(
+            "named", F.transform("printed", lambda text: guess_period(strip_brackets(text)))
+        )
         .withColumn("dated", F.transform("printed", _period_of_column))
         .withColumn("header", header)
         .withColumn("repair", F.when(missing, "taken as empty").otherwise(done))
-        .select(*SHEET, "status", "last_row", "found_row", "shift", "header", "date_columns", "repair")
+        .select(
+            *SHEET, "status", "last_row", "found_row", "shift", "header", "date_columns", "repair"
+        )
     )
 
 
@@ -119,7 +123,7 @@ def _resembles_header(layout: Layout) -> Column:
 
 
 def _period_of_column(text: Column, index: Column) -> Column:
-    """Give the period that a header names or, for ``Latest``, the one that continues its neighbours."""
+    """Give the period that a header names or, for ``Latest``, the one its neighbours lead to."""
 
     def continued(direction: int) -> Column:
         near, far = F.get("named", index + direction), F.get("named", index + 2 * direction)
@@ -151,7 +155,7 @@ def _bare_header(layout: Layout) -> Column:
 
 
 def _with_readable_dates(bodies: DataFrame) -> DataFrame:
-    """Respell the month and year of dated rows, and drop footnotes: undated rows without figures."""
+    """Respell the month and year of dated rows; drop footnotes, which have no date or figures."""
     dated_sheets = [layout.sheet for layout in LAYOUTS if isinstance(layout, PeriodRows)]
     in_doubt = F.col("sheet").isin(dated_sheets) & (F.col("status") != "ok")
     label = strip_brackets(F.expr("concat(values[month_column], ' ', values[3 - month_column])"))
@@ -160,7 +164,8 @@ def _with_readable_dates(bodies: DataFrame) -> DataFrame:
         " date_format(day, if(col_no = month_column, 'MMMM', 'yyyy'))))"
     )
     is_footnote = F.expr(
-        "day IS NULL AND NOT exists(map_entries(values), cell -> cell.key > 2 AND isnotnull(cell.value))"
+        "day IS NULL"
+        " AND NOT exists(map_entries(values), cell -> cell.key > 2 AND isnotnull(cell.value))"
     )
     return (
         bodies.withColumn("month_column", F.expr("if(header[0] = 'Month', 1, 2)"))

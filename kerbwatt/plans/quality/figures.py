@@ -49,7 +49,7 @@ def with_fault(chargers: DataFrame) -> DataFrame:
 
 
 def spikes(chargers: DataFrame) -> DataFrame:
-    """Find the counts that tower over both neighbouring quarters, and suggest the neighbours' mean."""
+    """Find the counts that tower over both neighbouring quarters, and suggest the mean of those."""
     greatest = [F.expr(f"max({name}) FILTER (WHERE {name} >= 0) AS {name}") for name in COUNTS]
     dated = chargers.dropna(subset=REGION_QUARTER)
     series = dated.groupBy("region_ons", quarter_start("quarter").alias("quarter")).agg(*greatest)
@@ -167,7 +167,9 @@ def rate_count_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def rollup_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show where totals built from atomic rows disagree with the totals that were published."""
-    return reconciliation(read_table(spark, data_dir, "charger_counts"), closure_of(spark, data_dir))
+    return reconciliation(
+        read_table(spark, data_dir, "charger_counts"), closure_of(spark, data_dir)
+    )
 
 
 @job

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbwatt.functions.text import fold
@@ -53,7 +53,7 @@ def lookup_problems(lookup: DataFrame) -> DataFrame:
 
 
 def unknown_codes(chargers: DataFrame, vehicles: DataFrame, lookup: DataFrame) -> DataFrame:
-    """List the codes in the figures that the lookup lacks, each with the code that was likely meant.
+    """List the codes in the figures that the lookup lacks, each with the code likely meant.
 
     A suggestion is made only where exactly one code of the lookup fits, first by its spelling
     apart from case and padding, and then by the region's name.
@@ -64,12 +64,16 @@ def unknown_codes(chargers: DataFrame, vehicles: DataFrame, lookup: DataFrame) -
     unknown = (
         mentions.where("region_ons IS NOT NULL")
         .groupBy("region_ons", "region_name")
-        .agg(F.expr("count_if(of_chargers) AS chargers"), F.expr("count_if(NOT of_chargers) AS vehicles"))
+        .agg(
+            F.expr("count_if(of_chargers) AS chargers"),
+            F.expr("count_if(NOT of_chargers) AS vehicles"),
+        )
         .join(lookup.select("region_ons").distinct(), "region_ons", "left_anti")
     )
     for column, clue in (("region_ons", "code"), ("region_name", "name")):
         fits = lookup.groupBy(fold(column).alias(clue)).agg(
-            F.min("region_ons").alias(f"first_by_{clue}"), F.max("region_ons").alias(f"last_by_{clue}")
+            F.min("region_ons").alias(f"first_by_{clue}"),
+            F.max("region_ons").alias(f"last_by_{clue}"),
         )
         unknown = join_skewed(unknown.withColumn(clue, fold(column)), fits, [clue], "left")
     return (
@@ -77,8 +81,8 @@ def unknown_codes(chargers: DataFrame, vehicles: DataFrame, lookup: DataFrame) -
         .agg(
             F.sum("chargers").alias("charger_rows"),
             F.sum("vehicles").alias("vehicle_rows"),
-            F.expr("if(min(first_by_code) = max(last_by_code), max(last_by_code), NULL) AS by_code"),
-            F.expr("if(min(first_by_name) = max(last_by_name), max(last_by_name), NULL) AS by_name"),
+            _only_fit("code"),
+            _only_fit("name"),
         )
         .selectExpr(
             "region_ons",
@@ -90,6 +94,11 @@ def unknown_codes(chargers: DataFrame, vehicles: DataFrame, lookup: DataFrame) -
     )
 
 
+def _only_fit(clue: str) -> Column:
+    first, last = F.min(f"first_by_{clue}"), F.max(f"last_by_{clue}")
+    return F.when(first == last, last).alias(f"by_{clue}")
+
+
 @job
 def validate_region_lookup(
     spark: SparkSession, data_dir: str, target: str | None = None

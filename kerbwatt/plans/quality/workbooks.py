@@ -71,7 +71,7 @@ def _holds_figure(layout: Layout) -> Column:
 
 
 def note_marks(cells: DataFrame) -> DataFrame:
-    """Give one row per cell and ``note`` that it points to, with the cell's bare text as ``subject``."""
+    """Give one row per cell and ``note`` that it points to, with its bare text as ``subject``."""
     notes = F.regexp_extract_all("value", F.lit(NOTE_MARK), 1).cast("array<int>")
     return cells.where(F.col("value").contains("[")).select(
         "path",
@@ -84,7 +84,7 @@ def note_marks(cells: DataFrame) -> DataFrame:
 
 
 def name_mismatches(checked: CheckedSheets) -> DataFrame:
-    """List the codes that the sheets of all and of fast chargers name differently or don't share."""
+    """List the codes that the sheets of all and fast chargers name differently or don't share."""
 
     def names(layout: Layout, side: str) -> DataFrame:
         name = strip_trailing_note("region_name").alias(f"name_{side}")

@@ -207,7 +207,10 @@ def full_refresh(
 
 @job
 def refresh_restart(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Rehearse recovery: stop a refresh before its models, restart it, repeat it, show the ledger."""
+    """Rehearse recovery: stop a refresh before its models, restart it and repeat it.
+
+    The result is the ledger, which must then hold each loaded release exactly once.
+    """
 
     def stop_after_facts(step: str) -> None:
         if step == "facts":

@@ -54,7 +54,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Like ``checkpoint``, but as Parquet: later plans know its size and can prune and filter it."""
+    """Like ``checkpoint``, but as Parquet: later plans know its size and read only parts of it."""
     spark = rows.sparkSession
     path = scratch_folder(spark)
     _short_lived.get([]).append(path)

@@ -35,7 +35,7 @@ NULL_TOKENS = (
 
 
 def read_lookup_files(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Read ``(path, content)`` from the files under ``folder``, or else from table ``lookup_files``.
+    """Read ``(path, content)`` from the files under ``folder``, or else from ``lookup_files``.
 
     A new edition of the lookup is optional, so a missing folder or table means no files.
     """
@@ -43,7 +43,9 @@ def read_lookup_files(spark: SparkSession, data_dir: str, folder: str | None = N
         return read_optional_table(spark, data_dir, "lookup_files")
     if not filesystem.exists(spark, folder):
         return no_rows(spark, SCHEMAS["lookup_files"])
-    texts = spark.read.text(folder, wholetext=True, pathGlobFilter="*.csv", recursiveFileLookup=True)
+    texts = spark.read.text(
+        folder, wholetext=True, pathGlobFilter="*.csv", recursiveFileLookup=True
+    )
     return texts.selectExpr("_metadata.file_path AS path", "value AS content")
 
 

@@ -1,4 +1,4 @@
-"""The input tables and their declared schemas. A table ``name`` lies at ``<folder>/<name>.parquet``."""
+"""The input tables and their declared schemas. Each lies at ``<folder>/<name>.parquet``."""
 
 from __future__ import annotations
 

@@ -22,7 +22,7 @@ FOLDER_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.ods"}
 
 
 def read_workbook_files(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Read ``(path, content)`` from the files under ``folder``, or else from table ``ods_files``."""
+    """Read ``(path, content)`` from the files under ``folder``, or else from ``ods_files``."""
     if folder is None:
         files = read_table(spark, data_dir, "ods_files").select("path", "content")
     else:
@@ -50,12 +50,17 @@ class DecodedFiles:
 
     def __init__(self, files: DataFrame):
         schema = from_arrow_schema(opendocument.RUNS)
-        runs = stage(files.select("path", "content").mapInArrow(opendocument.decode_batches, schema))
+        runs = stage(
+            files.select("path", "content").mapInArrow(opendocument.decode_batches, schema)
+        )
         self.unreadable = runs.where("error IS NOT NULL").selectExpr("path", "error AS reason")
         self._rows = runs.selectExpr("*", "explode(sequence(first_row, last_row)) AS row_no")
         self._extents = (
             runs.groupBy(*SHEET)
-            .agg(F.expr("max(last_row) AS last_row"), F.expr("max(array_max(col_nos)) AS last_column"))
+            .agg(
+                F.expr("max(last_row) AS last_row"),
+                F.expr("max(array_max(col_nos)) AS last_column"),
+            )
             .join(self.unreadable, "path", "left_anti")
         )
 

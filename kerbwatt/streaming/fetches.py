@@ -1,4 +1,4 @@
-"""Streams over the log of page fetches. No fetch is ever too late to count, so there is no watermark."""
+"""Streams over the log of page fetches. No fetch is too late to count, so there is no watermark."""
 
 from __future__ import annotations
 
@@ -42,9 +42,10 @@ class NewReleases:
         return start_stream(earliest, self._store, self._warehouse, self.NAME, every)
 
     def _store(self, updates: DataFrame, batch: int) -> None:
-        # Stored first, the aggregate is evaluated in full and saves its state, whatever the join skips.
+        # Stored first, the aggregate runs in full and saves its state, whatever the join skips.
         sighted = stage(updates)
-        self.table.merge(batch, sighted.join(self._ledger, F.expr("release_id = filename"), "left_anti"))
+        unprocessed = sighted.join(self._ledger, F.expr("release_id = filename"), "left_anti")
+        self.table.merge(batch, unprocessed)
 
 
 class WeeklyPolls:

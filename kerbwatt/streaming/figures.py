@@ -51,7 +51,7 @@ class AtomicChargers:
 
 
 class ChargerLoad:
-    """Keeps vehicles per charger for each region and quarter for which both figures have arrived."""
+    """Keeps vehicles per charger for each region and quarter whose two figures have arrived."""
 
     NAME = "charger_load"
     SCHEMA = (
@@ -66,7 +66,7 @@ class ChargerLoad:
     def start(
         self, chargers: DataFrame, vehicles: DataFrame, every: str | None = None
     ) -> StreamingQuery:
-        """Start following both streams. The state is two numbers per pair, not the rows behind them."""
+        """Start following both streams. The state is two numbers per pair, not their rows."""
         pairs = published_pairs(chargers, vehicles)
         load = pairs.withColumn("vehicles_per_charger", ratio("vehicles", "chargers"))
         store = partial(merge_updates, self.table)

@@ -58,7 +58,9 @@ class WorkbookIngest:
 
     def report(self) -> DataFrame:
         """Give each file's ``status`` and the number of rows that the fact tables hold for it."""
-        paths = reduce(DataFrame.union, [table.read().select("path") for table in self.facts.values()])
+        paths = reduce(
+            DataFrame.union, [table.read().select("path") for table in self.facts.values()]
+        )
         counted = self._files.read().join(paths.groupBy("path").count(), "path", "left")
         return counted.selectExpr("path", "status", "coalesce(count, 0) AS stored_rows")
 
@@ -90,7 +92,7 @@ class WorkbookIngest:
 
 
 class LatestChargers:
-    """Keeps each page's newest charger workbook, loading from ``cells`` what the notices announce."""
+    """Keeps each page's newest charger workbook, loading from ``cells`` what notices announce."""
 
     NAME = "latest_chargers"
 
@@ -142,7 +144,7 @@ def stream_ingest_workbooks(
 def stream_latest_chargers(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Stream the release notices, and keep the charger rows of each page's newest valid workbook."""
+    """Stream the release notices, and keep the chargers of each page's newest valid workbook."""
     warehouse = Warehouse(spark, target)
     latest = LatestChargers(warehouse, read_table(spark, data_dir, "sheet_cells"))
     feed(data_dir, ["workbooks"], warehouse, catch_up(latest.start))

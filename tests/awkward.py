@@ -39,7 +39,9 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         "region_lookup": lookup,
         "lookup_files": _lookup_files(random, lookup),
         "charger_counts": _charger_rows(random, lookup, [None, -1, 0, 0, 400]),
-        "charger_rates": _charger_rows(random, lookup, [None, -1.0, float("nan"), float("inf"), 0.0]),
+        "charger_rates": _charger_rows(
+            random, lookup, [None, -1.0, float("nan"), float("inf"), 0.0]
+        ),
         "vehicle_counts": _vehicle_rows(random),
         "sheet_cells": [
             cell
@@ -62,7 +64,9 @@ def _moment(random: Random, days: int) -> datetime:
 
 
 def _lookup(random: Random) -> list[tuple]:
-    names = {code: random.choice(NAMES) if random.random() < 0.2 else f"{code} town" for code in CODES}
+    names = {
+        code: random.choice(NAMES) if random.random() < 0.2 else f"{code} town" for code in CODES
+    }
     names[CODES[0]] = "United Kingdom"
     links = [(CODES[0], None)]
     for index, code in enumerate(CODES[1:], 1):
@@ -77,7 +81,9 @@ def _lookup(random: Random) -> list[tuple]:
 
 def _lookup_files(random: Random, lookup: list[tuple]) -> list[tuple]:
     edition = [row for row in lookup if random.random() > 0.08]
-    edition += [(random.choice([*CODES, "GONE", "NEW"]), "NA", "x", random.choice(CODES)) for _ in range(6)]
+    edition += [
+        (random.choice([*CODES, "GONE", "NEW"]), "NA", "x", random.choice(CODES)) for _ in range(6)
+    ]
     files = [("empty.csv", "")]
     for part in range(3):
         order = random.sample(range(4), 4)
@@ -149,21 +155,26 @@ def _drift(random: Random, sheets: dict[str, Grid]) -> None:
 
 def _figures(random: Random, count: int) -> list:
     return [
-        random.choice(FIGURES) if random.random() < 0.3 else random.choice([3, 3, 16, 19.125, 1.015])
+        random.choice(FIGURES) if random.random() < 0.3 else random.choice(
+            [3, 3, 16, 19.125, 1.015]
+        )
         for _ in range(count)
     ]
 
 
 def _titled(header_row: int, rows: Grid, random: Random, shuffled_columns: int) -> Grid:
     order = random.sample(range(shuffled_columns), shuffled_columns)
-    moved = [[row[index] for index in order] + row[shuffled_columns:] if row else row for row in rows]
+    moved = [
+        [row[index] for index in order] + row[shuffled_columns:] if row else row for row in rows
+    ]
     return [["A title"], *[[] for _ in range(header_row - 2)], *moved]
 
 
 def _region_sheet(random: Random, code_header: str, periods: list[str]) -> Grid:
     rows = [[code_header, NAME, *random.sample(periods, random.randint(3, len(periods)))]]
     for code in random.choices([*CODES[:6], None, " R03"], k=random.randrange(9)):
-        name = random.choice(["Market", "Old Portsmouth", "portsmouth"]) + random.choice(DECORATIONS)
+        name = random.choice(["Market", "Old Portsmouth", "portsmouth"])
+        name += random.choice(DECORATIONS)
         row = [code, random.choice([name, name, None]), *_figures(random, len(rows[0]) - 2)]
         rows.append(row if random.random() < 0.9 else [])
     return _titled(3, rows, random, 4)
@@ -184,7 +195,9 @@ def _charger_sheets(random: Random) -> dict[str, Grid]:
     places = ["Year", "Month", *"ABCD", "Total", None, "Later", "Remarks"][: random.randint(7, 10)]
     classes = [["Rural urban classification [Note 1]", date(2023, 10, 15), "Oct-23", "jan-24 [x]"]]
     labels = [f"Total charging devices in {kind} areas [Note 1]" for kind in ("rural", "urban")]
-    for label in random.choices([*labels, *labels, "Unknown classification", None], k=random.randrange(8)):
+    for label in random.choices(
+        [*labels, *labels, "Unknown classification", None], k=random.randrange(8)
+    ):
         classes.append([label, *_figures(random, 3)])
     return {
         "1a": _region_sheet(random, CODE, months),
@@ -202,7 +215,9 @@ def _vehicle_sheet(random: Random) -> Grid:
     rows = [[*header, "2024 Q1", "2024 Q1", "2019 Q4", "2019 Q3"]]
     for _ in range(random.choice([0, 40, 40, 40])):
         body = random.choice(["Cars", "CARS", "Total", None])
-        fuel = random.choice(["BATTERY ELECTRIC", "battery electric", "électric ", "Total", "TOTAL", None])
+        fuel = random.choice(
+            ["BATTERY ELECTRIC", "battery electric", "électric ", "Total", "TOTAL", None]
+        )
         keeper = random.choice(["PRIVATE", "Private", "Total", None])
         code = random.choice(["R00", "R01", "R20", "R21", "R40", "GONE", "[z]", None])
         rows.append(["Number", body, fuel, keeper, 1, code, "Somewhere", *_figures(random, 4)])

@@ -40,7 +40,11 @@ def release_id(link: str | None) -> str | None:
 
 def offered(fetches: Iterable[tuple]) -> list[tuple]:
     latest = {url: html for _, url, _, html in sorted(fetches, key=lambda row: (row[2], row[0]))}
-    found = [(url, source, first_link(html, source)) for url, html in latest.items() for source in MARKERS]
+    found = [
+        (url, source, first_link(html, source))
+        for url, html in latest.items()
+        for source in MARKERS
+    ]
     return [(url, source, link, release_id(link)) for url, source, link in found if link]
 
 
@@ -51,7 +55,9 @@ def lookup_rows(files: Iterable[tuple]) -> list[tuple]:
         records = [record for record in lines if record]
         for record in records[1:]:
             fields = {name: text for name, text in zip(records[0], record) if text not in MISSING}
-            rows.append(tuple(map(fields.get, ("region_ons", "region_name", "parent", "parent_ons"))))
+            rows.append(
+                tuple(map(fields.get, ("region_ons", "region_name", "parent", "parent_ons")))
+            )
     return rows
 
 
@@ -63,7 +69,9 @@ def distances(lookup: list[tuple]) -> dict[tuple, int]:
         while level:
             found |= {(code, below): distance for below in level}
             children = {row[0] for row in lookup if row[-1] in level} - {None}
-            level, distance = {child for child in children if (code, child) not in found}, distance + 1
+            level, distance = {
+                child for child in children if (code, child) not in found
+            }, distance + 1
     return found
 
 
@@ -82,11 +90,20 @@ def cells(path: str, content: bytes) -> list[tuple]:
                 width = int(cell.getAttribute("table:number-columns-repeated") or 1)
                 if cell.hasAttribute("office:value-type"):
                     for down in range(height):
-                        filled |= {(row_no + down, col_no + across): _typed(cell) for across in range(width)}
+                        filled |= {
+                            (row_no + down, col_no + across): _typed(cell)
+                            for across in range(width)
+                        }
                 col_no += width
             row_no += height
         listed += [
-            (path, table.getAttribute("table:name"), down, across, *filled.get((down, across), ("empty", None)))
+            (
+                path,
+                table.getAttribute("table:name"),
+                down,
+                across,
+                *filled.get((down, across), ("empty", None)),
+            )
             for down in range(1, max((down for down, _ in filled), default=0) + 1)
             for across in range(1, max(across for _, across in filled) + 1)
         ]

@@ -15,7 +15,9 @@ from tests.support import arrow_table, defined_result, rows_of, write_tables
 MODELS = ("region_closure", "filtered_hierarchy", "chargers_atomic", "evs_atomic")
 
 
-def loaded_workbooks(files: list[tuple], scratch: Path) -> tuple[dict[str, str], dict[str, pa.Table]]:
+def loaded_workbooks(files: list[tuple], scratch: Path) -> tuple[
+    dict[str, str], dict[str, pa.Table]
+]:
     """Give the status of each ``(path, content)``, and the fact tables of those that load."""
     cells = {path: brute_force.cells(path, content) for path, content in files}
     decoded = write_tables(scratch / "decoded", sheet_cells=sum(cells.values(), []))
@@ -27,11 +29,15 @@ def loaded_workbooks(files: list[tuple], scratch: Path) -> tuple[dict[str, str],
     return statuses, {name: defined_result(f"load_{name}", accepted) for name in FACT_TABLES}
 
 
-def stored_models(facts: dict[str, pa.Table], lookup: list[tuple], scratch: Path) -> dict[str, pa.Table]:
+def stored_models(
+    facts: dict[str, pa.Table], lookup: list[tuple], scratch: Path
+) -> dict[str, pa.Table]:
     """Give the lookup and the four models that follow from it and from loaded fact tables."""
     sources = write_tables(scratch / "sources", region_lookup=lookup)
     chargers = facts["chargers"].drop_columns(["path", "other_chargers"])
     pq.write_table(chargers, table_path(sources, "charger_counts"))
-    pq.write_table(facts["ev_registrations"].drop_columns("path"), table_path(sources, "vehicle_counts"))
+    pq.write_table(
+        facts["ev_registrations"].drop_columns("path"), table_path(sources, "vehicle_counts")
+    )
     models = {name: defined_result(name, sources) for name in MODELS}
     return {"region_lookup": arrow_table("region_lookup", lookup), **models}

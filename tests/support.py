@@ -80,7 +80,9 @@ def assert_same_rows(actual, expected) -> None:
     for got, wanted in zip(actual, expected):
         assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"{got} != {wanted}"
     shared = min(len(actual), len(expected))
-    assert len(actual) == len(expected), f"extra {actual[shared:][:3]}, missing {expected[shared:][:3]}"
+    assert len(actual) == len(expected), (
+        f"extra {actual[shared:][:3]}, missing {expected[shared:][:3]}"
+    )
 
 
 def defined_result(name: str, data_dir: str) -> pa.Table:

@@ -8,7 +8,15 @@ from kerbwatt.sources.tables import SourceError
 from kerbwatt.sources.workbook_files import DecodedFiles
 from tests import brute_force
 from tests.examples import LOOKUP
-from tests.support import assert_same_rows, frame, ods_from_xml, ods_of, read_rows, rows_of, write_tables
+from tests.support import (
+    assert_same_rows,
+    frame,
+    ods_from_xml,
+    ods_of,
+    read_rows,
+    rows_of,
+    write_tables,
+)
 
 INTRICATE_SHEET = """
 <table:table table:name="s">
@@ -20,11 +28,13 @@ INTRICATE_SHEET = """
       <text:p>d<text:tab/>e<text:line-break/></text:p>
     </table:table-cell>
     <table:covered-table-cell/>
-    <table:table-cell office:value-type="percentage" office:value="0.50"><text:p>50%</text:p></table:table-cell>
+    <table:table-cell office:value-type="percentage"
+      office:value="0.50"><text:p>50%</text:p></table:table-cell>
     <table:table-cell table:number-columns-repeated="16000"/>
   </table:table-row></table:table-header-rows>
   <table:table-row table:number-rows-repeated="2">
-    <table:table-cell table:number-columns-repeated="2" office:value-type="boolean" office:boolean-value="true"/>
+    <table:table-cell table:number-columns-repeated="2"
+      office:value-type="boolean" office:boolean-value="true"/>
   </table:table-row>
   <table:table-row>
     <table:table-cell office:value-type="date" office:date-value="2023-10-15T09:30:00"/>
@@ -39,7 +49,9 @@ INTRICATE_SHEET = """
 
 
 def test_decoding_repeats_merges_and_text(spark):
-    decoded = DecodedFiles(frame(spark, "path string, content binary", [("p", ods_from_xml(INTRICATE_SHEET))]))
+    decoded = DecodedFiles(
+        frame(spark, "path string, content binary", [("p", ods_from_xml(INTRICATE_SHEET))])
+    )
     empty, true = ("empty", None), ("boolean", "true")
     grid = [
         [empty, empty, empty],
@@ -70,7 +82,9 @@ def test_damaged_files_in_a_folder_are_quarantined_whole(spark, tmp_path):
         "r2/cut.ods": ods_of({"s": [["x"]]})[:60],
         "r3/late_damage.ods": ods_from_xml(INTRICATE_SHEET + " " * 100_000 + "<unclosed>"),
         "r4/no_cells.ods": ods_of({"s": []}),
-        "r5/endless.ods": ods_from_xml(INTRICATE_SHEET.replace('repeated="2"', 'repeated="9999999999"')),
+        "r5/endless.ods": ods_from_xml(
+            INTRICATE_SHEET.replace('repeated="2"', 'repeated="9999999999"')
+        ),
     }
     for path, content in files.items():
         (tmp_path / "landing" / path).parent.mkdir(parents=True)

@@ -25,7 +25,12 @@ CASES = {
     },
     text.strip_brackets: {"[a] May [b] 2023 [c]": "May  2023", "open [": "open [", "[a[b]c]": "c]"},
     text.strip_parentheses: {"Jul-23 (25kW+) (new)": "Jul-23"},
-    text.capitalize: {"PLUG-IN HYBRID (DIESEL)": "Plug-in hybrid (diesel)", " A": " a", "éX": "Éx", "": ""},
+    text.capitalize: {
+        "PLUG-IN HYBRID (DIESEL)": "Plug-in hybrid (diesel)",
+        " A": " a",
+        "éX": "Éx",
+        "": "",
+    },
     dates.shorten_month_label: {"Sept-23": "Sep-23", "Oct-23": "Oct-23", "Jan-2024": "Jan024"},
     dates.parse_short_month: {
         "Jan-68": date(2068, 1, 1),
@@ -51,7 +56,12 @@ CASES = {
         "2024-Q3": date(2024, 7, 1),
         **dict.fromkeys(["Latest", "Total", "2023-13"]),
     },
-    release_id: {"https://files.example/media/r1/a.ods?x=1": "r1", "a.ods": None, "/a": "", "r/": "r"},
+    release_id: {
+        "https://files.example/media/r1/a.ods?x=1": "r1",
+        "a.ods": None,
+        "/a": "",
+        "r/": "r",
+    },
 }
 
 
@@ -63,13 +73,23 @@ def test_text_function(spark, function):
 
 
 def test_long_month_needs_a_full_name_and_four_digits(spark):
-    labels = [("OCTOBER", "2023"), ("Oct", "2023"), ("October", "23"), ("October", None), ("May ", "2023")]
-    parsed = frame(spark, "month string, year string", labels).select(dates.parse_long_month("month", "year"))
+    labels = [
+        ("OCTOBER", "2023"),
+        ("Oct", "2023"),
+        ("October", "23"),
+        ("October", None),
+        ("May ", "2023"),
+    ]
+    parsed = frame(spark, "month string, year string", labels).select(
+        dates.parse_long_month("month", "year")
+    )
     assert rows_of(parsed) == [(date(2023, 10, 1),)] + [(None,)] * 4
 
 
 def test_rounding_scales_before_it_rounds_to_even(spark):
-    rounded = [numbers.round_half_even(F.lit(x), n) for x, n in [(19.125, 2), (1.015, 2), (0.0625, 3)]]
+    rounded = [
+        numbers.round_half_even(F.lit(x), n) for x, n in [(19.125, 2), (1.015, 2), (0.0625, 3)]
+    ]
     assert rows_of(spark.range(1).select(*rounded)) == [(19.12, 1.01, 0.062)]
 
 
@@ -82,7 +102,9 @@ def test_dividing_by_zero_or_less(spark):
 def test_calendar_quarters(spark):
     days = frame(spark, "day date", [(date(2023, 12, 31),), (date(2024, 2, 29),)])
     first, second = rows_of(
-        days.select(dates.quarter_start("day"), dates.quarter_end("day"), dates.quarter_number("day"))
+        days.select(
+            dates.quarter_start("day"), dates.quarter_end("day"), dates.quarter_number("day")
+        )
     )
     assert first[:2] == (date(2023, 10, 1), date(2023, 12, 31))
     assert second == (date(2024, 1, 1), date(2024, 3, 31), first[2] + 1)

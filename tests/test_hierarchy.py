@@ -31,7 +31,9 @@ def chain(length: int) -> list[tuple]:
 
 def random_graph(seed: int, codes: int, links: int) -> list[tuple]:
     random = Random(seed)
-    return lookup_of((f"n{random.randrange(codes)}", f"n{random.randrange(codes)}") for _ in range(links))
+    return lookup_of(
+        (f"n{random.randrange(codes)}", f"n{random.randrange(codes)}") for _ in range(links)
+    )
 
 
 GRAPHS = {
@@ -52,20 +54,33 @@ def either_size(request, monkeypatch):
 
 @pytest.mark.parametrize("graph", GRAPHS)
 def test_closure_has_every_pair_at_its_shortest_distance(spark, graph, either_size):
-    expected = [(*pair, distance) for pair, distance in brute_force.distances(GRAPHS[graph]).items()]
+    expected = [
+        (*pair, distance) for pair, distance in brute_force.distances(GRAPHS[graph]).items()
+    ]
     assert_same_rows(transitive_closure(frame(spark, "region_lookup", GRAPHS[graph])), expected)
 
 
 def test_a_null_code_descends_but_has_no_descendants(spark, either_size):
     lookup = lookup_of([("a", None), ("b", "a"), (None, "b")])
     pairs = transitive_closure(frame(spark, "region_lookup", lookup)).drop("distance")
-    assert_same_rows(pairs, [("a", "a"), ("a", "b"), ("b", "b"), ("a", None), ("b", None), (None, None)])
+    assert_same_rows(
+        pairs, [("a", "a"), ("a", "b"), ("b", "b"), ("a", None), ("b", None), (None, None)]
+    )
 
 
 def test_levels_stop_at_six_and_shared_names_multiply_paths(spark):
-    extra = [("twin", "n1", "n0", "n0"), ("like_parent", "n2", "n2", "n2"), ("orphan", "x", "gone", "n0")]
+    extra = [
+        ("twin", "n1", "n0", "n0"),
+        ("like_parent", "n2", "n2", "n2"),
+        ("orphan", "x", "gone", "n0"),
+    ]
     levels = rows_of(level_table(frame(spark, "region_lookup", chain(7) + extra)))
-    assert sorted(row[0] for row in levels) == ["n0", "n1", *sorted(["n2", "n3", "n4", "n5"] * 2), "twin"]
+    assert sorted(row[0] for row in levels) == [
+        "n0",
+        "n1",
+        *sorted(["n2", "n3", "n4", "n5"] * 2),
+        "twin",
+    ]
     assert ("n3", "n3", "n2", 4, "n0", "n1", "n2", "n3", None, None) in levels
 
 
@@ -79,7 +94,9 @@ def test_a_long_loop_is_found_without_its_tail(spark):
 def test_atomic_rows_of_a_complete_forest_roll_up_to_the_published_totals(spark, seed):
     random = Random(seed)
     lookup = lookup_of((f"n{i}", f"n{random.randrange(i)}" if i > 2 else None) for i in range(60))
-    leaves = {row[0]: random.randrange(100) for row in lookup if row[0] not in {r[3] for r in lookup}}
+    leaves = {
+        row[0]: random.randrange(100) for row in lookup if row[0] not in {r[3] for r in lookup}
+    }
     pairs = brute_force.distances(lookup)
     published = [
         (code, date(2024, 1, 1), sum(n for leaf, n in leaves.items() if (code, leaf) in pairs))
@@ -96,7 +113,9 @@ def test_atomic_rows_of_a_complete_forest_roll_up_to_the_published_totals(spark,
 
 def pair_changes(old: list[tuple], new: list[tuple]) -> list[tuple]:
     before, after = brute_force.distances(old).keys(), brute_force.distances(new).keys()
-    return [(*pair, "inserted") for pair in after - before] + [(*pair, "deleted") for pair in before - after]
+    return [(*pair, "inserted") for pair in after - before] + [
+        (*pair, "deleted") for pair in before - after
+    ]
 
 
 def test_closure_update_lists_the_difference_of_two_closures(spark, data_dir, either_size):
@@ -160,7 +179,11 @@ def test_no_lookup_file_means_no_change(spark, tmp_path, job):
 
 def test_models_are_not_built_on_incomplete_sources(spark, tmp_path):
     data = write_tables(tmp_path / "data", region_lookup=LOOKUP)
-    frame(spark, "region_ons string, quarter date", []).write.parquet(table_path(data, "vehicle_counts"))
-    with pytest.raises(SourceError, match="charger_counts is missing; vehicle_counts lacks fuel_type"):
+    frame(spark, "region_ons string, quarter date", []).write.parquet(
+        table_path(data, "vehicle_counts")
+    )
+    with pytest.raises(
+        SourceError, match="charger_counts is missing; vehicle_counts lacks fuel_type"
+    ):
         build_models(spark, data, tmp_path / "out")
     assert not (tmp_path / "out").exists()

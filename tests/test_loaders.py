@@ -14,7 +14,8 @@ from kerbwatt.plans.loading.layouts import LAYOUTS
 from tests.examples import CHARGER_PATH, LOOKUP, VEHICLE_PATH, charger_sheets, vehicle_sheets
 from tests.support import assert_same_rows, cells_of, frame, read_rows, rows_of, write_tables
 
-APRIL, JULY, OCTOBER, JANUARY = date(2023, 4, 1), date(2023, 7, 1), date(2023, 10, 1), date(2024, 1, 1)
+APRIL, JULY = date(2023, 4, 1), date(2023, 7, 1)
+OCTOBER, JANUARY = date(2023, 10, 1), date(2024, 1, 1)
 
 
 @pytest.fixture(scope="module")
@@ -29,12 +30,16 @@ def closure(spark):
 
 
 def shares(table, category: str) -> dict:
-    return {(day, name): share for day, name, share in rows_of(table.select("date", category, "proportion"))}
+    return {
+        (day, name): share
+        for day, name, share in rows_of(table.select("date", category, "proportion"))
+    }
 
 
 def test_tables_have_their_declared_schemas(checked):
     for table in facts.FACT_TABLES.values():
-        assert table.build(checked).schema.simpleString() == StructType.fromDDL(table.schema).simpleString()
+        declared = StructType.fromDDL(table.schema)
+        assert table.build(checked).schema.simpleString() == declared.simpleString()
 
 
 def test_chargers_are_joined_corrected_and_subtracted(checked):
@@ -105,7 +110,9 @@ def test_vehicles_are_summed_and_atomized_across_fuels(checked, closure):
 
 
 def test_vehicles_meet_the_chargers_of_their_calendar_quarter(checked, closure):
-    load = charger_load(joint_totals(facts.chargers(checked), facts.ev_registrations(checked), closure))
+    load = charger_load(
+        joint_totals(facts.chargers(checked), facts.ev_registrations(checked), closure)
+    )
     ratios = load.dropna().select("region_ons", "vehicles_per_charger")
     assert_same_rows(ratios, [("POR", 12.0), ("NOR", 12.0), ("ISL", 3.6), ("UK", 10.32)])
 
@@ -116,11 +123,17 @@ def test_loading_replaces_the_table_and_gives_reasons_for_rejections(spark, tmp_
     moved["1a"].insert(0, ["An extra title"])
     undated["1b"][2][2] = "Jan-2024"
     workbooks = {"missing": missing, "moved": moved, "undated": undated, "fit": other_sheet}
-    cells = [cell for name, sheets in workbooks.items() for cell in cells_of(f"{name}/evci9001_", sheets)]
-    earlier = write_tables(tmp_path / "earlier", sheet_cells=cells_of(CHARGER_PATH, charger_sheets()))
+    cells = [
+        cell for name, sheets in workbooks.items() for cell in cells_of(f"{name}/evci9001_", sheets)
+    ]
+    earlier = write_tables(
+        tmp_path / "earlier", sheet_cells=cells_of(CHARGER_PATH, charger_sheets())
+    )
 
     facts.load_chargers(spark, earlier, tmp_path / "out")
-    facts.load_chargers(spark, write_tables(tmp_path / "later", sheet_cells=cells), tmp_path / "out")
+    facts.load_chargers(
+        spark, write_tables(tmp_path / "later", sheet_cells=cells), tmp_path / "out"
+    )
 
     assert {row[0] for row in read_rows(tmp_path / "out", "chargers")} == {"fit/evci9001_"}
     assert sorted(read_rows(tmp_path / "out", "chargers_quarantine")) == [

@@ -60,7 +60,9 @@ def test_a_long_sheet_is_spread_over_many_tasks(spark, settings):
     settings(NO_BROADCAST)
     sheets = vehicle_sheets()
     sheets["VEH0142"] += sheets["VEH0142"][5:] * 1000
-    checked = check_cells(frame(spark, "sheet_cells", cells_of(VEHICLE_PATH, sheets)), "ev_registrations")
+    checked = check_cells(
+        frame(spark, "sheet_cells", cells_of(VEHICLE_PATH, sheets)), "ev_registrations"
+    )
 
     per_task = checked.records(layouts.VEHICLES).groupBy(F.spark_partition_id()).count()
 
@@ -86,7 +88,9 @@ def test_a_hot_key_is_split_even_between_two_aggregates_on_it(spark, settings, p
 
 
 def test_years_of_quarters_travel_as_two_rows(spark):
-    quarters = [("a", date(year, month, 1)) for year in range(2020, 2025) for month in (1, 4, 7, 10)]
+    quarters = [
+        ("a", date(year, month, 1)) for year in range(2020, 2025) for month in (1, 4, 7, 10)
+    ]
     sets = reported_dates(frame(spark, "region_ons string, quarter date", quarters)).collect()
     assert len(sets) == 2
     assert sum((row.dates % 2**64).bit_count() for row in sets) == len(quarters)

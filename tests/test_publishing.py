@@ -65,12 +65,20 @@ def test_settings_come_from_the_environment_and_are_not_shown():
 def test_reloading_a_quarter_leaves_the_other_folders_untouched(spark, tmp_path):
     warehouse, folder = Warehouse(spark, tmp_path), tmp_path / "t.parquet"
     others = [("b", MARCH, "x", 1), ("a", MARCH, "y", 2), ("a", MARCH, "x", 3), ("a", None, "x", 4)]
-    store_by_quarter(warehouse, "t", frame(spark, "vehicle_counts", [*others, ("old", JUNE, "x", 5)]))
+    store_by_quarter(
+        warehouse, "t", frame(spark, "vehicle_counts", [*others, ("old", JUNE, "x", 5)])
+    )
     (march_file,) = folder.glob(f"quarter={MARCH}/*.parquet")
 
-    stored = reload_quarters(warehouse, "t", frame(spark, "vehicle_counts", [("new", JUNE, "x", 6)]))
+    stored = reload_quarters(
+        warehouse, "t", frame(spark, "vehicle_counts", [("new", JUNE, "x", 6)])
+    )
 
     columns = stored.select("region_ons", "quarter", "fuel_type", "vehicles")
     assert_same_rows(columns, [*others, ("new", JUNE, "x", 6)])
     assert len(list(folder.glob("quarter=*"))) == 3
-    assert rows_of(pq.ParquetFile(march_file).read()) == [("a", "x", 3), ("a", "y", 2), ("b", "x", 1)]
+    assert rows_of(pq.ParquetFile(march_file).read()) == [
+        ("a", "x", 3),
+        ("a", "y", 2),
+        ("b", "x", 1),
+    ]

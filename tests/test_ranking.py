@@ -22,7 +22,9 @@ GROUPS = {
 def values(spark, settings):
     """The groups as rows, in a session that keeps them cut into several slices."""
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    return frame(spark, "name string, x double", [(name, x) for name, xs in GROUPS.items() for x in xs])
+    return frame(
+        spark, "name string, x double", [(name, x) for name, xs in GROUPS.items() for x in xs]
+    )
 
 
 def test_positions_count_across_slices(values):
@@ -45,10 +47,13 @@ def test_neighbours_are_found_across_slices_but_not_across_groups(values):
 
 def test_median_and_gini_equal_their_textbook_forms(values):
     def pairwise_gini(xs: list[float]) -> float | None:
-        return sum(abs(x - y) for x in xs for y in xs) / (2 * len(xs) * sum(xs)) if sum(xs) else None
+        differences = sum(abs(x - y) for x in xs for y in xs)
+        return differences / (2 * len(xs) * sum(xs)) if sum(xs) else None
 
     summary = value_positions(values, ["name"], "x").groupBy("name").agg(median("x"), gini("x"))
-    assert_same_rows(summary, [(name, statistics.median(xs), pairwise_gini(xs)) for name, xs in GROUPS.items()])
+    assert_same_rows(
+        summary, [(name, statistics.median(xs), pairwise_gini(xs)) for name, xs in GROUPS.items()]
+    )
 
 
 def test_top_ranks_keep_all_ties(values):

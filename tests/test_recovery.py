@@ -1,7 +1,14 @@
 from kerbwatt.plans.loading.facts import FACT_TABLES
 from kerbwatt.plans.loading.recovery import recover_drifted_layouts
 from tests.examples import CHARGER_PATH, VEHICLE_PATH, charger_sheets, vehicle_sheets
-from tests.support import assert_same_rows, cells_of, defined_result, read_rows, rows_of, write_tables
+from tests.support import (
+    assert_same_rows,
+    cells_of,
+    defined_result,
+    read_rows,
+    rows_of,
+    write_tables,
+)
 
 
 def with_third_period(sheets: dict, header: str) -> dict:
@@ -26,13 +33,17 @@ def test_drifted_workbooks_give_the_tables_of_their_originals(spark, tmp_path):
     drifted += cells_of("sound/evci9001_", charger_sheets())
     drifted += cells_of("hopeless/evci9001_", with_third_period(charger_sheets(), "Change"))
 
-    recover_drifted_layouts(spark, write_tables(tmp_path / "drifted", sheet_cells=drifted), tmp_path)
+    recover_drifted_layouts(
+        spark, write_tables(tmp_path / "drifted", sheet_cells=drifted), tmp_path
+    )
 
     original_dir = write_tables(tmp_path / "original", sheet_cells=originals)
     for table in FACT_TABLES:
         expected = defined_result(f"load_{table}", original_dir)
         assert_same_rows(read_rows(tmp_path, f"recovered_{table}"), expected)
-    assert read_rows(tmp_path, "recovered_quarantine") == [("hopeless/evci9001_", "6a", "bad_period")]
+    assert read_rows(tmp_path, "recovered_quarantine") == [
+        ("hopeless/evci9001_", "6a", "bad_period")
+    ]
     assert {
         (CHARGER_PATH, "1a", "bad_header", "found the header in row 5"),
         (CHARGER_PATH, "4", "bad_period", "reread dates"),
@@ -44,11 +55,18 @@ def test_missing_sheets_cost_only_their_own_figures(spark, tmp_path):
     del sheets["2b"], sheets["5"]
     data = write_tables(tmp_path, sheet_cells=cells_of(CHARGER_PATH, sheets))
 
-    figures = rows_of(recover_drifted_layouts(spark, data).select("table_name", "measure", "figure"))
+    figures = rows_of(
+        recover_drifted_layouts(spark, data).select("table_name", "measure", "figure")
+    )
 
     rates = {measure: figure for table, measure, figure in figures if table == "chargers_per_100k"}
     assert rates == {"all_chargers": 19.12, "fast_chargers": None}
-    assert {table for table, _, _ in figures} == {"chargers", "chargers_per_100k", "devices_speeds", "urban_rural"}
+    assert {table for table, _, _ in figures} == {
+        "chargers",
+        "chargers_per_100k",
+        "devices_speeds",
+        "urban_rural",
+    }
 
 
 def test_every_rejected_sample_workbook_is_recovered(spark, sample_dir, tmp_path):

@@ -7,7 +7,14 @@ from kerbwatt.plans.dashboard.totals import chargers_rollup
 from kerbwatt.plans.releases import refresh
 from kerbwatt.sources.warehouse import Warehouse
 from tests import brute_force
-from tests.examples import CHARGER_PATH, LOOKUP, VEHICLE_PATH, charger_sheets, page_linking, vehicle_sheets
+from tests.examples import (
+    CHARGER_PATH,
+    LOOKUP,
+    VEHICLE_PATH,
+    charger_sheets,
+    page_linking,
+    vehicle_sheets,
+)
 from tests.expected import MODELS, loaded_workbooks, stored_models
 from tests.support import assert_same_rows, ods_of, read_rows, rows_of, write_tables
 
@@ -15,8 +22,11 @@ MONDAY = datetime(2025, 1, 6)
 
 
 def expected_tables(data_dir: str, scratch: Path) -> tuple[dict, set[str]]:
-    """Work out a refresh's tables, other than the ledger, and the charger releases that it loads."""
-    offered = {(release, source) for _, source, _, release in brute_force.offered(read_rows(data_dir, "landing_pages"))}
+    """Work out a refresh's tables, other than the ledger, and the charger releases it loads."""
+    offered = {
+        (release, source)
+        for _, source, _, release in brute_force.offered(read_rows(data_dir, "landing_pages"))
+    }
     current = [
         (path, content)
         for path, _, content in read_rows(data_dir, "ods_files")
@@ -25,12 +35,20 @@ def expected_tables(data_dir: str, scratch: Path) -> tuple[dict, set[str]]:
     ]
     statuses, facts = loaded_workbooks(current, scratch)
     lookup = brute_force.lookup_rows(read_rows(data_dir, "lookup_files"))
-    loaded = [path for path, status in statuses.items() if status == "loaded" and "evci9001_" in path]
-    return {**facts, **stored_models(facts, lookup, scratch)}, set(map(brute_force.release_id, loaded))
+    loaded = [
+        path for path, status in statuses.items() if status == "loaded" and "evci9001_" in path
+    ]
+    return {
+        **facts,
+        **stored_models(facts, lookup, scratch),
+    }, set(map(brute_force.release_id, loaded))
 
 
 def example_inputs(folder: Path, **more) -> str:
-    files = [(CHARGER_PATH, MONDAY, ods_of(charger_sheets())), (VEHICLE_PATH, MONDAY, ods_of(vehicle_sheets()))]
+    files = [
+        (CHARGER_PATH, MONDAY, ods_of(charger_sheets())),
+        (VEHICLE_PATH, MONDAY, ods_of(vehicle_sheets())),
+    ]
     pages = [(1, "page", MONDAY, page_linking(CHARGER_PATH, VEHICLE_PATH))]
     return write_tables(folder, landing_pages=pages, ods_files=files, region_lookup=LOOKUP, **more)
 
@@ -44,7 +62,11 @@ def test_refresh_stores_and_summarises_all_tables(spark, data_dir, tmp_path):
     ledger = releases | {filename for filename, _ in read_rows(data_dir, "processed_files")}
     summary = [("processed_files", len(ledger), None)]
     for name, table in tables.items():
-        measures = [column for column in ("all_chargers", "chargers", "vehicles") if column in table.column_names]
+        measures = [
+            column
+            for column in ("all_chargers", "chargers", "vehicles")
+            if column in table.column_names
+        ]
         values = table[measures[0]].drop_null().to_pylist() if measures else []
         summary.append((name, len(table), sum(values) if values else None))
 
@@ -63,12 +85,16 @@ def test_a_restarted_refresh_ends_like_an_uninterrupted_one(spark, awkward_dir,
     ledger = refresh.refresh_restart(spark, awkward_dir, tmp_path)
 
     assert added
-    assert_same_rows(ledger, added + [(release, False, moment) for release, moment in history.items()])
+    assert_same_rows(
+        ledger, added + [(release, False, moment) for release, moment in history.items()]
+    )
     for name, table in tables.items():
         assert_same_rows(read_rows(tmp_path, name), table)
 
 
-def test_a_failed_run_records_nothing_and_the_next_one_recovers(spark, database, tmp_path, monkeypatch):
+def test_a_failed_run_records_nothing_and_the_next_one_recovers(
+    spark, database, tmp_path, monkeypatch
+):
     data, target = example_inputs(tmp_path / "data"), tmp_path / "warehouse"
 
     def fail_halfway(*_):
@@ -83,7 +109,10 @@ def test_a_failed_run_records_nothing_and_the_next_one_recovers(spark, database,
     assert len(read_rows(target, "chargers")) == 14
     assert read_rows(target, "processed_files") == []
 
-    summary = {name: rest for name, *rest in rows_of(refresh.full_refresh(spark, data, target, database=database))}
+    summary = {
+        name: rest
+        for name, *rest in rows_of(refresh.full_refresh(spark, data, target, database=database))
+    }
     assert [summary[model] for model in MODELS] == [[19, None], [7, None], [8, 180], [4, 559]]
     assert [filename for filename, _ in read_rows(target, "processed_files")] == ["rel-b"]
     assert spark.read.jdbc(database.url, "chargers_atomic").count() == 8
@@ -98,7 +127,9 @@ def test_a_failed_run_records_nothing_and_the_next_one_recovers(spark, database,
 def test_facts_are_rebuilt_only_if_their_files_changed_or_a_table_is_damaged(spark, tmp_path):
     data, target = example_inputs(tmp_path / "data"), tmp_path / "warehouse"
     never_downloaded = (2, "other page", MONDAY, page_linking("rel-x/evci9001_2023-07.ods"))
-    write_tables(tmp_path / "data", landing_pages=[*read_rows(data, "landing_pages"), never_downloaded])
+    write_tables(
+        tmp_path / "data", landing_pages=[*read_rows(data, "landing_pages"), never_downloaded]
+    )
     chargers = target / "chargers.parquet"
 
     first = rows_of(refresh.full_refresh(spark, data, target))
@@ -107,7 +138,9 @@ def test_facts_are_rebuilt_only_if_their_files_changed_or_a_table_is_damaged(spa
     assert files_in(chargers) == before
 
     with pytest.raises(Exception, match="halt"):
-        Warehouse(spark, target).replace("chargers", spark.sql("SELECT int(raise_error('halt')) AS n"))
+        Warehouse(spark, target).replace(
+            "chargers", spark.sql("SELECT int(raise_error('halt')) AS n")
+        )
     assert_same_rows(refresh.full_refresh(spark, data, target), first)
 
     shorter = charger_sheets()

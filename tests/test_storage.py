@@ -47,7 +47,9 @@ def test_batches_replace_and_delete_whole_keys(spark, tmp_path, compact_every):
 def test_a_merge_that_stops_leaves_the_table_as_it_was(spark, tmp_path):
     table = KeyedTable(Warehouse(spark, tmp_path), "t", SCHEMA, ["name"])
     table.merge(0, frame(spark, SCHEMA, [("a", 1)]))
-    failing = spark.range(0, 8, 1, 8).selectExpr("'a' AS name", "if(id = 7, raise_error('halt'), id) AS n")
+    failing = spark.range(0, 8, 1, 8).selectExpr(
+        "'a' AS name", "if(id = 7, raise_error('halt'), id) AS n"
+    )
 
     with pytest.raises(Exception, match="halt"):
         table.merge(1, failing)
@@ -60,13 +62,24 @@ def test_a_merge_that_stops_leaves_the_table_as_it_was(spark, tmp_path):
 @pytest.mark.parametrize("order", list(permutations(["old", "new", "reissue"]))[::2], ids="-".join)
 def test_the_newest_release_wins_in_any_order_of_landing(spark, tmp_path, order):
     published = {"old": 1, "new": 2, "reissue": 2, "rejected": 3, "elsewhere": 1}
-    loaded = [(path, f"only in {path}", date(2024, 3, 31), "Fuel", 1.0) for path in published if path != "rejected"]
+    loaded = [
+        (path, f"only in {path}", date(2024, 3, 31), "Fuel", 1.0)
+        for path in published
+        if path != "rejected"
+    ]
     facts = frame(spark, FACT_TABLES["ev_registrations"].schema, loaded)
     current = CurrentReleases(Warehouse(spark, tmp_path), "ev_registrations")
 
-    for batch, paths in enumerate([["elsewhere", order[0]], order[1:2], order[2:], ["rejected", "reissue"]]):
+    for batch, paths in enumerate(
+        [["elsewhere", order[0]], order[1:2], order[2:], ["rejected", "reissue"]]
+    ):
         notices = [
-            (path, "other" if path == "elsewhere" else "page", datetime(2025, published[path], 1), None)
+            (
+                path,
+                "other" if path == "elsewhere" else "page",
+                datetime(2025, published[path], 1),
+                None,
+            )
             for path in paths
         ]
         current.apply(batch, frame(spark, "workbooks", notices), facts)

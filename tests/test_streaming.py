@@ -16,7 +16,14 @@ from kerbwatt.streaming import fetches, figures, workbooks
 from tests import brute_force
 from tests.examples import CHARGER_PATH, LOOKUP, charger_sheets
 from tests.expected import loaded_workbooks
-from tests.support import assert_matches_definition, assert_same_rows, frame, ods_of, read_rows, rows_of
+from tests.support import (
+    assert_matches_definition,
+    assert_same_rows,
+    frame,
+    ods_of,
+    read_rows,
+    rows_of,
+)
 
 APRIL, JUNE, JULY = date(2023, 4, 1), date(2023, 6, 30), date(2023, 7, 1)
 
@@ -51,7 +58,9 @@ def crash_after_next_write(monkeypatch):
 def test_each_new_release_is_announced_by_its_earliest_fetch(spark, data_dir):
     done = {None, *(filename for filename, _ in read_rows(data_dir, "processed_files"))}
     earliest = {}
-    for page_id, url, moment, html in sorted(read_rows(data_dir, "landing_pages"), key=lambda row: (row[2], row[0])):
+    for page_id, url, moment, html in sorted(
+        read_rows(data_dir, "landing_pages"), key=lambda row: (row[2], row[0])
+    ):
         release = brute_force.release_id(brute_force.first_link(html, "chargers"))
         if release not in done:
             earliest.setdefault(release, (release, moment, url, page_id))
@@ -65,8 +74,20 @@ def test_weekly_polls_count_each_fetch_once_in_its_own_week(spark, data_dir):
     expected = []
     for monday, pages in weeks.items():
         served = [html for html in pages.values() if html is not None]
-        bare = [html for html in served if not any(brute_force.first_link(html, s) for s in brute_force.MARKERS)]
-        expected.append((monday, len(pages), len({url for url, _ in pages}), len(pages) - len(served), len(bare)))
+        bare = [
+            html
+            for html in served
+            if not any(brute_force.first_link(html, s) for s in brute_force.MARKERS)
+        ]
+        expected.append(
+            (
+                monday,
+                len(pages),
+                len({url for url, _ in pages}),
+                len(pages) - len(served),
+                len(bare),
+            )
+        )
     assert_same_rows(fetches.stream_weekly_polls(spark, data_dir), expected)
 
 
@@ -76,20 +97,28 @@ def test_ingest_reports_the_status_and_rows_of_every_file(spark, data_dir, tmp_p
     wanted = [
         (path, content)
         for path, content in files.items()
-        if brute_force.release_id(path) not in done and any(m in path for m in brute_force.MARKERS.values())
+        if brute_force.release_id(path) not in done and any(
+            m in path for m in brute_force.MARKERS.values()
+        )
     ]
     statuses, facts = loaded_workbooks(wanted, tmp_path / "expected")
     stored = Counter(row[0] for table in facts.values() for row in rows_of(table))
 
     report = workbooks.stream_ingest_workbooks(spark, data_dir, tmp_path)
 
-    assert_same_rows(report, [(path, statuses.get(path, "skipped"), stored[path]) for path in files])
+    assert_same_rows(
+        report, [(path, statuses.get(path, "skipped"), stored[path]) for path in files]
+    )
     for name, table in facts.items():
         assert_same_rows([row[:-1] for row in read_rows(tmp_path, f"ingested_{name}")], table)
 
 
-def test_a_workbook_is_recorded_after_its_rows_and_loaded_once(spark, tmp_path, deliver, crash_after_next_write):
-    ingest = workbooks.WorkbookIngest(Warehouse(spark, tmp_path), frame(spark, "processed_files", []))
+def test_a_workbook_is_recorded_after_its_rows_and_loaded_once(
+    spark, tmp_path, deliver, crash_after_next_write
+):
+    ingest = workbooks.WorkbookIngest(
+        Warehouse(spark, tmp_path), frame(spark, "processed_files", [])
+    )
     file = (CHARGER_PATH, datetime(2025, 1, 6), ods_of(charger_sheets()))
 
     crash_after_next_write()
@@ -102,7 +131,9 @@ def test_a_workbook_is_recorded_after_its_rows_and_loaded_once(spark, tmp_path,
     assert rows_of(ingest.ledger.read().select("filename")) == [("rel-b",)]
 
 
-def test_finer_rows_withdraw_coarser_ones_whichever_come_first(spark, tmp_path, deliver, crash_after_next_write):
+def test_finer_rows_withdraw_coarser_ones_whichever_come_first(
+    spark, tmp_path, deliver, crash_after_next_write
+):
     def counts(*keys) -> list[tuple]:
         return [(code, "A name", quarter, 1, 0) for code, quarter in keys]
 
@@ -122,7 +153,9 @@ def test_finer_rows_withdraw_coarser_ones_whichever_come_first(spark, tmp_path,
     assert stored() == [("ASH", APRIL), ("ISL", APRIL), ("ISL", APRIL), ("SHR", JULY)]
 
 
-def test_a_pair_appears_once_both_sides_are_in_and_survives_a_crash(spark, tmp_path, deliver, crash_after_next_write):
+def test_a_pair_appears_once_both_sides_are_in_and_survives_a_crash(
+    spark, tmp_path, deliver, crash_after_next_write
+):
     load = figures.ChargerLoad(Warehouse(spark, tmp_path))
 
     deliver(load.start, charger_counts=[], vehicle_counts=[("POR", JUNE, "Battery electric", 400)])
