@@ -48,7 +48,7 @@ def reachable_pairs(codes: DataFrame, links: DataFrame) -> DataFrame:
     if steps:
         return _complete(own.union(direct).union(_climb(direct, steps)), reach=1 + steps)
     parents = direct.selectExpr("ancestor_ons AS descendant_ons").distinct()
-    inner = direct.join(parents, "descendant_ons", "left_semi")
+    inner = join_skewed(direct, parents, ["descendant_ons"], "left_semi")
     above = _complete(inner, reach=1)
     return _shortest(own.union(direct).union(_extend(direct, above)))
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbwatt.operators.atomize import atomize
 from kerbwatt.operators.closure import PAIR, transitive_closure
-from kerbwatt.operators.levels import flatten_names, name_paths
+from kerbwatt.operators.levels import counted_name_paths, flatten_names, name_paths
 from kerbwatt.registry import job
 from kerbwatt.sources.tables import read_table, require_tables
 from kerbwatt.sources.warehouse import Warehouse
@@ -26,13 +26,13 @@ MODEL_MEASURES = {
 
 
 def drilldown_paths(lookup: DataFrame) -> DataFrame:
-    """Give the lookup rows that the drill-down reaches, once per path, with its ``names``."""
-    return name_paths(lookup, ROOT_NAME, LEVELS)
+    """Give the distinct rows of the level table, each with its ``names`` and its ``copies``."""
+    return counted_name_paths(lookup, ROOT_NAME, LEVELS)
 
 
 def level_table(lookup: DataFrame) -> DataFrame:
     """Give the drill-down paths with their depth and one column per level."""
-    return flatten_names(drilldown_paths(lookup), LEVELS)
+    return flatten_names(name_paths(lookup, ROOT_NAME, LEVELS), LEVELS)
 
 
 def atomic_chargers(chargers: DataFrame, closure: DataFrame) -> DataFrame:

@@ -60,13 +60,13 @@ def disagreements(lookup: DataFrame, closure: DataFrame) -> DataFrame:
     """Compare the names above each code by parent codes with those above it by parent names."""
     names = lookup.selectExpr("region_ons AS ancestor_ons", "region_name AS name").distinct()
     by_code = join_skewed(closure.dropna(), names, ["ancestor_ons"]).selectExpr(
-        "descendant_ons AS region_ons", "name", "true AS by_code", "false AS starts_path"
+        "descendant_ons AS region_ons", "name", "true AS by_code", "0 AS paths"
     )
     by_name = (
         drilldown_paths(lookup)
         .where("region_ons IS NOT NULL")
-        .selectExpr("region_ons", "posexplode(names) AS (level, name)")
-        .selectExpr("region_ons", "name", "false AS by_code", "level = 0 AS starts_path")
+        .selectExpr("region_ons", "copies", "posexplode(names) AS (level, name)")
+        .selectExpr("region_ons", "name", "false AS by_code", "if(level = 0, copies, 0) AS paths")
     )
     return (
         by_code.union(by_name)
@@ -74,7 +74,7 @@ def disagreements(lookup: DataFrame, closure: DataFrame) -> DataFrame:
         .agg(
             F.expr("every(by_code) AS code_only"),
             F.expr("every(NOT by_code) AS name_only"),
-            F.expr("count_if(starts_path) AS paths"),
+            F.expr("sum(paths) AS paths"),
         )
         .groupBy("region_ons")
         .agg(

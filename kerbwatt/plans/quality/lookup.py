@@ -61,15 +61,16 @@ def unknown_codes(chargers: DataFrame, vehicles: DataFrame, lookup: DataFrame) -
     mentions = chargers.selectExpr("region_ons", "region_name", "true AS of_chargers").union(
         vehicles.selectExpr("region_ons", "NULL", "false")
     )
-    unknown = (
+    counted = (
         mentions.where("region_ons IS NOT NULL")
         .groupBy("region_ons", "region_name")
         .agg(
             F.expr("count_if(of_chargers) AS chargers"),
             F.expr("count_if(NOT of_chargers) AS vehicles"),
         )
-        .join(lookup.select("region_ons").distinct(), "region_ons", "left_anti")
     )
+    known = lookup.select("region_ons").distinct()
+    unknown = join_skewed(counted, known, ["region_ons"], "left_anti")
     for column, clue in (("region_ons", "code"), ("region_name", "name")):
         fits = lookup.groupBy(fold(column).alias(clue)).agg(
             F.min("region_ons").alias(f"first_by_{clue}"),

@@ -1,7 +1,7 @@
 """The one step that Spark cannot express: unzipping a spreadsheet into its filled rows.
 
 This module runs inside tasks and travels to them by value, so it imports nothing from the package.
-The XML is streamed, and a task holds one row at a time however large the workbook is.
+The XML is streamed, and a task holds a few rows at a time however large the workbook is.
 """
 
 import io
@@ -63,6 +63,7 @@ RUNS = pa.schema(
     }
 )
 RUNS_PER_BATCH = 4096
+CHUNK_BYTES = 32 * 2**10
 
 
 def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,20 +113,34 @@ def _row_runs(xml) -> Iterator[dict]:
 
 
 def _sheet_rows(xml) -> Iterator[tuple[str, ElementTree.Element]]:
-    """Yield the row elements of the sheets, passing over tables embedded in them."""
-    parents, tables = [], []
-    for event, element in ElementTree.iterparse(xml, ("start", "end")):
-        if event == "start":
-            parents.append(element)
-            if element.tag == SHEET:
-                tables.append(element.get(f"{TABLE}name", ""))
-            continue
-        parents.pop()
-        if element.tag == SHEET:
-            tables.pop()
-        elif element.tag == ROW and len(tables) == 1:
-            yield tables[0], element
-            parents[-1].remove(element)
+    """Yield the row elements of the sheets, taking them out of the tree as it grows.
+
+    Unlike ``iterparse``, this runs no Python for the many elements inside the rows.
+    """
+    builder = ElementTree.TreeBuilder()
+    document = builder.start("document", {})
+    parser = ElementTree.XMLParser(target=builder)
+    while chunk := xml.read(CHUNK_BYTES):
+        parser.feed(chunk)
+        yield from _take_rows(document, sheet=None, is_closed=False)
+    parser.close()
+    yield from _take_rows(document, sheet=None, is_closed=True)
+
+
+def _take_rows(
+    element: ElementTree.Element, sheet: str | None, is_closed: bool
+) -> Iterator[tuple[str, ElementTree.Element]]:
+    """Yield and drop the rows that have been read to their end, passing over embedded tables."""
+    closed_children = len(element) if is_closed else len(element) - 1
+    for index, child in enumerate(element):
+        if child.tag == ROW:
+            if sheet is not None and index < closed_children:
+                yield sheet, child
+        elif child.tag != SHEET:
+            yield from _take_rows(child, sheet, index < closed_children)
+        elif sheet is None:
+            yield from _take_rows(child, child.get(f"{TABLE}name", ""), index < closed_children)
+    del element[:closed_children]
 
 
 def _filled_cells(row) -> dict[str, list]:
@@ -145,9 +160,10 @@ def _filled_cells(row) -> dict[str, list]:
         if kind == "string":
             paragraphs = [_text(child) for child in cell if child.tag in PARAGRAPHS]
             value = "\n".join(paragraphs) if paragraphs else value or ""
-        col_nos += range(last - repeat + 1, last + 1)
-        kinds += [kind] * repeat
-        values += [value] * repeat
+        for col_no in range(last - repeat + 1, last + 1):
+            col_nos.append(col_no)
+            kinds.append(kind)
+            values.append(value)
     return {"col_nos": col_nos, "kinds": kinds, "values": values}
 
 

@@ -3,6 +3,7 @@
 import pytest
 
 from kerbwatt.plans.loading.files import decode_workbooks, load_region_lookup
+from kerbwatt.sources import opendocument
 from kerbwatt.sources.lookup_files import parse_lookup
 from kerbwatt.sources.tables import SourceError
 from kerbwatt.sources.workbook_files import DecodedFiles
@@ -48,7 +49,9 @@ INTRICATE_SHEET = """
 """
 
 
-def test_decoding_repeats_merges_and_text(spark):
+@pytest.mark.parametrize("chunk_bytes", [7, opendocument.CHUNK_BYTES])
+def test_decoding_repeats_merges_and_text(spark, monkeypatch, chunk_bytes):
+    monkeypatch.setattr(opendocument, "CHUNK_BYTES", chunk_bytes)
     decoded = DecodedFiles(
         frame(spark, "path string, content binary", [("p", ods_from_xml(INTRICATE_SHEET))])
     )

@@ -11,7 +11,7 @@ from kerbwatt.plans.hierarchy.editions import (
     closure_update,
     lookup_changes,
 )
-from kerbwatt.plans.hierarchy.models import build_models, level_table
+from kerbwatt.plans.hierarchy.models import build_models, drilldown_paths, level_table
 from kerbwatt.plans.hierarchy.structure import loops
 from kerbwatt.sources.tables import SourceError, table_path
 from kerbwatt.sources.warehouse import Warehouse
@@ -84,6 +84,12 @@ def test_levels_stop_at_six_and_shared_names_multiply_paths(spark):
     assert ("n3", "n3", "n2", 4, "n0", "n1", "n2", "n3", None, None) in levels
 
 
+def test_copies_of_paths_are_counted_without_being_formed(spark):
+    paths = drilldown_paths(frame(spark, "region_lookup", chain(7) * 1000))
+    expected = [(f"n{index}", 1000 ** (index + 1)) for index in range(6)]
+    assert_same_rows(paths.select("region_ons", "copies"), expected)
+
+
 def test_a_long_loop_is_found_without_its_tail(spark):
     ring = lookup_of((f"n{index:02}", f"n{(index + 1) % 30:02}") for index in range(30))
     lookup = frame(spark, "region_lookup", ring + lookup_of([("tail", "n05"), ("end", "tail")]))
