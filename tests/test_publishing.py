@@ -1,3 +1,4 @@
+from contextlib import closing
 from datetime import date
 
 import pyarrow.parquet as pq
@@ -25,7 +26,7 @@ def test_a_database_table_is_replaced_and_arrives_unchanged(spark, database):
 
 
 @pytest.mark.parametrize("mishaps", [1, 2])
-def test_rows_inserted_twice_are_noticed(spark, database, monkeypatch, mishaps):
+def test_rows_inserted_twice_are_noticed_and_never_shown(spark, database, monkeypatch, mishaps):
     write, writes = DataFrameWriter.jdbc, []
 
     def write_twice(writer, url, table, mode, properties):
@@ -34,13 +35,27 @@ def test_rows_inserted_twice_are_noticed(spark, database, monkeypatch, mishaps):
         if len(writes) <= mishaps:
             write(writer, url, table, "append", properties)
 
+    database.replace_all({"t": frame(spark, "n bigint", [(0,)])})
     monkeypatch.setattr(DataFrameWriter, "jdbc", write_twice)
-    rows = frame(spark, "n bigint", [(1,)])
+    tables = {"t": frame(spark, "n bigint", [(1,)])}
     if mishaps == 1:
-        assert rows_of(database.replace("t", rows)) == [(1,)]
+        assert rows_of(database.replace_all(tables)["t"]) == [(1,)]
+        assert rows_of(spark.read.jdbc(database.url, "t")) == [(1,)]
     else:
         with pytest.raises(DatabaseError, match="does not hold"):
-            database.replace("t", rows)
+            database.replace_all(tables)
+        assert rows_of(spark.read.jdbc(database.url, "t")) == [(0,)]
+
+
+def test_either_all_tables_are_swapped_in_or_none(spark, database):
+    database.replace_all(dict.fromkeys("ab", frame(spark, "n bigint", [(0,)])))
+    with closing(spark._jvm.java.sql.DriverManager.getConnection(database.url)) as session:
+        session.createStatement().execute("CREATE VIEW holds_on_to_b AS SELECT * FROM b")
+
+    with pytest.raises(DatabaseError, match="swapped in"):
+        database.replace_all(dict.fromkeys("ab", frame(spark, "n bigint", [(1,)])))
+
+    assert [rows_of(spark.read.jdbc(database.url, name)) for name in "ab"] == [[(0,)], [(0,)]]
 
 
 def test_nothing_is_written_to_an_unreachable_database(spark):
