@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from kerbwatt.functions.numbers import proportion, ratio
 from kerbwatt.operators.atomize import finest_regions
+from kerbwatt.operators.joins import join_skewed
 from kerbwatt.plans.dashboard.figures import REGION_QUARTER
 from kerbwatt.plans.hierarchy.models import closure_of
 from kerbwatt.plans.history.current import newest_per_page
@@ -21,10 +22,11 @@ from kerbwatt.plans.loading.facts import (
     vehicle_figures,
 )
 from kerbwatt.registry import job
-from kerbwatt.runtime import checkpoint, side_by_side
+from kerbwatt.runtime import checkpoint, side_by_side, stage
 from kerbwatt.sources.tables import read_table
 
 RAPID_BANDS = ("Rapid", "Ultra rapid")
+COMPANY = "Company"
 
 
 def fuel_shares(vehicles: DataFrame) -> DataFrame:
@@ -114,6 +116,27 @@ def rural_shares(classes: DataFrame, catalogue: DataFrame) -> DataFrame:
     )
 
 
+def company_shares(details: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Give the share of each region's vehicles that companies keep, by each page's newest workbook.
+
+    A leased vehicle is registered where its firm has its office, not where it is charged, so a
+    high share makes a region look short of chargers when it is not.
+    """
+    kept_by_company = F.when(F.col("keepership") == COMPANY, F.col("vehicles")).otherwise(0.0)
+    split = stage(
+        vehicle_figures(details)
+        .groupBy("path", *REGION_QUARTER)
+        .agg(F.sum("vehicles").alias("vehicles"), F.sum(kept_by_company).alias("company_vehicles"))
+    )
+    return join_skewed(split, newest_per_page(catalogue, split), ["path"]).select(
+        "url",
+        *REGION_QUARTER,
+        "vehicles",
+        "company_vehicles",
+        ratio("company_vehicles", "vehicles").alias("company_share"),
+    )
+
+
 def breakdown_cube(details: DataFrame, closure: DataFrame) -> DataFrame:
     """Sum each workbook's finest regions by every subset of body type, fuel and keepership.
 
@@ -163,6 +186,13 @@ def urban_rural_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     return rural_shares(classes, read_table(spark, data_dir, "workbooks"))
 
 
+@job
+def company_fleet_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show where company fleets swell the vehicle figures, and so the vehicles per charger."""
+    checked = check_cells(read_table(spark, data_dir, "sheet_cells"), "ev_registrations")
+    return company_shares(vehicle_details(checked), read_table(spark, data_dir, "workbooks"))
+
+
 @job
 def vehicle_breakdown_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break each release's vehicles down by body type, fuel and keepership, with all subtotals."""

@@ -11,11 +11,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbwatt.functions.dates import quarter_end
+from kerbwatt.operators.atomize import covered_dates, roll_up, without_covered
 from kerbwatt.operators.joins import join_null_safe
 from kerbwatt.plans.dashboard.figures import REGION_QUARTER, quarterly_vehicles
+from kerbwatt.plans.dashboard.totals import own_charger_totals
 from kerbwatt.plans.dashboard.trends import numbered, quarters_away
+from kerbwatt.plans.hierarchy.models import closure_of
 from kerbwatt.registry import job
-from kerbwatt.runtime import stage
+from kerbwatt.runtime import side_by_side, stage
 from kerbwatt.sources.tables import read_table
 
 # How finely recent changes are graded, and how many examples earn a pattern half its full say.
@@ -144,6 +147,28 @@ def _monthly_growth(counts: DataFrame) -> float:
     return steps.dropna().agg(median).first()[0] or 0.0
 
 
+def totals_with_estimates(
+    chargers: DataFrame, estimates: DataFrame, closure: DataFrame
+) -> DataFrame:
+    """Total the finest rows' ``reported`` chargers, and next to them those ``estimated`` for gaps.
+
+    Only a region whose rows for a date are all null takes an estimate. ``unfilled_areas`` counts
+    the gaps for which there is none, so a total with any of them is still too low.
+    """
+    own = own_charger_totals(chargers).join(estimates, REGION_QUARTER, "left")
+    figures = own.selectExpr(
+        *REGION_QUARTER,
+        "nvl(all_chargers, 0) AS reported",
+        "if(all_chargers IS NULL, nvl(estimate, 0), 0) AS estimated",
+        "int(all_chargers IS NULL AND estimate IS NOT NULL) AS filled_areas",
+        "int(all_chargers IS NULL AND estimate IS NULL) AS unfilled_areas",
+    )
+    finest = without_covered(figures, covered_dates(chargers, closure))
+    return roll_up(finest, closure, ["quarter"]).withColumn(
+        "chargers", F.expr("reported + estimated")
+    )
+
+
 @job
 def vehicle_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict each region's next vehicle figure, and test that on the latest quarter."""
@@ -154,3 +179,13 @@ def vehicle_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def impute_suppressed_chargers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the withheld charger counts, and test the method on one hidden quarter."""
     return filled_charger_counts(read_table(spark, data_dir, "charger_counts"), HIDDEN_QUARTER)
+
+
+@job
+def completed_charger_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total the chargers at every level, with estimates in the place of withheld counts."""
+    chargers = read_table(spark, data_dir, "charger_counts")
+    estimates, closure = side_by_side(
+        spark, lambda: filled_charger_counts(chargers), lambda: closure_of(spark, data_dir)
+    )
+    return totals_with_estimates(chargers, estimates, closure)

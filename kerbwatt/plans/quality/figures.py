@@ -73,6 +73,28 @@ def spikes(chargers: DataFrame) -> DataFrame:
     )
 
 
+def false_zeros(vehicles: DataFrame) -> DataFrame:
+    """Find the zeros that have a positive count of the same fuel on an earlier and a later date.
+
+    ``suggested`` lies on the line between those two. The window holds one row per date.
+    """
+    series = Window.partitionBy("region_ons", "fuel_type").orderBy("quarter")
+    count = "if(vehicles > 0, struct(quarter, vehicles), NULL)"
+    way = "datediff(quarter, last.quarter) / datediff(next.quarter, last.quarter)"
+    return (
+        vehicles.withColumn("last", F.expr(f"lag({count}) IGNORE NULLS").over(series))
+        .withColumn("next", F.expr(f"lead({count}) IGNORE NULLS").over(series))
+        .where("vehicles = 0 AND last.quarter < next.quarter")
+        .selectExpr(
+            *REGION_QUARTER,
+            "fuel_type",
+            "last.vehicles AS previous_value",
+            "next.vehicles AS next_value",
+            f"last.vehicles + (next.vehicles - last.vehicles) * ({way}) AS suggested",
+        )
+    )
+
+
 def implausible_populations(chargers: DataFrame, rates: DataFrame) -> DataFrame:
     """Find the dates on which a count and its rate imply a population far from the region's usual.
 
@@ -157,6 +179,12 @@ def suspected_reporting_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return spikes(read_table(spark, data_dir, "charger_counts"))
 
 
+@job
+def withheld_vehicle_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the vehicle counts that were withheld and so loaded as zero, and propose values."""
+    return false_zeros(read_table(spark, data_dir, "vehicle_counts"))
+
+
 @job
 def rate_count_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the charger counts and rates per 100,000 people that cannot both be right."""
