@@ -79,7 +79,7 @@ def _extend(lower: DataFrame, upper: DataFrame) -> DataFrame:
 
 
 def _broadcast_steps(direct: DataFrame) -> int:
-    """Choose how many links ``_climb`` may follow; 0 means that they are too large to broadcast."""
+    """Choose how many links ``_climb`` may follow; 0 if they are too many or branch too much."""
     size = F.octet_length(F.concat_ws("", *PAIR)) + ROW_OVERHEAD_BYTES
     per_region = direct.groupBy("descendant_ons").agg(
         F.sum(size).alias("bytes"), F.count("descendant_ons").alias("parents")

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cache, reduce
+from functools import cache, cached_property, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,7 +19,11 @@ from kerbwatt.operators.joins import join_null_safe
 from kerbwatt.runtime import over_all_cores, stage
 
 SHEET = ["path", "sheet"]
-ROWS_PER_BAND = 256
+# A long sheet's rows are dealt out to bands in runs of this many, and each band gets the header.
+ROWS_PER_RUN = 256
+MAX_BANDS = 4096
+# Headers are broadcast only if all their copies have at most this many cells, of some 50 bytes.
+MAX_BROADCAST_CELLS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -169,11 +173,17 @@ class CheckedSheets:
         columns = {name: F.expr(f"values[label_columns['{name}']]") for name in layout.labels}
         if isinstance(layout, PeriodRows):
             columns["period"] = layout.row_period(F.expr("label_columns['month']"))
-        # A long sheet meets its header once per band of rows, so its path is never a hot key.
-        band = F.expr(f"row_no DIV {ROWS_PER_BAND}")
-        bands = F.expr(f"explode(sequence(0, last_row DIV {ROWS_PER_BAND}))")
+        # A long sheet meets its header band by band, so its path is never a hot key.
+        band = F.expr(f"(row_no DIV {ROWS_PER_RUN}) % {MAX_BANDS}")
         body = self._rows.where(layout.is_body()).withColumn("band", band)
-        return body.join(found.withColumn("band", bands), ["path", "band"]).withColumns(columns)
+        headers = found.withColumn("band", F.explode(F.sequence(F.lit(0), _bands() - 1)))
+        return body.join(headers.hint(self._header_join), ["path", "band"]).withColumns(columns)
+
+    @cached_property
+    def _header_join(self) -> str:
+        """Choose the join by measuring; Spark would go by the headers' tiny, compressed size."""
+        cells = self.report.agg(F.sum(_bands() * F.col("last_column"))).first()[0]
+        return "broadcast" if (cells or 0) <= MAX_BROADCAST_CELLS else "merge"
 
 
 def unpivot(records: DataFrame, columns: Column | str = "periods") -> DataFrame:
@@ -186,6 +196,10 @@ def unpivot(records: DataFrame, columns: Column | str = "periods") -> DataFrame:
     return records.select("*", F.inline(columns)).withColumn("figure", figure)
 
 
+def _bands() -> Column:
+    return F.expr(f"least(last_row DIV {ROWS_PER_RUN} + 1, {MAX_BANDS})")
+
+
 def _periods_by_sharing() -> Column:
     """Split a row into the ``periods`` that are ``shared`` with ``twin_periods``, and the rest."""
 

@@ -16,8 +16,6 @@ from kerbwatt.sources.batches import BatchTable, KeyedTable
 from kerbwatt.sources.tables import SCHEMAS, read_table, table_path
 from kerbwatt.sources.warehouse import Warehouse
 
-RUNS_PER_FEED = 2
-
 
 def start_stream(
     rows: DataFrame,
@@ -69,16 +67,16 @@ def feed(
     spark = warehouse.spark
     landing = Warehouse(spark, f"{warehouse.root}/landing")
 
-    def stream_of(name: str, run_no: int) -> DataFrame:
+    def stream_of(name: str, half: int) -> DataFrame:
         if filesystem.is_folder(spark, table_path(data_dir, name)):
             return watch_table(spark, data_dir, name)
         rows = read_table(spark, data_dir, name)
-        is_due = F.pmod(F.xxhash64(*rows.columns), F.lit(RUNS_PER_FEED)) == run_no
-        BatchTable(landing, name, SCHEMAS[name]).add(run_no, rows.where(is_due))
+        own_half = (F.xxhash64(*rows.columns) >= 0).cast("int")
+        BatchTable(landing, name, SCHEMAS[name]).add(half, rows.where(own_half == half))
         return watch_table(spark, landing.root, name)
 
-    for run_no in range(RUNS_PER_FEED):
-        run(*side_by_side(spark, *[partial(stream_of, name, run_no) for name in names]))
+    for half in (0, 1):
+        run(*side_by_side(spark, *[partial(stream_of, name, half) for name in names]))
 
 
 def catch_up(start: Callable[..., StreamingQuery]) -> Callable[..., object]:

@@ -56,8 +56,9 @@ def test_a_league_table_is_cut_before_its_shuffle(spark, sample_dir, plan_of):
     assert "Cartesian" not in plan and "NestedLoop" not in plan
 
 
-def test_a_long_sheet_is_spread_over_many_tasks(spark, settings):
+def test_a_long_sheet_is_spread_over_many_tasks(spark, settings, monkeypatch):
     settings(NO_BROADCAST)
+    monkeypatch.setattr("kerbwatt.operators.sheets.MAX_BROADCAST_CELLS", 0)
     sheets = vehicle_sheets()
     sheets["VEH0142"] += sheets["VEH0142"][5:] * 1000
     checked = check_cells(
@@ -70,6 +71,20 @@ def test_a_long_sheet_is_spread_over_many_tasks(spark, settings):
     assert sum(counts) == 9009 and max(counts) < 9009 / 3
 
 
+def test_headers_of_very_long_sheets_are_not_broadcast(spark, plan_of):
+    cells = [
+        (path, sheet, 2_000_000_000 if row_no == 6 else row_no, *cell)
+        for release in range(30)
+        for path, sheet, row_no, *cell in cells_of(f"{release}/{VEHICLE_PATH}", vehicle_sheets())
+    ]
+    checked = check_cells(frame(spark, "sheet_cells", cells), "ev_registrations")
+
+    records = checked.records(layouts.VEHICLES)
+
+    assert records.count() == 30 * 9
+    assert "Broadcast" not in plan_of(records)
+
+
 def test_a_hot_key_is_split_even_between_two_aggregates_on_it(spark, settings, plan_of):
     settings(NO_BROADCAST)
     settings(
