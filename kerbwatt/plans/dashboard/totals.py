@@ -11,6 +11,7 @@ from kerbwatt.operators.levels import flatten_names, level_columns
 from kerbwatt.plans.dashboard.figures import REGION_QUARTER
 from kerbwatt.plans.hierarchy.models import LEVELS, atomic_vehicles, closure_of, drilldown_paths
 from kerbwatt.registry import job
+from kerbwatt.runtime import side_by_side, stage
 from kerbwatt.sources.tables import read_table
 
 
@@ -40,18 +41,19 @@ def vehicle_totals(vehicles: DataFrame, closure: DataFrame) -> DataFrame:
     return roll_up(atomic, closure, ["quarter", "fuel_type"])
 
 
-def level_totals(chargers: DataFrame, lookup: DataFrame, closure: DataFrame) -> DataFrame:
-    """Total the chargers under every node of the named drill-down, per quarter.
-
-    A region counts once under a node, however many of its paths lead through that node.
-    """
+def drilldown_nodes(lookup: DataFrame) -> DataFrame:
+    """Put each region once under every node of the drill-down that one of its paths passes."""
     prefixes = F.expr("transform(names, (name, index) -> slice(names, 1, index + 1))")
     nodes = drilldown_paths(lookup).select("region_ons", F.explode(prefixes).alias("names"))
-    placed = flatten_names(nodes, LEVELS).distinct()
+    return flatten_names(nodes, LEVELS).distinct()
+
+
+def level_totals(chargers: DataFrame, nodes: DataFrame, closure: DataFrame) -> DataFrame:
+    """Total the chargers under each of the ``drilldown_nodes``, per quarter."""
     sums = [F.sum(name).alias(name) for name in ("all_chargers", "fast_chargers", "atomic_rows")]
     return (
         atomize(own_charger_totals(chargers), closure)
-        .join(placed, "region_ons")
+        .join(nodes, "region_ons")
         .groupBy("quarter", "depth", *level_columns(LEVELS))
         .agg(*sums)
     )
@@ -94,7 +96,10 @@ def level_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give charger subtotals for every node of the six named drill-down levels."""
     chargers = read_table(spark, data_dir, "charger_counts")
     lookup = read_table(spark, data_dir, "region_lookup")
-    return level_totals(chargers, lookup, closure_of(spark, data_dir))
+    nodes, closure = side_by_side(
+        spark, lambda: stage(drilldown_nodes(lookup)), lambda: closure_of(spark, data_dir)
+    )
+    return level_totals(chargers, nodes, closure)
 
 
 @job

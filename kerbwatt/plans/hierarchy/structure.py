@@ -9,7 +9,7 @@ from kerbwatt.operators.closure import transitive_closure
 from kerbwatt.operators.joins import join_skewed
 from kerbwatt.plans.hierarchy.models import closure_of, drilldown_paths
 from kerbwatt.registry import job
-from kerbwatt.runtime import checkpoint
+from kerbwatt.runtime import checkpoint, side_by_side, stage
 from kerbwatt.sources.tables import read_table
 
 
@@ -56,15 +56,14 @@ def subtrees(closure: DataFrame) -> DataFrame:
     )
 
 
-def disagreements(lookup: DataFrame, closure: DataFrame) -> DataFrame:
+def disagreements(lookup: DataFrame, closure: DataFrame, paths: DataFrame) -> DataFrame:
     """Compare the names above each code by parent codes with those above it by parent names."""
     names = lookup.selectExpr("region_ons AS ancestor_ons", "region_name AS name").distinct()
     by_code = join_skewed(closure.dropna(), names, ["ancestor_ons"]).selectExpr(
         "descendant_ons AS region_ons", "name", "true AS by_code", "0 AS paths"
     )
     by_name = (
-        drilldown_paths(lookup)
-        .where("region_ons IS NOT NULL")
+        paths.where("region_ons IS NOT NULL")
         .selectExpr("region_ons", "copies", "posexplode(names) AS (level, name)")
         .selectExpr("region_ons", "name", "false AS by_code", "if(level = 0, copies, 0) AS paths")
     )
@@ -109,4 +108,7 @@ def subtree_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def hierarchy_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the regions that the level table and the closure place differently."""
     lookup = read_table(spark, data_dir, "region_lookup")
-    return disagreements(lookup, transitive_closure(lookup))
+    closure, paths = side_by_side(
+        spark, lambda: transitive_closure(lookup), lambda: stage(drilldown_paths(lookup))
+    )
+    return disagreements(lookup, closure, paths)

@@ -1,6 +1,6 @@
 """The scheduled run, from fetched pages and downloaded files to a complete warehouse.
 
-Every step replaces its tables outright and the ledger is written last. A run that stops anywhere
+Tables are only ever replaced outright, and the ledger is written last. A run that stops anywhere
 therefore leaves its releases pending, and the next run repairs whatever it left behind.
 """
 

@@ -30,7 +30,7 @@ class WorkbookIngest:
     """Adds each arriving workbook to the six fact tables exactly once.
 
     Releases in ``history`` are skipped. ``before_recording`` is called with the number of each
-    batch whose rows are stored, just before its files and releases are recorded as done.
+    batch whose rows are stored, just before its releases are recorded in the ledger.
     """
 
     NAME = "ingested_files"
@@ -65,6 +65,15 @@ class WorkbookIngest:
         return counted.selectExpr("path", "status", "coalesce(count, 0) AS stored_rows")
 
     def _store(self, files: DataFrame, batch: int) -> None:
+        if batch not in self._files.batches():
+            self._load(files, batch)
+        if self._before_recording:
+            self._before_recording(batch)
+        loaded = self._files.read_batches([batch]).where("status = 'loaded'")
+        self.ledger.record(charger_releases(loaded))
+
+    def _load(self, files: DataFrame, batch: int) -> None:
+        """Store the rows of the files that are new, and only then each file's status."""
         arrived = spread(files, "path").dropDuplicates(["path"])
         new = arrived.join(self._files.read(before=batch), "path", "left_anti")
         processed = release_id("path") == F.col("filename")
@@ -79,16 +88,10 @@ class WorkbookIngest:
             *[partial(add_facts, name) for name in self.facts],
             partial(self.quarantine.add, batch, intake.quarantine()),
         )
-        if self._before_recording:
-            self._before_recording(batch)
         verdicts = intake.quarantine().select("path", "status").distinct()
         verdicts = verdicts.union(intake.accepted().selectExpr("path", "'loaded'"))
         statuses = new.select("path").join(verdicts, "path", "left").fillna("skipped", "status")
-        side_by_side(
-            self._warehouse.spark,
-            partial(self._files.add, batch, statuses),
-            partial(self.ledger.record, charger_releases(intake.accepted())),
-        )
+        self._files.add(batch, statuses)
 
 
 class LatestChargers:
