@@ -201,11 +201,11 @@ def recover_drifted_layouts(
     Each fact table is stored as ``recovered_<table>``. ``layout_repairs`` says what was done to
     each sheet, and ``recovered_quarantine`` what is still beyond repair.
     """
-    archive = Sheets.gather(read_table(spark, data_dir, "sheet_cells"))
-    rejected = CheckedSheets(archive, LAYOUTS).report.where("NOT accepted")
+    cells = read_table(spark, data_dir, "sheet_cells")
+    rejected = CheckedSheets(Sheets.from_cells(cells), LAYOUTS).report.where("NOT accepted")
     paths = rejected.select("path").distinct()
-    drifted = stage(join_skewed(archive.rows, paths, ["path"], "left_semi"))
-    sheets, repairs = repair(drifted, rejected)
+    drifted = Sheets.gather(join_skewed(cells, paths, ["path"], "left_semi"))
+    sheets, repairs = repair(drifted.rows, rejected)
     checked = CheckedSheets(sheets, LAYOUTS)
     stored = Warehouse(spark, target).replace_all(
         {
