@@ -106,6 +106,8 @@ def train_language_model(
     are partitioned. A null text is empty, a repeated row counts again, and no rows give a uniform
     model.
     """
+    if classes < 2 or classes % 2 or exchanges < 1:
+        raise ValueError("classes must be an even number, and exchanges at least one")
     spark, texts = docs.sparkSession, ids_and_texts(docs)
     counted = texts.mapInArrow(_count_tokens, "token long, ending int, count long")
     totals = F.min("ending").alias("ending"), F.sum("count").alias("count")

@@ -2,7 +2,7 @@
 
 The model predicts one of ``width ** 2`` symbols in two steps: its class, then the symbol within
 the class. A feature is a pattern of earlier symbols. For each step it is hashed to a row of
-``width`` weights in one shared table, so a token touches eight rows whatever the table's size.
+``width`` weights in one shared table, so a token touches six rows whatever the table's size.
 """
 
 from __future__ import annotations
@@ -14,8 +14,10 @@ import numpy as np
 
 from kerbwatt.llm.arrays import MIX_A, mix, ranges
 
-# How far back each feature looks: the bigram, the trigram and two skip-grams.
-FEATURES = ((1,), (1, 2), (2,), (3,))
+# How far back each feature looks: the bigram, two skip-grams and the trigram.
+FEATURES = ((1,), (2,), (3,), (1, 2))
+# Within a class the evidence is far thinner, so only this many of them choose the symbol.
+MEMBER_FEATURES = 2
 BATCH_TOKENS = 2048
 LEARNING_RATE = 4.0
 # A row's steps start as small as if it had been updated so many times already.
@@ -84,8 +86,10 @@ class Weights(NamedTuple):
             part = order[start : start + BATCH_TOKENS]
             group, member = np.divmod(symbols[part], width)
             features = contexts.take(part, axis=0).T
-            for node, target in ((np.full(len(part), width), group), (group, member)):
-                hashed = (features + node.view(np.uint64)) * MIX_A >> 32
+            of_class = features, np.full(len(part), width), group
+            of_member = features[:MEMBER_FEATURES], group, member
+            for used, node, target in (of_class, of_member):
+                hashed = (used + node.view(np.uint64)) * MIX_A >> 32
                 yield part, np.ascontiguousarray(hashed * size >> 32).view(np.int64), node, target
 
     def _odds(self, rows: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -109,7 +113,10 @@ def _contexts(symbols: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def _add_rows(table: np.ndarray, rows: np.ndarray, steps: np.ndarray) -> None:
-    """Add steps to rows that may repeat. NumPy does that far faster on a flat array."""
-    width = table.shape[1]
-    cells = (rows * width)[:, None] + np.arange(width)
-    np.add.at(table.reshape(-1), cells.reshape(-1), steps.reshape(-1))
+    """Add steps to rows that may repeat.
+
+    NumPy does that far faster on a flat array, and with two weights read as one complex number.
+    """
+    pairs = table.view(np.complex64)
+    cells = (rows * pairs.shape[1])[:, None] + np.arange(pairs.shape[1])
+    np.add.at(pairs.reshape(-1), cells.reshape(-1), steps.view(np.complex64).reshape(-1))
