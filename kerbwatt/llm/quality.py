@@ -27,16 +27,20 @@ from kerbwatt.llm.tables import ids_and_texts, read_corpus_table, read_documents
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-UNCALIBRATED_THRESHOLD = 0.7
+UNCALIBRATED_THRESHOLD = 0.75
+MIN_GOOD_ROWS = 32
 _SCORE_STEPS = 10_000
+_SHORT_WORD_BYTES = 3
 
 _BYTES = np.arange(256)
+_IS_CAPITAL = (_BYTES >= ord("A")) & (_BYTES <= ord("Z"))
+_IS_LETTER = _IS_CAPITAL | _IS_CAPITAL[_BYTES ^ 0x20] | (_BYTES >= 0xC0)
 # The bytes that each character statistic counts. A code point is counted by its first byte.
 _COUNTED_BYTES = {
     "word_chars": ~is_space(_BYTES) & (_BYTES & 0xC0 != 0x80),
     "n_symbols": np.isin(_BYTES, list(b"#*$%&|<>")),
-    "n_capitals": (_BYTES >= ord("A")) & (_BYTES <= ord("Z")),
-    "n_punctuation": np.isin(_BYTES, list(b".,;:!?")),
+    "n_letters": _IS_LETTER,
+    "n_capitals": _IS_CAPITAL,
 }
 _STATISTICS = (
     "n_words",
@@ -44,18 +48,20 @@ _STATISTICS = (
     "n_symbols",
     "n_dup_lines",
     "n_repeat_words",
-    "n_lines",
+    "n_letters",
     "n_capitals",
-    "n_punctuation",
+    "n_alphabetic_words",
+    "n_short_words",
 )
 # What the forest sees: each is one statistic divided by another.
 _RATIOS = (
     ("word_chars", "n_words"),
     ("n_symbols", "n_words"),
-    ("n_dup_lines", "n_lines"),
     ("n_repeat_words", "n_words"),
-    ("n_capitals", "word_chars"),
-    ("n_punctuation", "n_words"),
+    ("n_letters", "word_chars"),
+    ("n_capitals", "n_letters"),
+    ("n_alphabetic_words", "n_words"),
+    ("n_short_words", "n_words"),
 )
 
 
@@ -65,8 +71,9 @@ def rule_statistics(docs: DataFrame) -> DataFrame:
     Words lie between ASCII white space, and lines between line feeds. Gives ``doc_id``,
     ``n_words``, ``word_chars`` (code points in words), ``n_symbols`` (of ``#*$%&|<>``),
     ``n_dup_lines`` (lines with a word that equal an earlier one), ``n_repeat_words`` (words in a
-    run of three that occurs twice or more), ``n_lines`` (with a word), ``n_capitals`` (A to Z) and
-    ``n_punctuation``. A null text has zero of each.
+    run of three that occurs twice or more), ``n_letters`` (a to z in either case, and all beyond
+    ASCII), ``n_capitals``, ``n_alphabetic_words`` (which begin with a letter) and ``n_short_words``
+    (those of up to three bytes, which stand in for stop words). A null text has zero of each.
     """
     schema = ", ".join(f"{name} long" for name in ("doc_id", *_STATISTICS))
     return ids_and_texts(docs).mapInArrow(_count, schema)
@@ -82,7 +89,7 @@ def judge_quality(
     them repeated. Any other is kept unless its score exceeds ``threshold``, also a column.
 
     The forest is grown on a seeded sample of at most ``trees * tree_rows`` rows that pass the base
-    rules: of those labelled good (``quality`` 1), or of all if those cannot fill one tree. The
+    rules: of those labelled good (``quality`` 1), or of all if under ``MIN_GOOD_ROWS`` are. The
     threshold is the one that misjudges the fewest of all labelled rows that pass. Unless they
     include good and bad ones, it is ``UNCALIBRATED_THRESHOLD``.
 
@@ -100,7 +107,7 @@ def judge_quality(
 
     good = counted.where(passes).join(verdicts.where("good"), "doc_id", "left_semi")
     sample = _sample(good, trees * tree_rows, seed)
-    if len(sample) < tree_rows:
+    if len(sample) < MIN_GOOD_ROWS:
         sample = _sample(counted.where(passes), trees * tree_rows, seed)
     forest = IsolationForest.fit(sample, trees, tree_rows, seed)
 
@@ -137,13 +144,17 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for name, counted in _COUNTED_BYTES.items()
         }
         counts["n_words"] = words.counts
-        counts["n_lines"], counts["n_dup_lines"] = _count_lines(texts, words)
+        is_alphabetic = _IS_LETTER[texts.data[words.starts]]
+        is_short = is_alphabetic & (words.ends - words.starts <= _SHORT_WORD_BYTES)
+        counts["n_alphabetic_words"] = run_sums(is_alphabetic, words.offsets)
+        counts["n_short_words"] = run_sums(is_short, words.offsets)
+        counts["n_dup_lines"] = _count_repeated_lines(texts, words)
         counts["n_repeat_words"] = _count_repeated_words(texts, words)
         ordered = {name: counts[name] for name in _STATISTICS}
         yield pa.record_batch({"doc_id": chunk["doc_id"], **ordered})
 
 
-def _count_lines(texts: Texts, words: Words) -> tuple[np.ndarray, np.ndarray]:
+def _count_repeated_lines(texts: Texts, words: Words) -> np.ndarray:
     cuts = np.union1d(texts.offsets, np.flatnonzero(texts.data == ord("\n")) + 1)
     has_word = np.diff(np.searchsorted(words.starts, cuts)) > 0
     starts, ends = cuts[:-1][has_word], cuts[1:][has_word]
@@ -151,8 +162,7 @@ def _count_lines(texts: Texts, words: Words) -> tuple[np.ndarray, np.ndarray]:
     keys = texts.hashes(starts, ends - (texts.data[ends - 1] == ord("\n"))) ^ mix(text)
     order = np.argsort(keys)
     again = text[order[~changes(keys[order])]]
-    size = len(words.counts)
-    return np.bincount(text, minlength=size), np.bincount(again, minlength=size)
+    return np.bincount(again, minlength=len(words.counts))
 
 
 def _count_repeated_words(texts: Texts, words: Words) -> np.ndarray:
