@@ -74,8 +74,9 @@ def near_duplicate_classes(
     roots = _link_buckets(members, named, threshold, shingle_words)
 
     classed = lookup(signed.select("doc_id", "node"), roots, "node", ["doc_id"], "left")
-    unnamed = texts.where(F.col("doc_id").isNull()).select("doc_id", "doc_id")
-    return classed.select("doc_id", F.coalesce("root", "node").alias("class_id")).union(unnamed)
+    classes = classed.select("doc_id", F.coalesce("root", "node").alias("class_id"))
+    unnamed = texts.where(F.col("doc_id").isNull()).select("doc_id")
+    return classes.unionByName(unnamed, allowMissingColumns=True)
 
 
 def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
