@@ -21,7 +21,7 @@ def decode_workbooks(
     The files come from ``workbook_dir`` if it is given, and else from the table ``ods_files``.
     """
     warehouse = Warehouse(spark, target)
-    if filesystem.qualified(spark, warehouse.root) == filesystem.qualified(spark, str(data_dir)):
+    if warehouse.is_at(data_dir):
         raise SourceError("The new cells would replace the archive's; choose another target")
     decoded = DecodedFiles(read_workbook_files(spark, data_dir, workbook_dir))
     outputs = {"sheet_cells": decoded.cells(), "sheet_cells_quarantine": decoded.unreadable}
@@ -31,11 +31,12 @@ def decode_workbooks(
 def store_lookup(warehouse: Warehouse, files: DataFrame, initial: DataFrame) -> DataFrame:
     """Replace the stored region lookup with the records of ``files``, and return it as stored.
 
-    Without any file the stored lookup stays; a warehouse that has none yet gets ``initial``.
+    Without any file the stored lookup stays, whoever wrote it. A warehouse that has none yet gets
+    ``initial``.
     """
     if not files.isEmpty():
         return warehouse.replace("region_lookup", parse_lookup(files))
-    if warehouse.has("region_lookup"):
+    if filesystem.exists(warehouse.spark, warehouse.path("region_lookup")):
         return warehouse.read("region_lookup")
     return warehouse.replace("region_lookup", initial)
 

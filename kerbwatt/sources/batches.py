@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,10 @@ from kerbwatt.sources import filesystem
 from kerbwatt.sources.tables import no_rows
 from kerbwatt.sources.warehouse import SUCCESS_MARKER, Warehouse, marked_writer
 
+SNAPSHOTS = "_snapshots"
+# Starts the name of the file that lists a keyed table's key columns.
+KEY_MARKER = "_KEY-"
+
 
 class BatchTable:
     """A table that numbered batches add rows to."""
@@ -27,6 +32,7 @@ class BatchTable:
         self._spark = warehouse.spark
         self._path = warehouse.path(name)
         self._schema = schema
+        self._written: set[int] = set()
 
     def batches(self, before: int | None = None) -> list[int]:
         """List the complete batches in order, optionally only those before a given one."""
@@ -40,6 +46,13 @@ class BatchTable:
         folder = f"{self._path}/batch={batch}"
         if not filesystem.exists(self._spark, f"{folder}/{SUCCESS_MARKER}"):
             marked_writer(rows.to(StructType.fromDDL(self._schema)), "overwrite").parquet(folder)
+            self._written.add(batch)
+
+    def prune(self, before: int) -> None:
+        """Remove the batches before a given one, as far as this object has written them."""
+        for batch in [batch for batch in self._written if batch < before]:
+            filesystem.remove_own(self._spark, f"{self._path}/batch={batch}")
+            self._written.remove(batch)
 
     def read(self, before: int | None = None) -> DataFrame:
         """Read the table, optionally as it was before a given batch."""
@@ -58,7 +71,8 @@ class KeyedTable:
     """A table in which a batch replaces or deletes all rows of the keys that it names.
 
     A key may have any number of rows. Every ``compact_every`` batches the current rows are stored
-    as a snapshot, so that reading never has more than that many batches to reconcile.
+    as a snapshot, so that reading never has more than that many batches to reconcile. What this run
+    wrote before the previous snapshot is then removed; the newer folders may still have readers.
     """
 
     def __init__(
@@ -70,7 +84,8 @@ class KeyedTable:
         compact_every: int = 16,
     ):
         self._changes = BatchTable(warehouse, name, f"{schema}, deleted boolean")
-        self._snapshots = BatchTable(warehouse, f"{name}_snapshots", f"{schema}, deleted boolean")
+        self._snapshots = BatchTable(warehouse, name + SNAPSHOTS, f"{schema}, deleted boolean")
+        self._mark_key = partial(warehouse.mark, name, KEY_MARKER + "-".join(key))
         self._key = list(key)
         self._compact_every = compact_every
 
@@ -83,16 +98,20 @@ class KeyedTable:
 
         A row that meets ``delete_where`` only removes the stored rows of its key.
         """
+        self._mark_key()
         self._changes.add(batch, rows.withColumn("deleted", F.lit(delete_where)))
         if batch and batch % self._compact_every == 0:
             self._snapshots.add(batch, self.read(batch + 1).withColumn("deleted", F.lit(False)))
+            previous = max(self._snapshots.batches(batch), default=0)
+            self._changes.prune(previous)
+            self._snapshots.prune(previous)
 
     def changes(self, batch: int) -> DataFrame:
         """Read what one batch changed; ``deleted`` marks the keys that it dropped."""
         return self._changes.read_batches([batch]).drop("batch")
 
     def read(self, before: int | None = None) -> DataFrame:
-        """Read the current rows, optionally as they were before a given batch."""
+        """Read the current rows, optionally as they were before a recent batch."""
         snapshot = self._snapshots.batches(before)[-1:]
         later = [batch for batch in self._changes.batches(before) if [batch] > snapshot]
         rows = self._changes.read_batches(later)
@@ -106,3 +125,17 @@ class KeyedTable:
             rows = join_null_safe(rows, newest, self._key, "left")
             rows = rows.where("newest IS NULL OR batch = newest")
         return rows.where("NOT deleted").drop("batch", "newest", "deleted")
+
+
+def read_batched(warehouse: Warehouse, name: str) -> DataFrame | None:
+    """Read the current rows of a table of either kind, or give None if it has no complete batch."""
+    spark, folder = warehouse.spark, filesystem.literal(warehouse.path(name))
+    markers = filesystem.matching(spark, f"{folder}/batch=*/{SUCCESS_MARKER}")
+    if not markers:
+        return None
+    stored = spark.read.parquet(filesystem.literal(markers[-1].removesuffix(SUCCESS_MARKER)))
+    keys = filesystem.matching(spark, f"{folder}/{KEY_MARKER}*")
+    if not keys:
+        return BatchTable(warehouse, name, stored.schema.toDDL()).read()
+    key = keys[0].rpartition(KEY_MARKER)[2].split("-")
+    return KeyedTable(warehouse, name, stored.drop("deleted").schema.toDDL(), key).read()

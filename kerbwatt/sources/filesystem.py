@@ -20,10 +20,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
-def is_folder(spark: SparkSession, path: str) -> bool:
-    """Tell whether a path is that of an existing folder."""
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Tell whether a path is that of an existing file."""
     filesystem, location = locate(spark, path)
-    return filesystem.exists(location) and filesystem.getFileStatus(location).isDirectory()
+    return filesystem.exists(location) and filesystem.getFileStatus(location).isFile()
 
 
 def touch(spark: SparkSession, path: str) -> None:
@@ -32,6 +32,21 @@ def touch(spark: SparkSession, path: str) -> None:
     filesystem.createNewFile(location)
 
 
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Rename a file or folder to a path that is not taken."""
+    filesystem, location = locate(spark, path)
+    _, new_location = locate(spark, new_path)
+    filesystem.mkdirs(new_location.getParent())
+    if filesystem.exists(new_location) or not filesystem.rename(location, new_location):
+        raise OSError(f"Cannot move {path} to {new_path}")
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has itself made in this run."""
+    filesystem, location = locate(spark, path)
+    filesystem.delete(location, True)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """Spell a path in full, with its scheme, as Spark's file readers report it."""
     filesystem, location = locate(spark, path)

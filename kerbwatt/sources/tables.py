@@ -47,11 +47,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read an input table with its declared schema.
 
     The folder may also be a refreshed warehouse, whose loaded figures then serve as the input.
+    They stay doubles, since a workbook may state a fraction or a number that no integer holds.
     """
     path = _locate(spark, folder, name)
     if path == table_path(folder, name):
         return spark.read.schema(SCHEMAS[name]).parquet(filesystem.literal(path))
-    return spark.read.parquet(filesystem.literal(path)).to(StructType.fromDDL(SCHEMAS[name]))
+    columns = StructType.fromDDL(SCHEMAS[name]).names
+    return spark.read.parquet(filesystem.literal(path)).select(*columns)
 
 
 def _locate(spark: SparkSession, folder: str, name: str) -> str:

@@ -1,8 +1,14 @@
-"""A folder of Parquet tables that the jobs write. It assumes one writer at a time."""
+"""A folder of Parquet tables that the jobs write. It assumes one writer at a time.
+
+No stored table is ever destroyed. Its successor is written beside it and swapped in when complete,
+and it moves to the folder ``_replaced``, which its owner may empty at any time.
+"""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
+from datetime import datetime, timezone
 from functools import partial
 from pathlib import PurePosixPath
 
@@ -44,22 +50,32 @@ class Warehouse:
         """Read a stored table. Without a ``schema``, it is taken from the table's files."""
         return self.spark.read.load(filesystem.literal(self.path(name)), "parquet", schema)
 
-    def create_views(self) -> list[str]:
-        """Make the complete tables available to ``spark.sql`` under their names, and list these."""
-        pattern = f"{table_path(filesystem.literal(self.root), '*')}/{SUCCESS_MARKER}"
-        markers = filesystem.matching(self.spark, pattern)
-        names = sorted(PurePosixPath(marker).parent.stem for marker in markers)
-        for name in names:
-            self.read(name).createOrReplaceTempView(name)
-        return names
+    def names(self) -> list[str]:
+        """List the tables, whether complete or not."""
+        paths = filesystem.matching(self.spark, table_path(filesystem.literal(self.root), "*"))
+        return sorted(PurePosixPath(path).stem for path in paths)
+
+    def is_at(self, folder: str) -> bool:
+        """Tell whether a folder, however it is spelt, is this warehouse's own."""
+        own, other = (filesystem.qualified(self.spark, str(path)) for path in (self.root, folder))
+        return own == other
 
     def replace(self, name: str, rows: DataFrame, *partition_by: str) -> DataFrame:
-        """Replace a whole table, and return it as stored."""
-        return self._overwrite(name, rows, partition_by, "static")
+        """Replace a whole table, and return it as stored. ``rows`` may be derived from it."""
+        version = f"{name}-{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        incoming = f"{self.root}/_incoming-{version}"
+        try:
+            marked_writer(rows, "error").parquet(incoming, partitionBy=list(partition_by) or None)
+            self._swap(self.path(name), incoming, table_path(f"{self.root}/_replaced", version))
+        finally:
+            filesystem.remove_own(self.spark, incoming)
+        return self.read(name, rows.schema)
 
     def replace_partitions(self, name: str, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Replace only the partitions that occur in ``rows``, and return the table as stored."""
-        return self._overwrite(name, rows, partition_by, "dynamic")
+        writer = marked_writer(rows, "overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path(name), partitionBy=list(partition_by))
+        return self.read(name, rows.schema)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace several independent tables side by side, and return them as stored."""
@@ -70,9 +86,13 @@ class Warehouse:
         """Add rows to a table, creating it if need be."""
         marked_writer(rows, "append").parquet(self.path(name))
 
-    def _overwrite(
-        self, name: str, rows: DataFrame, partition_by: tuple[str, ...], scope: str
-    ) -> DataFrame:
-        writer = marked_writer(rows, "overwrite").option("partitionOverwriteMode", scope)
-        writer.parquet(self.path(name), partitionBy=list(partition_by) or None)
-        return self.read(name, rows.schema)
+    def _swap(self, path: str, incoming: str, retired: str) -> None:
+        if not filesystem.exists(self.spark, path):
+            filesystem.move(self.spark, incoming, path)
+            return
+        filesystem.move(self.spark, path, retired)
+        try:
+            filesystem.move(self.spark, incoming, path)
+        except Exception:
+            filesystem.move(self.spark, retired, path)
+            raise

@@ -10,7 +10,10 @@ from kerbwatt.plans.history.current import CurrentReleases, upsert_charger_count
 from kerbwatt.plans.loading.facts import FACT_TABLES
 from kerbwatt.sources.batches import BatchTable, KeyedTable
 from kerbwatt.sources.warehouse import Warehouse
-from tests.support import assert_same_rows, frame, read_rows, rows_of
+from kerbwatt.streaming.figures import AtomicChargerTable
+from kerbwatt.views import create_views
+from tests.examples import LOOKUP
+from tests.support import assert_same_rows, frame, read_rows, rows_of, write_tables
 
 SCHEMA = "name string, n bigint"
 
@@ -40,8 +43,40 @@ def test_batches_replace_and_delete_whole_keys(spark, tmp_path, compact_every):
         table.merge(batch, frame(spark, SCHEMA, rows), delete_where=F.isnull("n"))
         kept = [row for row in states[-1] if row[0] not in dict(rows)]
         states.append(kept + [row for row in rows if row[1] is not None])
-    for before, state in enumerate(states):
-        assert_same_rows(table.read(before), state)
+        assert_same_rows(table.read(before=batch), states[-2])
+    assert_same_rows(table.read(), states[-1])
+    left = {int(folder.name[-1]) for folder in tmp_path.glob("t.parquet/batch=*")}
+    assert left == set(range(2 if compact_every == 2 else 0, len(batches)))
+
+
+def test_every_kind_of_table_has_a_view_of_its_current_rows(spark, tmp_path):
+    warehouse = Warehouse(spark, write_tables(tmp_path, region_lookup=LOOKUP))
+    keyed = KeyedTable(warehouse, "keyed", SCHEMA, ["name"], compact_every=1)
+    added, atomic = BatchTable(warehouse, "added", SCHEMA), AtomicChargerTable(warehouse)
+    closure = frame(spark, "ancestor_ons string, descendant_ons string", [("UK", "ISL")])
+    for batch, code in enumerate(["UK", "ISL"]):
+        keyed.merge(batch, frame(spark, SCHEMA, [("a", batch)]))
+        added.add(batch, frame(spark, SCHEMA, [("a", batch)]))
+        atomic.add(closure, frame(spark, atomic.SCHEMA, [(code, date(2024, 1, 1))]), batch)
+    (tmp_path / "unfinished.parquet").mkdir()
+
+    assert create_views(warehouse) == ["added", "atomic_chargers", "keyed", "region_lookup"]
+    assert rows_of(spark.table("keyed")) == [("a", 1)]
+    assert_same_rows(spark.table("added"), [("a", 0), ("a", 1)])
+    assert rows_of(spark.table("atomic_chargers").select("region_ons")) == [("ISL",)]
+
+
+def test_a_table_survives_a_failed_replacement_and_may_be_replaced_from_itself(spark, tmp_path):
+    warehouse = Warehouse(spark, tmp_path)
+    stored = warehouse.replace("t", frame(spark, SCHEMA, [("a", 1)]))
+
+    with pytest.raises(Exception, match="halt"):
+        warehouse.replace("t", stored.withColumn("n", F.raise_error("halt").cast("bigint")))
+    assert [path.name for path in tmp_path.iterdir()] == ["t.parquet"]
+
+    assert rows_of(warehouse.replace("t", stored.withColumn("n", F.col("n") + 1))) == [("a", 2)]
+    (earlier,) = tmp_path.glob("_replaced/t-*")
+    assert read_rows(earlier.parent, earlier.stem) == [("a", 1)]
 
 
 def test_a_merge_that_stops_leaves_the_table_as_it_was(spark, tmp_path):
