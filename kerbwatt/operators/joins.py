@@ -8,6 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbwatt.functions.numbers import proportion
+from kerbwatt.runtime import over_all_cores, stage
+
+# A key with more partners than this multiplies its rows enough to be worth splitting.
+MAX_UNSPLIT_PARTNERS = 32
+# Up to this many wanted keys are handed to a scan as a filter; more are joined.
+MAX_LISTED_KEYS = 10_000
 
 
 def join_null_safe(
@@ -35,6 +41,39 @@ def join_skewed(
     return join_null_safe(left, right.dropna(subset=list(keys)), keys, how)
 
 
+def join_multiplying(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Do an inner or left ``join_null_safe`` in which a key may be repeated on both sides.
+
+    Adaptive execution goes by the bytes that enter a join, and misses a key whose rows multiply.
+    The left rows of such a key are salted by ``spread_by``, and its right rows are copied once for
+    each salt. With the square root of their number as salts, neither step outweighs the other.
+    """
+    hot = right.groupBy(*keys).count().where(F.col("count") > MAX_UNSPLIT_PARTNERS)
+    if hot.isEmpty():
+        return join_null_safe(left, right, keys, how)
+    hot = stage(hot.select(*keys, F.ceil(F.sqrt("count")).alias("_salts")))
+    salts = F.coalesce("_salts", F.lit(1))
+
+    def slotted(rows: DataFrame, salt: Column) -> DataFrame:
+        salted = join_null_safe(rows, hot, keys, "left").withColumn("_salt", salt)
+        slot = F.struct(*keys, "_salt").alias("_slot")
+        return over_all_cores(salted.select(*rows.columns, slot), "_slot")
+
+    copies = slotted(right, F.explode(F.sequence(F.lit(0), salts - 1))).drop(*keys)
+    joined = slotted(left, F.pmod(F.xxhash64(spread_by), salts)).join(copies, "_slot", how)
+    return joined.drop("_slot")
+
+
+def only_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Keep the rows whose ``key`` is wanted. If few are, the scan itself can skip the rest."""
+    listed = wanted.select(key).dropna().take(MAX_LISTED_KEYS + 1)
+    if len(listed) > MAX_LISTED_KEYS:
+        return join_skewed(rows, wanted.select(key), [key], "left_semi")
+    return rows.where(F.col(key).isin([value for (value,) in listed]))
+
+
 def with_group_figures(rows: DataFrame, keys: Sequence[str], *figures: Column) -> DataFrame:
     """Put aggregates of each group on all its rows.
 

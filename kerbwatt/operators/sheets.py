@@ -7,6 +7,7 @@ spreads over the cluster just as many local ones do.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from copy import copy
 from dataclasses import dataclass
 from functools import cache, cached_property, reduce
 from operator import or_
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbwatt.functions.numbers import coerce_number
-from kerbwatt.operators.joins import join_null_safe
+from kerbwatt.operators.joins import join_multiplying
 from kerbwatt.runtime import over_all_cores, stage
 
 SHEET = ["path", "sheet"]
@@ -126,13 +127,20 @@ class CheckedSheets:
         self._layouts = layouts
         self.report = stage(_judge(_outline(sheets, layouts), layouts))
 
+    def only(self, workbooks: DataFrame) -> CheckedSheets:
+        """Narrow down to the workbooks with these ``path``s, before any figure is unpivoted."""
+        narrowed = copy(self)
+        narrowed.report = stage(self.report.join(workbooks, "path", "left_semi"))
+        return narrowed
+
     def faults(self) -> DataFrame:
         """Give ``path, sheet, reason`` for each sheet that got its workbook rejected."""
         return self.report.where("status <> 'ok'").selectExpr(*SHEET, "status AS reason")
 
     def absences(self, cells: DataFrame) -> DataFrame:
         """Give the ``faults`` of the workbooks in ``cells`` that have not one sheet to check."""
-        paths = cells.select("path").distinct()
+        marked = reduce(or_, [F.col("path").contains(layout.workbook) for layout in self._layouts])
+        paths = cells.where(marked).select("path").distinct()
         expected = _with_expected_sheet(paths.join(self.report, "path", "left_anti"), self._layouts)
         return expected.withColumn("reason", F.lit("missing_sheet"))
 
@@ -163,7 +171,7 @@ class CheckedSheets:
         own = self._under_header(layout, found)
         # Nor do the twin's repeated columns repeat the figures of a row that has no twin.
         periods = F.expr("nvl2(twin_values, periods, filter(periods, column -> column.repeat = 0))")
-        paired = join_null_safe(own, twins, [label, "path", "shared"], "left")
+        paired = join_multiplying(own, twins, [label, "path", "shared"], "row_no", "left")
         return paired.withColumn("periods", periods)
 
     def _accepted(self, layout: Layout) -> DataFrame:

@@ -12,12 +12,15 @@ from kerbwatt.operators.atomize import finest_regions
 from kerbwatt.operators.joins import join_skewed
 from kerbwatt.plans.dashboard.figures import REGION_QUARTER
 from kerbwatt.plans.hierarchy.models import closure_of
-from kerbwatt.plans.history.current import newest_per_page
+from kerbwatt.plans.history.current import newest_per_page, newest_sheets, newest_vehicle_sheets
 from kerbwatt.plans.loading.facts import (
     LOCATION_KINDS,
     VEHICLE_DIMENSIONS,
-    archived_facts,
-    check_cells,
+    area_classes,
+    area_counts,
+    check_archive,
+    location_counts,
+    speed_counts,
     vehicle_details,
     vehicle_figures,
 )
@@ -170,27 +173,30 @@ def fuel_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def rapid_mix_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set the growth in rapid and ultra rapid chargers against the change in their share."""
-    return rapid_shift(archived_facts(spark, data_dir, "devices_speeds"))
+    return rapid_shift(speed_counts(check_archive(spark, data_dir, "devices_speeds")))
 
 
 @job
 def location_mix_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show whether chargers are shifting towards the street, destinations or long routes."""
-    return location_shift(archived_facts(spark, data_dir, "devices_locations"))
+    return location_shift(location_counts(check_archive(spark, data_dir, "devices_locations")))
 
 
 @job
 def urban_rural_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the rural share of chargers over time in each area's newest release."""
-    classes = archived_facts(spark, data_dir, "urban_rural")
-    return rural_shares(classes, read_table(spark, data_dir, "workbooks"))
+    checked = check_archive(spark, data_dir, "urban_rural")
+    catalogue = read_table(spark, data_dir, "workbooks")
+    newest = newest_sheets(checked, area_classes(checked), catalogue)
+    return rural_shares(area_counts(newest), catalogue)
 
 
 @job
 def company_fleet_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show where company fleets swell the vehicle figures, and so the vehicles per charger."""
-    checked = check_cells(read_table(spark, data_dir, "sheet_cells"), "ev_registrations")
-    return company_shares(vehicle_details(checked), read_table(spark, data_dir, "workbooks"))
+    catalogue = read_table(spark, data_dir, "workbooks")
+    newest = newest_vehicle_sheets(check_archive(spark, data_dir, "ev_registrations"), catalogue)
+    return company_shares(vehicle_details(newest), catalogue)
 
 
 @job
@@ -198,7 +204,7 @@ def vehicle_breakdown_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break each release's vehicles down by body type, fuel and keepership, with all subtotals."""
     checked, closure = side_by_side(
         spark,
-        lambda: check_cells(read_table(spark, data_dir, "sheet_cells"), "ev_registrations"),
+        lambda: check_archive(spark, data_dir, "ev_registrations"),
         lambda: closure_of(spark, data_dir),
     )
     return breakdown_cube(vehicle_details(checked), closure)

@@ -9,19 +9,20 @@ from kerbwatt.operators.closure import transitive_closure
 from kerbwatt.operators.joins import join_skewed
 from kerbwatt.plans.hierarchy.models import closure_of, drilldown_paths
 from kerbwatt.registry import job
-from kerbwatt.runtime import checkpoint, side_by_side, stage
+from kerbwatt.runtime import side_by_side, stage
 from kerbwatt.sources.tables import read_table
 
+# Peeling goes on while a pass keeps less than this share. A long chain loses just its two ends in
+# each pass, and is left to the search, which doubles its reach.
+PEELING_PAYS_BELOW = 0.9
+
 
 def loops(lookup: DataFrame) -> DataFrame:
     """Describe the loop of each code that its parent codes lead back to.
 
     ``cycle_id`` is the smallest of the ``members`` that all reach one another.
     """
-    steps = lookup.select("region_ons", "parent_ons").dropna()
-    # Most codes are nobody's parent and so cannot lie on a loop.
-    parents = steps.selectExpr("parent_ons AS region_ons").distinct()
-    inner = checkpoint(join_skewed(steps.distinct(), parents, ["region_ons"], "left_semi"))
+    inner = _peeled(lookup.select("region_ons", "parent_ons").dropna().distinct())
     upward = transitive_closure(inner).toDF("member", "region_ons", "distance")
 
     from_parent = upward.toDF("region_ons", "parent_ons", "distance")
@@ -39,6 +40,19 @@ def loops(lookup: DataFrame) -> DataFrame:
     return mutual.join(returning, "region_ons")
 
 
+def _peeled(steps: DataFrame) -> DataFrame:
+    """Strip the steps that no other leads into or on from, since those lie on no loop."""
+    count = None
+    while True:
+        parents = steps.selectExpr("parent_ons AS region_ons").distinct()
+        children = steps.selectExpr("region_ons AS parent_ons").distinct()
+        entered = join_skewed(steps, parents, ["region_ons"], "left_semi")
+        steps = stage(join_skewed(entered, children, ["parent_ons"], "left_semi"))
+        before, count = count, steps.count()
+        if not count or (before and count >= PEELING_PAYS_BELOW * before):
+            return steps
+
+
 def subtrees(closure: DataFrame) -> DataFrame:
     """Count each code's children, descendants and leaves, and how near and far the leaves lie."""
     pairs = closure.dropna()

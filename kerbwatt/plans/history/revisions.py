@@ -8,25 +8,28 @@ from pyspark.sql import functions as F
 from kerbwatt.functions.numbers import ratio
 from kerbwatt.operators.joins import join_skewed
 from kerbwatt.operators.ranking import with_neighbours
-from kerbwatt.operators.sheets import unpivot
+from kerbwatt.operators.sheets import CheckedSheets, unpivot
 from kerbwatt.plans.dashboard.figures import REGION_QUARTER
-from kerbwatt.plans.history.current import RELEASE_ORDER, newest_per_page
+from kerbwatt.plans.history.current import RELEASE_ORDER, newest_sheets
 from kerbwatt.plans.loading import layouts
-from kerbwatt.plans.loading.facts import check_cells
+from kerbwatt.plans.loading.facts import check_archive
 from kerbwatt.registry import job
 from kerbwatt.runtime import stage
 from kerbwatt.sources.tables import read_table
 from kerbwatt.sources.warehouse import Warehouse
 
 
-def release_figures(cells: DataFrame) -> DataFrame:
+def _coded_records(checked: CheckedSheets) -> DataFrame:
+    return checked.records(layouts.ALL_CHARGERS).where("region_ons IS NOT NULL")
+
+
+def release_figures(checked: CheckedSheets) -> DataFrame:
     """Give each accepted workbook's one ``all_chargers`` figure per region and quarter.
 
     The fast sheet has a say in accepting a workbook, but its rows are not needed here.
     """
-    records = check_cells(cells, "chargers").records(layouts.ALL_CHARGERS)
     return stage(
-        unpivot(records.where("region_ons IS NOT NULL"))
+        unpivot(_coded_records(checked))
         .groupBy("path", "region_ons", F.col("period").alias("quarter"))
         .agg(F.max("figure").alias("all_chargers"))
     )
@@ -121,12 +124,11 @@ def first_against_latest(figures: DataFrame, catalogue: DataFrame) -> DataFrame:
     )
 
 
-def page_conflicts(figures: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Find the figures on which the newest releases of different pages disagree.
+def page_conflicts(current: DataFrame) -> DataFrame:
+    """Given the figures of each page's newest release, find those on which pages disagree.
 
     Where several workbooks state the lowest or highest figure, the least or greatest path is named.
     """
-    current = join_skewed(figures, newest_per_page(catalogue, figures), ["path"], "left_semi")
     statement = F.struct("all_chargers", "path")
     return (
         current.where("all_chargers IS NOT NULL")
@@ -151,21 +153,23 @@ def page_conflicts(figures: DataFrame, catalogue: DataFrame) -> DataFrame:
 @job
 def overlapping_release_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the charger figures that current national and local workbooks state differently."""
-    figures = release_figures(read_table(spark, data_dir, "sheet_cells"))
-    return page_conflicts(figures, read_table(spark, data_dir, "workbooks"))
+    checked = check_archive(spark, data_dir, "chargers")
+    catalogue = read_table(spark, data_dir, "workbooks")
+    newest = newest_sheets(checked, _coded_records(checked), catalogue)
+    return page_conflicts(release_figures(newest))
 
 
 @job
 def revision_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per quarter how far, and in which direction, first charger figures are later revised."""
-    figures = release_figures(read_table(spark, data_dir, "sheet_cells"))
+    figures = release_figures(check_archive(spark, data_dir, "chargers"))
     return first_against_latest(figures, read_table(spark, data_dir, "workbooks"))
 
 
 @job
 def release_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report which past charger figures each release changed, added or withdrew."""
-    figures = release_figures(read_table(spark, data_dir, "sheet_cells"))
+    figures = release_figures(check_archive(spark, data_dir, "chargers"))
     return revisions(figures, read_table(spark, data_dir, "workbooks"))
 
 
@@ -174,6 +178,6 @@ def charger_figure_history(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Store every published version of each charger figure with its period of validity."""
-    figures = release_figures(read_table(spark, data_dir, "sheet_cells"))
+    figures = release_figures(check_archive(spark, data_dir, "chargers"))
     history = versions(figures, read_table(spark, data_dir, "workbooks"))
     return Warehouse(spark, target).replace("charger_figure_history", history)

@@ -17,9 +17,12 @@ from kerbwatt.operators.joins import with_proportion
 from kerbwatt.operators.sheets import CheckedSheets, Layout, Sheets, unpivot
 from kerbwatt.plans.loading import layouts
 from kerbwatt.registry import job
+from kerbwatt.runtime import side_by_side
 from kerbwatt.sources.tables import read_table
 from kerbwatt.sources.warehouse import Warehouse
 
+Builder = Callable[[CheckedSheets], DataFrame]
+
 
 class Correction(NamedTuple):
     """A fast-charger count to use in place of the published one."""
@@ -85,14 +88,14 @@ def _with_other_chargers(figures: DataFrame, tidy: Callable[[Column], Column]) -
     return both.withColumn("other_chargers", tidy(F.expr("all_chargers - fast_chargers")))
 
 
-def devices_speeds(checked: CheckedSheets) -> DataFrame:
-    """Chargers by date and speed band, with each band's share."""
+def speed_counts(checked: CheckedSheets) -> DataFrame:
+    """Chargers by date and speed band."""
     last_band = F.lit(FIRST_CATEGORY_COLUMN + len(SPEED_BANDS) - 1)
     return _by_category(checked.records(layouts.SPEEDS), "speed", SPEED_BANDS, last_band)
 
 
-def devices_locations(checked: CheckedSheets) -> DataFrame:
-    """Chargers by date and kind of location, with each kind's share.
+def location_counts(checked: CheckedSheets) -> DataFrame:
+    """Chargers by date and kind of location.
 
     The sheet's last column is taken for its total and left out. If remarks follow the total, the
     total itself stays as a category.
@@ -109,27 +112,29 @@ def _by_category(
         return F.struct(col_no.alias("col_no"), name.alias(category))
 
     columns = F.transform(F.sequence(F.lit(FIRST_CATEGORY_COLUMN), last), describe)
-    counts = unpivot(records, columns).selectExpr(
-        "path", "period AS date", category, "figure AS chargers"
-    )
-    return with_proportion(counts, ["path", "date"], "chargers")
+    counts = unpivot(records, columns)
+    return counts.selectExpr("path", "period AS date", category, "figure AS chargers")
 
 
-def urban_rural(checked: CheckedSheets) -> DataFrame:
-    """Chargers by date and class of area. The last row, a total or a footnote, is left out.
-
-    Shares are of all remaining rows, so subtotals count in the denominator next to their details.
-    """
-    classes = (
+def area_classes(checked: CheckedSheets) -> DataFrame:
+    """The rural and urban sheet's rows but for the last, which is a total or a footnote."""
+    return (
         checked.records(layouts.URBAN_RURAL)
         .where("row_no < last_row")
         .withColumn("area_type", strip_brackets("area_type"))
         .replace(AREA_TYPES, subset="area_type")
     )
-    counts = unpivot(classes).selectExpr(
-        "path", "period AS date", "area_type", "figure AS chargers"
-    )
-    return with_proportion(counts, ["path", "date"], "chargers")
+
+
+def area_counts(checked: CheckedSheets) -> DataFrame:
+    """Chargers by date and class of area, subtotals next to their details."""
+    counts = unpivot(area_classes(checked))
+    return counts.selectExpr("path", "period AS date", "area_type", "figure AS chargers")
+
+
+def _with_shares(counts: Builder) -> Builder:
+    """Have a breakdown also give each row's share of all its workbook's rows for that date."""
+    return lambda checked: with_proportion(counts(checked), ["path", "date"], "chargers")
 
 
 def vehicle_details(checked: CheckedSheets) -> DataFrame:
@@ -162,7 +167,7 @@ def ev_registrations(checked: CheckedSheets) -> DataFrame:
 class FactTable(NamedTuple):
     """How a fact table is built, from which sheets, and its schema."""
 
-    build: Callable[[CheckedSheets], DataFrame]
+    build: Builder
     sheets: tuple[Layout, ...]
     schema: str
 
@@ -179,17 +184,17 @@ FACT_TABLES = {
         chargers_per_100k, (layouts.ALL_RATES, layouts.FAST_RATES), _REGIONAL_SCHEMA
     ),
     "devices_speeds": FactTable(
-        devices_speeds,
+        _with_shares(speed_counts),
         (layouts.SPEEDS,),
         "path string, date date, speed string, chargers double, proportion double",
     ),
     "devices_locations": FactTable(
-        devices_locations,
+        _with_shares(location_counts),
         (layouts.LOCATIONS,),
         "path string, date date, location string, chargers double, proportion double",
     ),
     "urban_rural": FactTable(
-        urban_rural,
+        _with_shares(area_counts),
         (layouts.URBAN_RURAL,),
         "path string, date date, area_type string, chargers double, proportion double",
     ),
@@ -213,6 +218,11 @@ def facts_from_cells(cells: DataFrame, table: str) -> DataFrame:
     return FACT_TABLES[table].build(check_cells(cells, table))
 
 
+def check_archive(spark: SparkSession, data_dir: str, *tables: str) -> CheckedSheets:
+    """Apply ``check_cells`` to the archive of earlier workbooks."""
+    return check_cells(read_table(spark, data_dir, "sheet_cells"), *tables)
+
+
 def archived_facts(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Build one fact table from the archive of earlier workbooks, without storing it."""
     return facts_from_cells(read_table(spark, data_dir, "sheet_cells"), table)
@@ -220,10 +230,16 @@ def archived_facts(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def _load(spark: SparkSession, data_dir: str, target: str | None, table: str) -> DataFrame:
     cells = read_table(spark, data_dir, "sheet_cells")
-    checked = check_cells(cells, table)
-    faults = checked.faults().unionByName(checked.absences(cells))
-    outputs = {table: FACT_TABLES[table].build(checked), f"{table}_quarantine": faults}
-    return Warehouse(spark, target).replace_all(outputs)[table]
+    checked, warehouse = check_cells(cells, table), Warehouse(spark, target)
+
+    def quarantine() -> None:
+        faults = checked.faults().unionByName(checked.absences(cells))
+        warehouse.replace(f"{table}_quarantine", faults)
+
+    def load() -> DataFrame:
+        return warehouse.replace(table, FACT_TABLES[table].build(checked))
+
+    return side_by_side(spark, load, quarantine)[0]
 
 
 @job

@@ -12,20 +12,23 @@ from pyspark.sql import functions as F
 from kerbwatt.functions.numbers import DECIMAL_LITERAL, coerce_number
 from kerbwatt.functions.text import strip_brackets, strip_trailing_note
 from kerbwatt.operators.joins import join_null_safe, with_group_figures
-from kerbwatt.operators.sheets import CheckedSheets, Layout, Sheets, unpivot
+from kerbwatt.operators.sheets import CheckedSheets, Layout, Sheets, per_sheet, unpivot
 from kerbwatt.plans.loading import layouts
 from kerbwatt.plans.loading.facts import (
     AREA_TYPES,
-    FACT_TABLES,
     LOCATION_KINDS,
     SPEED_BANDS,
     TOTAL,
     UNKNOWN_REGION,
     VEHICLE_DIMENSIONS,
-    check_cells,
+    area_counts,
+    check_archive,
+    location_counts,
+    speed_counts,
 )
 from kerbwatt.registry import job
 from kerbwatt.runtime import checkpoint
+from kerbwatt.sources.opendocument import LAST_POSITION
 from kerbwatt.sources.tables import read_table
 from kerbwatt.sources.warehouse import Warehouse
 
@@ -33,11 +36,11 @@ from kerbwatt.sources.warehouse import Warehouse
 CATEGORY_COLUMNS = (3, 6)
 # Published totals are whole numbers, so anything closer than this is no disagreement.
 TOTAL_TOLERANCE = 0.5
-# The three tables that each divide up the same chargers: by which column, into which parts.
+# The three breakdowns that each divide up the same chargers: by which column, into which parts.
 BREAKDOWNS = {
-    "devices_speeds": ("speed", SPEED_BANDS),
-    "devices_locations": ("location", LOCATION_KINDS),
-    "urban_rural": ("area_type", tuple(AREA_TYPES.values())),
+    speed_counts: ("speed", SPEED_BANDS),
+    location_counts: ("location", LOCATION_KINDS),
+    area_counts: ("area_type", tuple(AREA_TYPES.values())),
 }
 # The breakdowns are compiled separately, so their sums may differ by this share.
 BREAKDOWN_TOLERANCE = 0.01
@@ -48,14 +51,17 @@ def lost_figures(cells: DataFrame) -> DataFrame:
     """Count, per sheet and ``marker``, the figure cells that do not read as a number.
 
     A marker is the cell's text with each run of digits shown as ``9``. Cells count by their
-    position alone, so workbooks that a loader would reject are included.
+    position alone, so workbooks that a loader would reject are included, and a position that a
+    listed row leaves out counts as an empty cell.
     """
     text = F.coalesce("value", F.lit(""))
     marker = F.when(~text.rlike(DECIMAL_LITERAL), F.regexp_replace(text, "[0-9]+", "9"))
+    listed = cells.where(_holds_figure()).select("path", "sheet", marker, F.lit(1))
     counts = checkpoint(
-        cells.where(reduce(or_, map(_holds_figure, layouts.LAYOUTS)))
-        .groupBy("sheet", marker.alias("marker"))
-        .agg(F.count("*").alias("cells"), F.count_distinct("path").alias("workbooks"))
+        _unlisted_figures(cells)
+        .union(listed)
+        .groupBy("sheet", "marker")
+        .agg(F.sum("cells").alias("cells"), F.count_distinct("path").alias("workbooks"))
     )
     return (
         with_group_figures(counts, ["sheet"], F.sum("cells").alias("all_cells"))
@@ -64,10 +70,39 @@ def lost_figures(cells: DataFrame) -> DataFrame:
     )
 
 
-def _holds_figure(layout: Layout) -> Column:
+def _figure_columns(layout: Layout) -> tuple[int, int]:
     if layout in (layouts.SPEEDS, layouts.LOCATIONS):
-        return layout.is_body() & F.col("col_no").between(*CATEGORY_COLUMNS)
-    return layout.is_body() & (F.col("col_no") > len(layout.labels))
+        return CATEGORY_COLUMNS
+    return len(layout.labels) + 1, LAST_POSITION
+
+
+def _holds_figure() -> Column:
+    return reduce(
+        or_,
+        [
+            layout.is_body() & F.col("col_no").between(*_figure_columns(layout))
+            for layout in layouts.LAYOUTS
+        ],
+    )
+
+
+def _unlisted_figures(cells: DataFrame) -> DataFrame:
+    """Count per sheet the figure positions, up to its last column, that its rows leave out."""
+    is_body = reduce(or_, [layout.is_body() for layout in layouts.LAYOUTS])
+    columns = per_sheet(layouts.LAYOUTS, lambda layout: F.lit(list(_figure_columns(layout))))
+    width = F.least(columns[1], "last_column") - columns[0] + 1
+    return (
+        cells.where(F.col("sheet").isin([layout.sheet for layout in layouts.LAYOUTS]))
+        .groupBy("path", "sheet")
+        .agg(
+            F.max("col_no").alias("last_column"),
+            F.count_distinct(F.when(is_body, F.col("row_no"))).alias("rows"),
+            F.count_if(_holds_figure()).alias("listed"),
+        )
+        .withColumn("cells", F.col("rows") * width - F.col("listed"))
+        .where("cells > 0")
+        .select("path", "sheet", F.lit("").alias("marker"), "cells")
+    )
 
 
 def note_marks(cells: DataFrame) -> DataFrame:
@@ -151,11 +186,10 @@ def unequal_breakdowns(checked: CheckedSheets) -> DataFrame:
     A breakdown in which a part is withheld, missing or repeated has no sum, and is not compared.
     """
     parts = [
-        FACT_TABLES[table]
-        .build(checked)
+        counts(checked)
         .where(F.col(category).isin(*names))
         .selectExpr("path", "date", f"'{category}' AS category", f"{category} AS part", "chargers")
-        for table, (category, names) in BREAKDOWNS.items()
+        for counts, (category, names) in BREAKDOWNS.items()
     ]
 
     def total(category: str, names: tuple[str, ...]) -> Column:
@@ -198,16 +232,17 @@ def footnote_index(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def region_name_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that the sheets of all and of fast chargers list the same regions by the same names."""
-    return name_mismatches(check_cells(read_table(spark, data_dir, "sheet_cells"), "chargers"))
+    return name_mismatches(check_archive(spark, data_dir, "chargers"))
 
 
 @job
 def published_totals_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the vehicle sheet's total rows with the detail rows that are loaded instead."""
-    return wrong_totals(check_cells(read_table(spark, data_dir, "sheet_cells"), "ev_registrations"))
+    return wrong_totals(check_archive(spark, data_dir, "ev_registrations"))
 
 
 @job
 def breakdown_totals_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that a workbook's sheets by speed, location and area type count the same chargers."""
-    return unequal_breakdowns(check_cells(read_table(spark, data_dir, "sheet_cells"), *BREAKDOWNS))
+    tables = "devices_speeds", "devices_locations", "urban_rural"
+    return unequal_breakdowns(check_archive(spark, data_dir, *tables))

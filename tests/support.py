@@ -15,6 +15,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kerbwatt.definitions import statement
 from kerbwatt.sources.tables import SCHEMAS, table_path
@@ -85,6 +86,12 @@ def assert_same_rows(actual, expected) -> None:
     )
 
 
+def largest_task_share(rows: DataFrame) -> float:
+    """Give the share of all rows that the busiest task produces."""
+    counts = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(counts) / sum(counts)
+
+
 def defined_result(name: str, data_dir: str) -> pa.Table:
     """Run a result's SQL definition in DuckDB over the tables in a folder."""
     with duckdb.connect() as database:

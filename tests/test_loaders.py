@@ -70,13 +70,13 @@ def test_speed_shares_skip_early_rows_and_withheld_counts(checked):
         date(2024, 4, 1): [None] * 4,
     }
     bands = ["Slow", "Fast", "Rapid", "Ultra rapid"]
-    assert shares(facts.devices_speeds(checked), "speed") == {
+    assert shares(facts.FACT_TABLES["devices_speeds"].build(checked), "speed") == {
         (day, band): share for day, row in expected.items() for band, share in zip(bands, row)
     }
 
 
 def test_location_shares_ignore_the_published_total(checked):
-    assert shares(facts.devices_locations(checked), "location") == {
+    assert shares(facts.FACT_TABLES["devices_locations"].build(checked), "location") == {
         (JANUARY, "on street"): 0.3,
         (JANUARY, "destination"): 0.5,
         (JANUARY, "en-route"): 0.15,
@@ -85,7 +85,7 @@ def test_location_shares_ignore_the_published_total(checked):
 
 
 def test_area_shares_read_date_and_text_headers(checked):
-    assert shares(facts.urban_rural(checked), "area_type") == {
+    assert shares(facts.FACT_TABLES["urban_rural"].build(checked), "area_type") == {
         (OCTOBER, "Rural"): 0.2,
         (OCTOBER, "Urban"): 0.78,
         (OCTOBER, "Unknown"): 0.02,

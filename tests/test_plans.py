@@ -7,17 +7,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbwatt.operators.atomize import reported_dates
-from kerbwatt.operators.joins import join_skewed
+from kerbwatt.operators.joins import join_skewed, only_keys
 from kerbwatt.operators.sheets import Sheets
 from kerbwatt.plans.dashboard.provision import rank_regions
 from kerbwatt.plans.dashboard.trends import rollout_stalls
 from kerbwatt.plans.loading import layouts
-from kerbwatt.plans.loading.facts import check_cells
+from kerbwatt.plans.loading.facts import chargers, check_cells
 from kerbwatt.plans.releases.discovery import extract_links
 from kerbwatt.sources.lookup_files import parse_lookup
 from kerbwatt.sources.tables import read_table
-from tests.examples import VEHICLE_PATH, vehicle_sheets
-from tests.support import cells_of, frame
+from kerbwatt.sources.workbook_files import read_workbook_files
+from kerbwatt.streaming.workbooks import one_file_per_path
+from tests.examples import CHARGER_PATH, VEHICLE_PATH, charger_sheets, vehicle_sheets
+from tests.support import cells_of, frame, largest_task_share, rows_of
 
 NO_BROADCAST = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -71,6 +73,45 @@ def test_a_long_sheet_is_spread_over_many_tasks(spark, settings, monkeypatch):
     assert sum(counts) == 9009 and max(counts) < 9009 / 3
 
 
+def test_blank_rows_that_multiply_are_joined_by_many_tasks(spark):
+    sheets = charger_sheets()
+    for name in ("1a", "1b"):
+        sheets[name] += [[]] * 1500
+    cells = frame(spark, "sheet_cells", cells_of(CHARGER_PATH, sheets))
+
+    loaded = chargers(check_cells(cells, "chargers"))
+
+    assert loaded.agg(F.count("*"), F.sum("fast_chargers")).first() == (14 + 2 * 1500**2, 142)
+    assert largest_task_share(loaded) < 1 / 3
+
+
+def test_few_wanted_paths_filter_the_scan_and_many_are_joined(
+    spark, sample_dir, plan_of, monkeypatch
+):
+    cells = read_table(spark, sample_dir, "sheet_cells")
+    wanted = read_table(spark, sample_dir, "workbooks").where("month(landed_at) = 1")
+    listed = only_keys(cells, wanted, "path")
+    assert "PushedFilters: [In(path" in plan_of(listed)
+
+    monkeypatch.setattr("kerbwatt.operators.joins.MAX_LISTED_KEYS", 1)
+    assert only_keys(cells, wanted, "path").count() == listed.count() > 0
+
+
+def test_files_in_a_folder_that_are_not_wanted_are_not_opened(spark, tmp_path):
+    for name in ("a+b %.ods", "gone.ods"):
+        (tmp_path / name).write_bytes(b"x")
+    files = read_workbook_files(spark, "", str(tmp_path))
+    (tmp_path / "gone.ods").unlink()
+    wanted = frame(spark, "path string", [("a+b %.ods",)])
+    assert rows_of(only_keys(files, wanted, "path")) == [("a+b %.ods", b"x")]
+
+
+def test_the_contents_of_files_that_arrive_once_are_never_sorted(spark, sample_dir, plan_of):
+    files = read_table(spark, sample_dir, "ods_files")
+    plan = plan_of(one_file_per_path(files, files.groupBy("path").count()))
+    assert "Sort" not in plan and "Exchange" not in plan
+
+
 def test_headers_of_very_long_sheets_are_not_broadcast(spark, plan_of):
     cells = [
         (path, sheet, 2_000_000_000 if row_no == 6 else row_no, *cell)
