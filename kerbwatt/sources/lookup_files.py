@@ -6,10 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbwatt.functions.delimited import csv_fields, csv_records
+from kerbwatt.runtime import over_all_cores
 from kerbwatt.sources import filesystem
 from kerbwatt.sources.tables import SCHEMAS, no_rows, read_optional_table
 
 LOOKUP_COLUMNS = ("region_ons", "region_name", "parent", "parent_ons")
+# The records of a larger file are dealt out to all cores before their fields are parsed.
+LARGE_FILE_BYTES = 2**20
 # What spreadsheet programs and data tools write for a missing value.
 NULL_TOKENS = (
     "",
@@ -54,12 +57,14 @@ def parse_lookup(files: DataFrame) -> DataFrame:
     records = files.select(csv_records("content").alias("records"))
     headed = records.withColumn("header", csv_fields(F.get("records", 0)))
     positions = F.array(*[F.array_position("header", name) for name in LOOKUP_COLUMNS])
-    fields = (
+    lines = (
         headed.select(positions.cast("array<int>").alias("positions"), "records")
         .select("positions", F.posexplode_outer("records").alias("line", "record"))
         .where("line > 0")
-        .select("positions", csv_fields("record").alias("fields"))
     )
+    if (files.agg(F.max(F.octet_length("content"))).first()[0] or 0) > LARGE_FILE_BYTES:
+        lines = over_all_cores(lines, "line", "record")
+    fields = lines.select("positions", csv_fields("record").alias("fields"))
     return fields.select(*[_field(index).alias(name) for index, name in enumerate(LOOKUP_COLUMNS)])
 
 

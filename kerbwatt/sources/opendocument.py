@@ -4,6 +4,7 @@ This module runs inside tasks and travels to them by value, so it imports nothin
 The XML is streamed, and a task holds a few rows at a time however large the workbook is.
 """
 
+import hashlib
 import io
 import zipfile
 import zlib
@@ -35,9 +36,8 @@ VALUE_TYPES = {
     "boolean": ("boolean", f"{OFFICE}boolean-value"),
     "string": ("string", f"{OFFICE}string-value"),
 }
-# No spreadsheet program writes beyond these, so a file that does is damaged.
-LAST_ROW = 2**24
-LAST_COLUMN = 2**16
+# The greatest row or column number that the cell table can hold.
+LAST_POSITION = 2**31 - 1
 # What zipfile, zlib and the XML parser raise on damaged, encrypted or foreign files.
 DAMAGE = (
     zipfile.BadZipFile,
@@ -50,15 +50,17 @@ DAMAGE = (
     ValueError,
 )
 
+# A run of equal rows. Its cells are runs too, each reaching up to one of ``last_cols``.
 RUNS = pa.schema(
     {
         "path": pa.string(),
         "sheet": pa.string(),
         "first_row": pa.int32(),
         "last_row": pa.int32(),
-        "col_nos": pa.list_(pa.int32()),
+        "last_cols": pa.list_(pa.int32()),
         "kinds": pa.list_(pa.string()),
         "values": pa.list_(pa.string()),
+        "digest": pa.string(),
         "error": pa.string(),
     }
 )
@@ -69,7 +71,7 @@ CHUNK_BYTES = 32 * 2**10
 def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Turn batches of ``(path, content)`` into runs of equal sheet rows, shaped like ``RUNS``.
 
-    A file that cannot be read to its end yields a last record with ``error`` set.
+    A last record for each file has its ``digest``, and an ``error`` if it is not wholly readable.
     """
     runs = (
         run
@@ -90,8 +92,7 @@ def _workbook_runs(path: str, content: bytes) -> Iterator[dict]:
                 yield {"path": path, **run}
     except DAMAGE as damage:
         error = f"{type(damage).__name__}: {damage}"
-    if error:
-        yield {"path": path, "error": error}
+    yield {"path": path, "digest": hashlib.sha256(content).hexdigest(), "error": error}
 
 
 def _row_runs(xml) -> Iterator[dict]:
@@ -100,14 +101,14 @@ def _row_runs(xml) -> Iterator[dict]:
     for sheet, row in _sheet_rows(xml):
         first = rows_read.get(sheet, 0) + 1
         last = rows_read[sheet] = first + _count(row, ROW_REPEAT) - 1
-        cells = _filled_cells(row)
-        if not cells["col_nos"]:
+        cells = _cell_runs(row)
+        if not cells["last_cols"]:
             continue
-        if last > LAST_ROW:
+        if last > LAST_POSITION:
             raise ValueError(f"a cell lies in row {last}")
         gap = last_filled.get(sheet, 0) + 1
         if gap < first:
-            yield {"sheet": sheet, "first_row": gap, "last_row": first - 1, **_filled_cells(())}
+            yield {"sheet": sheet, "first_row": gap, "last_row": first - 1, **_cell_runs(())}
         yield {"sheet": sheet, "first_row": first, "last_row": last, **cells}
         last_filled[sheet] = last
 
@@ -143,9 +144,10 @@ def _take_rows(
     del element[:closed_children]
 
 
-def _filled_cells(row) -> dict[str, list]:
-    col_nos, kinds, values = [], [], []
-    last = 0
+def _cell_runs(row) -> dict[str, list]:
+    """List a row's runs of equal cells, up to its last filled one."""
+    last_cols, kinds, values = [], [], []
+    last = last_filled = 0
     for cell in row:
         if cell.tag not in CELLS:
             continue
@@ -154,17 +156,21 @@ def _filled_cells(row) -> dict[str, list]:
         kind, attribute = VALUE_TYPES.get(cell.get(VALUE_TYPE), (None, None))
         if kind is None:
             continue
-        if last > LAST_COLUMN:
+        if last > LAST_POSITION:
             raise ValueError(f"a cell lies in column {last}")
         value = cell.get(attribute)
         if kind == "string":
             paragraphs = [_text(child) for child in cell if child.tag in PARAGRAPHS]
             value = "\n".join(paragraphs) if paragraphs else value or ""
-        for col_no in range(last - repeat + 1, last + 1):
-            col_nos.append(col_no)
-            kinds.append(kind)
-            values.append(value)
-    return {"col_nos": col_nos, "kinds": kinds, "values": values}
+        if last - repeat > last_filled:
+            last_cols.append(last - repeat)
+            kinds.append("empty")
+            values.append(None)
+        last_filled = last
+        last_cols.append(last)
+        kinds.append(kind)
+        values.append(value)
+    return {"last_cols": last_cols, "kinds": kinds, "values": values}
 
 
 def _text(element: ElementTree.Element) -> str:

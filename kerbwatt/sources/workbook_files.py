@@ -9,7 +9,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from kerbwatt.operators.joins import join_skewed
 from kerbwatt.operators.sheets import SHEET, Sheets
-from kerbwatt.runtime import spread, stage
+from kerbwatt.runtime import checkpoint, spread, stage
 from kerbwatt.sources import filesystem, opendocument
 from kerbwatt.sources.arrivals import arrivals
 from kerbwatt.sources.tables import read_table
@@ -19,15 +19,17 @@ cloudpickle.register_pickle_by_value(opendocument)
 
 BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 FOLDER_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.ods"}
+# A sheet with more cells than one task should expand is dealt out in bands of rows.
+CELLS_PER_TASK = 250_000
+CELLS_PER_BAND = 10_000
+MAX_TASKS_PER_CORE = 64
 
 
 def read_workbook_files(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Read ``(path, content)`` from the files under ``folder``, or else from ``ods_files``."""
     if folder is None:
-        files = read_table(spark, data_dir, "ods_files").select("path", "content")
-    else:
-        files = _below(folder, spark.read.load(folder, "binaryFile", BINARY_FILE, **FOLDER_OPTIONS))
-    return spread(files, "path")
+        return read_table(spark, data_dir, "ods_files").select("path", "content")
+    return _below(folder, spark.read.load(folder, "binaryFile", BINARY_FILE, **FOLDER_OPTIONS))
 
 
 def watch_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,37 +40,57 @@ def watch_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 def _below(folder: str, files: DataFrame) -> DataFrame:
     prefix = filesystem.qualified(files.sparkSession, folder) + "/"
-    return files.select(F.substr("path", F.lit(len(prefix) + 1)).alias("path"), "content")
+    # A filter on a path that comes from the listing leaves the other files unopened.
+    listed = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    return files.select(F.substr(listed, F.lit(len(prefix) + 1)).alias("path"), "content")
+
+
+def file_digests(files: DataFrame) -> DataFrame:
+    """Give the same ``path, digest`` as ``DecodedFiles.digests``, without decoding."""
+    return files.select("path", F.sha2("content", 256).alias("digest"))
 
 
 class DecodedFiles:
-    """Files that were each decoded once, in the task that read them, and kept for all later plans.
+    """Files that were each read and decoded once, and kept for all later plans.
 
     ``unreadable`` has ``path, reason`` for each damaged file. Such a file gives no sheets or cells,
-    even if its beginning could be read.
+    even if its beginning could be read. ``digests`` has ``path, digest`` for every file.
     """
 
     def __init__(self, files: DataFrame):
         schema = from_arrow_schema(opendocument.RUNS)
-        runs = stage(
-            files.select("path", "content").mapInArrow(opendocument.decode_batches, schema)
-        )
-        self.unreadable = runs.where("error IS NOT NULL").selectExpr("path", "error AS reason")
-        self._rows = runs.selectExpr("*", "explode(sequence(first_row, last_row)) AS row_no")
+        files = spread(files.select("path", "content"), "path")
+        records = stage(files.mapInArrow(opendocument.decode_batches, schema))
+        self.digests = records.where("digest IS NOT NULL").select("path", "digest")
+        self.unreadable = records.where("error IS NOT NULL").selectExpr("path", "error AS reason")
+        runs = records.where("sheet IS NOT NULL").drop("digest", "error")
         self._extents = (
             runs.groupBy(*SHEET)
             .agg(
                 F.expr("max(last_row) AS last_row"),
-                F.expr("max(array_max(col_nos)) AS last_column"),
+                F.expr("max(array_max(last_cols)) AS last_column"),
             )
             .join(self.unreadable, "path", "left_anti")
         )
+        # No sheet exceeds the greatest row times the greatest column, which is quick to find.
+        bound = runs.agg(F.expr("bigint(max(last_row)) * max(array_max(last_cols))")).first()[0]
+        self._runs = runs if (bound or 0) <= CELLS_PER_TASK else _deal_out(runs, self._extents)
 
     def sheets(self) -> Sheets:
         """Give the rows as the loaders read them, without the detour through single cells."""
-        rows = self._rows.selectExpr(
+
+        def by_column(items: str) -> str:
+            width = "last_cols[run] - nvl(get(last_cols, run - 1), 0)"
+            repeated = f"flatten(transform({items}, (item, run) -> array_repeat(item, {width})))"
+            return f"if(array_max(last_cols) > size(last_cols), {repeated}, {items}) AS {items}"
+
+        columns = "nvl(sequence(1, array_max(last_cols)), array()) AS col_nos"
+        spelt_out = self._runs.selectExpr(
+            *SHEET, "first_row", "last_row", columns, by_column("kinds"), by_column("values")
+        )
+        rows = spelt_out.selectExpr(
             *SHEET,
-            "row_no",
+            "explode(sequence(first_row, last_row)) AS row_no",
             "map_from_arrays(col_nos, values) AS values",
             "filter(col_nos, (col_no, index) -> kinds[index] = 'date') AS date_columns",
         )
@@ -76,15 +98,44 @@ class DecodedFiles:
 
     def cells(self) -> DataFrame:
         """Give every cell up to each sheet's last filled row and column, empty ones included."""
+        band_end = f"int(least(bigint(band) + {CELLS_PER_BAND - 1}, last_col))"
         return (
-            join_skewed(self._rows, self._extents.drop("last_row"), SHEET)
-            .selectExpr("*", "explode(sequence(1, last_column)) AS col_no")
-            .selectExpr("*", "int(array_position(col_nos, col_no)) - 1 AS index")
+            join_skewed(self._runs, self._extents.drop("last_row"), SHEET)
+            .selectExpr("*", "posexplode(concat(last_cols, array(last_column))) AS (run, last_col)")
+            .withColumn("before", F.expr("nvl(get(last_cols, run - 1), 0)"))
+            .where("before < last_col")
+            .selectExpr("*", f"explode(sequence(before + 1, last_col, {CELLS_PER_BAND})) AS band")
+            .selectExpr("*", f"explode(sequence(band, {band_end})) AS col_no")
             .selectExpr(
                 *SHEET,
-                "row_no",
+                "explode(sequence(first_row, last_row)) AS row_no",
                 "col_no",
-                "coalesce(get(kinds, index), 'empty') AS kind",
-                "get(values, index) AS value",
+                "coalesce(get(kinds, run), 'empty') AS kind",
+                "get(values, run) AS value",
             )
         )
+
+
+def _deal_out(runs: DataFrame, extents: DataFrame) -> DataFrame:
+    """Cut the runs of large sheets into bands, and spread these before they are expanded.
+
+    A few bytes of a file can stand for millions of equal rows.
+    """
+    sized = extents.selectExpr(*SHEET, "last_column", "double(last_row) * last_column AS area")
+    is_large = F.col("area") > CELLS_PER_TASK
+    large_cells = sized.where(is_large).agg(F.sum("area")).first()[0]
+    if not large_cells:
+        return runs
+    cores = runs.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores + int(large_cells // CELLS_PER_TASK), cores * MAX_TASKS_PER_CORE)
+    height = F.expr(f"int(greatest({CELLS_PER_BAND} DIV last_column, 1))")
+    band_end = F.col("first_row") + F.least(F.expr("last_row - first_row"), height - 1)
+    measured = join_skewed(runs, sized, SHEET)
+    bands = (
+        measured.where(is_large)
+        .withColumn("first_row", F.explode(F.sequence("first_row", "last_row", height)))
+        .withColumn("last_row", band_end)
+        .repartition(tasks, *SHEET, "first_row")
+    )
+    # Unlike a Parquet table of so few bytes, a checkpoint is read back in as many parts.
+    return checkpoint(measured.where(~is_large).unionByName(bands).select(*runs.columns))

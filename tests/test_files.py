@@ -1,6 +1,7 @@
 """Spreadsheet and CSV files, from tables and from folders."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from kerbwatt.plans.loading.files import decode_workbooks, load_region_lookup
 from kerbwatt.sources import opendocument
@@ -12,6 +13,7 @@ from tests.examples import LOOKUP
 from tests.support import (
     assert_same_rows,
     frame,
+    largest_task_share,
     ods_from_xml,
     ods_of,
     read_rows,
@@ -72,6 +74,32 @@ def test_decoding_repeats_merges_and_text(spark, monkeypatch, chunk_bytes):
     assert decoded.unreadable.isEmpty()
 
 
+def run_of_ones(rows: int, blank_columns: int, columns: int) -> bytes:
+    return ods_from_xml(
+        f'<table:table table:name="s"><table:table-row table:number-rows-repeated="{rows}">'
+        f'<table:table-cell table:number-columns-repeated="{blank_columns}"/>'
+        f'<table:table-cell table:number-columns-repeated="{columns}"'
+        ' office:value-type="float" office:value="1"/></table:table-row></table:table>'
+    )
+
+
+def test_a_cell_beyond_column_65536_is_decoded(spark):
+    decoded = DecodedFiles(frame(spark, "ods_files", [("p", None, run_of_ones(1, 65_535, 2))]))
+    filled = F.collect_set(F.when(F.col("value") == "1", F.col("col_no")))
+    found = decoded.cells().agg(F.count("*"), F.sort_array(filled)).first()
+    assert found == (65_537, [65_536, 65_537])
+    row = decoded.sheets().rows.selectExpr("values[65535]", "values[65536]", "values[65537]")
+    assert rows_of(row) == [(None, "1", "1")]
+
+
+def test_a_long_run_of_equal_rows_is_expanded_by_many_tasks(spark):
+    files = frame(spark, "ods_files", [("p", None, run_of_ones(500_000, 1, 2))])
+    cells = DecodedFiles(files).cells()
+    totals = cells.agg(F.count("*"), F.count("value"), F.sum("row_no")).first()
+    assert totals == (1_500_000, 1_000_000, 3 * sum(range(500_001)))
+    assert largest_task_share(cells) < 0.25
+
+
 def test_decoded_cells_equal_those_of_a_document_tree(spark, data_dir):
     files = read_rows(data_dir, "ods_files")
     expected = [cell for path, _, content in files for cell in brute_force.cells(path, content)]
@@ -145,3 +173,16 @@ def test_a_folder_replaces_the_lookup_and_no_file_leaves_it(spark, tmp_path):
     assert_same_rows(load_region_lookup(spark, data, target), LOOKUP)
     for folder in ("csv", "none", "missing"):
         assert rows_of(load_region_lookup(spark, data, target, str(tmp_path / folder))) == edition
+
+
+def test_the_data_folders_own_lookup_survives_a_run_without_files(spark, tmp_path):
+    data = write_tables(tmp_path, region_lookup=LOOKUP)
+    assert_same_rows(load_region_lookup(spark, data, data), LOOKUP)
+    assert [path.is_file() for path in tmp_path.iterdir()] == [True]
+
+
+def test_the_records_of_one_large_file_are_parsed_by_many_tasks(spark):
+    content = "region_ons,region_name\n" + 'A,"A region, with a comma"\n' * 50_000
+    lookup = parse_lookup(frame(spark, "lookup_files", [("all.csv", content)]))
+    assert rows_of(lookup.groupBy("region_name").count()) == [("A region, with a comma", 50_000)]
+    assert largest_task_share(lookup) < 0.25
