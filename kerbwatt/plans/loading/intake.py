@@ -2,28 +2,38 @@
 
 from __future__ import annotations
 
+import hashlib
+import inspect
+
 from pyspark.sql import DataFrame
 
+from kerbwatt import __version__
 from kerbwatt.operators.sheets import CheckedSheets
-from kerbwatt.plans.loading.facts import FACT_TABLES
-from kerbwatt.plans.loading.layouts import LAYOUTS
+from kerbwatt.plans.loading import facts, layouts
 from kerbwatt.sources.workbook_files import DecodedFiles
 
 QUARANTINE = "workbooks_quarantine"
 QUARANTINE_SCHEMA = "path string, status string, sheet string, reason string"
 
 
+def rules_digest() -> str:
+    """Give a digest that changes with the package's version, its layouts and its corrections."""
+    rules = [__version__, *map(inspect.getsource, (layouts, facts)), facts.CORRECTIONS]
+    return hashlib.sha256(repr(rules).encode()).hexdigest()[:16]
+
+
 class Intake:
     """Decoded and checked files. A workbook with a fault in any sheet feeds no table at all."""
 
     def __init__(self, files: DataFrame):
         decoded = DecodedFiles(files)
+        self.digests = decoded.digests
         self._unreadable = decoded.unreadable
-        self._checked = CheckedSheets(decoded.sheets(), LAYOUTS)
+        self._checked = CheckedSheets(decoded.sheets(), layouts.LAYOUTS)
 
     def facts(self, table: str) -> DataFrame:
         """Give the rows that the accepted workbooks have for a fact table."""
-        return FACT_TABLES[table].build(self._checked)
+        return facts.FACT_TABLES[table].build(self._checked)
 
     def accepted(self) -> DataFrame:
         """Give the ``path`` of each accepted workbook."""

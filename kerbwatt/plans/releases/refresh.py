@@ -10,19 +10,20 @@ import logging
 from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, contextmanager, suppress
 from functools import partial, reduce
+from itertools import product
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbwatt import __version__
 from kerbwatt.functions.links import release_id
 from kerbwatt.operators.closure import transitive_closure
 from kerbwatt.operators.fingerprint import fingerprint
+from kerbwatt.operators.joins import only_keys
 from kerbwatt.plans.hierarchy.models import store_models
 from kerbwatt.plans.loading.facts import FACT_TABLES
 from kerbwatt.plans.loading.files import store_lookup
-from kerbwatt.plans.loading.intake import QUARANTINE, Intake
+from kerbwatt.plans.loading.intake import QUARANTINE, Intake, rules_digest
 from kerbwatt.plans.loading.layouts import WORKBOOK_MARKERS
 from kerbwatt.plans.releases.discovery import (
     charger_releases,
@@ -35,8 +36,8 @@ from kerbwatt.sources.database import Database
 from kerbwatt.sources.ledger import LEDGER, Ledger
 from kerbwatt.sources.lookup_files import read_lookup_files
 from kerbwatt.sources.tables import no_rows, read_optional_table, read_table
-from kerbwatt.sources.warehouse import Warehouse
-from kerbwatt.sources.workbook_files import read_workbook_files
+from kerbwatt.sources.warehouse import SUCCESS_MARKER, Warehouse
+from kerbwatt.sources.workbook_files import file_digests, read_workbook_files
 
 log = logging.getLogger(__name__)
 
@@ -114,7 +115,7 @@ def _run_steps(
     with step("facts"):
         tables, (lookup, closure) = side_by_side(
             warehouse.spark,
-            partial(_load_workbooks, warehouse, _current_files(inputs.workbook_files, offered)),
+            partial(_load_workbooks, warehouse, inputs.workbook_files, offered),
             partial(_load_hierarchy, warehouse, inputs),
         )
     with step("models"):
@@ -139,28 +140,46 @@ def _step(name: str, after_step: Callable[[str], None] | None) -> Iterator[None]
         after_step(name)
 
 
-def _current_files(files: DataFrame, offered: DataFrame) -> DataFrame:
-    """Keep the files of the offered releases that are of the kind they are offered as."""
+def _current_paths(files: DataFrame, offered: DataFrame) -> DataFrame:
+    """Give the paths of the offered releases' files that are of the kind they are offered as."""
     current = offered.selectExpr("release_id", "source AS marker")
-    current = current.replace(WORKBOOK_MARKERS, subset="marker").distinct()
+    current = current.replace(WORKBOOK_MARKERS, subset="marker")
     matches = (release_id("path") == F.col("release_id")) & F.expr("contains(path, marker)")
-    return files.join(current, matches, "left_semi")
+    return files.select("path").join(current, matches, "left_semi")
 
 
-def _load_workbooks(warehouse: Warehouse, files: DataFrame) -> dict[str, DataFrame]:
-    """Make the fact tables hold what ``files`` say, and return them as stored.
+def _load_workbooks(
+    warehouse: Warehouse, landed: DataFrame, offered: DataFrame
+) -> dict[str, DataFrame]:
+    """Make the fact tables hold what the offered files say, and return them as stored.
 
     Decoding is by far the dearest part of a refresh. It is skipped if an earlier run has stored
-    all tables from the very same files, as after a stop or while a faulty release stays pending.
+    all tables from the very same files by the same rules, as after a stop or while a faulty
+    release stays pending. Files are hashed beforehand only if their paths are the same as then.
     """
     outputs = [*FACT_TABLES, QUARANTINE, LOADED_WORKBOOKS]
-    origin = f"_FROM_{fingerprint(files)}_BY_{__version__}"
-    if all(warehouse.has(name, origin) for name in outputs):
+    paths = _current_paths(landed, offered)
+    files = only_keys(landed, paths, "path")
+
+    def origin(rows: DataFrame) -> str:
+        return f"_FROM_{fingerprint(rows)}_BY_{rules_digest()}"
+
+    def all_bear(marker: str) -> bool:
+        return all(warehouse.has(name, marker) for name in outputs)
+
+    evidence = paths, file_digests(files)
+    if all_bear(SUCCESS_MARKER) and all(all_bear(origin(rows)) for rows in evidence):
         log.info("The stored fact tables already come from these workbooks")
     else:
-        _replace_facts(warehouse, Intake(files))
-        for name in outputs:
-            warehouse.mark(name, origin)
+        intake = Intake(files)
+        *markers, _ = side_by_side(
+            warehouse.spark,
+            partial(origin, paths),
+            partial(origin, intake.digests),
+            partial(_replace_facts, warehouse, intake),
+        )
+        for name, marker in product(outputs, markers):
+            warehouse.mark(name, marker)
     return {name: warehouse.read(name, table.schema) for name, table in FACT_TABLES.items()}
 
 

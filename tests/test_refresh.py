@@ -4,8 +4,8 @@ from pathlib import Path
 import pytest
 
 from kerbwatt.plans.dashboard.totals import chargers_rollup
+from kerbwatt.plans.loading import facts
 from kerbwatt.plans.releases import refresh
-from kerbwatt.sources.warehouse import Warehouse
 from tests import brute_force
 from tests.examples import (
     CHARGER_PATH,
@@ -124,8 +124,10 @@ def test_a_failed_run_records_nothing_and_the_next_one_recovers(
     assert files_in(target) == before
 
 
-def test_facts_are_rebuilt_only_if_their_files_changed_or_a_table_is_damaged(spark, tmp_path):
-    data, target = example_inputs(tmp_path / "data"), tmp_path / "warehouse"
+def test_facts_are_rebuilt_only_if_files_or_rules_changed_or_a_table_is_damaged(
+    spark, tmp_path, monkeypatch
+):
+    data, target = example_inputs(tmp_path / "data"), tmp_path / "data"
     never_downloaded = (2, "other page", MONDAY, page_linking("rel-x/evci9001_2023-07.ods"))
     write_tables(
         tmp_path / "data", landing_pages=[*read_rows(data, "landing_pages"), never_downloaded]
@@ -137,17 +139,22 @@ def test_facts_are_rebuilt_only_if_their_files_changed_or_a_table_is_damaged(spa
     assert_same_rows(refresh.full_refresh(spark, data, target), first)
     assert files_in(chargers) == before
 
-    with pytest.raises(Exception, match="halt"):
-        Warehouse(spark, target).replace(
-            "chargers", spark.sql("SELECT int(raise_error('halt')) AS n")
-        )
+    (chargers / "_SUCCESS").unlink()
     assert_same_rows(refresh.full_refresh(spark, data, target), first)
+    assert (chargers / "_SUCCESS").exists()
+
+    correction = facts.Correction("Brook", "2023-07-01", 0.5)
+    monkeypatch.setattr(facts, "CORRECTIONS", (correction,))
+    refresh.full_refresh(spark, data, target)
+    totals = chargers_rollup(spark, str(target)).where("region_ons = 'BRK' AND all_chargers > 0")
+    assert totals.first().fast_chargers == 0.5
 
     shorter = charger_sheets()
     shorter["1a"].pop()
     write_tables(tmp_path / "data", ods_files=[(CHARGER_PATH, MONDAY, ods_of(shorter))])
     refresh.full_refresh(spark, data, target)
     assert len(read_rows(target, "chargers")) == 12
+    assert read_rows(target, "region_lookup") == LOOKUP
 
 
 def test_a_new_vehicle_release_alone_starts_no_refresh(spark, tmp_path):
