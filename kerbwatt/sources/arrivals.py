@@ -23,6 +23,9 @@ def arrivals(spark: SparkSession) -> DataStreamReader:
 
 
 def watch_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read, with the table's declared schema, the Parquet files that arrive in a table's folder."""
+    """Read a table where it lies, with its declared schema: one file, or a folder's arrivals."""
     path = filesystem.literal(table_path(folder, name))
+    if filesystem.is_file(spark, table_path(folder, name)):
+        # A stream takes no path of a single file, but it does take a pattern that matches one.
+        path = table_path(filesystem.literal(folder), f"{{{name}}}")
     return arrivals(spark).schema(SCHEMAS[name]).parquet(path)

@@ -14,7 +14,7 @@ from kerbwatt.sources.batches import BatchTable, KeyedTable
 from kerbwatt.sources.ledger import LEDGER
 from kerbwatt.sources.tables import read_optional_table
 from kerbwatt.sources.warehouse import Warehouse
-from kerbwatt.streaming.runner import catch_up, feed, start_stream
+from kerbwatt.streaming.runner import catch_up, start_stream
 
 
 class NewReleases:
@@ -98,14 +98,13 @@ def stream_new_releases(spark: SparkSession, data_dir: str, target: str | None =
     """Stream the page fetches, and announce each unprocessed charger release once."""
     warehouse = Warehouse(spark, target)
     releases = NewReleases(warehouse, read_optional_table(spark, data_dir, LEDGER))
-    feed(data_dir, ["landing_pages"], warehouse, catch_up(releases.start))
+    catch_up(releases.start, spark, data_dir, "landing_pages")
     return releases.table.read()
 
 
 @job
 def stream_weekly_polls(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stream the page fetches, and count per week those that failed or found no workbook."""
-    warehouse = Warehouse(spark, target)
-    polls = WeeklyPolls(warehouse)
-    feed(data_dir, ["landing_pages"], warehouse, catch_up(polls.start))
+    polls = WeeklyPolls(Warehouse(spark, target))
+    catch_up(polls.start, spark, data_dir, "landing_pages")
     return polls.table.read()

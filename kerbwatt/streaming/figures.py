@@ -14,30 +14,30 @@ from kerbwatt.plans.hierarchy.models import closure_of
 from kerbwatt.registry import job
 from kerbwatt.sources.batches import BatchTable, KeyedTable
 from kerbwatt.sources.warehouse import Warehouse
-from kerbwatt.streaming.runner import catch_up, feed, merge_updates, start_stream
+from kerbwatt.streaming.runner import catch_up, merge_updates, start_stream
 
 
-class AtomicChargers:
-    """Keeps the atomic charger table as figures arrive in any order.
+class AtomicChargerTable:
+    """The atomic charger table, built up from figures that arrive in any order.
 
-    A batch stores the regions and quarters that it withdraws, being above one of its rows, and
-    those of its rows that are not withdrawn. A withdrawal is final, so neither needs rewriting.
+    A batch stores the regions and quarters that it withdraws, being above one of its rows, and the
+    rest of its rows. A withdrawal is final and applies on reading, so no batch reads another.
     """
 
     NAME = "atomic_chargers"
+    ADDED, WITHDRAWN = f"{NAME}_added", f"{NAME}_withdrawn"
     SCHEMA = "region_ons string, quarter date, all_chargers bigint, fast_chargers bigint"
     WITHDRAWALS = "region_ons string, block int, dates bigint"
 
-    def __init__(self, warehouse: Warehouse, closure: DataFrame):
-        self._warehouse = warehouse
-        self._closure = closure
-        self._added = BatchTable(warehouse, f"{self.NAME}_added", self.SCHEMA)
-        self._withdrawn = BatchTable(warehouse, f"{self.NAME}_withdrawn", self.WITHDRAWALS)
+    def __init__(self, warehouse: Warehouse):
+        self._added = BatchTable(warehouse, self.ADDED, self.SCHEMA)
+        self._withdrawn = BatchTable(warehouse, self.WITHDRAWN, self.WITHDRAWALS)
 
-    def start(self, figures: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start following a stream of charger counts."""
-        counts = figures.drop("region_name")
-        return start_stream(counts, self._store, self._warehouse, self.NAME, every)
+    def add(self, closure: DataFrame, figures: DataFrame, batch: int) -> None:
+        """Store a batch of figures."""
+        self._withdrawn.add(batch, covered_dates(figures, closure))
+        withdrawn = self._withdrawn.read_batches([batch]).drop("batch")
+        self._added.add(batch, without_covered(figures, withdrawn))
 
     def read(self) -> DataFrame:
         """Read the table as of the last complete batch."""
@@ -45,9 +45,19 @@ class AtomicChargers:
         withdrawn = unite_dates(self._withdrawn.read_batches(batches).drop("batch"))
         return without_covered(self._added.read_batches(batches).drop("batch"), withdrawn)
 
-    def _store(self, figures: DataFrame, batch: int) -> None:
-        self._withdrawn.add(batch, covered_dates(figures, self._closure))
-        self._added.add(batch, without_covered(figures, unite_dates(self._withdrawn.read())))
+
+class AtomicChargers:
+    """Keeps an ``AtomicChargerTable`` up to date."""
+
+    def __init__(self, warehouse: Warehouse, closure: DataFrame):
+        self._warehouse = warehouse
+        self._closure = closure
+        self.table = AtomicChargerTable(warehouse)
+
+    def start(self, figures: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Start following a stream of charger counts."""
+        counts, store = figures.drop("region_name"), partial(self.table.add, self._closure)
+        return start_stream(counts, store, self._warehouse, self.table.NAME, every)
 
 
 class ChargerLoad:
@@ -78,10 +88,9 @@ def stream_chargers_atomic(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Stream the charger counts, withdrawing a region's rows once a finer region reports."""
-    warehouse = Warehouse(spark, target)
-    atomic = AtomicChargers(warehouse, closure_of(spark, data_dir))
-    feed(data_dir, ["charger_counts"], warehouse, catch_up(atomic.start))
-    return atomic.read()
+    atomic = AtomicChargers(Warehouse(spark, target), closure_of(spark, data_dir))
+    catch_up(atomic.start, spark, data_dir, "charger_counts")
+    return atomic.table.read()
 
 
 @job
@@ -89,7 +98,6 @@ def stream_vehicles_per_charger(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Stream charger and vehicle figures, and give their ratio once both sides are in."""
-    warehouse = Warehouse(spark, target)
-    load = ChargerLoad(warehouse)
-    feed(data_dir, ["charger_counts", "vehicle_counts"], warehouse, catch_up(load.start))
+    load = ChargerLoad(Warehouse(spark, target))
+    catch_up(load.start, spark, data_dir, "charger_counts", "vehicle_counts")
     return load.table.read()

@@ -2,18 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from functools import partial
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from kerbwatt.runtime import short_lived_stages, side_by_side
-from kerbwatt.sources import filesystem
+from kerbwatt.runtime import short_lived_stages
 from kerbwatt.sources.arrivals import watch_table
-from kerbwatt.sources.batches import BatchTable, KeyedTable
-from kerbwatt.sources.tables import SCHEMAS, read_table, table_path
+from kerbwatt.sources.batches import KeyedTable
 from kerbwatt.sources.warehouse import Warehouse
 
 
@@ -52,33 +48,8 @@ def merge_updates(table: KeyedTable, updates: DataFrame, batch: int) -> None:
     table.merge(batch, updates)
 
 
-def feed(
-    data_dir: str, names: Sequence[str], warehouse: Warehouse, run: Callable[..., object]
+def catch_up(
+    start: Callable[..., StreamingQuery], spark: SparkSession, data_dir: str, *names: str
 ) -> None:
-    """Bring a stream up to date with whole input tables, in two runs.
-
-    ``run`` gets one stream per table and must return once it has caught up. The second run resumes
-    from the first one's progress, as does every later call with the same warehouse.
-
-    A table that is a folder is watched where it lies, so each run takes the files that are new. A
-    table that is a single file cannot be watched. It is handed over through a landing folder
-    instead, one half before each run, regardless of the rows' order in time.
-    """
-    spark = warehouse.spark
-    landing = Warehouse(spark, f"{warehouse.root}/landing")
-
-    def stream_of(name: str, half: int) -> DataFrame:
-        if filesystem.is_folder(spark, table_path(data_dir, name)):
-            return watch_table(spark, data_dir, name)
-        rows = read_table(spark, data_dir, name)
-        own_half = (F.xxhash64(*rows.columns) >= 0).cast("int")
-        BatchTable(landing, name, SCHEMAS[name]).add(half, rows.where(own_half == half))
-        return watch_table(spark, landing.root, name)
-
-    for half in (0, 1):
-        run(*side_by_side(spark, *[partial(stream_of, name, half) for name in names]))
-
-
-def catch_up(start: Callable[..., StreamingQuery]) -> Callable[..., object]:
-    """Turn a job's ``start`` into a call that returns once the stream has caught up."""
-    return lambda *streams: start(*streams).awaitTermination()
+    """Give ``start`` a stream of each named table, and wait until it has taken all new files."""
+    start(*[watch_table(spark, data_dir, name) for name in names]).awaitTermination()

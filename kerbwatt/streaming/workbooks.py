@@ -11,19 +11,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kerbwatt.functions.links import release_id
-from kerbwatt.operators.joins import join_skewed
+from kerbwatt.operators.joins import only_keys
 from kerbwatt.plans.history.current import CurrentReleases
 from kerbwatt.plans.loading.facts import FACT_TABLES, facts_from_cells
 from kerbwatt.plans.loading.intake import QUARANTINE_SCHEMA, Intake
-from kerbwatt.plans.loading.layouts import is_workbook
+from kerbwatt.plans.loading.layouts import CHARGER_WORKBOOK, is_workbook
 from kerbwatt.plans.releases.discovery import charger_releases
 from kerbwatt.registry import job
-from kerbwatt.runtime import side_by_side, spread, stage
+from kerbwatt.runtime import side_by_side, stage
 from kerbwatt.sources.batches import BatchTable
 from kerbwatt.sources.ledger import LEDGER, Ledger
 from kerbwatt.sources.tables import read_optional_table, read_table
 from kerbwatt.sources.warehouse import Warehouse
-from kerbwatt.streaming.runner import catch_up, feed, start_stream
+from kerbwatt.streaming.runner import catch_up, start_stream
+
+
+def one_file_per_path(files: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Pick a file for each wanted ``path``. Only if its ``count`` is over 1 are contents sorted."""
+    single = only_keys(files, wanted.where("count = 1"), "path")
+    repeated = only_keys(files, wanted.where("count > 1"), "path")
+    return single.unionByName(repeated.dropDuplicates(["path"]))
 
 
 class WorkbookIngest:
@@ -74,11 +81,11 @@ class WorkbookIngest:
 
     def _load(self, files: DataFrame, batch: int) -> None:
         """Store the rows of the files that are new, and only then each file's status."""
-        arrived = spread(files, "path").dropDuplicates(["path"])
-        new = arrived.join(self._files.read(before=batch), "path", "left_anti")
+        arrived = files.groupBy("path").count()
+        new = stage(arrived.join(self._files.read(before=batch), "path", "left_anti"))
         processed = release_id("path") == F.col("filename")
         wanted = new.where(is_workbook(F.col("path"))).join(self._history, processed, "left_anti")
-        intake = Intake(wanted)
+        intake = Intake(one_file_per_path(files, wanted))
 
         def add_facts(name: str) -> None:
             self.facts[name].add(batch, intake.facts(name))
@@ -109,8 +116,10 @@ class LatestChargers:
         return start_stream(notices, self._store, self._warehouse, self.NAME, every)
 
     def _store(self, notices: DataFrame, batch: int) -> None:
-        announced = join_skewed(self._cells, notices, ["path"], "left_semi")
-        self.current.apply(batch, notices, stage(facts_from_cells(announced, "chargers")))
+        of_chargers = notices.where(F.col("path").contains(CHARGER_WORKBOOK))
+        fresh = stage(self.current.not_outdated(batch, of_chargers))
+        announced = only_keys(self._cells, fresh, "path")
+        self.current.apply(batch, fresh, stage(facts_from_cells(announced, "chargers")))
 
 
 @job
@@ -128,18 +137,14 @@ def stream_ingest_workbooks(
             stops.append(batch)
             raise InterruptedError("Stopped on purpose, to rehearse recovery")
 
-    def run(files: DataFrame) -> None:
-        earlier_stops = len(stops)
-        try:
-            ingest.start(files).awaitTermination()
-        except StreamingQueryException:
-            if len(stops) == earlier_stops:
-                raise
-            ingest.start(files).awaitTermination()
-
     warehouse = Warehouse(spark, target)
     ingest = WorkbookIngest(warehouse, read_optional_table(spark, data_dir, LEDGER), stop_once)
-    feed(data_dir, ["ods_files"], warehouse, run)
+    try:
+        catch_up(ingest.start, spark, data_dir, "ods_files")
+    except StreamingQueryException:
+        if not stops:
+            raise
+        catch_up(ingest.start, spark, data_dir, "ods_files")
     return ingest.report()
 
 
@@ -150,5 +155,5 @@ def stream_latest_chargers(
     """Stream the release notices, and keep the chargers of each page's newest valid workbook."""
     warehouse = Warehouse(spark, target)
     latest = LatestChargers(warehouse, read_table(spark, data_dir, "sheet_cells"))
-    feed(data_dir, ["workbooks"], warehouse, catch_up(latest.start))
+    catch_up(latest.start, spark, data_dir, "workbooks")
     return latest.current.table.read()

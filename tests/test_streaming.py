@@ -23,6 +23,7 @@ from tests.support import (
     ods_of,
     read_rows,
     rows_of,
+    write_tables,
 )
 
 APRIL, JUNE, JULY = date(2023, 4, 1), date(2023, 6, 30), date(2023, 7, 1)
@@ -138,7 +139,7 @@ def test_finer_rows_withdraw_coarser_ones_whichever_come_first(
         return [(code, "A name", quarter, 1, 0) for code, quarter in keys]
 
     def stored() -> list[tuple]:
-        return sorted(rows_of(atomic.read().select("region_ons", "quarter")))
+        return sorted(rows_of(atomic.table.read().select("region_ons", "quarter")))
 
     closure = transitive_closure(frame(spark, "region_lookup", LOOKUP))
     atomic = figures.AtomicChargers(Warehouse(spark, tmp_path), closure)
@@ -195,4 +196,13 @@ def test_a_folder_is_read_in_place_and_late_files_are_picked_up(
 
     assert_matches_definition(job(spark, data, target), job.__name__, awkward_dir)
     assert len(list(target.glob("progress/*/commits/[0-9]"))) >= 3
-    assert not (target / "landing" / folder.name).exists()
+
+
+def test_a_single_file_is_streamed_where_it_lies_and_only_once(spark, tmp_path):
+    fetch = (1, "page", datetime(2025, 1, 8), None)
+    data = write_tables(tmp_path / "odd [name]", landing_pages=[fetch], region_lookup=LOOKUP)
+    for _ in range(2):
+        polls = fetches.stream_weekly_polls(spark, data, tmp_path / "target")
+        assert rows_of(polls) == [(date(2025, 1, 6), 1, 1, 1, 0)]
+    assert len(list(tmp_path.glob("target/progress/*/commits/[0-9]"))) == 1
+    assert not list(tmp_path.glob("target/**/landing_pages.parquet"))
