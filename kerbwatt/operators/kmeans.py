@@ -6,8 +6,6 @@ empty. This one starts from equal bands of the points and adds up in exact decim
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,32 +15,34 @@ from kerbwatt.runtime import checkpoint
 Centres = list[list[float]]
 
 
-def kmeans(
-    rows: DataFrame, point: str, clusters: int, max_passes: int = 20, tolerance: float = 0.05
-) -> DataFrame:
+def kmeans(rows: DataFrame, point: str, clusters: int) -> DataFrame:
     """Add ``cluster`` and the ``distance`` from the array column ``point`` to its cluster's mean.
 
     No cluster is empty, and there are fewer only if there are fewer distinct points. The passes
-    end once no mean moves farther than ``tolerance``. Only the means ever leave the executors.
+    go on until no point changes its cluster. Only the centres ever leave the executors.
     """
     rows = checkpoint(rows)
-    start = _means(_in_bands(rows, point, clusters), point)
-    assigned, centres = None, start
-    for _ in range(max_passes):
-        candidate = rows.withColumn("cluster", _nearest(point, centres))
-        means = _means(candidate, point)
-        if len(means) < len(start):
-            break
-        moved = max(map(math.dist, means, centres), default=0.0)
-        assigned, centres = candidate, means
-        if moved <= tolerance:
+    centres, tried = _means(_in_bands(rows, point, clusters), point), []
+    while True:
+        tried.append(centres)
+        assigned = rows.withColumn("cluster", _nearest(point, centres)["cluster"])
+        means = _means(assigned, point)
+        # Rounding could make two assignments alternate, so any return to earlier means ends it.
+        if means in tried:
             break
-    if assigned is None:
-        assigned = rows.join(_in_bands(rows, point, clusters), point)
-    own_centre = F.get(_literal(centres), F.col("cluster"))
+        centres = _reseeded(rows, point, means, len(centres))
+    own_centre = F.get(_literal(means), F.col("cluster"))
     return assigned.withColumn("distance", F.sqrt(_squared_distance(point, own_centre)))
 
 
+def _reseeded(rows: DataFrame, point: str, centres: Centres, wanted: int) -> Centres:
+    """Restart each cluster that has emptied at the point that lies farthest from all centres."""
+    while len(centres) < wanted:
+        farthest = F.max(F.struct(_nearest(point, centres)["gap"], point))[point]
+        centres = [*centres, rows.agg(farthest).first()[0]]
+    return centres
+
+
 def _in_bands(rows: DataFrame, point: str, clusters: int) -> DataFrame:
     """Cut the distinct points, ordered by the sum of their coordinates, into equal bands."""
     height = F.aggregate(point, F.lit(0.0), lambda total, coordinate: total + coordinate)
@@ -76,8 +76,9 @@ def _squared_distance(point: str, centre: Column) -> Column:
 
 
 def _nearest(point: str, centres: Centres) -> Column:
-    options = F.transform(
-        _literal(centres),
-        lambda centre, index: F.struct(_squared_distance(point, centre), index.alias("cluster")),
-    )
-    return F.array_min(options)["cluster"]
+    """Give the nearest centre's number as ``cluster``, and its squared distance as ``gap``."""
+
+    def option(centre: Column, index: Column) -> Column:
+        return F.struct(_squared_distance(point, centre).alias("gap"), index.alias("cluster"))
+
+    return F.array_min(F.transform(_literal(centres), option))

@@ -33,6 +33,11 @@ STRAY_FACTOR = 2
 STRAY_SLACK = 3
 
 
+def _usable_count() -> Column:
+    """Give ``all_chargers``, or null where a negative number marks it as withheld."""
+    return F.when(F.col("all_chargers") >= 0, F.col("all_chargers"))
+
+
 def _binned(value: Column, limit: float) -> Column:
     return F.rint(F.least(F.greatest(value, F.lit(-limit)), F.lit(limit)) * 1000) / 1000
 
@@ -96,7 +101,7 @@ def filled_charger_counts(chargers: DataFrame, hide: str | None = None) -> DataF
     counts = stage(
         chargers.dropna(subset=REGION_QUARTER)
         .groupBy(*REGION_QUARTER)
-        .agg(F.expr("max(all_chargers) FILTER (WHERE all_chargers >= 0) AS actual"))
+        .agg(F.max(_usable_count()).alias("actual"))
         .withColumn("known", known)
         .withColumns({"earlier": nearest("lag"), "later": nearest("lead")})
         .selectExpr(
@@ -141,7 +146,7 @@ def _monthly_growth(counts: DataFrame) -> float:
     steps = counts.where("actual > 0 AND known_before.actual > 0").selectExpr(
         "try_divide(ln(actual / known_before.actual),"
         " months_between(quarter, known_before.quarter)) AS growth",
-        "least(actual, known_before.actual, 100) AS weight",
+        "ceil(least(actual, known_before.actual, 100)) AS weight",
     )
     median = F.percentile(_binned(F.col("growth"), limit=0.5), 0.5, F.col("weight"))
     return steps.dropna().agg(median).first()[0] or 0.0
@@ -152,10 +157,11 @@ def totals_with_estimates(
 ) -> DataFrame:
     """Total the finest rows' ``reported`` chargers, and next to them those ``estimated`` for gaps.
 
-    Only a region whose rows for a date are all null takes an estimate. ``unfilled_areas`` counts
-    the gaps for which there is none, so a total with any of them is still too low.
+    A region takes an estimate if its counts for a date are all null or negative, just as one is
+    made then. ``unfilled_areas`` counts the gaps without one, which leave a total still too low.
     """
-    own = own_charger_totals(chargers).join(estimates, REGION_QUARTER, "left")
+    usable = chargers.withColumn("all_chargers", _usable_count())
+    own = own_charger_totals(usable).join(estimates, REGION_QUARTER, "left")
     figures = own.selectExpr(
         *REGION_QUARTER,
         "nvl(all_chargers, 0) AS reported",
