@@ -1,13 +1,17 @@
--- uses: published_pairs, region_closure
+-- uses: quarterly_chargers, quarterly_vehicles, region_closure
 WITH inside AS (
-    SELECT ancestor_ons, region_ons, quarter, chargers,
+    SELECT ancestor_ons, v.region_ons, v.quarter, vehicles, chargers,
            greatest(ceil(vehicles / 10) - chargers, 0) AS needed
-    FROM published_pairs JOIN region_closure ON descendant_ons = region_ons
-    WHERE chargers >= 0
+    FROM quarterly_vehicles v
+    JOIN region_closure ON descendant_ons = v.region_ons
+    LEFT JOIN quarterly_chargers c
+           ON c.region_ons = v.region_ons AND c.quarter = date_trunc('quarter', v.quarter)
 )
 SELECT ancestor_ons AS region_ons, quarter, count(*) AS areas,
-       count(*) FILTER (needed > 0) AS areas_short, sum(chargers)::BIGINT AS chargers,
-       sum(needed)::BIGINT AS chargers_needed
+       count(*) FILTER (needed > 0) AS areas_short, count(*) - count(chargers) AS areas_unknown,
+       sum(if(chargers IS NULL, 0, vehicles))::BIGINT AS vehicles_assessed,
+       sum(if(chargers IS NULL, vehicles, 0))::BIGINT AS vehicles_unassessed,
+       sum(chargers)::BIGINT AS chargers, sum(needed)::BIGINT AS chargers_needed
 FROM inside i
 WHERE NOT EXISTS (
     FROM inside f

@@ -5,12 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbwatt.functions.dates import quarter_end
 from kerbwatt.operators.atomize import atomize, roll_up
+from kerbwatt.operators.closure import PAIR
 from kerbwatt.operators.ranking import with_neighbours
-from kerbwatt.plans.dashboard.figures import REGION_QUARTER, read_published_pairs
+from kerbwatt.plans.dashboard.figures import (
+    REGION_QUARTER,
+    quarterly_chargers,
+    quarterly_vehicles,
+    read_published_pairs,
+)
 from kerbwatt.plans.hierarchy.models import closure_of
 from kerbwatt.registry import job
-from kerbwatt.runtime import side_by_side, stage
+from kerbwatt.runtime import side_by_side
+from kerbwatt.sources.tables import read_table
 
 # The usual planning guideline: one public charger for every ten plug-in vehicles.
 TARGET_VEHICLES_PER_CHARGER = 10
@@ -40,19 +48,36 @@ def nearest_peers(pairs: DataFrame) -> DataFrame:
     )
 
 
+def mark_overlaps(peers: DataFrame, closure: DataFrame) -> DataFrame:
+    """Add ``is_nested``: whether one of the two lies inside the other, and so is no true peer."""
+    pairs = closure.select(*PAIR).union(closure.select(*reversed(PAIR))).distinct()
+    nested = pairs.toDF("region_ons", "peer_ons").withColumn("is_nested", F.lit(True))
+    marked = peers.join(nested, ["region_ons", "peer_ons"], "left")
+    return marked.select(*peers.columns, F.isnotnull("is_nested").alias("is_nested"))
+
+
 def shortfalls(
-    pairs: DataFrame, closure: DataFrame, target: int = TARGET_VEHICLES_PER_CHARGER
+    chargers: DataFrame,
+    vehicles: DataFrame,
+    closure: DataFrame,
+    target: int = TARGET_VEHICLES_PER_CHARGER,
 ) -> DataFrame:
-    """Total the chargers that the finest areas lack for one per ``target`` vehicles.
+    """Total the chargers that the finest vehicle areas lack for one per ``target`` vehicles.
 
     The need is worked out per area and then summed, since a surplus in one town is of no use to
-    the motorists of another.
+    the motorists of another. An area without a usable charger count cannot be assessed. It counts
+    in ``areas_unknown`` and ``vehicles_unassessed``, and makes ``chargers_needed`` a lower bound.
     """
+    counts = quarterly_chargers(chargers).withColumn("quarter", quarter_end("quarter"))
+    finest = atomize(quarterly_vehicles(vehicles), closure)
     needed = F.greatest(F.ceil(F.col("vehicles") / target) - F.col("chargers"), F.lit(0))
-    areas = atomize(pairs.where("chargers >= 0"), closure).select(
+    areas = finest.join(counts, REGION_QUARTER, "left").select(
         *REGION_QUARTER,
         F.lit(1).alias("areas"),
         (needed > 0).cast("int").alias("areas_short"),
+        F.expr("int(chargers IS NULL) AS areas_unknown"),
+        F.expr("nvl2(chargers, vehicles, 0) AS vehicles_assessed"),
+        F.expr("nvl2(chargers, 0, vehicles) AS vehicles_unassessed"),
         "chargers",
         needed.alias("chargers_needed"),
     )
@@ -62,15 +87,19 @@ def shortfalls(
 @job
 def peer_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each region's chargers with those of the region whose fleet is most like its own."""
-    return nearest_peers(read_published_pairs(spark, data_dir))
+    peers, closure = side_by_side(
+        spark,
+        lambda: nearest_peers(read_published_pairs(spark, data_dir)),
+        lambda: closure_of(spark, data_dir),
+    )
+    return mark_overlaps(peers, closure)
 
 
 @job
 def charger_shortfall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the chargers that each region must add for all its areas to meet the guideline."""
-    pairs, closure = side_by_side(
-        spark,
-        lambda: stage(read_published_pairs(spark, data_dir)),
-        lambda: closure_of(spark, data_dir),
+    return shortfalls(
+        read_table(spark, data_dir, "charger_counts"),
+        read_table(spark, data_dir, "vehicle_counts"),
+        closure_of(spark, data_dir),
     )
-    return shortfalls(pairs, closure)

@@ -79,6 +79,8 @@ def pickup_delays(catalogue: DataFrame, fetches: DataFrame, ledger: DataFrame) -
     """Give the days from each workbook's publication until it was seen, downloaded and processed.
 
     A step that left no trace, such as a release that no logged fetch links to, gives null.
+    ``log_has_gap`` marks a release that was downloaded before any logged fetch showed it, so that
+    its ``days_until_seen`` overstates the delay.
     """
     sightings = (
         workbook_sightings(fetches)
@@ -89,11 +91,12 @@ def pickup_delays(catalogue: DataFrame, fetches: DataFrame, ledger: DataFrame) -
         f"datediff({step}_at, published_at) AS days_until_{step}"
         for step in ("seen", "landed", "processed")
     ]
+    gap = "nvl(seen_at > landed_at, false) AS log_has_gap"
     return (
         catalogue.withColumn("release_id", release_id("path"))
         .join(sightings, ["url", "release_id"], "left")
         .join(ledger, F.expr("release_id = filename"), "left")
-        .selectExpr("path", "url", "published_at", *delays)
+        .selectExpr("path", "url", "published_at", *delays, gap)
     )
 
 
