@@ -10,6 +10,8 @@ LONG_MONTHS = (
     "january|february|march|april|may|june|july|august|september|october|november|december"
 )
 YEAR = "(?!0000)[0-9]{4}"
+_DAY = "(?:0?[1-9]|[12][0-9]|3[01])"
+_TIME = "(?:[T ][0-9]{2}:[0-9:.]+Z?)?"
 
 
 def _whole_match(text: Column | str, pattern: str) -> Column:
@@ -42,21 +44,29 @@ def parse_quarter_end(label: Column | str) -> Column:
 
 
 def guess_period(label: Column | str) -> Column:
-    """Find a month or quarter in a freely written label, and give its first day.
+    """Read a label that is nothing but a freely written period, and give its month's first day.
 
-    This reads ``Sept 2023``, ``Jan-2024 (25kW+)``, ``2023-10``, ``Q3 2024`` and ``2024-Q3``.
+    This reads ``Sept 2023``, ``Jan-24 (25kW+)``, ``October 31, 2023``, ``31/10/2023``, ``2023-10``,
+    ``Q3 2024`` and ``2024-Q3``. It refuses ``% change since Apr-23``, and also ``October 31``, in
+    which the number may be a day or a year.
     """
-    named = rf"(?i)\b({SHORT_MONTHS})[a-z]*\W*(?:19|20)?([0-9]{{2}})\b"
-    numeric = rf"\b{YEAR}-[0-9]{{2}}\b"
-    quarter = rf"(?i)\b({YEAR})\W*Q([1-4])\b|\bQ([1-4])\W*({YEAR})\b"
+    bare = F.trim(F.regexp_replace(label, r"(?U)(?:\([^)]*\)|\s)+", " "))
+    month = f"(?=(?:{LONG_MONTHS}|sept|{SHORT_MONTHS})(?![a-z]))([a-z]{{3}})[a-z]*\\.?"
+    day = f"{_DAY}(?:st|nd|rd|th)?"
 
     def respelt(pattern: str, spelling: str) -> Column:
-        return F.regexp_replace(F.regexp_substr(label, F.lit(pattern)), pattern, spelling)
+        whole = rf"(?i)\A(?:{pattern})\z"
+        return F.regexp_replace(F.regexp_substr(bare, F.lit(whole)), whole, spelling)
 
+    named = respelt(f"(?:{day}[ -])?{month}(?: {day})?,?[ /-]+({YEAR})", "$1 $2")
+    numbered = respelt(f"(?:{_DAY}[/.-])?0?([1-9]|1[0-2])[/.-]({YEAR})", "$1 $2")
+    quarter = respelt(f"({YEAR})[ /-]*Q([1-4])|Q([1-4])[ /-]*({YEAR})", "$1$4 Q$2$3")
     return F.coalesce(
-        parse_short_month(respelt(named, "$1-$2")),
-        parse_iso_month(respelt(numeric, "$0-01")),
-        quarter_start(parse_quarter_end(respelt(quarter, "$1$4 Q$2$3"))),
+        F.try_to_date(named, "MMM yyyy"),
+        parse_short_month(respelt(f"(?:{day}[ -])?{month} ?['/-] ?([0-9]{{2}})", "$1-$2")),
+        F.try_to_date(numbered, "M yyyy"),
+        parse_iso_month(respelt(f"({YEAR}-[0-9]{{2}})(?:-{_DAY}{_TIME})?", "$1-01")),
+        quarter_start(parse_quarter_end(quarter)),
     )
 
 

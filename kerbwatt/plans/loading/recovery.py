@@ -36,7 +36,9 @@ LABEL_WORDS = {
     "sort_order": r"sort",
 }
 # Headers that stand for a period without naming it.
-UNNAMED_PERIOD = r"(?i)\b(latest|current|newest)\b"
+UNNAMED_PERIOD = r"(?i)\A(latest|current|newest)( (period|quarter|month|figures?))?( ?\(.*\))?\z"
+# The layouts spell years with two digits, which stand for these.
+SPELLABLE_YEARS = (1969, 2068)
 MEASURES = ("all_chargers", "fast_chargers", "chargers", "vehicles")
 CATEGORIES = ("speed", "location", "area_type", "fuel_type")
 
@@ -129,12 +131,16 @@ def _period_of_column(text: Column, index: Column) -> Column:
         near, far = F.get("named", index + direction), F.get("named", index + 2 * direction)
         return F.add_months(near, F.months_between(near, far).cast("int"))
 
-    implied = F.when(text.rlike(UNNAMED_PERIOD), F.coalesce(continued(-1), continued(1)))
+    is_unnamed = strip_brackets(text).rlike(UNNAMED_PERIOD)
+    implied = F.when(is_unnamed, F.coalesce(continued(-1), continued(1)))
     return F.coalesce(F.get("named", index), implied)
 
 
 def _usual_header(layout: Layout) -> Column:
-    """Respell a header row's labels and periods the way the layout expects them."""
+    """Respell a header row's labels and periods the way the layout expects them.
+
+    A header that would repeat another column's period is more likely misread, and is left alone.
+    """
     spelling = "yyyy 'Q'Q" if layout is VEHICLES else "MMM-yy"
 
     def respell(text: Column, period: Column) -> Column:
@@ -142,7 +148,9 @@ def _usual_header(layout: Layout) -> Column:
         if isinstance(layout, PeriodRows):
             return F.coalesce(*labels, text)
         readable = F.when(layout.period(text, F.lit(False)).isNotNull(), text)
-        return F.coalesce(readable, F.date_format(period, spelling), *labels, text)
+        is_unique = F.size(F.array_remove("dated", period)) == F.size("dated") - 1
+        is_safe = is_unique & F.year(period).between(*SPELLABLE_YEARS)
+        return F.coalesce(readable, F.when(is_safe, F.date_format(period, spelling)), *labels, text)
 
     return F.zip_with("printed", "dated", respell)
 

@@ -54,7 +54,12 @@ CASES = {
         "2023-10-15": date(2023, 10, 1),
         "q3 2024": date(2024, 7, 1),
         "2024-Q3": date(2024, 7, 1),
-        **dict.fromkeys(["Latest", "Total", "2023-13"]),
+        **dict.fromkeys(
+            ["October 31, 2023", "31st Oct 2023", "31/10/2023", "1-Oct-23", "10/2023", "Oct. '23"],
+            date(2023, 10, 1),
+        ),
+        **dict.fromkeys(["Latest", "Total", "2023-13", "October 31", "10/31/2023", "Octo-23"]),
+        **dict.fromkeys(["% change since Apr-23", "Market 25", "Market-25", "Q3 2024 growth"]),
     },
     release_id: {
         "https://files.example/media/r1/a.ods?x=1": "r1",

@@ -1,3 +1,5 @@
+from datetime import date
+
 from kerbwatt.plans.loading.facts import FACT_TABLES
 from kerbwatt.plans.loading.recovery import recover_drifted_layouts
 from tests.examples import CHARGER_PATH, VEHICLE_PATH, charger_sheets, vehicle_sheets
@@ -50,6 +52,22 @@ def test_drifted_workbooks_give_the_tables_of_their_originals(spark, tmp_path):
     } < set(read_rows(tmp_path, "layout_repairs"))
 
 
+def test_a_header_that_is_no_period_of_its_own_gives_no_figures(spark, tmp_path):
+    refused = ["% change since Apr-23", "Market 25", "January 2024", "Change since latest"]
+    cells = [
+        cell
+        for header in [*refused, "April 30, 2024"]
+        for cell in cells_of(f"{header}/evci9001_", with_third_period(charger_sheets(), header))
+    ]
+
+    figures = recover_drifted_layouts(spark, write_tables(tmp_path, sheet_cells=cells), tmp_path)
+
+    latest = figures.where("table_name = 'urban_rural'").groupBy("path").agg({"period": "max"})
+    assert rows_of(latest) == [("April 30, 2024/evci9001_", date(2024, 4, 1))]
+    reasons = [(f"{header}/evci9001_", "6a", "bad_period") for header in refused]
+    assert_same_rows(read_rows(tmp_path, "recovered_quarantine"), reasons)
+
+
 def test_missing_sheets_cost_only_their_own_figures(spark, tmp_path):
     sheets = charger_sheets()
     del sheets["2b"], sheets["5"]
