@@ -9,6 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from kerbwatt.plans.publishing.relational import rebuild_models
 from kerbwatt.plans.releases.refresh import RefreshError
 from kerbwatt.registry import all_jobs
 from kerbwatt.runtime import short_lived_stages
@@ -19,6 +20,7 @@ from kerbwatt.sources.tables import SourceError, read_optional_table
 from kerbwatt.sources.warehouse import Warehouse
 from kerbwatt.sources.workbook_files import watch_workbook_folder
 from kerbwatt.streaming.workbooks import WorkbookIngest
+from kerbwatt.views import create_views
 
 log = logging.getLogger("kerbwatt")
 
@@ -64,6 +66,10 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("--every", help="keep looking at this interval, such as '1 hour'")
     watch.set_defaults(command=_watch)
 
+    models = commands.add_parser("models", help="Rebuild the models inside the DB_* database.")
+    models.add_argument("--output", help=OUTPUT_OPTION)
+    models.set_defaults(command=_rebuild_models)
+
     sql = commands.add_parser("sql", help="Run a SQL query over the tables of a warehouse.")
     sql.add_argument("warehouse", help="folder that jobs have stored tables in")
     sql.add_argument("query", help="a Spark SQL query that calls the tables by their names")
@@ -81,9 +87,18 @@ def _run(options: argparse.Namespace) -> None:
         _deliver(options.job(spark, options.data_dir, **settings), options.output)
 
 
+def _rebuild_models(options: argparse.Namespace) -> None:
+    database = Database.from_environment()
+    if database is None:
+        raise DatabaseError("Name a database with DB_URL, or with DB_HOST, DB_USER and DB_PASSWORD")
+    spark = build_session()
+    with short_lived_stages(spark):
+        _deliver(rebuild_models(spark, database), options.output)
+
+
 def _query(options: argparse.Namespace) -> None:
     spark = build_session()
-    log.info("Tables: %s", ", ".join(Warehouse(spark, options.warehouse).create_views()))
+    log.info("Tables: %s", ", ".join(create_views(Warehouse(spark, options.warehouse))))
     _deliver(spark.sql(options.query), options.output)
 
 

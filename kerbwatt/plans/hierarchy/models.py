@@ -46,6 +46,18 @@ def atomic_vehicles(vehicles: DataFrame, closure: DataFrame) -> DataFrame:
     return atomize(vehicles.select("region_ons", "quarter", "fuel_type", "vehicles"), closure)
 
 
+def model_tables(
+    lookup: DataFrame, chargers: DataFrame, vehicles: DataFrame, closure: DataFrame
+) -> dict[str, DataFrame]:
+    """Give the rows of the four models by name."""
+    return {
+        "region_closure": closure.select(*PAIR),
+        "filtered_hierarchy": level_table(lookup),
+        "chargers_atomic": atomic_chargers(chargers, closure),
+        "evs_atomic": atomic_vehicles(vehicles, closure),
+    }
+
+
 def store_models(
     warehouse: Warehouse,
     lookup: DataFrame,
@@ -54,14 +66,7 @@ def store_models(
     closure: DataFrame,
 ) -> dict[str, DataFrame]:
     """Rebuild the four model tables on the lookup's closure, and return them as stored."""
-    return warehouse.replace_all(
-        {
-            "region_closure": closure.select(*PAIR),
-            "filtered_hierarchy": level_table(lookup),
-            "chargers_atomic": atomic_chargers(chargers, closure),
-            "evs_atomic": atomic_vehicles(vehicles, closure),
-        }
-    )
+    return warehouse.replace_all(model_tables(lookup, chargers, vehicles, closure))
 
 
 def closure_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,5 +122,5 @@ def _summary(model: str, table: DataFrame) -> DataFrame:
         f"'{model}' AS model",
         "count(*) AS row_count",
         f"count(DISTINCT {code}) AS region_count",
-        f"bigint(sum({MODEL_MEASURES[model]})) AS measure_sum",
+        f"try_cast(sum({MODEL_MEASURES[model]}) AS bigint) AS measure_sum",
     )

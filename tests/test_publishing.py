@@ -5,8 +5,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from kerbwatt.cli import main
+from kerbwatt.plans.publishing import relational
 from kerbwatt.plans.publishing.quarters import reload_quarters, store_by_quarter
-from kerbwatt.sources.database import Database, DatabaseError
+from kerbwatt.sources.database import Database, DatabaseError, page_ranges
 from kerbwatt.sources.warehouse import Warehouse
 from tests.support import assert_same_rows, frame, rows_of
 
@@ -77,6 +79,65 @@ def test_settings_come_from_the_environment_and_are_not_shown():
         Database.from_environment({"DB_HOST": "db.example"})
 
 
+def test_a_postgresql_url_is_split_into_an_address_and_a_login():
+    # These credentials are made up for the test.
+    url = "postgresql://loader:made%40up@db.example/stats?sslmode=require"
+    database = Database.from_environment({"DB_URL": url, "DB_CONNECTIONS": "32"})
+    assert database.url == "jdbc:postgresql://db.example/stats?sslmode=require"
+    assert database.properties == {"user": "loader", "password": "made@up"}
+    assert database.connections == 32
+    with_port = Database.from_environment({"DB_URL": "postgresql://a:b@db.example:6543/stats"})
+    assert with_port.url == "jdbc:postgresql://db.example:6543/stats"
+    for unfit in ({"DB_URL": "db"}, {"DB_USER": "a"}, {"DB_URL": url, "DB_CONNECTIONS": "0"}):
+        with pytest.raises(DatabaseError):
+            Database.from_environment(unfit)
+
+
+def test_page_ranges_leave_no_row_out():
+    low, high = "'(3,0)'", "'(6,0)'"
+    expected = [f"ctid < {low}", f"ctid >= {low} AND ctid < {high}", f"ctid >= {high}"]
+    assert page_ranges(10, 3) == expected
+    assert page_ranges(2, 3) == page_ranges(10, 1) == []
+
+
+def test_models_are_rebuilt_in_a_database_that_others_filled(spark, database, monkeypatch):
+    def execute(*statements: str) -> None:
+        with closing(spark._jvm.java.sql.DriverManager.getConnection(database.url)) as session:
+            for statement in statements:
+                session.createStatement().execute(statement.replace("TEXT", "VARCHAR(40)"))
+
+    def table_count() -> int:
+        return spark.read.jdbc(database.url, "sys.systables").where("tabletype = 'T'").count()
+
+    execute(
+        "CREATE TABLE region_lookup (region_ons TEXT, region_name TEXT, parent TEXT,"
+        " parent_ons TEXT)",
+        "INSERT INTO region_lookup VALUES ('A', 'Top', NULL, NULL), ('B', 'Ŵyn', 'Top', 'A')",
+        "CREATE TABLE chargers (region_ons TEXT, region_name TEXT, quarter TIMESTAMP,"
+        " all_chargers DOUBLE, fast_chargers INT)",
+        "INSERT INTO chargers VALUES ('A', NULL, '2023-03-31 12:00:00', 2.5, 1),"
+        " ('B ', NULL, '2023-03-31 12:00:00', 1, NULL)",
+    )
+    with pytest.raises(DatabaseError, match="ev_registrations is missing"):
+        relational.rebuild_models(spark, database)
+    execute(
+        "CREATE TABLE ev_registrations (region_ons TEXT, quarter DATE, fuel_type TEXT,"
+        " vehicles INT)"
+    )
+    with monkeypatch.context() as patch, pytest.raises(relational.ModelError) as failure:
+        broken = {"evs_atomic": spark.sql("SELECT int(raise_error('halt')) AS n")}
+        patch.setattr(relational, "model_tables", lambda *_: broken)
+        relational.rebuild_models(spark, database)
+    assert (failure.value.model, table_count()) == ("evs_atomic", 3)
+
+    monkeypatch.setenv("DB_URL", database.url)
+    assert main(["models"]) == 0
+
+    assert table_count() == 7
+    atomic = spark.read.jdbc(database.url, "chargers_atomic")
+    assert_same_rows(atomic, [("A", MARCH, 2.5, 1), ("B ", MARCH, 1.0, None)])
+
+
 def test_reloading_a_quarter_leaves_the_other_folders_untouched(spark, tmp_path):
     warehouse, folder = Warehouse(spark, tmp_path), tmp_path / "t.parquet"
     others = [("b", MARCH, "x", 1), ("a", MARCH, "y", 2), ("a", MARCH, "x", 3), ("a", None, "x", 4)]
