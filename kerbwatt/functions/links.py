@@ -75,6 +75,11 @@ def release_id(link: Column | str) -> Column:
     return F.try_element_at(F.split(link, "/"), F.lit(-2))
 
 
+def without_query(link: Column | str) -> Column:
+    """Cut a link before its query or fragment."""
+    return F.regexp_replace(link, r"(?s)[?#].*", "")
+
+
 def file_path(link: Column | str) -> Column:
     """Give the ``<release id>/<name>`` under which a link's file is kept, without any query."""
-    return F.substring_index(F.regexp_replace(link, r"(?s)[?#].*", ""), "/", -2)
+    return F.substring_index(without_query(link), "/", -2)
