@@ -130,7 +130,8 @@ class Codec:
         tokens = self.tokens.take(pa.array(ids, mask=(ids < 0) | (ids >= len(self.tokens))))
         offsets = offsets_of(lists.value_lengths().to_numpy())
         if tokens.null_count:
-            offsets = offsets_of(run_sums(tokens.is_valid().to_numpy(zero_copy_only=False), offsets))
+            is_known = tokens.is_valid().to_numpy(zero_copy_only=False)
+            offsets = offsets_of(run_sums(is_known, offsets))
         tokens = list_array(tokens.drop_null(), offsets)
         if not self.restores_bytes:
             return pc.binary_join(tokens, b" ").view(pa.string())

@@ -23,7 +23,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _downward(pairs: DataFrame) -> DataFrame:
     ends = pairs.toDF("a", "b").where(F.col("a") != F.col("b"))
-    return ends.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).distinct()
+    return ends.select(F.greatest("a", "b"), F.least("a", "b")).toDF("node", "root").distinct()
 
 
 def _are_stars(edges: DataFrame) -> bool:

@@ -78,11 +78,10 @@ def contained_items(
     pairs = found.select("doc_id", "versions", _shingles(shingle_words).alias("held")).select(
         "doc_id", "held", F.explode("versions").alias("version")
     )
-    details = signed.select("version", "item_id", "shingles", "size", "needed")
-    counted = lookup(pairs, details, "version", ["doc_id"]).select(
-        "doc_id", "item_id", (F.size(F.array_intersect("held", "shingles")) / F.col("size")).alias("share")
-    )
-    best = counted.groupBy("doc_id", "item_id").agg(F.max("share").alias("containment"))
+    details = signed.select("version", "item_id", "shingles", "size")
+    share = F.size(F.array_intersect("held", "shingles")) / F.col("size")
+    compared = lookup(pairs, details, "version", ["doc_id"])
+    best = compared.groupBy("doc_id", "item_id").agg(F.max(share).alias("containment"))
     return best.where(F.col("containment") >= threshold)
 
 

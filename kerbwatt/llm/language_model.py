@@ -61,7 +61,8 @@ class Tokens(NamedTuple):
         starts, ends = (np.insert(edge, words.offsets[1:], 0) for edge in words[:2])
         last = np.maximum(ends - _ENDING_BYTES, starts)
         ending = mix(texts.eights[last] & LOW_BYTES[ends - last]) >> 48
-        return cls(texts.hashes(starts, ends).view(np.int64), ending.view(np.int64), words.counts + 1)
+        hashes = texts.hashes(starts, ends)
+        return cls(hashes.view(np.int64), ending.view(np.int64), words.counts + 1)
 
 
 class Lexicon(NamedTuple):
@@ -101,10 +102,10 @@ def train_language_model(
 
     The pass has ``exchanges`` parts. In each, all tasks descend from the same weights on their own
     rows, and their changes are merged. There are ``classes`` classes of as many symbols, and
-    ``table_rows * classes`` weights. Tasks also hold the ``lexicon_size`` most frequent tokens; that
-    saves joining them, and doesn't change the model. The weights depend a little on how the rows
-    are partitioned. A null text is empty, a repeated row counts again, and no rows give a uniform
-    model.
+    ``table_rows * classes`` weights. Tasks also hold the ``lexicon_size`` most frequent tokens;
+    that saves joining them, and doesn't change the model. The weights depend a little on how the
+    rows are partitioned. A null text is empty, a repeated row counts again, and no rows give a
+    uniform model.
     """
     if classes < 2 or classes % 2 or exchanges < 1:
         raise ValueError("classes must be an even number, and exchanges at least one")
@@ -117,7 +118,8 @@ def train_language_model(
     ranked = vocabulary.sort(F.desc("count"), "token")
     top = ranked.limit(max(lexicon_size, symbols // 2)).toArrow()
     own = min(symbols // 2, len(top))
-    lexicon = Lexicon(pd.Index(top["token"].to_numpy()), top["count"].to_numpy(), own, symbols - own)
+    tokens = pd.Index(top["token"].to_numpy())
+    lexicon = Lexicon(tokens, top["count"].to_numpy(), own, symbols - own)
 
     # Every shared symbol keeps room for one token that has not been seen.
     mass = np.concatenate([lexicon.counts[:own], np.zeros(symbols - own)]) + SMOOTHING
@@ -202,8 +204,8 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         order = np.argsort(tokens.hash)
         cuts = boundaries(changes(tokens.hash[order]))
         first = order[cuts[:-1]]
-        ending = tokens.ending[first].astype(np.int32)
-        yield pa.record_batch({"token": tokens.hash[first], "ending": ending, "count": np.diff(cuts)})
+        token, ending = tokens.hash[first], tokens.ending[first].astype(np.int32)
+        yield pa.record_batch({"token": token, "ending": ending, "count": np.diff(cuts)})
 
 
 def _learn(

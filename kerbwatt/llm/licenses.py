@@ -72,7 +72,7 @@ def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
     texts = distinct_documents(ids_and_texts(docs))
     canonical = texts.select("doc_id", canonical_lines(F.col("text")).alias("lines"))
     parts = F.array_union(F.split("lines", "\n\n"), F.split("lines", "\n"))
-    hashed = canonical.select("doc_id", _digest(F.col("lines")).alias("digest"), parts.alias("parts"))
+    hashed = canonical.withColumns({"digest": _digest(F.col("lines")), "parts": parts})
     units = F.array_prepend(F.transform("parts", _digest), F.col("digest"))
     each = hashed.select("doc_id", "digest", F.explode_outer(units).alias("unit"))
 

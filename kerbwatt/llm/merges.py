@@ -77,7 +77,8 @@ class Merges:
         """Merge within fragments, in place: a symbol that its left neighbour absorbs becomes -1."""
         lengths = np.diff(offsets)
         is_short = lengths <= _SHORT_FRAGMENT
-        self._merge_together(symbols, np.flatnonzero(np.repeat(is_short, lengths)), lengths[is_short])
+        in_short = np.flatnonzero(np.repeat(is_short, lengths))
+        self._merge_together(symbols, in_short, lengths[is_short])
         for start, end in zip(offsets[:-1][~is_short], offsets[1:][~is_short]):
             symbols[start:end] = self._merge_alone(symbols[start:end])
         return list_array(symbols[symbols >= 0], offsets_of(run_sums(symbols >= 0, offsets)))

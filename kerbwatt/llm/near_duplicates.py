@@ -179,5 +179,6 @@ def _verified(pairs: DataFrame, texts: DataFrame, threshold: float, width: int)
                 yield batch[part].select(["doc_id", "pivot"]).filter(similarity >= threshold)
 
     pairs = store(pairs.select("doc_id", "pivot").distinct())
-    both = lookup(pairs.join(texts, "doc_id"), texts.toDF("pivot", "pivot_text"), "pivot", ["doc_id"])
+    pivot_texts = texts.toDF("pivot", "pivot_text")
+    both = lookup(pairs.join(texts, "doc_id"), pivot_texts, "pivot", ["doc_id"])
     return both.mapInArrow(compare, "doc_id long, pivot long")

@@ -99,8 +99,8 @@ def judge_quality(
     """
     n_words = F.col("n_words")
     too_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * n_words
-    counted = rule_statistics(docs).withColumn("base_failed", (n_words < MIN_WORDS) | too_repetitive)
-    counted = store(counted)
+    fails = (n_words < MIN_WORDS) | too_repetitive
+    counted = store(rule_statistics(docs).withColumn("base_failed", fails))
     is_good = (F.min(F.col("quality").cast("double")) > 0).alias("good")
     verdicts = labels.groupBy("doc_id").agg(is_good).dropna()
     passes = ~F.col("base_failed")

@@ -36,7 +36,8 @@ def interleave_shards(
     first_rank = F.expr(f"(shard * total + {shards - 1:d}) div {shards:d}")
     cut = placed.withColumn("shard", shard.cast("int"))
     row = F.col("row").withField("shard", F.col("shard"))
-    return cut.select(row.withField("slot", F.col("rank") - first_rank).alias("row")).select("row.*")
+    row = row.withField("slot", F.col("rank") - first_rank)
+    return cut.select(row.alias("row")).select("row.*")
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
@@ -72,10 +73,11 @@ def stratified_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def _fractional_ranks(rows: DataFrame, seed: int, key: str, stratum: str) -> DataFrame:
     # Rows without a key are spread by their content. JSON tells a null source from any other.
     content = F.xxhash64(F.to_json(F.struct("*")))
+    identity = F.coalesce(F.col(key).cast("string"), content.cast("string"))
     shuffled = rows.select(
         F.struct("*").alias("row"),
         F.to_json(F.array(stratum)).alias("stratum"),
-        _uniform(F.coalesce(F.col(key).cast("string"), content.cast("string")), seed).alias("order"),
+        _uniform(identity, seed).alias("order"),
         content.alias("content"),
     )
     ranked = _ranked(store(shuffled), "stratum", ["content"])
