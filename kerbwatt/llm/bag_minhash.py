@@ -16,6 +16,7 @@ from __future__ import annotations
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 
 from kerbwatt.llm.arrays import (
     GOLDEN,
@@ -29,6 +30,8 @@ from kerbwatt.llm.arrays import (
     rolling_hashes,
 )
 
+_MATRIX_CELLS = 1 << 22
+
 
 class Bags(NamedTuple):
     """The distinct hashed ``element``s of ``count`` bags, each with its ``bag`` and ``weight``."""
@@ -38,6 +41,9 @@ class Bags(NamedTuple):
     weight: np.ndarray
     count: int
 
+    def sizes(self) -> np.ndarray:
+        return np.bincount(self.bag, self.weight, self.count).astype(np.int64)
+
 
 def shingle_hashes(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Hash all shingles in order, and count each text's. Fewer words than ``width`` make one."""
@@ -67,8 +73,27 @@ def weighted_jaccard(left: Bags, right: Bags) -> np.ndarray:
     _, here, there = np.intersect1d(*keys, assume_unique=True, return_indices=True)
     least = np.minimum(left.weight[here], right.weight[there])
     overlap = np.bincount(left.bag[here], least, left.count)
-    total = sum(np.bincount(bags.bag, bags.weight, bags.count) for bags in (left, right))
-    return overlap / np.maximum(total - overlap, 1)
+    return overlap / np.maximum(left.sizes() + right.sizes() - overlap, 1)
+
+
+def overlaps(left: Bags, right: Bags) -> np.ndarray:
+    """Give the exact multiset overlap of each left bag with each right one, by matrix products.
+
+    A column stands for one level of one element, and only those found on both sides get one.
+    """
+    sides = left, right
+    levels = [mix(np.repeat(b.element, b.weight) + mix(ranges(0, b.weight))) for b in sides]
+    common = pd.Index(np.intersect1d(*map(pd.unique, levels), assume_unique=True))
+    cells = [(np.repeat(b.bag, b.weight), common.get_indexer(own)) for b, own in zip(sides, levels)]
+    width = max(min(len(common), _MATRIX_CELLS // (left.count + right.count + 1)), 1)
+    total = np.zeros((left.count, right.count), np.int32)
+    for start in range(0, len(common), width):
+        slabs = [np.zeros((bags.count, width), np.float32) for bags in sides]
+        for slab, (row, column) in zip(slabs, cells):
+            inside = (column >= start) & (column < start + width)
+            slab[row[inside], column[inside] - start] = 1
+        total += (slabs[0] @ slabs[1].T).astype(np.int32)
+    return total
 
 
 def signatures(bags: Bags, components: int) -> np.ndarray:

@@ -2,25 +2,54 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbwatt.llm.scratch import store
 from kerbwatt.llm.skew import with_group_totals
 
+EDGES_PER_TASK = 1_000_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Turn pairs of ids into ``node`` and ``root``, the least id of its component.
 
-    The roots themselves get no row. The number of passes grows with the logarithm of the largest
-    component, and no node's neighbours ever meet in one task.
+    The roots themselves get no row. Tasks first contract a bounded share of the edges each. The
+    passes that join their results grow in number with the logarithm of the largest component, and
+    never bring a node's neighbours together.
     """
     edges = store(_downward(links))
+    shares = edges.repartition(edges.count() // EDGES_PER_TASK + 1)
+    edges = store(shares.mapInArrow(_contract, edges.schema))
     while not _are_stars(edges):
         edges = store(_small_star(store(_large_star(edges))))
     return edges
 
 
+def least_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Within one task, give each of ``size`` nodes the least that these edges connect it to."""
+    least = np.arange(size)
+    while len(left):
+        np.minimum.at(least, np.maximum(left, right), np.minimum(left, right))
+        for _ in range(size.bit_length()):
+            least = least[least]
+        apart = least[left] != least[right]
+        left, right = least[left[apart]], least[right[apart]]
+    return least
+
+
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if batches := list(batches):
+        ends = np.stack([column.to_numpy() for column in pa.Table.from_batches(batches).columns])
+        ids, numbers = np.unique(ends, return_inverse=True)
+        least = ids[least_connected(len(ids), *numbers.reshape(ends.shape))]
+        yield pa.record_batch({"node": ids, "root": least}).filter(least < ids)
+
+
 def _downward(pairs: DataFrame) -> DataFrame:
     ends = pairs.toDF("a", "b").where(F.col("a") != F.col("b"))
     return ends.select(F.greatest("a", "b"), F.least("a", "b")).toDF("node", "root").distinct()

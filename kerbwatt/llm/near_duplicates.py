@@ -7,37 +7,43 @@ band share a bucket. The pairs of a bucket are never listed, and yet none is ski
 2. Where several classes remain, members that share too few shingles with anyone to reach the
    threshold leave. That empties a bucket which a common passage brought together.
 3. What still remains is compared with a growing number of pivots from outside the bucket's main
-   class, until the bucket holds one class or no one.
+   class, until the bucket holds one class or no one. A task takes one bounded block of members and
+   one of pivots, and reports only which classes they join.
 
 Every comparison is of the exact multisets.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbwatt.llm.arrays import CHUNK_BYTES, Texts, list_array, offsets_of, ranges, slices
 from kerbwatt.llm.bag_minhash import (
     band_keys,
+    overlaps,
     shingle_bags,
     shingle_hashes,
     signatures,
     weighted_jaccard,
 )
-from kerbwatt.llm.components import connected_components
+from kerbwatt.llm.components import connected_components, least_connected
 from kerbwatt.llm.occurrences import POSSIBLY_SHARED, Occurrences, matched_places
 from kerbwatt.llm.scratch import store, stored_result
 from kerbwatt.llm.skew import broadcast_if_small, lookup, with_group_totals
 from kerbwatt.llm.tables import distinct_documents, ids_and_texts, read_documents
 
+# The load of a block, where each text counts as its shingles and _TEXT_LOAD more.
+BLOCK_LOAD = 400_000
+_TEXT_LOAD = 300
 _PIVOT_GROWTH = 8
+_TILE = ("bucket", "block", "pivot_block")
 _ROUNDING = 1e-9
 
 
@@ -93,7 +99,7 @@ def _sign(
         for part in slices(pc.binary_length(batch["text"]).to_numpy() + components, CHUNK_BYTES):
             chunk = batch[part]
             bags = shingle_bags(Texts(chunk["text"]), width)
-            size = np.bincount(bags.bag, bags.weight, bags.count).astype(np.int64)
+            size = bags.sizes()
             keys = band_keys(signatures(bags, components), bands)[size > 0]
             buckets = list_array(keys.reshape(-1), offsets_of(bands * (size > 0)))
             columns = {"doc_id": chunk["doc_id"], "digest": chunk["digest"]}
@@ -107,42 +113,51 @@ def _link_buckets(members: DataFrame, texts: DataFrame, threshold: float, width:
     members = store(counted.where(F.col("members") > 1))
     involved = broadcast_if_small(members.select("doc_id").distinct())
     texts = store(texts.join(involved, "doc_id", "left_semi"))
-    verify = partial(_verified, texts=texts, threshold=threshold, width=width)
 
     followers = members.where(F.col("doc_id") != F.col("pivot"))
-    roots = connected_components(verify(followers))
-    members = _undecided(followers.withColumn("shared", F.col("size")), roots)
+    roots = connected_components(_verified(followers, texts, threshold, width))
+    members = _undecided(followers, roots)
     if members.isEmpty():
         return roots
     members = _undecided(_able_to_link(members, texts, threshold, width), roots)
 
-    pivots = 1
+    pivot_blocks = 1
     while not members.isEmpty():
-        pivots *= _PIVOT_GROWTH
-        # The lot is the same in every bucket, so that buckets which overlap ask for the same pairs.
-        lot = F.pmod(F.xxhash64("doc_id"), F.lit(2**32)) / 2**32
-        is_pivot = (F.col("root") != F.col("main")) & (lot * F.col("outsiders") < pivots)
-        pairs = _pivot_pairs(members, members.where(is_pivot), threshold)
-        roots = connected_components(roots.union(verify(pairs)))
-        members = _undecided(members.where(~is_pivot), roots)
+        is_pivot = (F.col("root") != F.col("main")) & (_block("outside_load") < pivot_blocks)
+        tiles = _tiles(members, is_pivot, pivot_blocks).join(texts, "doc_id").groupBy(*_TILE)
+        links = tiles.applyInArrow(_tile_linker(threshold, width), "node long, root long")
+        roots = connected_components(roots.union(links))
+        unfinished = members.where(~is_pivot & (_block_count("outside_load") > pivot_blocks))
+        members = unfinished if unfinished.isEmpty() else _undecided(unfinished, roots)
+        pivot_blocks *= _PIVOT_GROWTH
     return roots
 
 
+def _block_count(load: str) -> Column:
+    return F.ceil(F.col(load) / BLOCK_LOAD)
+
+
+def _block(load: str) -> Column:
+    return F.pmod(F.xxhash64("doc_id"), _block_count(load))
+
+
 def _undecided(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """Keep the buckets that hold several classes. Name their main class and count the others."""
-    members = members.select("bucket", "doc_id", "size", "shared")
+    """Keep the buckets that hold several classes. Name their main class and weigh the others."""
+    members = members.select("bucket", "doc_id", "size")
     rooted = members.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    rooted = store(rooted.withColumn("root", F.coalesce("root", "doc_id")))
-    classes = rooted.groupBy("bucket", "root").count()
+    rooted = rooted.withColumn("root", F.coalesce("root", "doc_id"))
+    classes = rooted.groupBy("bucket", "root").agg(F.sum(F.col("size") + _TEXT_LOAD).alias("load"))
     buckets = classes.groupBy("bucket").agg(
-        F.max_by("root", F.struct("count", "root")).alias("main"),
-        (F.sum("count") - F.max("count")).alias("outsiders"),
+        F.max_by("root", F.struct("load", "root")).alias("main"),
+        F.sum("load").alias("whole_load"),
+        (F.sum("load") - F.max("load")).alias("outside_load"),
     )
-    return store(lookup(rooted, store(buckets.where(F.col("outsiders") > 0)), "bucket", ["doc_id"]))
+    mixed = store(buckets.where(F.col("outside_load") > 0))
+    return store(lookup(rooted, mixed, "bucket", ["doc_id"]))
 
 
 def _able_to_link(members: DataFrame, texts: DataFrame, threshold: float, width: int) -> DataFrame:
-    """Count each member's shingles that occur again, which bounds its overlap with any other."""
+    """Keep the members of which enough shingles occur again, in any of them, to make a link."""
 
     def locate(chunk: pa.RecordBatch) -> tuple[Occurrences, np.ndarray]:
         hashes, counts = shingle_hashes(Texts(chunk["text"]), width)
@@ -153,19 +168,42 @@ def _able_to_link(members: DataFrame, texts: DataFrame, threshold: float, width:
     total = sizes.agg(F.sum("size")).first()[0]
     places = matched_places(texts.join(sizes, "doc_id"), locate, POSSIBLY_SHARED, total)
     shared = places.select("doc_id", F.size("places").cast("long").alias("shared"))
-    counted = members.drop("shared").join(shared, "doc_id")
+    counted = members.join(shared, "doc_id")
     return counted.where(F.col("shared") / F.col("size") >= threshold - _ROUNDING)
 
 
-def _pivot_pairs(members: DataFrame, pivots: DataFrame, threshold: float) -> DataFrame:
-    """Pair pivots with the members of other classes whose counts leave room for a link."""
-    pivot = F.col("pivot")
-    described = pivots.select("bucket", F.struct("doc_id", "root", "size", "shared").alias("pivot"))
-    pairs = lookup(members, described, "bucket", ["doc_id"])
-    overlap = F.least("shared", pivot.shared)
-    at_best = overlap / (F.col("size") + pivot.size - overlap)
-    possible = pairs.where((F.col("root") != pivot.root) & (at_best >= threshold - _ROUNDING))
-    return possible.select("doc_id", pivot.doc_id.alias("pivot"))
+def _tiles(members: DataFrame, is_pivot: Column, pivot_blocks: int) -> DataFrame:
+    """Set each block of a bucket's members beside each of its blocks of pivots."""
+
+    def side(rows: DataFrame, block: Column, pivot_block: Column, as_pivots: bool) -> DataFrame:
+        placed = rows.select("bucket", block, pivot_block, "doc_id", "root", F.lit(as_pivots))
+        return placed.toDF(*_TILE, "doc_id", "root", "is_pivot")
+
+    def each(blocks: Column) -> Column:
+        return F.explode(F.sequence(F.lit(0), blocks - 1))
+
+    in_use = F.least(_block_count("outside_load"), F.lit(pivot_blocks))
+    pivots = members.where(is_pivot)
+    return side(members, _block("whole_load"), each(in_use), False).union(
+        side(pivots, each(_block_count("whole_load")), _block("outside_load"), True)
+    )
+
+
+def _tile_linker(threshold: float, width: int) -> Callable[[pa.Table], pa.Table]:
+    """Make the function that gives, for a tile, one link for each class that joins a lesser one."""
+
+    def link(tile: pa.Table) -> pa.Table:
+        is_pivot = tile["is_pivot"].to_numpy()
+        classes, node = np.unique(tile["root"].to_numpy(), return_inverse=True)
+        text = tile["text"].combine_chunks()
+        left, right = (shingle_bags(Texts(text.filter(s)), width) for s in (is_pivot, ~is_pivot))
+        overlap = overlaps(left, right)
+        union = left.sizes()[:, None] + right.sizes() - overlap
+        here, there = np.nonzero(overlap / union >= threshold)
+        least = classes[least_connected(len(classes), node[is_pivot][here], node[~is_pivot][there])]
+        return pa.table({"node": classes, "root": least}).filter(least < classes)
+
+    return link
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, threshold: float, width: int) -> DataFrame:

@@ -1,12 +1,13 @@
 from collections import Counter
 from itertools import combinations
+from random import Random
 
 import numpy as np
 import pytest
 
 from kerbwatt.llm.arrays import mix
 from kerbwatt.llm.bag_minhash import Bags, shingle_bags, signatures, weighted_jaccard
-from kerbwatt.llm.near_duplicates import near_duplicate_classes
+from kerbwatt.llm.near_duplicates import BLOCK_LOAD, near_duplicate_classes
 from tests.llm.corpus import ODD_TEXTS, documents, edited, one_per_id, prose, texts_of, words_of
 from tests.support import assert_same_rows
 
@@ -63,11 +64,16 @@ def test_verification_counts_repeated_shingles():
     assert weighted_jaccard(left, right).tolist() == [0.8, 6 / 26, 1, 0, 0]
 
 
-def test_classes_equal_those_of_comparing_all_pairs(spark):
+@pytest.mark.parametrize("block_load", [BLOCK_LOAD, 800])
+def test_classes_equal_those_of_comparing_all_pairs(spark, monkeypatch, block_load):
+    monkeypatch.setattr("kerbwatt.llm.near_duplicates.BLOCK_LOAD", block_load)
     base, passage, long = prose("base", 120), prose("passage", 60), prose("long", 30_000)
     texts = [*ODD_TEXTS * 2, long, edited(long, 9), "a " * 14, "a " * 12, "a " * 60, base, base]
     texts += [edited(base, *range(10, 10 * step, 10)) for step in (3, 5, 7)]
     texts += [edited(base, 7 * n, 100 - 3 * n, 3, mark=n) for n in range(1, 12)]
+    family = prose("family", 100)
+    texts += [edited(family, *Random(n).sample(range(0, 100, 8), 3)) for n in range(60)]
+    texts += [edited(family, *Random(n).sample(range(100), 2), mark=n) for n in range(90)]
     texts += [f"{passage} {prose(n, 5 + n)}" for n in range(24, -1, -1)]
     rows = [*enumerate(texts, -5), (10, texts[15]), (None, base)]
 

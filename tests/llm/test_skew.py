@@ -4,6 +4,7 @@ import random
 from pathlib import Path
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from kerbwatt.llm import occurrences, skew
@@ -52,7 +53,9 @@ def test_a_shard_that_overflows_is_thinned_and_loses_no_match(spark, settings, m
     assert found == {doc: [0, 1] if doc in (0, 39) else [1] for doc in range(40)}
 
 
-def test_components_of_a_shuffled_chain_and_a_star(spark):
+@pytest.mark.parametrize("edges_per_task", [3, 100])
+def test_components_of_a_shuffled_chain_and_a_star(spark, monkeypatch, edges_per_task):
+    monkeypatch.setattr("kerbwatt.llm.components.EDGES_PER_TASK", edges_per_task)
     chain = random.Random(1).sample(range(12), 12)
     links = [*zip(chain, chain[1:]), *((99, leaf) for leaf in range(50, 60)), (70, 70), (99, 50)]
     roots = dict(rows_of(connected_components(frame(spark, "a bigint, b bigint", links))))
