@@ -2,7 +2,8 @@
 
 A row for each would make the shuffle many times larger than the corpus. Occurrences therefore
 travel as packed arrays, one row for each chunk of text and shard of the key space. There are as
-many shards as it takes to keep each near ``SHARD_OCCURRENCES``.
+many shards as it takes to keep each near ``SHARD_OCCURRENCES``. The matches travel back in the
+same way, sharded by document.
 
 A frequent key never piles up. Its rule has a combiner that settles most occurrences on the spot
 and forwards a few, both before the shuffle and whenever a shard's buffer fills.
@@ -16,7 +17,6 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from kerbwatt.llm.arrays import (
     Texts,
@@ -101,34 +101,38 @@ def matched_places(texts: DataFrame, locate: Locator, rule: Rule, expected: int)
     shards = max(partitions, expected // SHARD_OCCURRENCES + 1)
     buffer_size = 2 * SHARD_OCCURRENCES
 
+    def homeward(matches: Occurrences) -> pa.RecordBatch:
+        keyless = matches._replace(key=np.zeros_like(matches.key))
+        return _pack(keyless, mix(matches.doc) % shards, rule, settled=True)
+
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             found, route = locate(chunk)
             settled, forwarded = _combine(found, rule)
-            matches = found.take(settled)
-            yield _pack(matches, mix(matches.doc) % shards, rule, settled=True)
+            yield homeward(found.take(settled))
             yield _pack(found.take(forwarded), route[forwarded] % shards, rule, settled=False)
 
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, room = [], buffer_size
         for batch in batches:
             is_settled = batch["settled"].to_numpy(zero_copy_only=False)
-            yield _by_document(_unpack(batch.filter(is_settled), rule))
+            yield batch.filter(is_settled)
             held.append(_unpack(batch.filter(~is_settled), rule))
             room -= len(held[-1].key)
             if room < 0:
                 found = _concatenate(held)
                 settled, forwarded = _combine(found, rule)
-                yield _by_document(found.take(settled))
+                yield homeward(found.take(settled))
                 held, room = [found.take(forwarded)], buffer_size
         found = _concatenate(held)
         groups = Groups(found)
-        yield _by_document(found.take(groups.index[rule.decide(groups)]))
+        yield homeward(found.take(groups.index[rule.decide(groups)]))
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield _by_document(_concatenate([_unpack(batch, rule) for batch in batches]))
 
-    packs = texts.mapInArrow(scatter, _PACKS)
-    matches = packs.groupBy("shard").applyInArrow(gather, "doc_id long, places array<int>")
-    places = F.array_distinct(F.flatten(F.collect_list("places")))
-    return matches.groupBy("doc_id").agg(places.alias("places"))
+    matches = texts.mapInArrow(scatter, _PACKS).groupBy("shard").applyInArrow(match, _PACKS)
+    return matches.groupBy("shard").applyInArrow(gather, "doc_id long, places array<int>")
 
 
 def absolute_places(places: pa.Array, offsets: np.ndarray) -> np.ndarray:
@@ -170,6 +174,7 @@ def _unpack(packs: pa.RecordBatch, rule: Rule) -> Occurrences:
 
 
 def _by_document(found: Occurrences) -> pa.RecordBatch:
-    _, doc, place = found.take(np.argsort(found.doc))
+    found = found.take(np.lexsort((found.place, found.doc)))
+    _, doc, place = found.take(changes(found.doc) | changes(found.place))
     offsets = boundaries(changes(doc))
     return pa.record_batch({"doc_id": doc[offsets[:-1]], "places": list_array(place, offsets)})
