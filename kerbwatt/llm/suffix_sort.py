@@ -7,7 +7,16 @@ from typing import NamedTuple
 
 import numpy as np
 
-from kerbwatt.llm.arrays import LOW_BYTES, MIX_A, Texts, boundaries, changes, in_company, mix, ranges
+from kerbwatt.llm.arrays import (
+    LOW_BYTES,
+    MIX_A,
+    Texts,
+    boundaries,
+    changes,
+    in_company,
+    mix,
+    ranges,
+)
 
 _STRETCH = 1 << 16
 _POSITION_MASK = np.uint64((1 << 24) - 1)
@@ -71,7 +80,7 @@ def _sliding_argmin(hashes: np.ndarray, width: int) -> np.ndarray:
     return (least & _POSITION_MASK).view(np.int64)
 
 
-def refine_buckets(texts: Texts, depth: int) -> tuple[np.ndarray, np.ndarray]:
+def refine_buckets(texts: Texts, depth: int) -> np.ndarray:
     """Sort suffixes by their first ``depth`` bytes, by bucket-pointer refinement.
 
     Suffixes start in buckets of equal 8-grams, and each holds a pointer to its bucket's place in
@@ -79,8 +88,8 @@ def refine_buckets(texts: Texts, depth: int) -> tuple[np.ndarray, np.ndarray]:
     offset. These have been refined themselves, so each pass doubles the depth without reading the
     text again; the last offset is shortened to land on ``depth`` exactly.
 
-    Gives the suffixes that have ``depth`` bytes within their text, in text order, and their
-    pointers, which are ordered, and equal, just as those bytes are.
+    Gives a pointer for each byte position. Those of the suffixes that have ``depth`` bytes within
+    their text are ordered, and equal, just as these bytes are.
     """
     left = np.repeat(texts.offsets[1:], np.diff(texts.offsets)) - np.arange(len(texts.data))
     left = left.astype(np.int32)
@@ -95,11 +104,9 @@ def refine_buckets(texts: Texts, depth: int) -> tuple[np.ndarray, np.ndarray]:
         own = np.maximum.accumulate(slots * first)
         pointers[suffixes] = own
         if reached == depth:
-            break
+            return pointers
         offset = min(reached, depth - reached)
         reached += offset
         unsettled = np.flatnonzero(in_company(first) & (left[suffixes] >= reached))
         suffixes, slots = suffixes[unsettled], slots[unsettled]
         keys = own[unsettled].astype(np.int64) << 32 | pointers[suffixes + offset]
-    whole = np.flatnonzero(left >= depth)
-    return whole, pointers[whole]

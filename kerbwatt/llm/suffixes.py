@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kerbwatt.llm.arrays import Texts, boundaries, changes, chunks, slices
+from kerbwatt.llm.arrays import Texts, boundaries, changes, chunks, owners, ranges, slices
 from kerbwatt.llm.occurrences import POSSIBLY_SHARED, Occurrences, absolute_places, matched_places
 from kerbwatt.llm.scratch import store, stored_result
 from kerbwatt.llm.skew import lookup, with_group_totals
@@ -37,7 +37,7 @@ from kerbwatt.llm.tables import (
 )
 
 BUCKET_PIECES = 1000
-_BLOCK_BYTES = 1 << 18
+_BLOCK_BYTES = 1 << 19
 _SPLIT_FACTOR = 8
 # A piece holds the bytes from start to end, and its bucket's q-gram lies `lead` bytes in. It has
 # no bytes if it is already known to be a copy.
@@ -145,7 +145,7 @@ def _cut_pieces(depth: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
         runs = bucket_runs(texts, depth)
         wanted = np.isin(runs.anchor, absolute_places(chunk["places"], texts.offsets), kind="table")
         runs = Runs(*(column[wanted] for column in runs))
-        for part in slices(runs.count + depth, 4 * _BLOCK_BYTES):
+        for part in slices(runs.count + depth, 2 * _BLOCK_BYTES):
             bucket, start, count, anchor = (column[part] for column in runs)
             end, text = start + count + depth - 1, texts.owner(start)
             distinct = texts.cut(start, end).dictionary_encode()
@@ -210,17 +210,21 @@ def _split_pieces(pieces: DataFrame, depth: int, width: int) -> DataFrame:
 def _sort_in_blocks(pieces: DataFrame, depth: int, blocks: int) -> DataFrame:
     def repeats(block: pa.Table) -> pa.Table:
         block = block.sort_by([("doc_id", "ascending"), ("start", "ascending")])
-        texts = Texts(block["bytes"].combine_chunks())
-        suffixes, pointers = refine_buckets(texts, depth)
-        earliest = np.full(len(texts.data), len(texts.data))
-        np.minimum.at(earliest, pointers, suffixes)
-        later = suffixes[earliest[pointers] < suffixes]
-        piece = texts.owner(later)
-        cuts = boundaries(changes(later - np.arange(len(later))) | changes(piece))
-        piece = piece[cuts[:-1]]
-        start = block["start"].to_numpy()[piece] + later[cuts[:-1]] - texts.offsets[piece]
-        end = start + np.diff(cuts) + depth - 1
-        return pa.table({"doc_id": block["doc_id"].take(piece), "start": start, "end": end})
+        # Equal pieces are sorted once, and share their suffixes' pointers.
+        distinct = block["bytes"].combine_chunks().dictionary_encode()
+        texts, number = Texts(distinct.dictionary), distinct.indices.to_numpy()
+        counts = np.diff(texts.offsets)[number] - depth + 1
+        pointers = refine_buckets(texts, depth)[ranges(texts.offsets[number], counts)]
+
+        turn = np.arange(len(pointers))
+        earliest = np.full(len(texts.data), len(pointers))
+        np.minimum.at(earliest, pointers, turn)
+        is_later, piece = earliest[pointers] < turn, owners(counts)
+        cuts = boundaries(changes(is_later) | changes(piece))
+        first, length = cuts[:-1][is_later[cuts[:-1]]], np.diff(cuts)[is_later[cuts[:-1]]]
+        start = ranges(block["start"].to_numpy(), counts)[first]
+        doc = block["doc_id"].take(piece[first])
+        return pa.table({"doc_id": doc, "start": start, "end": start + length + depth - 1})
 
     blocks = max(blocks, 4 * int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     block = F.pmod("bucket", F.lit(blocks)).alias("block")
