@@ -18,12 +18,7 @@ from pyspark.sql import functions as F
 
 from kerbwatt.llm.scratch import store, stored_result
 from kerbwatt.llm.skew import broadcast_if_small, lookup
-from kerbwatt.llm.tables import (
-    distinct_documents,
-    ids_and_texts,
-    read_corpus_table,
-    read_documents,
-)
+from kerbwatt.llm.tables import distinct_documents, ids_and_texts, read_corpus_table
 
 # The sizes within one partition differ by at most this factor.
 _SIZE_RATIO = 1.25
@@ -102,8 +97,8 @@ def flag_contaminated(docs: DataFrame, items: DataFrame, **settings) -> DataFram
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the documents that hold at least 80% of the five-word shingles of a benchmark item."""
-    items = read_corpus_table(spark, data_dir, "benchmark")
-    return flag_contaminated(read_documents(spark, data_dir), items)
+    docs, items = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return flag_contaminated(docs, items)
 
 
 def _words() -> Column:
