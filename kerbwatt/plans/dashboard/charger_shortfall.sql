@@ -1,11 +1,9 @@
 -- uses: quarterly_chargers, quarterly_vehicles, region_closure
 WITH inside AS (
-    SELECT ancestor_ons, v.region_ons, v.quarter, vehicles, chargers,
+    SELECT ancestor_ons, region_ons, last_day AS quarter, vehicles, chargers,
            greatest(ceil(vehicles / 10) - chargers, 0) AS needed
-    FROM quarterly_vehicles v
-    JOIN region_closure ON descendant_ons = v.region_ons
-    LEFT JOIN quarterly_chargers c
-           ON c.region_ons = v.region_ons AND c.quarter = date_trunc('quarter', v.quarter)
+    FROM quarterly_vehicles LEFT JOIN quarterly_chargers USING (region_ons, quarter_no)
+    JOIN region_closure ON descendant_ons = region_ons
 )
 SELECT ancestor_ons AS region_ons, quarter, count(*) AS areas,
        count(*) FILTER (needed > 0) AS areas_short, count(*) - count(chargers) AS areas_unknown,
