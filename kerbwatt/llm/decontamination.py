@@ -13,6 +13,8 @@ equi-join, and each candidate is verified on the shingles themselves.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -163,4 +165,5 @@ def _ceiling(signed: DataFrame, size: Column) -> Column:
     """Give the greatest signature value of the partitions that a document of this size can hold."""
     bounds = signed.groupBy("partition").agg(F.min("needed"), F.max(F.array_max("signature")))
     ceilings = [F.when(size >= needed, F.lit(top)) for _, needed, top in bounds.collect()]
-    return F.array_max(F.array(F.lit(-(2**63)), *ceilings))
+    # Were it nullable, Spark would test it at the scan, and split each text once per partition.
+    return reduce(F.greatest, ceilings, F.lit(-(2**63)))
