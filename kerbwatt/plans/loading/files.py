@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbwatt.registry import job
-from kerbwatt.sources import filesystem
 from kerbwatt.sources.lookup_files import parse_lookup, read_lookup_files
 from kerbwatt.sources.tables import SourceError, read_optional_table
 from kerbwatt.sources.warehouse import Warehouse
@@ -36,7 +35,7 @@ def store_lookup(warehouse: Warehouse, files: DataFrame, initial: DataFrame) ->
     """
     if not files.isEmpty():
         return warehouse.replace("region_lookup", parse_lookup(files))
-    if filesystem.exists(warehouse.spark, warehouse.path("region_lookup")):
+    if warehouse.holds("region_lookup"):
         return warehouse.read("region_lookup")
     return warehouse.replace("region_lookup", initial)
 

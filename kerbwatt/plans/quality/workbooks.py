@@ -11,7 +11,12 @@ from pyspark.sql import functions as F
 
 from kerbwatt.functions.numbers import DECIMAL_LITERAL, coerce_number
 from kerbwatt.functions.text import strip_brackets, strip_trailing_note
-from kerbwatt.operators.joins import join_null_safe, with_group_figures
+from kerbwatt.operators.joins import (
+    join_multiplying,
+    join_null_safe,
+    join_skewed,
+    with_group_figures,
+)
 from kerbwatt.operators.sheets import CheckedSheets, Layout, Sheets, per_sheet, unpivot
 from kerbwatt.plans.loading import layouts
 from kerbwatt.plans.loading.facts import (
@@ -27,7 +32,7 @@ from kerbwatt.plans.loading.facts import (
     speed_counts,
 )
 from kerbwatt.registry import job
-from kerbwatt.runtime import checkpoint
+from kerbwatt.runtime import checkpoint, stage
 from kerbwatt.sources.opendocument import LAST_POSITION
 from kerbwatt.sources.tables import read_table
 from kerbwatt.sources.warehouse import Warehouse
@@ -124,15 +129,18 @@ def name_mismatches(checked: CheckedSheets) -> DataFrame:
     def names(layout: Layout, side: str) -> DataFrame:
         name = strip_trailing_note("region_name").alias(f"name_{side}")
         coded = checked.records(layout).where("region_ons IS NOT NULL")
-        return coded.select("path", "region_ons", name, F.lit(True).alias(f"in_{side}")).distinct()
+        return stage(coded.select(*key, name, F.lit(True).alias(f"in_{side}")).distinct())
 
+    key = ["path", "region_ons"]
+    every, fast = names(layouts.ALL_CHARGERS, "all"), names(layouts.FAST_CHARGERS, "fast")
+    only_fast = join_skewed(fast, every.select(*key).distinct(), key, "left_anti")
     problem = F.expr(
         "CASE WHEN in_fast IS NULL THEN 'only_all' WHEN in_all IS NULL THEN 'only_fast'"
         " WHEN NOT name_all <=> name_fast THEN 'name_differs' END"
     )
     return (
-        names(layouts.ALL_CHARGERS, "all")
-        .join(names(layouts.FAST_CHARGERS, "fast"), ["path", "region_ons"], "full")
+        join_multiplying(every, fast, key, "name_all", "left")
+        .unionByName(only_fast, allowMissingColumns=True)
         .select("path", "region_ons", "name_all", "name_fast", problem.alias("problem"))
         .where("problem IS NOT NULL")
     )

@@ -104,7 +104,7 @@ def archive_landed_workbooks(
         raise SourceError("The data folder's tables say what is known; choose another target")
     given = {name: read_optional_table(spark, data_dir, name) for name in (ARCHIVE, CATALOGUE)}
     for name, rows in given.items():
-        if not warehouse.has(name):
+        if not warehouse.holds(name):
             warehouse.replace(name, rows)
 
     files = read_table(spark, data_dir, "ods_files")

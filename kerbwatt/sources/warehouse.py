@@ -38,6 +38,10 @@ class Warehouse:
         """Give the folder of a table."""
         return table_path(self.root, name)
 
+    def holds(self, name: str) -> bool:
+        """Tell whether anything lies at a table's place, whoever wrote it."""
+        return filesystem.exists(self.spark, self.path(name))
+
     def has(self, name: str, marker: str = SUCCESS_MARKER) -> bool:
         """Tell whether a table has been written to the end or, if given, bears another marker."""
         return filesystem.exists(self.spark, f"{self.path(name)}/{marker}")
