@@ -36,7 +36,7 @@ from kerbwatt.llm.bag_minhash import (
 from kerbwatt.llm.components import connected_components, least_connected
 from kerbwatt.llm.occurrences import POSSIBLY_SHARED, Occurrences, matched_places
 from kerbwatt.llm.scratch import store, stored_result
-from kerbwatt.llm.skew import broadcast_if_small, lookup, with_group_totals
+from kerbwatt.llm.skew import broadcast_if_small, lookup, salted_join, with_group_totals
 from kerbwatt.llm.tables import distinct_documents, ids_and_texts, read_documents
 
 # The load of a block, where each text counts as its shingles and _TEXT_LOAD more.
@@ -111,8 +111,7 @@ def _link_buckets(members: DataFrame, texts: DataFrame, threshold: float, width:
     totals = F.min("doc_id").alias("pivot"), F.count("*").alias("members")
     counted = with_group_totals(members, ["bucket"], ["doc_id"], *totals)
     members = store(counted.where(F.col("members") > 1))
-    involved = broadcast_if_small(members.select("doc_id").distinct())
-    texts = store(texts.join(involved, "doc_id", "left_semi"))
+    texts = store(_texts_of(members, texts))
 
     followers = members.where(F.col("doc_id") != F.col("pivot"))
     roots = connected_components(_verified(followers, texts, threshold, width))
@@ -124,8 +123,8 @@ def _link_buckets(members: DataFrame, texts: DataFrame, threshold: float, width:
     pivot_blocks = 1
     while not members.isEmpty():
         is_pivot = (F.col("root") != F.col("main")) & (_block("outside_load") < pivot_blocks)
-        tiles = _tiles(members, is_pivot, pivot_blocks).join(texts, "doc_id").groupBy(*_TILE)
-        links = tiles.applyInArrow(_tile_linker(threshold, width), "node long, root long")
+        tiles = _tiles(members, is_pivot, pivot_blocks).join(_texts_of(members, texts), "doc_id")
+        links = tiles.groupBy(*_TILE).applyInArrow(_tile_linker(threshold, width), roots.schema)
         roots = connected_components(roots.union(links))
         unfinished = members.where(~is_pivot & (_block_count("outside_load") > pivot_blocks))
         members = unfinished if unfinished.isEmpty() else _undecided(unfinished, roots)
@@ -133,6 +132,10 @@ def _link_buckets(members: DataFrame, texts: DataFrame, threshold: float, width:
     return roots
 
 
+def _texts_of(members: DataFrame, texts: DataFrame) -> DataFrame:
+    return texts.join(broadcast_if_small(members.select("doc_id").distinct()), "doc_id", "semi")
+
+
 def _block_count(load: str) -> Column:
     return F.ceil(F.col(load) / BLOCK_LOAD)
 
@@ -164,9 +167,8 @@ def _able_to_link(members: DataFrame, texts: DataFrame, threshold: float, width:
         docs = np.repeat(chunk["doc_id"].to_numpy(), counts)
         return Occurrences(hashes, docs, ranges(0, counts)), hashes >> 32
 
-    sizes = members.select("doc_id", "size").distinct()
-    total = sizes.agg(F.sum("size")).first()[0]
-    places = matched_places(texts.join(sizes, "doc_id"), locate, POSSIBLY_SHARED, total)
+    total = members.select("doc_id", "size").distinct().agg(F.sum("size")).first()[0]
+    places = matched_places(_texts_of(members, texts), locate, POSSIBLY_SHARED, total)
     shared = places.select("doc_id", F.size("places").cast("long").alias("shared"))
     counted = members.join(shared, "doc_id")
     return counted.where(F.col("shared") / F.col("size") >= threshold - _ROUNDING)
@@ -217,6 +219,6 @@ def _verified(pairs: DataFrame, texts: DataFrame, threshold: float, width: int)
                 yield batch[part].select(["doc_id", "pivot"]).filter(similarity >= threshold)
 
     pairs = store(pairs.select("doc_id", "pivot").distinct())
-    pivot_texts = texts.toDF("pivot", "pivot_text")
-    both = lookup(pairs.join(texts, "doc_id"), pivot_texts, "pivot", ["doc_id"])
+    pivot_texts = _texts_of(pairs.select("pivot").toDF("doc_id"), texts).toDF("pivot", "pivot_text")
+    both = salted_join(pairs.join(texts, "doc_id"), pivot_texts, "pivot", ["doc_id"])
     return both.mapInArrow(compare, "doc_id long, pivot long")

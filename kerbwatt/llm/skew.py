@@ -40,16 +40,23 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if fits_broadcast(table) else table
 
 
-def lookup(
+def salted_join(
     rows: DataFrame, table: DataFrame, key: str, spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join rows, in which a key may be hot, to a table with few rows for each key.
 
-    The table is broadcast if it measures small. Otherwise the rows are salted by ``spread_by``,
-    and each entry of the table is copied for the salts that ask for it.
+    The rows are salted by ``spread_by``, and each entry of the table is copied for the salts that
+    ask for it.
     """
-    if fits_broadcast(table):
-        return rows.join(F.broadcast(table), key, how)
     salted = _salted(rows, spread_by)
     copies = table.join(salted.select(key, "salt").distinct(), key)
     return salted.join(copies, [key, "salt"], how).drop("salt")
+
+
+def lookup(
+    rows: DataFrame, table: DataFrame, key: str, spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Do a ``salted_join``, or a broadcast join if the table measures small."""
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), key, how)
+    return salted_join(rows, table, key, spread_by, how)
