@@ -38,7 +38,7 @@ from kerbwatt.sources import filesystem
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 # The larger a chunk, the fewer of its words are distinct.
 _SHARING_BYTES = 16 << 20
-_PREPARED_BYTES = 1 << 18
+_WORKING_BYTES = 1 << 18
 
 
 def encode_texts(docs: DataFrame, tokenizer_path: str, with_decoded: bool = False) -> DataFrame:
@@ -180,24 +180,32 @@ def _word_cuts(texts: Texts) -> np.ndarray:
     return np.flatnonzero(is_cut)
 
 
+def _distinct_words(column: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """Number the words of some texts, and give the boundaries of each text's words."""
+    texts = Texts(column)
+    cuts = _word_cuts(texts)
+    words = binary_array(texts.data, cuts).view(pa.string())
+    return words.dictionary_encode(), np.searchsorted(cuts, texts.offsets)
+
+
+def _encode_chunk(codec: Codec, chunk: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    words, first_words = _distinct_words(chunk["text"])
+    parts = slices(pc.binary_length(words.dictionary).to_numpy(), _WORKING_BYTES)
+    encoded = [codec.encode(words.dictionary[part].to_pylist()) for part in parts]
+    encoded = pa.chunked_array(encoded, pa.list_(pa.int32())).combine_chunks()
+    for rows in slices(pc.binary_length(chunk["text"]).to_numpy(), _WORKING_BYTES):
+        edges = first_words[rows.start : rows.stop + 1]
+        by_word = encoded.take(words.indices[edges[0] : edges[-1]])
+        ids = list_array(by_word.values, by_word.offsets.to_numpy()[edges - edges[0]])
+        yield pa.record_batch({"doc_id": chunk["doc_id"][rows], "ids": ids})
+
+
 def _encode(
     codec: Codec, with_decoded: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches, _SHARING_BYTES):
-        texts = Texts(chunk["text"])
-        cuts = _word_cuts(texts)
-        words = binary_array(texts.data, cuts).view(pa.string()).dictionary_encode()
-        parts = slices(pc.binary_length(words.dictionary).to_numpy(), _PREPARED_BYTES)
-        encoded = [codec.encode(words.dictionary[part].to_pylist()) for part in parts]
-        encoded = pa.chunked_array(encoded, pa.list_(pa.int32())).combine_chunks()
-
-        first_words = np.searchsorted(cuts, texts.offsets)
-        for rows in slices(np.diff(texts.offsets), CHUNK_BYTES):
-            edges = first_words[rows.start : rows.stop + 1]
-            by_word = encoded.take(words.indices[edges[0] : edges[-1]])
-            ids = list_array(by_word.values, by_word.offsets.to_numpy()[edges - edges[0]])
-            decoded = {"decoded": codec.decode(ids)} if with_decoded else {}
-            yield pa.record_batch({"doc_id": chunk["doc_id"][rows], "ids": ids, **decoded})
+        for rows in _encode_chunk(codec, chunk):
+            yield rows.append_column("decoded", codec.decode(rows["ids"])) if with_decoded else rows
 
 
 def _decode(codec: Codec, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
