@@ -25,8 +25,8 @@ def interleave_shards(
     proportion. The result doesn't depend on partitioning, and no source is ranked by one task.
 
     A null source is a source like any other. Rows with a null or repeated key each get a slot.
-    Other columns, whatever their size, pass through, except that an existing ``shard`` or ``slot``
-    is replaced. No rows give no rows; fewer rows than shards leave some shards empty.
+    Texts, be they null, empty or long, and other columns pass through, but an existing ``shard``
+    or ``slot`` is replaced. No rows give no rows; fewer rows than shards leave some shards empty.
     """
     if shards < 1:
         raise ValueError("shards must be at least one")

@@ -15,7 +15,7 @@ Hashes only route pieces. Whether two strings are equal is always decided on the
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial, reduce
 
 import numpy as np
@@ -247,7 +247,7 @@ def _between(start: Column, end: Column) -> Column:
     return F.substring("bytes", (start + 1).cast("int"), (end - start).cast("int"))
 
 
-def _outside_spans(adjust) -> Column:
+def _outside_spans(adjust: Callable[[Column], Column]) -> Column:
     """Join the bytes before, between and after the spans, whose edges ``adjust`` may move."""
     starts = F.array_prepend("spans.end", F.lit(0).cast("long"))
     ends = F.array_append("spans.start", F.length("bytes").cast("long"))

@@ -62,7 +62,7 @@ def read_warc(
     names = F.transform("fields", lambda field: F.lower(F.substring_index(field, ":", 1)))
     named = records.withColumn("fields", fields).withColumn("names", names)
 
-    def value(name):
+    def value(name: Column) -> Column:
         field = F.element_at("fields", F.array_position("names", name).cast("int"))
         return F.btrim(F.substr(field, F.instr(field, ":") + 1), F.lit(" \t"))
 
