@@ -441,7 +441,7 @@ WORKED = {
         [
             (VEHICLE_PATH, E0, summed_over + more, body, fuel, keeper, vehicles)
             for summed_over, body, vehicles in [(0, "Cars", 1), (0, None, 2), (4, None, 3)]
-            for more, fuel, keeper in enumerate(product(["B", None], ["K", None]))
+            for more, (fuel, keeper) in enumerate(product(["B", None], ["K", None]))
         ],
     ),
     "suppression_profile": (
