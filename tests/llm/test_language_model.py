@@ -74,9 +74,9 @@ def test_merged_workers_learn_a_skip_rule_and_probabilities_sum_to_one(distance,
     chance = np.random.default_rng(0)
 
     def texts(count: int) -> tuple[np.ndarray, np.ndarray]:
-        """Make texts of four symbols, in which the last repeats an earlier one."""
+        """Make texts of four symbols, which repeat after ``distance``."""
         symbols = chance.integers(16, size=(count, 4))
-        symbols[:, 3] = symbols[:, 3 - distance]
+        symbols[:, distance:] = symbols[:, : 4 - distance]
         return symbols.reshape(-1), np.full(count, 4)
 
     weights = Weights.untrained(1 << 14, np.ones((4, 4)))
@@ -86,7 +86,7 @@ def test_merged_workers_learn_a_skip_rule_and_probabilities_sum_to_one(distance,
             worker.descend(*texts(2000))
         weights = weights.with_evidence(sum(worker.evidence_since(weights) for worker in workers))
 
-    endings = np.array([[5, 9, 2, last] for last in range(16)])
+    endings = np.array([[5, 9, 5, last] for last in range(16)])
     odds = 10 ** weights.log10_probabilities(endings.reshape(-1), np.full(16, 4))[3::4]
     assert odds.sum() == pytest.approx(1, abs=1e-5)
     assert odds[foreseen].sum() > 0.8
