@@ -5,6 +5,8 @@ same bytes, even a whole archive. So each task lists every candidate in its rang
 its successor, the offset at which its declared length says the next record starts. The true
 records are those reached from offset 0. Pointer jumping finds them, first inside each range and
 then across the ranges, in a number of steps that grows with the logarithm of a file's size.
+
+In an archive that is gzipped record by record, as crawls are, the candidates are gzip members.
 """
 
 from __future__ import annotations
@@ -12,25 +14,20 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import partial
-from typing import NamedTuple
 from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbwatt.llm.scratch import store, stored_result
+from kerbwatt.llm.warc_records import open_range
 from kerbwatt.sources import filesystem
 
 RANGE_BYTES = 8 << 20
 _RANGES_PER_TASK = 4
-_READ_AHEAD = 1 << 12
-_BLANK_LINE = b"\r\n\r\n"
-_MAGIC = re.compile(rb"WARC/\d\.\d\d?\r\n")
-_LENGTH = re.compile(rb"\r\ncontent-length:[ \t]*(\d{1,18})[ \t]*\r\n", re.IGNORECASE)
-_HOLDS_HTTP = re.compile(rb"\r\ncontent-type:[ \t]*application/http", re.IGNORECASE)
 _RECORDS = {
     "path": pa.string(),
     "offset": pa.int64(),
@@ -43,7 +40,10 @@ _RECORDS = {
 def read_warc(
     spark: SparkSession, path: str, range_bytes: int = RANGE_BYTES, strict: bool = True
 ) -> DataFrame:
-    """Read an uncompressed archive, or a folder of them, from a store that PyArrow can reach.
+    """Read an archive, or a folder of them, from a store that PyArrow can reach.
+
+    Each may be plain or gzipped record by record, whatever its name. A gzip member that holds
+    several records cannot be divided among tasks, and counts as corrupt.
 
     Gives one row per record: ``path``, ``offset``, ``record_type``, the ``headers`` by lower-case
     name, the ``http_headers`` if the record has any, and the ``payload`` that follows them.
@@ -116,43 +116,6 @@ def _deal(ranges: DataFrame, position: str) -> DataFrame:
     return ranges.repartition(max(cores, ranges.count() // _RANGES_PER_TASK), "path", position)
 
 
-class _Frame(NamedTuple):
-    """Where a record's block starts and ends, counted from the start of its window."""
-
-    block: int
-    end: int
-
-    @property
-    def successor(self) -> int:
-        return self.end + len(_BLANK_LINE)
-
-
-class _Window:
-    """The bytes of a file from some offset on, of which more are read when needed."""
-
-    def __init__(self, file: pa.NativeFile, start: int, size: int) -> None:
-        self._file, self._start, self._limit = file, start, file.size() - start
-        self.data = file.read_at(min(size + _READ_AHEAD, self._limit), start)
-
-    def extend(self, end: int) -> None:
-        missing = min(end, self._limit) - len(self.data)
-        if missing > 0:
-            self.data += self._file.read_at(missing, self._start + len(self.data))
-
-    def frame(self, at: int) -> _Frame | None:
-        """Frame the record that starts here, if it looks like one and ends within the file."""
-        if not _MAGIC.match(self.data, at):
-            return None
-        while (blank := self.data.find(_BLANK_LINE, at)) < 0:
-            if len(self.data) == self._limit:
-                return None
-            self.extend(2 * len(self.data) - at)
-        block = blank + len(_BLANK_LINE)
-        length = _LENGTH.search(self.data, at, block)
-        frame = length and _Frame(block, block + int(length[1]))
-        return frame if frame and frame.successor <= self._limit else None
-
-
 def _open(path: str) -> pa.NativeFile:
     system, name = FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", path), safe="/:@"))
     return system.open_input_file(name)
@@ -166,9 +129,8 @@ def _link_candidates(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
     """List each range's candidates, and the offset at which each one's chain leaves or breaks."""
     for row in _rows(batches):
         with _open(row["path"]) as file:
-            window = _Window(file, row["start"], size)
-            found = [match.start() for match in _MAGIC.finditer(window.data)]
-            links = [(at, f.successor) for at in found if at < size and (f := window.frame(at))]
+            part = open_range(file, row["start"], size)
+            links = [(at, after) for at in part.candidates() if (after := part.successor(at))]
         if not links:
             continue
         offset, successor = np.array(links).T + row["start"]
@@ -186,21 +148,11 @@ def _read_records(strict: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[p
         size = (row["exit"] or start + 1) - start
         records, at = [], 0
         with _open(path) as file:
-            window = _Window(file, start, size)
-            while at < size and (frame := window.frame(at)):
-                if window.data[frame.end : frame.successor] != _BLANK_LINE:
-                    break
-                records.append((path, start + at, *_split_record(window.data, at, frame)))
-                at = frame.successor
+            part = open_range(file, start, size)
+            while at < size and (record := part.record(at)):
+                records.append((path, start + at, *record.parts()))
+                at = record.successor
         if strict and at < size:
             raise ValueError(f"{path} has no whole WARC record at offset {start + at}")
         if records:
             yield pa.record_batch(list(zip(*records)), schema=pa.schema(_RECORDS))
-
-
-def _split_record(data: bytes, at: int, frame: _Frame) -> tuple[str, str | None, bytes]:
-    head = data[at : frame.block]
-    blank = data.find(_BLANK_LINE, *frame) if _HOLDS_HTTP.search(head) else -1
-    http = data[frame.block : blank].decode("latin-1") if blank >= 0 else None
-    payload = data[blank + len(_BLANK_LINE) if blank >= 0 else frame.block : frame.end]
-    return head.decode(errors="replace"), http, payload

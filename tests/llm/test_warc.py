@@ -1,10 +1,14 @@
+import gzip
+import random
 from hashlib import sha1
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from kerbwatt.llm.warc import WARC_ROUND_TRIP_SQL, warc_round_trip, write_warc
 from kerbwatt.llm.warc_reader import read_warc
+from kerbwatt.llm.warc_records import open_range
 from tests.llm.corpus import assert_matches_sql
 from tests.support import arrow_table, assert_same_rows, frame
 
@@ -68,3 +72,37 @@ def test_a_broken_chain_is_reported_or_ends_the_file(spark, tmp_path):
         read_warc(spark, str(tmp_path)).collect()
     records = read_warc(spark, str(tmp_path), strict=False).collect()
     assert [row.payload for row in records] == [b"sound"]
+
+
+def test_gzipped_and_plain_archives_are_read_side_by_side(spark, tmp_path):
+    # At level 0 a member holds its payload verbatim, so the members inside it are candidates.
+    inner = gzip.compress(record(b"inner")) * 3
+    payloads = [b"first", inner, random.Random(0).randbytes(40_000), b"", b"z" * 3_000_000, inner]
+    members = [gzip.compress(record(body), 0 if body == inner else 9) for body in payloads]
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(members))
+    (tmp_path / "b.warc").write_bytes(record(inner))
+
+    records = read_warc(spark, str(tmp_path), range_bytes=150).sort("path", "offset").collect()
+
+    assert [bytes(row.payload) for row in records] == [*payloads, inner]
+    assert records[2].offset == len(members[0]) + len(members[1])
+
+
+def test_a_member_that_is_not_exactly_one_sound_record_has_no_successor():
+    def successor(data: bytes) -> int | None:
+        return open_range(pa.BufferReader(data), 0, 1).successor(0)
+
+    sound = gzip.compress(record(b"sound"))
+    # These members are damaged on purpose: cut short, with a wrong checksum, or wrongly filled.
+    fillings = (record(b"a") * 2, record(b"a")[:-1], b"WARC/1.1\r\n\r\n", b"no record at all", b"")
+    damaged = [sound[:-1], sound[:-8] + bytes(8), *map(gzip.compress, fillings)]
+
+    assert successor(sound * 2) == len(sound)
+    assert not any(map(successor, damaged))
+
+
+def test_a_payload_full_of_version_lines_adds_hardly_any_candidates():
+    data = record(b"WARC/1.1\r\n" * 100_000) + record(b"next")
+    part = open_range(pa.BufferReader(data), 0, len(data))
+    assert len(list(part.candidates())) == 3
+    assert part.record(part.successor(0)).block == b"next"
