@@ -4,7 +4,8 @@ An item of 20 words hardly resembles the 20,000 words that contain it, so signat
 length would miss it. Here the items are partitioned by size, and each partition has bottom-k
 MinHash signatures of its own length k: one more than the number of shingles that its largest item
 may lack and still count as contained. A containing document must then hold part of the signature,
-so no item is missed.
+so no item is missed. Shingles that many items share, such as those of a prompt, enter a signature
+last. A document that has only the prompt is thus not paired with all of those items.
 
 A document's signature is its least hashes too, as many as lie under the ceiling of the partitions
 that its size allows it to contain. It thus grows with the document. Signatures meet in an
@@ -19,11 +20,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbwatt.llm.scratch import store, stored_result
-from kerbwatt.llm.skew import broadcast_if_small, lookup
+from kerbwatt.llm.skew import broadcast_if_small, lookup, with_group_totals
 from kerbwatt.llm.tables import distinct_documents, ids_and_texts, read_corpus_table
 
 # The sizes within one partition differ by at most this factor.
 _SIZE_RATIO = 1.25
+# A shingle falls back by one tier for each such factor in the number of items that have it.
+_SHARING_RATIO = 8.0
 
 BENCHMARK_OVERLAP_SQL = r"""
 WITH texts AS (
@@ -71,14 +74,10 @@ def contained_items(
     signed = store(_signed_items(items, threshold, shingle_words))
     candidates = store(_candidates(texts, signed, shingle_words))
 
-    found = texts.join(broadcast_if_small(candidates), "doc_id").withColumn("words", _words())
-    pairs = found.select("doc_id", "versions", _shingles(shingle_words).alias("held")).select(
-        "doc_id", "held", F.explode("versions").alias("version")
-    )
-    details = signed.select("version", "item_id", "shingles", "size")
-    share = F.size(F.array_intersect("held", "shingles")) / F.col("size")
-    compared = lookup(pairs, details, "version", ["doc_id"])
-    best = compared.groupBy("doc_id", "item_id").agg(F.max(share).alias("containment"))
+    shared = _shared_shingles(candidates, texts, signed, shingle_words)
+    counted = shared.groupBy("doc_id", "item_id", "version", "size").count()
+    share = F.col("count") / F.col("size")
+    best = counted.groupBy("doc_id", "item_id").agg(F.max(share).alias("containment"))
     return best.where(F.col("containment") >= threshold)
 
 
@@ -134,8 +133,9 @@ def _signed_items(items: DataFrame, threshold: float, width: int) -> DataFrame:
         "item_id",
         F.xxhash64("item_id", "words").alias("version"),
         F.array_distinct(_shingles(width)).alias("shingles"),
-        F.sort_array(F.array_distinct(hashes)).alias("hashes"),
+        F.array_distinct(hashes).alias("hashes"),
     )
+    sized = _in_signature_order(store(sized))
     parted = sized.withColumn("size", F.size("shingles")).withColumns(
         {"partition": F.ceil(F.log(_SIZE_RATIO, size)), "needed": _needed(size, threshold)}
     )
@@ -146,8 +146,17 @@ def _signed_items(items: DataFrame, threshold: float, width: int) -> DataFrame:
     ).drop("hashes")
 
 
+def _in_signature_order(versions: DataFrame) -> DataFrame:
+    """Sort each version's ``hashes``, the least first, but put those that many share at the end."""
+    each = versions.select("version", F.explode("hashes").alias("hash"))
+    counted = with_group_totals(each, ["hash"], ["version"], F.count("*").alias("holders"))
+    entry = F.struct(F.floor(F.log(_SHARING_RATIO, "holders")).alias("tier"), "hash")
+    hashes = F.sort_array(F.collect_list(entry))["hash"].alias("hashes")
+    return versions.drop("hashes").join(counted.groupBy("version").agg(hashes), "version")
+
+
 def _candidates(texts: DataFrame, signed: DataFrame, width: int) -> DataFrame:
-    """List for each document the versions whose signatures it matches often enough."""
+    """Pair each ``doc_id`` with every ``version`` whose signature it matches often enough."""
     worded = texts.select("doc_id", _words().alias("words"))
     bounded = worded.withColumn("ceiling", _ceiling(signed, F.size("words") - width + 1))
     starts = bounded.withColumn("start", F.explode_outer(_shingle_starts(width)))
@@ -157,8 +166,26 @@ def _candidates(texts: DataFrame, signed: DataFrame, width: int) -> DataFrame:
     index = signed.select("version", "required", F.explode("signature").alias("hash"))
     matches = lookup(signatures, index, "hash", ["doc_id"]).groupBy("doc_id", "version", "required")
     counted = matches.agg(F.count_distinct("hash").alias("matches"))
-    enough = counted.where(F.col("matches") >= F.col("required"))
-    return enough.groupBy("doc_id").agg(F.collect_list("version").alias("versions"))
+    return counted.where(F.col("matches") >= F.col("required")).select("doc_id", "version")
+
+
+def _shared_shingles(
+    candidates: DataFrame, texts: DataFrame, signed: DataFrame, width: int
+) -> DataFrame:
+    """Give a row for each shingle of a candidate's item that its document has too.
+
+    A document is split once however many items it may hold, and each of those costs its own size.
+    """
+    details = signed.select("version", "item_id", "size", "shingles")
+    wanted = lookup(candidates, details, "version", ["doc_id"])
+    wanted = wanted.withColumn("shingle", F.explode("shingles")).drop("shingles")
+
+    suspects = broadcast_if_small(candidates.select("doc_id").distinct())
+    worded = texts.join(suspects, "doc_id", "semi").select("doc_id", _words().alias("words"))
+    own = worded.select("doc_id", F.explode(F.array_distinct(_shingles(width))).alias("shingle"))
+    known = store(signed.select(F.explode("shingles").alias("shingle")).distinct())
+    held = lookup(own, known, "shingle", ["doc_id"])
+    return wanted.join(store(held), ["doc_id", "shingle"], "semi")
 
 
 def _ceiling(signed: DataFrame, size: Column) -> Column:

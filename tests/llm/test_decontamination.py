@@ -1,6 +1,7 @@
 import re
+from collections import Counter
 
-from kerbwatt.llm import skew
+from kerbwatt.llm import decontamination, skew
 from kerbwatt.llm.decontamination import BENCHMARK_OVERLAP_SQL, benchmark_overlap, contained_items
 from tests.llm.corpus import ODD_TEXTS, assert_matches_sql, documents, edited, one_per_id, prose
 from tests.support import assert_same_rows, frame
@@ -43,3 +44,23 @@ def test_no_item_of_any_size_is_missed_even_without_broadcasts(spark, monkeypatc
 
 def test_an_empty_benchmark_is_in_no_document(spark):
     assert contained_items(documents(spark, [(1, prose(1, 9))]), frame(spark, ITEMS, [])).isEmpty()
+
+
+def test_a_page_that_holds_a_whole_benchmark_is_found_with_every_item(spark):
+    items = [(n, prose(n, 25)) for n in range(5000)]
+    rows = [(1, "\n".join(text for _, text in items)), (2, prose("clean", 80))]
+    found = contained_items(documents(spark, rows), frame(spark, ITEMS, items))
+    assert_same_rows(found, [(1, item, 1.0) for item, _ in items])
+
+
+def test_a_prompt_that_all_items_share_makes_no_candidates(spark):
+    prompt = prose("prompt", 30)
+    items = [(n, f"{prompt} {prose(n, 30)}") for n in range(200)]
+    rows = [(n, f"{prose(-n, 40)} {prompt}") for n in range(1, 200)] + [(0, items[7][1])]
+
+    signed = decontamination._signed_items(frame(spark, ITEMS, items), 0.8, 5)
+    candidates = decontamination._candidates(documents(spark, rows), signed, 5)
+
+    holders = Counter(value for row in signed.collect() for value in row.signature)
+    assert max(holders.values()) < decontamination._SHARING_RATIO
+    assert [row.doc_id for row in candidates.collect()] == [0]
