@@ -22,6 +22,7 @@ from kerbwatt.llm.arrays import (
     run_sums,
 )
 from kerbwatt.llm.isolation_forest import IsolationForest
+from kerbwatt.llm.sampling import draw
 from kerbwatt.llm.scratch import store, stored_result
 from kerbwatt.llm.tables import ids_and_texts, read_corpus_table, read_documents
 
@@ -178,7 +179,7 @@ def _features() -> Column:
 def _sample(counted: DataFrame, size: int, seed: int) -> np.ndarray:
     """Draw the same rows however the table is partitioned."""
     lot = F.xxhash64("doc_id", F.lit(seed)).alias("lot")
-    drawn = counted.select(lot, _features().alias("features")).sort("lot", "features").limit(size)
+    drawn = draw(store(counted.select(lot, _features().alias("features"))), size, F.col("lot"))
     return np.array([row.features for row in drawn.collect()]).reshape(-1, len(_RATIOS))
 
 
