@@ -36,12 +36,15 @@ from kerbwatt.llm.arrays import (
     run_sums,
 )
 from kerbwatt.llm.maxent import Weights
+from kerbwatt.llm.sampling import draw
 from kerbwatt.llm.scratch import short_lived_shuffles, store, stored_result
 from kerbwatt.llm.skew import lookup
 from kerbwatt.llm.tables import ids_and_texts, read_documents
 
 SMOOTHING = 0.5
 _ENDING_BYTES = 3
+# Tokens whose counts differ by less than this factor may rank in either order.
+_RANK_RATIO = 1.02
 _TABLE_PARTS = 64
 _FAN_IN = 256
 
@@ -115,8 +118,8 @@ def train_language_model(
     vocabulary = store(counted.groupBy("token").agg(*totals))
 
     symbols = classes**2
-    ranked = vocabulary.sort(F.desc("count"), "token")
-    top = ranked.limit(max(lexicon_size, symbols // 2)).toArrow()
+    rarity = -F.floor(F.log(_RANK_RATIO, "count"))
+    top = draw(vocabulary, max(lexicon_size, symbols // 2), F.col("token"), rarity).toArrow()
     own = min(symbols // 2, len(top))
     tokens = pd.Index(top["token"].to_numpy())
     lexicon = Lexicon(tokens, top["count"].to_numpy(), own, symbols - own)
