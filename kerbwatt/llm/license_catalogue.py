@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from kerbwatt.sources import filesystem
 
 # The published wording of short licences and of standard headers, without copyright lines.
 MIT = """\
@@ -120,3 +123,14 @@ def known_licenses(spark: SparkSession) -> DataFrame:
         for article in _ARTICLES
     ]
     return spark.createDataFrame(entries, "license string, text string")
+
+
+def read_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Read a catalogue from a folder with one UTF-8 file per licence, such as the SPDX list's.
+
+    A file's name, without ``.txt``, is its ``license``. Unite the result with ``known_licenses``
+    to recognise both.
+    """
+    files = spark.read.format("binaryFile").load(filesystem.literal(folder))
+    name = F.regexp_replace(F.substring_index("path", "/", -1), r"\.txt$", "")
+    return files.select(name.alias("license"), F.col("content").cast("string").alias("text"))

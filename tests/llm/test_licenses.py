@@ -1,6 +1,6 @@
 import textwrap
 
-from kerbwatt.llm.license_catalogue import FULL_TEXTS, ISC, MIT
+from kerbwatt.llm.license_catalogue import FULL_TEXTS, ISC, MIT, known_licenses, read_licenses
 from kerbwatt.llm.licenses import scan_licenses
 from tests.llm.corpus import documents, prose
 from tests.support import frame
@@ -42,3 +42,16 @@ def test_a_catalogue_of_ones_own_with_ties_and_nulls(spark):
     found = {row.doc_id: (row.license, row.licenses) for row in scanned.collect()}
     assert found == {1: ("A", ["A", "B"]), 2: (None, []), 3: (None, [])}
     assert scan_licenses(documents(spark, []), catalogue).isEmpty()
+
+
+def test_a_folder_of_licence_files_extends_the_catalogue(spark, tmp_path):
+    # Both licences are made up.
+    texts = {"Long-1.0+": f"{prose(1, 4000)}\n\n{prose(2, 4000)}", "Short-2.1": prose(3, 12)}
+    (tmp_path / "Long-1.0+.txt").write_text(texts["Long-1.0+"], encoding="utf-8")
+    (tmp_path / "Short-2.1").write_text(texts["Short-2.1"], encoding="utf-8")
+    catalogue = known_licenses(spark).union(read_licenses(spark, str(tmp_path)))
+    rewrapped = [textwrap.fill(text, 60) for text in (*texts.values(), ISC, prose(1, 4000))]
+
+    scanned = scan_licenses(documents(spark, list(enumerate(rewrapped))), catalogue)
+
+    assert [row.license for row in scanned.sort("doc_id").collect()] == [*texts, "ISC", None]
