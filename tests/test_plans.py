@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from kerbwatt.operators.atomize import reported_dates
 from kerbwatt.operators.joins import join_skewed, only_keys
+from kerbwatt.operators.levels import name_paths
 from kerbwatt.operators.sheets import Sheets
+from kerbwatt.plans.dashboard.density import nearest_rates
 from kerbwatt.plans.dashboard.provision import rank_regions
 from kerbwatt.plans.dashboard.trends import rollout_stalls
 from kerbwatt.plans.loading import layouts
@@ -19,12 +21,17 @@ from kerbwatt.sources.tables import read_table
 from kerbwatt.sources.workbook_files import read_workbook_files
 from kerbwatt.streaming.workbooks import one_file_per_path
 from tests.examples import CHARGER_PATH, VEHICLE_PATH, charger_sheets, vehicle_sheets
-from tests.support import cells_of, frame, largest_task_share, rows_of
+from tests.support import assert_same_rows, cells_of, frame, largest_task_share, rows_of
 
 NO_BROADCAST = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
+EAGER_SPLITTING = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+}
 
 
 @pytest.fixture
@@ -85,6 +92,44 @@ def test_blank_rows_that_multiply_are_joined_by_many_tasks(spark):
     assert largest_task_share(loaded) < 1 / 3
 
 
+def test_paths_through_a_widely_shared_name_are_formed_by_many_tasks(spark):
+    rows = [("root", "Land", None), *((f"n{n}", "North", "Land") for n in range(900))]
+    rows += [(f"w{n}", f"Ward {n}", "North") for n in range(1500)]
+    lookup = frame(spark, "region_ons string, region_name string, parent string", rows)
+
+    paths = name_paths(lookup.coalesce(1), "Land", 3)
+
+    assert paths.count() == 1 + 900 + 900 * 1500
+    assert largest_task_share(paths) < 1 / 3
+
+
+def test_salting_changes_no_path(spark, awkward_dir, monkeypatch):
+    def paths() -> DataFrame:
+        found = name_paths(read_table(spark, awkward_dir, "region_lookup"), "United Kingdom", 6)
+        return found.withColumn("names", F.to_json("names"))
+
+    monkeypatch.setattr("kerbwatt.operators.levels.MAX_UNSPLIT_PATHS", float("inf"))
+    plain = paths()
+    monkeypatch.setattr("kerbwatt.operators.levels.MAX_UNSPLIT_PATHS", 0)
+    monkeypatch.setattr("kerbwatt.operators.joins.MAX_UNSPLIT_PARTNERS", 1)
+    assert_same_rows(paths(), plain)
+
+
+def test_both_joins_on_the_root_are_split_when_rates_are_inherited(spark, settings, plan_of):
+    settings(NO_BROADCAST | EAGER_SPLITTING)
+    closure = spark.range(0, 20_000, 1, 8).selectExpr(
+        "stack(2, 'root', 1, string(id), 0) AS (ancestor_ons, distance)",
+        "string(id) AS descendant_ons",
+    )
+    rated = [("root", date(2024, 1, 1), 5.0)]
+    rates = frame(spark, "region_ons string, quarter date, rate double", rated)
+
+    inherited = nearest_rates(rates, closure)
+
+    assert len(inherited.collect()) == 20_000
+    assert plan_of(inherited).split("== Initial Plan ==")[0].count("skew=true") == 2
+
+
 def test_few_wanted_paths_filter_the_scan_and_many_are_joined(
     spark, sample_dir, plan_of, monkeypatch
 ):
@@ -127,14 +172,7 @@ def test_headers_of_very_long_sheets_are_not_broadcast(spark, plan_of):
 
 
 def test_a_hot_key_is_split_even_between_two_aggregates_on_it(spark, settings, plan_of):
-    settings(NO_BROADCAST)
-    settings(
-        {
-            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-        }
-    )
+    settings(NO_BROADCAST | EAGER_SPLITTING)
     rows = spark.range(0, 20_000, 1, 8).selectExpr("if(id % 9 > 0, 1, nullif(id, 0)) AS key", "id")
     joined = join_skewed(rows, rows.groupBy("key").count(), ["key"])
     summed = joined.groupBy("key").agg(F.sum("id"), F.max("count"))
