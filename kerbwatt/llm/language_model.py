@@ -47,6 +47,8 @@ _ENDING_BYTES = 3
 _RANK_RATIO = 1.02
 _TABLE_PARTS = 64
 _FAN_IN = 256
+# An unlisted token that occurs more often than this in one chunk could be a hot join key.
+_SCARCE_COUNT = 16
 
 
 class Tokens(NamedTuple):
@@ -157,13 +159,12 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     score = partial(_score, model.lexicon, model.mass, model.weights)
     schema = (
         "doc_id long, n_tokens long, n_listed long, listed_logs double, context double,"
-        " unlisted array<long>"
+        " scarce array<long>, crowded array<long>"
     )
     scored = ids_and_texts(docs).mapInArrow(score, schema)
     scored = store(scored.withColumn("row", F.monotonically_increasing_id()))
 
-    rare = scored.select("row", F.explode("unlisted").alias("token"))
-    counted = lookup(rare, model.vocabulary.select("token", "count"), "token", ["row"])
+    counted = _unlisted_counts(scored, model.vocabulary.select("token", "count"))
     known = counted.groupBy("row").agg(
         F.count("*").alias("n_rare"),
         F.sum(F.log10(F.col("count") + SMOOTHING)).alias("rare_logs"),
@@ -201,6 +202,19 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _unlisted_counts(scored: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Give the ``row`` and training ``count`` of every occurrence of a known, unlisted token.
+
+    Only crowded tokens are salted. Salting the long tail would copy an entry of the vocabulary for
+    nearly every occurrence, and shuffle all those copies three times.
+    """
+    scarce, crowded = (
+        scored.select("row", F.explode(name).alias("token")) for name in ("scarce", "crowded")
+    )
+    salted = lookup(crowded, vocabulary, "token", ["row"])
+    return scarce.join(vocabulary, "token").unionByName(salted)
+
+
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches):
         tokens = Tokens.of(chunk)
@@ -253,20 +267,28 @@ def _score(
     lexicon: Lexicon, mass: np.ndarray, weights: Weights, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Score all but the counts of unlisted tokens, which are left to a join."""
+    weights = weights.copy()
     log_counts = np.append(np.log10(lexicon.counts + SMOOTHING), 0)
     for chunk in chunks(batches):
         tokens = Tokens.of(chunk)
         symbols, rank = lexicon.encode(tokens)
         offsets = offsets_of(tokens.count)
         context = weights.log10_probabilities(symbols, tokens.count) - np.log10(mass)[symbols]
-        n_listed = run_sums(rank >= 0, offsets)
+        unlisted = np.flatnonzero(rank < 0)
+        number = pd.factorize(tokens.hash[unlisted])[0]
+        is_scarce = np.bincount(number)[number] <= _SCARCE_COUNT
+        scarce, crowded = (
+            list_array(tokens.hash[places], np.searchsorted(places, offsets))
+            for places in (unlisted[is_scarce], unlisted[~is_scarce])
+        )
         yield pa.record_batch(
             {
                 "doc_id": chunk["doc_id"],
                 "n_tokens": tokens.count,
-                "n_listed": n_listed,
+                "n_listed": run_sums(rank >= 0, offsets),
                 "listed_logs": run_sums(log_counts[rank], offsets, float),
                 "context": run_sums(context, offsets, float),
-                "unlisted": list_array(tokens.hash[rank < 0], offsets_of(tokens.count - n_listed)),
+                "scarce": scarce,
+                "crowded": crowded,
             }
         )

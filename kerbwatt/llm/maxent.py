@@ -8,11 +8,12 @@ the class. A feature is a pattern of earlier symbols. For each step it is hashed
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
 
-from kerbwatt.llm.arrays import MIX_A, mix, ranges
+from kerbwatt.llm.arrays import MIX_A, mix, offsets_of
 
 # How far back each feature looks: the bigram, two skip-grams and the trigram.
 FEATURES = ((1,), (2,), (3,), (1, 2))
@@ -22,6 +23,8 @@ BATCH_TOKENS = 2048
 LEARNING_RATE = 4.0
 # A row's steps start as small as if it had been updated so many times already.
 PRIOR_UPDATES = 60.0
+_LOGIT_BOUND = 60
+_CACHE_LINE_BYTES = 64
 
 
 class Weights(NamedTuple):
@@ -42,14 +45,15 @@ class Weights(NamedTuple):
         return cls(np.zeros((rows, len(mass)), np.float32), np.full(rows, PRIOR_UPDATES), bias)
 
     def copy(self) -> Weights:
-        return Weights(self.table.copy(), self.updated.copy(), self.bias)
+        """Give weights of one's own, in the form that NumPy works on fastest."""
+        return Weights(*map(_working_copy, self))
 
     def log10_probabilities(self, symbols: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """Score each symbol of texts that have ``counts`` symbols."""
         result = np.zeros(len(symbols))
         for part, rows, node, target in self._steps(symbols, counts, np.arange(len(symbols))):
             odds, total = self._odds(rows, node)
-            result[part] += np.log10(odds[np.arange(len(target)), target] / total.astype(float))
+            result[part] += np.log10(odds.take(target) / total.astype(float))
         return result
 
     def descend(self, symbols: np.ndarray, counts: np.ndarray) -> None:
@@ -58,11 +62,13 @@ class Weights(NamedTuple):
         for _, rows, node, target in self._steps(symbols, counts, order):
             gradient, total = self._odds(rows, node)
             gradient /= -total[:, None]
-            gradient[np.arange(len(target)), target] += 1
+            gradient.reshape(-1)[target] += 1
             np.add.at(self.updated, rows.reshape(-1), 1.0)
-            for row in rows:
-                rate = (LEARNING_RATE / self.updated[row]).astype(np.float32)
-                _add_rows(self.table, row, gradient * rate[:, None])
+            rates = (LEARNING_RATE / self.updated.take(rows)).astype(np.float32)
+            for row, rate in zip(rows, rates):
+                steps = rate.repeat(gradient.shape[1]).reshape(gradient.shape)
+                steps *= gradient
+                _add_rows(self.table, row, steps)
 
     def evidence_since(self, start: Weights) -> np.ndarray:
         """State what was learnt since ``start`` so that many workers' statements can be summed.
@@ -79,37 +85,57 @@ class Weights(NamedTuple):
         return Weights(self.table + change, updated, self.bias)
 
     def _steps(self, symbols: np.ndarray, counts: np.ndarray, order: np.ndarray) -> Iterator[tuple]:
-        """Give, per batch and softmax, its tokens, their rows, the bias row and the outcome."""
+        """Give, per batch and softmax, its tokens, their rows, the bias row and the outcome.
+
+        The outcome is a place in the batch's flattened odds.
+        """
         size, width = self.table.shape
-        contexts = _contexts(symbols, counts)
+        histories = _histories(symbols, counts, width**2)
         for start in range(0, len(order), BATCH_TOKENS):
             part = order[start : start + BATCH_TOKENS]
-            group, member = np.divmod(symbols[part], width)
-            features = contexts.take(part, axis=0).T
+            history = histories.take(part, axis=0).T.astype(np.int64, order="C")
+            group = history[0] // width
+            member = history[0] - group * width
+            features = _contexts(history)
+            first = np.arange(0, len(part) * width, width)
             of_class = features, np.full(len(part), width), group
             of_member = features[:MEMBER_FEATURES], group, member
             for used, node, target in (of_class, of_member):
                 hashed = (used + node.view(np.uint64)) * MIX_A >> 32
-                yield part, np.ascontiguousarray(hashed * size >> 32).view(np.int64), node, target
+                yield part, (hashed * size >> 32).view(np.int64), node, first + target
 
     def _odds(self, rows: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         logits = self.bias.take(node, axis=0)
         for row in rows:
             logits += self.table.take(row, axis=0)
-        odds = np.exp(np.clip(logits, -60, 60, out=logits), out=logits)
+        if max(logits.max(), -logits.min()) > _LOGIT_BOUND:
+            np.clip(logits, -_LOGIT_BOUND, _LOGIT_BOUND, out=logits)
+        odds = np.exp(logits, out=logits)
         return odds, np.einsum("ij->i", odds)
 
 
-def _contexts(symbols: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Hash each token's features. Before the start of its text lies a symbol of its own."""
-    place = ranges(0, counts)
-    contexts = np.empty((len(symbols), len(FEATURES)), np.uint64)
-    for number, distances in enumerate(FEATURES):
-        pattern = np.full(len(symbols), number + 1)
+def _histories(symbols: np.ndarray, counts: np.ndarray, kinds: int) -> np.ndarray:
+    """Give each token's symbol, then the earlier ones plus one; zero lies before its text."""
+    reach = max(map(max, FEATURES))
+    starts = offsets_of(counts)[:-1]
+    histories = np.zeros((len(symbols), reach + 1), np.min_scalar_type(kinds))
+    histories[:, 0] = symbols
+    earlier = histories[:, 0] + 1
+    for distance in range(1, reach + 1):
+        earlier = np.roll(earlier, 1)
+        earlier[starts[counts > 0]] = 0
+        histories[:, distance] = earlier
+    return histories
+
+
+def _contexts(history: np.ndarray) -> np.ndarray:
+    """Hash each feature of a batch, whose ``history`` has a row for each distance."""
+    patterns = []
+    for pattern, distances in enumerate(FEATURES, 1):
         for distance in distances:
-            pattern = pattern << 24 | (np.roll(symbols, distance) + 1) * (place >= distance)
-        contexts[:, number] = mix(pattern)
-    return contexts
+            pattern = pattern << 24 | history[distance]
+        patterns.append(pattern)
+    return mix(np.array(patterns))
 
 
 def _add_rows(table: np.ndarray, rows: np.ndarray, steps: np.ndarray) -> None:
@@ -118,5 +144,24 @@ def _add_rows(table: np.ndarray, rows: np.ndarray, steps: np.ndarray) -> None:
     NumPy does that far faster on a flat array, and with two weights read as one complex number.
     """
     pairs = table.view(np.complex64)
-    cells = (rows * pairs.shape[1])[:, None] + np.arange(pairs.shape[1])
-    np.add.at(pairs.reshape(-1), cells.reshape(-1), steps.view(np.complex64).reshape(-1))
+    width = pairs.shape[1]
+    cells = (rows * width).repeat(width)
+    cells += _columns(width)[: len(cells)]
+    np.add.at(pairs.reshape(-1), cells, steps.view(np.complex64).reshape(-1))
+
+
+@cache
+def _columns(width: int) -> np.ndarray:
+    return np.tile(np.arange(width), BATCH_TOKENS)
+
+
+def _working_copy(values: np.ndarray) -> np.ndarray:
+    """Copy an array to the start of a cache line, and give it NumPy's built-in dtype.
+
+    An array that was pickled for a task has a dtype that is only equal to the built-in one, and
+    ``np.add.at`` is many times slower on it.
+    """
+    room = np.empty(values.nbytes + _CACHE_LINE_BYTES, np.uint8)
+    copy = np.ndarray(values.shape, values.dtype.type, room, -room.ctypes.data % _CACHE_LINE_BYTES)
+    copy[:] = values
+    return copy

@@ -1,3 +1,4 @@
+import pickle
 import string
 from collections import Counter
 from math import isfinite, log10
@@ -6,8 +7,10 @@ from zlib import crc32
 import numpy as np
 import pytest
 
+from kerbwatt.llm import language_model
 from kerbwatt.llm.language_model import language_model_scores, score_texts, train_language_model
 from kerbwatt.llm.maxent import Weights
+from kerbwatt.llm.skew import salted_join
 from tests.llm.corpus import ODD_TEXTS, documents, prose, words_of
 from tests.support import assert_same_rows, read_rows
 
@@ -90,3 +93,46 @@ def test_merged_workers_learn_a_skip_rule_and_probabilities_sum_to_one(distance,
     odds = 10 ** weights.log10_probabilities(endings.reshape(-1), np.full(16, 4))[3::4]
     assert odds.sum() == pytest.approx(1, abs=1e-5)
     assert odds[foreseen].sum() > 0.8
+
+
+def test_weights_sent_to_a_task_regain_the_dtypes_that_numpy_updates_fast():
+    weights = Weights.untrained(64, np.ones((4, 4)))
+    weights.descend(np.arange(16), np.array([16]))
+
+    received = pickle.loads(pickle.dumps(weights)).copy()
+
+    for sent, own in zip(weights, received):
+        assert own.dtype is np.dtype(sent.dtype.type)
+        assert np.array_equal(own, sent)
+
+
+def test_history_ends_at_the_start_of_a_text_and_huge_weights_stay_finite():
+    chance = np.random.default_rng(0)
+    weights = Weights.untrained(1 << 10, np.ones((16, 16)))
+    weights.table[:] = chance.normal(scale=50, size=weights.table.shape)
+    texts = [[255], [3, 255], [0], [255, 255, 7, 0, 9], [4, 4, 4]]
+
+    together = weights.log10_probabilities(np.concatenate(texts), np.array([*map(len, texts)]))
+
+    alone = [weights.log10_probabilities(np.array(text), np.array([len(text)])) for text in texts]
+    assert np.isfinite(together).all()
+    assert together == pytest.approx(np.concatenate(alone))
+
+
+def test_only_crowded_unlisted_tokens_are_salted(spark, monkeypatch):
+    salted = []
+
+    def counting_lookup(rows, *join):
+        salted.append(rows.count())
+        return salted_join(rows, *join)
+
+    training = [(n, f"a a a b b tail{n} tail{n // 2}") for n in range(200)] + [(200, "hot")]
+    model = train_language_model(documents(spark, training), classes=2, lexicon_size=3)
+    rows = [*training[:-1], (200, "hot " * 500 + "tail7 new " + "unseen " * 100)]
+    monkeypatch.setattr(language_model, "lookup", counting_lookup)
+
+    scored = score_texts(documents(spark, rows), model).collect()
+
+    assert salted == [600]
+    expected = unigram_scores([text for _, text in training], rows)
+    assert_same_rows([row[:4] for row in scored], expected)
