refresh_restart: build the closure only in the models step

Symptom: A refresh that stopped after its fact tables had already built the whole region closure, which was thrown away and built again on restart.
Evidence: The event log shows three closure builds for two model builds. At sf0.1 the job read 1,633,918 rows in 136 scans and 196 stages, and shuffled 13 MB.
Fix: The facts step only stores the lookup. The closure is built at the start of the models step, its only user, and a failure in it is reported under that step.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1740 -> 1414 s, shuffle 3.69 -> 3.51 GB, spill 0.00 -> 0.00 GB, read 5.14 -> 3.26 GB, longest task 39 -> 31 s, peak JVM execution memory of a task 193 -> 193 MB; at 6 GB of input CPU 5035 -> 4772 s, shuffle 24.38 -> 22.78 GB, spill 0.00 -> 0.00 GB, read 30.66 -> 19.34 GB, longest task 51 -> 57 s, peak JVM execution memory of a task 747 -> 747 MB; with hot keys, at 1 GB of input CPU 1567 -> 1422 s, shuffle 3.59 -> 3.40 GB, spill 0.00 -> 0.00 GB, read 4.95 -> 3.21 GB, longest task 31 -> 33 s, peak JVM execution memory of a task 193 -> 193 MB.

@@ -113,12 +113,13 @@ def _run_steps(
             log.info("No charger release is new")
             return {}
     with step("facts"):
-        tables, (lookup, closure) = side_by_side(
+        tables, lookup = side_by_side(
             warehouse.spark,
             partial(_load_workbooks, warehouse, inputs.workbook_files, offered),
             partial(_load_hierarchy, warehouse, inputs),
         )
     with step("models"):
+        closure = transitive_closure(lookup)
         figures = tables["chargers"], tables["ev_registrations"]
         tables |= {"region_lookup": lookup, **store_models(warehouse, lookup, *figures, closure)}
     if database:
@@ -195,10 +196,9 @@ def _replace_facts(warehouse: Warehouse, intake: Intake) -> None:
     )
 
 
-def _load_hierarchy(warehouse: Warehouse, inputs: RefreshInputs) -> tuple[DataFrame, DataFrame]:
-    """Store the current lookup, and give it with its closure."""
-    lookup = store_lookup(warehouse, inputs.lookup_files, inputs.initial_lookup)
-    return lookup, transitive_closure(lookup)
+def _load_hierarchy(warehouse: Warehouse, inputs: RefreshInputs) -> DataFrame:
+    """Store the current lookup, and return it as stored."""
+    return store_lookup(warehouse, inputs.lookup_files, inputs.initial_lookup)
 
 
 def _summary(name: str, table: DataFrame) -> DataFrame:

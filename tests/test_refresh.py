@@ -1,5 +1,6 @@
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
@@ -92,6 +93,20 @@ def test_a_restarted_refresh_ends_like_an_uninterrupted_one(spark, awkward_dir,
         assert_same_rows(read_rows(tmp_path, name), table)
 
 
+def test_only_a_run_that_reaches_the_models_builds_a_closure(spark, tmp_path, monkeypatch):
+    data, target = example_inputs(tmp_path / "data"), tmp_path / "warehouse"
+    lookup = [*LOOKUP, LOOKUP[-1], (None, "No code", "Isles", "ISL"), (None, None, None, None)]
+    write_tables(tmp_path / "data", region_lookup=lookup)
+    closures = Mock(wraps=refresh.transitive_closure)
+    monkeypatch.setattr(refresh, "transitive_closure", closures)
+
+    assert rows_of(refresh.refresh_restart(spark, data, target)) == [("rel-b", True, None)]
+
+    pairs = [*brute_force.distances(LOOKUP), ("UK", None), ("ISL", None), (None, None)]
+    assert_same_rows(read_rows(target, "region_closure"), pairs)
+    assert closures.call_count == 1
+
+
 def test_a_failed_run_records_nothing_and_the_next_one_recovers(
     spark, database, tmp_path, monkeypatch
 ):
