full_refresh: read each decoded sheet only where it is needed

Symptom: Every loader, check and fingerprint scanned the decoded rows of all sheets of all workbooks, to use one sheet or one row per file.
Evidence: At ten times sf0.1 the 251,818 decoded rows were scanned 20 times. The job read 14,370,633 rows in 91 scans and 152 stages and shuffled 133 MB; at sf0.1 it read 1,310,014 rows.
Fix: Decoded rows are staged in one folder per known sheet, written without a sort, with the sheets' extents beside them, so each reader opens only its part. Unknown sheets share one folder, and a very large sheet is dealt out apart from the others.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1212 -> 1061 s, shuffle 2.12 -> 2.11 GB, spill 0.00 -> 0.00 GB, read 3.63 -> 1.88 GB, longest task 31 -> 30 s, peak JVM execution memory of a task 193 -> 193 MB; at 6 GB of input CPU 4097 -> 3662 s, shuffle 13.53 -> 13.47 GB, spill 0.00 -> 0.00 GB, read 21.83 -> 11.16 GB, longest task 70 -> 50 s, peak JVM execution memory of a task 747 -> 747 MB; with hot keys, at 1 GB of input CPU 1313 -> 1129 s, shuffle 2.04 -> 2.03 GB, spill 0.00 -> 0.00 GB, read 3.44 -> 1.83 GB, longest task 34 -> 29 s, peak JVM execution memory of a task 193 -> 193 MB.

@@ -26,7 +26,7 @@ class Intake:
     """Decoded and checked files. A workbook with a fault in any sheet feeds no table at all."""
 
     def __init__(self, files: DataFrame):
-        decoded = DecodedFiles(files)
+        decoded = DecodedFiles(files, [layout.sheet for layout in layouts.LAYOUTS])
         self.digests = decoded.digests
         self._unreadable = decoded.unreadable
         self._checked = CheckedSheets(decoded.sheets(), layouts.LAYOUTS)

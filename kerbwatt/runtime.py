@@ -19,6 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbwatt.sources import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+# What Parquet buffers for one open file unless it is told otherwise.
+ROW_GROUP_BYTES = 128 * 2**20
 
 _short_lived: ContextVar[list[str]] = ContextVar("short_lived")
 
@@ -66,6 +69,26 @@ def stage(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(filesystem.literal(path))
 
 
+def stage_by(rows: DataFrame, key: str, folders: int) -> DataFrame:
+    """Like ``stage``, with a folder per value of ``key``, so that a filter on it skips the others.
+
+    The key may have at most ``folders`` values. A task then keeps a file open for each instead of
+    sorting its rows, and these files together buffer no more than a single one would.
+    """
+    spark = rows.sparkSession
+    path = scratch_folder(spark)
+    _short_lived.get([]).append(path)
+    writer = rows.write.partitionBy(key).option("parquet.block.size", ROW_GROUP_BYTES // folders)
+    before = spark.conf.get(OPEN_FILES_SETTING)
+    # Spark starts to sort as soon as this number is reached.
+    spark.conf.set(OPEN_FILES_SETTING, folders + 1)
+    try:
+        writer.parquet(path)
+    finally:
+        spark.conf.set(OPEN_FILES_SETTING, before)
+    return spark.read.schema(rows.schema).parquet(filesystem.literal(path)).select(*rows.columns)
+
+
 @contextmanager
 def short_lived_stages(spark: SparkSession) -> Iterator[None]:
     """On leaving the block, remove the folders that ``stage`` made inside it, and nothing else."""

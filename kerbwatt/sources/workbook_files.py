@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +12,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from kerbwatt.operators.joins import join_skewed
 from kerbwatt.operators.sheets import SHEET, Sheets
-from kerbwatt.runtime import checkpoint, spread, stage
+from kerbwatt.runtime import checkpoint, spread, stage, stage_by
 from kerbwatt.sources import filesystem, opendocument
 from kerbwatt.sources.arrivals import arrivals
 from kerbwatt.sources.tables import read_table
@@ -23,6 +26,8 @@ FOLDER_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.ods"}
 CELLS_PER_TASK = 250_000
 CELLS_PER_BAND = 10_000
 MAX_TASKS_PER_CORE = 64
+# The one name under which a file's unwanted sheets are kept.
+OTHER_SHEETS = "other_sheets"
 
 
 def read_workbook_files(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -55,16 +60,20 @@ class DecodedFiles:
 
     ``unreadable`` has ``path, reason`` for each damaged file. Such a file gives no sheets or cells,
     even if its beginning could be read. ``digests`` has ``path, digest`` for every file.
+
+    If ``wanted`` names sheets, only these give rows, and a plan that filters on one of them reads
+    no other. The rest show in the extents alone, as ``OTHER_SHEETS``.
     """
 
-    def __init__(self, files: DataFrame):
+    def __init__(self, files: DataFrame, wanted: Sequence[str] = ()):
         schema = from_arrow_schema(opendocument.RUNS)
         files = spread(files.select("path", "content"), "path")
-        records = stage(files.mapInArrow(opendocument.decode_batches, schema))
-        self.digests = records.where("digest IS NOT NULL").select("path", "digest")
-        self.unreadable = records.where("error IS NOT NULL").selectExpr("path", "error AS reason")
+        records = _stage_records(files.mapInArrow(opendocument.decode_batches, schema), wanted)
+        verdicts = records.where("sheet IS NULL")
+        self.digests = verdicts.select("path", "digest")
+        self.unreadable = verdicts.where("error IS NOT NULL").selectExpr("path", "error AS reason")
         runs = records.where("sheet IS NOT NULL").drop("digest", "error")
-        self._extents = (
+        self._extents = stage(
             runs.groupBy(*SHEET)
             .agg(
                 F.expr("max(last_row) AS last_row"),
@@ -72,9 +81,15 @@ class DecodedFiles:
             )
             .join(self.unreadable, "path", "left_anti")
         )
-        # No sheet exceeds the greatest row times the greatest column, which is quick to find.
-        bound = runs.agg(F.expr("bigint(max(last_row)) * max(array_max(last_cols))")).first()[0]
-        self._runs = runs if (bound or 0) <= CELLS_PER_TASK else _deal_out(runs, self._extents)
+        self._runs = runs.where(F.col("sheet").isin(*wanted)) if wanted else runs
+        largest = self._extents.agg(F.expr("max(bigint(last_row) * last_column)")).first()[0]
+        if (largest or 0) > CELLS_PER_TASK:
+            # Each name is dealt out apart, so one large sheet is not read along with all others.
+            parts = [F.col("sheet") == name for name in wanted] or [F.lit(True)]
+            dealt = [
+                _deal_out(runs.where(part), self._extents.where(part)).where(part) for part in parts
+            ]
+            self._runs = reduce(DataFrame.union, dealt)
 
     def sheets(self) -> Sheets:
         """Give the rows as the loaders read them, without the detour through single cells."""
@@ -116,6 +131,14 @@ class DecodedFiles:
         )
 
 
+def _stage_records(records: DataFrame, wanted: Sequence[str]) -> DataFrame:
+    """Give a folder each to the ``wanted`` sheets, all other sheets and the files' last records."""
+    if not wanted:
+        return stage(records)
+    sheet = F.when(~F.col("sheet").isin(*wanted), OTHER_SHEETS).otherwise(F.col("sheet"))
+    return stage_by(records.withColumn("sheet", sheet), "sheet", folders=len(wanted) + 2)
+
+
 def _deal_out(runs: DataFrame, extents: DataFrame) -> DataFrame:
     """Cut the runs of large sheets into bands, and spread these before they are expanded.
 

@@ -1,5 +1,6 @@
 """Properties of the physical plans that only matter on data far larger than a test's."""
 
+import re
 from datetime import date
 
 import pytest
@@ -15,13 +16,14 @@ from kerbwatt.plans.dashboard.provision import rank_regions
 from kerbwatt.plans.dashboard.trends import rollout_stalls
 from kerbwatt.plans.loading import layouts
 from kerbwatt.plans.loading.facts import chargers, check_cells
+from kerbwatt.plans.loading.intake import Intake
 from kerbwatt.plans.releases.discovery import extract_links
 from kerbwatt.sources.lookup_files import parse_lookup
 from kerbwatt.sources.tables import read_table
 from kerbwatt.sources.workbook_files import read_workbook_files
 from kerbwatt.streaming.workbooks import one_file_per_path
 from tests.examples import CHARGER_PATH, VEHICLE_PATH, charger_sheets, vehicle_sheets
-from tests.support import assert_same_rows, cells_of, frame, largest_task_share, rows_of
+from tests.support import assert_same_rows, cells_of, frame, largest_task_share, ods_of, rows_of
 
 NO_BROADCAST = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -59,6 +61,24 @@ def test_filters_and_projections_reach_the_scan(spark, sample_dir, plan_of):
     assert "EqualTo(sheet,VEH0142), EqualTo(row_no,5)" in headers
 
 
+@pytest.mark.parametrize("vehicles_are_dealt_out", [False, True])
+def test_a_fact_table_reads_only_its_own_decoded_sheets(
+    spark, plan_of, monkeypatch, vehicles_are_dealt_out
+):
+    if vehicles_are_dealt_out:
+        monkeypatch.setattr("kerbwatt.sources.workbook_files.CELLS_PER_TASK", 100)
+    files = [(CHARGER_PATH, ods_of(charger_sheets())), (VEHICLE_PATH, ods_of(vehicle_sheets()))]
+    intake = Intake(frame(spark, "path string, content binary", files))
+
+    counts, vehicles = intake.facts("chargers"), intake.facts("ev_registrations")
+
+    assert (counts.count(), vehicles.count()) == (14, 6)
+    assert ("ExistingRDD" in plan_of(vehicles)) == vehicles_are_dealt_out
+    assert "ExistingRDD" not in plan_of(counts)
+    folders = re.findall(r"PartitionFilters: .*\(sheet#\d+ = (\w+)\)", plan_of(counts))
+    assert sorted(folders) == ["1a", "1b"]
+
+
 def test_a_league_table_is_cut_before_its_shuffle(spark, sample_dir, plan_of):
     plan = plan_of(rank_regions(spark, sample_dir))
     assert "WindowGroupLimit" in plan and ", 10, Partial" in plan

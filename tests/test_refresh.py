@@ -6,6 +6,7 @@ import pytest
 
 from kerbwatt.plans.dashboard.totals import chargers_rollup
 from kerbwatt.plans.loading import facts
+from kerbwatt.plans.loading.intake import Intake
 from kerbwatt.plans.releases import refresh
 from tests import brute_force
 from tests.examples import (
@@ -17,7 +18,7 @@ from tests.examples import (
     vehicle_sheets,
 )
 from tests.expected import MODELS, loaded_workbooks, stored_models
-from tests.support import assert_same_rows, ods_of, read_rows, rows_of, write_tables
+from tests.support import assert_same_rows, frame, ods_of, read_rows, rows_of, write_tables
 
 MONDAY = datetime(2025, 1, 6)
 
@@ -177,3 +178,38 @@ def test_a_new_vehicle_release_alone_starts_no_refresh(spark, tmp_path):
     summary = refresh.full_refresh(spark, data, tmp_path / "out")
     assert (summary.columns, summary.collect()) == (["table_name", "row_count", "measure_sum"], [])
     assert [path.name for path in (tmp_path / "out").iterdir()] == ["processed_files.parquet"]
+
+
+def test_sheets_that_no_loader_reads_give_no_rows_but_get_their_workbook_judged(spark):
+    others = {name: [["A note"]] for name in ("", "veh0142", "04", "a/b=c", "other_sheets")}
+    files = [
+        (VEHICLE_PATH, ods_of(others | vehicle_sheets())),
+        ("notes/veh0142.ods", ods_of(others)),
+        ("notes/veh0142.ods", ods_of(others)),
+        ("unnamed/veh0142.ods", ods_of({"": [["A note"]]})),
+        ("blank/veh0142.ods", ods_of({})),
+        (None, ods_of(vehicle_sheets())),
+        # A damaged file, made up for the test.
+        ("damaged/veh0142.ods", b"no archive"),
+    ]
+
+    intake = Intake(frame(spark, "path string, content binary", files))
+
+    assert rows_of(intake.accepted()) == [(VEHICLE_PATH,)]
+    assert intake.facts("ev_registrations").count() == 6
+    assert_same_rows(intake.digests.select("path"), [(path,) for path, _ in files])
+    assert_same_rows(
+        intake.quarantine().drop("reason"),
+        [
+            ("notes/veh0142.ods", "rejected", "VEH0142"),
+            ("unnamed/veh0142.ods", "rejected", "VEH0142"),
+            ("blank/veh0142.ods", "unreadable", None),
+            ("damaged/veh0142.ods", "unreadable", None),
+        ],
+    )
+
+
+def test_no_files_give_empty_tables(spark):
+    intake = Intake(frame(spark, "path string, content binary", []))
+    for rows in (intake.digests, intake.accepted(), intake.quarantine(), intake.facts("chargers")):
+        assert rows.collect() == []
