vehicles_rollup: hold less in each task while summing upwards

Symptom: On large tables the job spilled in three stages: it sorted all vehicle rows for two joins and sent every leaf's own total through the ancestors' aggregate, in a fixed number of tasks.
Evidence: At ten times sf0.1 the largest task held 161 MB and 303 MB were shuffled, without spill. On a copy at 100 times, Spark's event log shows 3,171 MB spilled and 874 MB in one task.
Fix: Vehicle rows stream past the hashed covered dates and closure instead of being sorted. A region's own totals are summed where they lie, only ancestors' shares are shuffled again, and the number of tasks grows with the closure. Rows without a quarter are summed as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 987 -> 763 s, shuffle 3.22 -> 3.21 GB, spill 1.29 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 30 -> 4 s, peak JVM execution memory of a task 956 -> 193 MB; at 6 GB of input CPU 3768 -> 3025 s, shuffle 22.59 -> 20.71 GB, spill 10.91 -> 0.00 GB, read 1.99 -> 2.41 GB, longest task 32 -> 14 s, peak JVM execution memory of a task 1644 -> 604 MB; with hot keys, at 1 GB of input CPU 738 -> 704 s, shuffle 3.21 -> 3.20 GB, spill 1.30 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 21 -> 4 s, peak JVM execution memory of a task 956 -> 193 MB.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,9 @@ from kerbwatt.functions.date_sets import date_bit, date_block, holds_date
 from kerbwatt.operators.closure import strict_pairs
 from kerbwatt.operators.joins import join_skewed
 
+# A task that sums upwards holds one total for each of its closure pairs and each key, at most.
+PAIRS_PER_TASK = 50_000
+
 
 def lift(facts: DataFrame, closure: DataFrame) -> DataFrame:
     """Repeat each fact for every ancestor that ``closure`` gives it, as that ancestor's row."""
@@ -51,14 +55,18 @@ def without_covered(facts: DataFrame, covered: DataFrame) -> DataFrame:
     return mark_covered(facts, covered).where("NOT covered").drop("covered")
 
 
-def atomize(facts: DataFrame, closure: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+def atomize(
+    facts: DataFrame, closure: DataFrame, within: Sequence[str] = (), join_hint: str | None = None
+) -> DataFrame:
     """Drop every fact whose region has a descendant with a fact of the same ``quarter``.
 
     Presence decides, not value: one row below, even a withheld one, removes all ancestors' rows.
     Facts with a null or unknown code or a null quarter stay and remove nothing. Facts that differ
-    in a column named in ``within`` have no effect on each other.
+    in a column named in ``within`` have no effect on each other. A ``join_hint`` says how the
+    ``covered_dates`` are joined to the facts.
     """
-    return without_covered(facts, covered_dates(facts, closure, within))
+    covered = covered_dates(facts, closure, within)
+    return without_covered(facts, covered.hint(join_hint) if join_hint else covered)
 
 
 def finest_regions(rows: DataFrame, closure: DataFrame, within: Sequence[str]) -> DataFrame:
@@ -77,3 +85,22 @@ def roll_up(totals: DataFrame, closure: DataFrame, keys: Sequence[str]) -> DataF
     group = ["region_ons", *keys]
     sums = [F.sum(name).alias(name) for name in totals.columns if name not in group]
     return lift(totals, closure).groupBy(*group).agg(*sums)
+
+
+def roll_up_atomic(atomic: DataFrame, closure: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Apply ``roll_up`` to the dated rows that ``atomize`` has kept; ``keys`` include ``quarter``.
+
+    Nothing lies below such a row in its quarter, so a region's own totals never meet those from
+    below. They are most of the result and are summed where they lie, and only the ancestors'
+    shares are shuffled again. Tasks grow in number with the closure, and hash their part of it
+    instead of sorting the facts.
+    """
+    partitions = int(atomic.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(partitions, ceil(closure.count() / PAIRS_PER_TASK))
+    dated = atomic.where("quarter IS NOT NULL").repartition(tasks, "region_ons")
+    pairs = closure.hint("shuffle_hash")
+    codes = pairs.where("ancestor_ons = descendant_ons").selectExpr("descendant_ons AS region_ons")
+    group = ["region_ons", *keys]
+    sums = [F.sum(name).alias(name) for name in atomic.columns if name not in group]
+    own = dated.join(codes, "region_ons").groupBy(*group).agg(*sums)
+    return own.unionByName(roll_up(dated, strict_pairs(pairs), keys))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbwatt.functions.numbers import ratio
-from kerbwatt.operators.atomize import atomize, roll_up
+from kerbwatt.operators.atomize import atomize, roll_up, roll_up_atomic
 from kerbwatt.operators.levels import flatten_names, level_columns
 from kerbwatt.plans.dashboard.figures import REGION_QUARTER
 from kerbwatt.plans.hierarchy.models import LEVELS, atomic_vehicles, closure_of, drilldown_paths
@@ -37,8 +37,13 @@ def charger_totals(chargers: DataFrame, closure: DataFrame) -> DataFrame:
 
 def vehicle_totals(vehicles: DataFrame, closure: DataFrame) -> DataFrame:
     """Total the vehicles at and below every region, per quarter and fuel."""
+    keys, undated = ["quarter", "fuel_type"], F.isnull("quarter")
     atomic = atomic_vehicles(vehicles, closure).withColumn("atomic_rows", F.lit(1))
-    return roll_up(atomic, closure, ["quarter", "fuel_type"])
+    totals = roll_up_atomic(atomic, closure, keys)
+    if vehicles.where(undated).isEmpty():
+        return totals
+    # Rows without a quarter are atomic at every level, so they do add to those from below.
+    return totals.unionByName(roll_up(atomic.where(undated), closure, keys))
 
 
 def drilldown_nodes(lookup: DataFrame) -> DataFrame:

@@ -43,7 +43,9 @@ def atomic_chargers(chargers: DataFrame, closure: DataFrame) -> DataFrame:
 
 def atomic_vehicles(vehicles: DataFrame, closure: DataFrame) -> DataFrame:
     """Keep the vehicle rows below which no region reports any fuel in the same quarter."""
-    return atomize(vehicles.select("region_ons", "quarter", "fuel_type", "vehicles"), closure)
+    counts = vehicles.select("region_ons", "quarter", "fuel_type", "vehicles")
+    # One row of covered dates stands for years of all fuels; to hash them spares sorting the rows.
+    return atomize(counts, closure, join_hint="shuffle_hash")
 
 
 def model_tables(

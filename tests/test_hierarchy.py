@@ -5,6 +5,7 @@ import pytest
 
 from kerbwatt.operators.atomize import atomize, roll_up
 from kerbwatt.operators.closure import transitive_closure
+from kerbwatt.plans.dashboard.totals import vehicle_totals
 from kerbwatt.plans.hierarchy.editions import (
     StoredClosure,
     boundary_change_impact,
@@ -117,6 +118,27 @@ def test_atomic_rows_of_a_complete_forest_roll_up_to_the_published_totals(spark,
     assert_same_rows(roll_up(atomic, closure, ["quarter"]), published)
 
 
+@pytest.mark.parametrize("graph", ["empty", "tree", "diamond", "orphan_and_loops"])
+def test_vehicle_totals_equal_a_plain_roll_up_despite_nulls_and_repeats(spark, graph):
+    random = Random(0)
+    lookup = GRAPHS[graph] * 2 + lookup_of((None, code) for code, *_ in GRAPHS[graph][:1])
+    codes = [None, "unknown", *(code for code, *_ in GRAPHS[graph])]
+    quarters = [None, *(date(year, 3, 31) for year in range(2015, 2025))]
+    rows = [(code, None, "Battery", 1) for code in codes] + [
+        tuple(map(random.choice, (codes, quarters, ["Battery", "battery ", None], [0, 7, None])))
+        for _ in range(60)
+    ]
+    vehicles = frame(spark, "vehicle_counts", rows + rows[::2])
+    closure = transitive_closure(frame(spark, "region_lookup", lookup))
+
+    atomic = atomize(vehicles, closure).selectExpr("*", "1 AS atomic_rows")
+    plain = roll_up(atomic, closure, ["quarter", "fuel_type"])
+
+    assert_same_rows(vehicle_totals(vehicles, closure), plain)
+    nothing = vehicle_totals(frame(spark, "vehicle_counts", []), closure)
+    assert (nothing.dtypes, nothing.collect()) == (plain.dtypes, [])
+
+
 def pair_changes(old: list[tuple], new: list[tuple]) -> list[tuple]:
     before, after = brute_force.distances(old).keys(), brute_force.distances(new).keys()
     return [(*pair, "inserted") for pair in after - before] + [

@@ -13,7 +13,9 @@ from kerbwatt.operators.levels import name_paths
 from kerbwatt.operators.sheets import Sheets
 from kerbwatt.plans.dashboard.density import nearest_rates
 from kerbwatt.plans.dashboard.provision import rank_regions
+from kerbwatt.plans.dashboard.totals import vehicle_totals
 from kerbwatt.plans.dashboard.trends import rollout_stalls
+from kerbwatt.plans.hierarchy.models import closure_of
 from kerbwatt.plans.loading import layouts
 from kerbwatt.plans.loading.facts import chargers, check_cells
 from kerbwatt.plans.loading.intake import Intake
@@ -201,6 +203,22 @@ def test_a_hot_key_is_split_even_between_two_aggregates_on_it(spark, settings, p
     assert "skew=true" in plan_of(summed)
 
 
+def test_vehicles_are_summed_unsorted_by_tasks_that_grow_with_the_closure(
+    spark, sample_dir, settings, plan_of, monkeypatch
+):
+    settings(NO_BROADCAST)
+    closure = closure_of(spark, sample_dir)
+    monkeypatch.setattr("kerbwatt.operators.atomize.PAIRS_PER_TASK", closure.count() // 20 + 1)
+
+    totals = vehicle_totals(read_table(spark, sample_dir, "vehicle_counts"), closure)
+
+    assert totals.collect()
+    plan = plan_of(totals)
+    assert not re.search(r"\) Sort.*\nInput .*fuel_type", plan)
+    assert re.search(r"hashpartitioning\(region_ons#\d+, 20\)", plan)
+    assert plan.split("== Initial Plan ==")[0].count("ShuffledHashJoin LeftOuter") == 1
+
+
 def test_years_of_quarters_travel_as_two_rows(spark):
     quarters = [
         ("a", date(year, month, 1)) for year in range(2020, 2025) for month in (1, 4, 7, 10)
