full_refresh: measure the sheet headers once for all fact tables

Symptom: Six threads planned the fact tables at the same moment, and each ran the header measurement that they were meant to share.
Evidence: The event log shows the same two-stage aggregate six times. At ten times sf0.1 the job had 92 scans and 153 stages and read 10,481,528 rows.
Fix: The tables are planned in turn and then written side by side, so the first measurement serves them all.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1212 -> 1061 s, shuffle 2.12 -> 2.11 GB, spill 0.00 -> 0.00 GB, read 3.63 -> 1.88 GB, longest task 31 -> 30 s, peak JVM execution memory of a task 193 -> 193 MB; at 6 GB of input CPU 4097 -> 3662 s, shuffle 13.53 -> 13.47 GB, spill 0.00 -> 0.00 GB, read 21.83 -> 11.16 GB, longest task 70 -> 50 s, peak JVM execution memory of a task 747 -> 747 MB; with hot keys, at 1 GB of input CPU 1313 -> 1129 s, shuffle 2.04 -> 2.03 GB, spill 0.00 -> 0.00 GB, read 3.44 -> 1.83 GB, longest task 34 -> 29 s, peak JVM execution memory of a task 193 -> 193 MB.

@@ -185,15 +185,10 @@ def _load_workbooks(
 
 
 def _replace_facts(warehouse: Warehouse, intake: Intake) -> None:
-    def replace(table: str) -> None:
-        warehouse.replace(table, intake.facts(table))
-
-    side_by_side(
-        warehouse.spark,
-        *[partial(replace, table) for table in FACT_TABLES],
-        partial(warehouse.replace, QUARANTINE, intake.quarantine()),
-        partial(warehouse.replace, LOADED_WORKBOOKS, intake.accepted()),
-    )
+    # Planned in turn, the tables share one measurement of the headers; threads would each take one.
+    facts = {table: intake.facts(table) for table in FACT_TABLES}
+    reports = {QUARANTINE: intake.quarantine(), LOADED_WORKBOOKS: intake.accepted()}
+    warehouse.replace_all(facts | reports)
 
 
 def _load_hierarchy(warehouse: Warehouse, inputs: RefreshInputs) -> DataFrame:

@@ -4,6 +4,7 @@ from unittest.mock import Mock
 
 import pytest
 
+from kerbwatt.operators.sheets import CheckedSheets
 from kerbwatt.plans.dashboard.totals import chargers_rollup
 from kerbwatt.plans.loading import facts
 from kerbwatt.plans.loading.intake import Intake
@@ -108,6 +109,16 @@ def test_only_a_run_that_reaches_the_models_builds_a_closure(spark, tmp_path, mo
     assert closures.call_count == 1
 
 
+def test_the_headers_are_measured_once_for_all_fact_tables(spark, tmp_path, monkeypatch):
+    measurements = Mock(wraps=CheckedSheets._header_join.func)
+    monkeypatch.setattr(CheckedSheets._header_join, "func", measurements)
+
+    refresh.full_refresh(spark, example_inputs(tmp_path / "data"), tmp_path / "warehouse")
+
+    assert len(read_rows(tmp_path / "warehouse", "chargers")) == 14
+    assert measurements.call_count == 1
+
+
 def test_a_failed_run_records_nothing_and_the_next_one_recovers(
     spark, database, tmp_path, monkeypatch
 ):
